@@ -30,7 +30,9 @@ def break_monitor(facts: DataFrame, tables: Tables, as_of: date, folder: str) ->
     breaks = VersionedTable(tables.spark, f"{folder}/breaks")
     breaks.create_if_missing(StructType.fromDDL(_BREAKS))
 
-    def store(changed: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
+        # Spark 4.1 cannot use a cached batch twice while it carries the aggregation's sort order.
+        changed = batch.repartition("isin")
         breaks.upsert(_disagreements(master_codes, changed), ["isin"], scope=changed)
 
     current = latest_per_key(usable_facts(facts), ["isin"], ["fact_date", "econ_num"])
