@@ -13,9 +13,11 @@ from indexwarden.sources.action_files import (
     FIELDS,
     action_files,
     action_lines,
+    file_name,
     good_lines,
     malformed_lines,
 )
+from indexwarden.sources.drop_folder import read_drop_folder
 from indexwarden.storage.versioned import DatePartitioning, VersionedTable
 
 # The fields that identify an action across lines and files.
@@ -50,6 +52,15 @@ class ActionLineStore:
         return lines.select(*_FILE_KEY, *FIELDS, "problem")
 
 
+def load_drop_folder(
+    spark: SparkSession, drop_dir: str, out_dir: str, file_date: date | None = None
+) -> DataFrame:
+    """Load a drop folder's action files, of one date or of all, into table and quarantine."""
+    store = ActionLineStore(spark, out_dir)
+    store.load(read_drop_folder(spark, drop_dir, file_name(file_date)))
+    return store.all_lines()
+
+
 def delivery_states(
     drop_files: DataFrame, as_of: date, rules: ActionRules = DEFAULTS.actions
 ) -> DataFrame:

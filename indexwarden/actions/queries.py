@@ -9,8 +9,8 @@ from indexwarden.actions import bookings, deliveries, late, matching, notices, p
 from indexwarden.functions.dates import time_literal
 from indexwarden.functions.logic import holds
 from indexwarden.settings import DEFAULT_AS_OF, DEFAULTS, Settings
-from indexwarden.sources.action_files import action_files, action_lines, file_name, good_lines
-from indexwarden.sources.drop_folder import read_drop_folder, restore_drop_folder
+from indexwarden.sources.action_files import action_files, action_lines, good_lines
+from indexwarden.sources.drop_folder import restore_drop_folder
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.scratch import output_folder, scratch_folder
 
@@ -19,9 +19,7 @@ def action_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Restore the archived action files to a folder, and load it into table and quarantine."""
     drop_dir = scratch_folder(spark, "drop")
     restore_drop_folder(action_files(Tables.from_folder(spark, data_dir).drop_files), drop_dir)
-    store = deliveries.ActionLineStore(spark, output_folder(spark, out_dir))
-    store.load(read_drop_folder(spark, drop_dir, file_name()))
-    return store.all_lines()
+    return deliveries.load_drop_folder(spark, drop_dir, output_folder(spark, out_dir))
 
 
 def action_file_delivery_check(

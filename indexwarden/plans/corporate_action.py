@@ -7,7 +7,7 @@ Writes the `files` read, the `quarantine` of their malformed lines, the `notices
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexwarden.actions.late import client_report, late_actions
@@ -18,13 +18,25 @@ from indexwarden.indexes.membership import MEMBERSHIP_TABLES
 from indexwarden.operators.frames import cached, union_all
 from indexwarden.plans.suite import Outcome, Suite
 from indexwarden.settings import Settings
-from indexwarden.sources.action_files import action_files, action_lines, good_lines, malformed_lines
+from indexwarden.sources.action_files import (
+    action_files,
+    action_lines,
+    file_name,
+    good_lines,
+    malformed_lines,
+)
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.job_runs import JobRun
 
 _log = logging.getLogger(__name__)
 
 
+def day_inputs(spark: SparkSession, data_dir: str, as_of: date, drop_dir: str | None) -> Tables:
+    """A folder's tables and, from a live drop folder if one is given, just the files due."""
+    tables = Tables.from_folder(spark, data_dir)
+    return tables.with_drop_folder(drop_dir, file_name(last_file_date(as_of)))
+
+
 def check_corporate_actions(
     tables: Tables, as_of: date, settings: Settings, run: JobRun
 ) -> Outcome:
@@ -73,6 +85,11 @@ def _summary(file_date: date, sizes: DataFrame, noticed: DataFrame, late: DataFr
     return counts.withColumn("status", F.when(F.col("n_files") > 0, status).otherwise(ERROR))
 
 
+def _stored_findings(run: JobRun) -> DataFrame:
+    due = run.read("notices").where(F.col("send_notice_today") == "Yes")
+    return union_all([due, run.read("late_actions")])
+
+
 CORPORATE_ACTION = Suite(
     "corporate_action",
     (
@@ -84,4 +101,5 @@ CORPORATE_ACTION = Suite(
         "static_data",
     ),
     check_corporate_actions,
+    _stored_findings,
 )

@@ -72,8 +72,16 @@ def _verdicts(found: DataFrame) -> DataFrame:
     return totals.select(F.inline("rows"), "summary")
 
 
+def _stored_findings(run: JobRun) -> DataFrame:
+    return union_all(
+        run.read(findings_name(check_id)).withColumn("check_id", F.lit(check_id))
+        for check_id in CHECKS
+    )
+
+
 DAY_SHIFT = Suite(
     "day_shift",
     (*MEMBERSHIP_TABLES, "listings", "config_listings", "master_attributes", "static_data"),
     run_day_checks,
+    _stored_findings,
 )

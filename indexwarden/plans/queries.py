@@ -8,8 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indexwarden.actions.notices import last_file_date
-from indexwarden.plans.corporate_action import CORPORATE_ACTION
+from indexwarden.plans.corporate_action import CORPORATE_ACTION, day_inputs
 from indexwarden.plans.daily_report import ALL_SUITES, publish_daily_report
 from indexwarden.plans.day_shift import DAY_SHIFT
 from indexwarden.plans.desk_rollup import desk_report
@@ -18,7 +17,6 @@ from indexwarden.plans.import_health import IMPORT_HEALTH
 from indexwarden.plans.restart import restart_drill
 from indexwarden.plans.sector_reconciliation import SECTOR_RECONCILIATION
 from indexwarden.settings import DEFAULT_AS_OF, DEFAULTS, Settings
-from indexwarden.sources.action_files import file_name
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.scratch import output_folder
 from indexwarden.storage.versioned import DatePartitioning, VersionedTable
@@ -33,8 +31,7 @@ def daily_validation_report(
     drop_dir: str | None = None,
 ) -> DataFrame:
     """Run the four daily suites, surviving any that fails, and publish one coloured report."""
-    tables = Tables.from_folder(spark, data_dir)
-    tables = tables.with_drop_folder(drop_dir, file_name(last_file_date(as_of)))
+    tables = day_inputs(spark, data_dir, as_of, drop_dir)
     return publish_daily_report(tables, as_of, output_folder(spark, out_dir), settings)
 
 
@@ -47,8 +44,7 @@ def corporate_action_job(
     drop_dir: str | None = None,
 ) -> DataFrame:
     """From the last delivered files and the day's updates to notices, client report and status."""
-    tables = Tables.from_folder(spark, data_dir)
-    tables = tables.with_drop_folder(drop_dir, file_name(last_file_date(as_of)))
+    tables = day_inputs(spark, data_dir, as_of, drop_dir)
     return CORPORATE_ACTION.run(tables, as_of, output_folder(spark, out_dir), settings).result
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import day_literal
 from indexwarden.operators.frames import union_all
+from indexwarden.plans.corporate_action import day_inputs
+from indexwarden.plans.daily_report import ALL_SUITES
 from indexwarden.plans.suite import Outcome, Suite
 from indexwarden.settings import DEFAULTS, Settings
 from indexwarden.sources.tables import Tables
@@ -45,13 +47,13 @@ def run_unfinished(
 def stored_results(
     spark: SparkSession, suites: Sequence[Suite], as_of: date, out_dir: str
 ) -> DataFrame:
-    """Per suite, the attempt that finished it and the number of rows in its stored `findings`."""
+    """Per suite, the attempt that finished it and the number of findings that it has stored."""
 
     def result(suite: Suite) -> DataFrame:
         run = JobRun.current(spark, out_dir, suite.name, as_of)
         if run is None:
             raise FileNotFoundError(f"suite {suite.name} has not finished for {as_of}")
-        return run.read("findings").agg(
+        return suite.stored_findings(run).agg(
             F.lit(suite.name).alias("suite"),
             day_literal(as_of).alias("as_of"),
             F.lit(run.facts().get("attempt")).cast("int").alias("attempt"),
@@ -61,6 +63,20 @@ def stored_results(
     return union_all(map(result, suites))
 
 
+def resume_daily_validation(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date,
+    out_dir: str,
+    settings: Settings = DEFAULTS,
+    drop_dir: str | None = None,
+) -> DataFrame:
+    """Run whichever of the five suites have not finished for the day, and list what is stored."""
+    tables = day_inputs(spark, data_dir, as_of, drop_dir)
+    run_unfinished(ALL_SUITES, tables, as_of, out_dir, settings)
+    return stored_results(spark, ALL_SUITES, as_of, out_dir)
+
+
 def restart_drill(
     suites: Sequence[Suite],
     stop_in: Suite,

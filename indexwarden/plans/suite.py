@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +23,15 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Suite:
-    """A named group of checks. `work` writes its findings into the run that it is given."""
+    """A named group of checks.
+
+    `work` writes its findings into the run that it is given, and `stored_findings` reads them back.
+    """
 
     name: str
     inputs: tuple[str, ...]
     work: Callable[[Tables, date, Settings, JobRun], Outcome]
+    stored_findings: Callable[[JobRun], DataFrame] = methodcaller("read", "findings")
 
     def run(
         self, tables: Tables, as_of: date, out_dir: str, settings: Settings = DEFAULTS, **facts

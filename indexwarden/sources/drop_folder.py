@@ -4,9 +4,15 @@ Parsers take the table form (`file_path`, `modified_at`, `content`), so the same
 folder and an archived one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from indexwarden.operators.frames import union_all
 from indexwarden.storage import files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -15,28 +21,25 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _PATH_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"(?<![^/])\.": "%2E", r"(?<![^/])_": "%5F"}
 
 
-def read_drop_folder(
-    spark: SparkSession, folder: str, file_names: str = "*", streaming: bool = False
-) -> DataFrame:
+def read_drop_folder(spark: SparkSession, folder: str, file_names: str = "*") -> DataFrame:
     """The files at any depth of a folder whose name matches a glob, with paths relative to it.
 
-    Other files are not opened. Spark does not list files of zero bytes, so these count as not
-    delivered yet. Bytes that are not UTF-8 become replacement characters.
+    Other files are not opened. Bytes that are not UTF-8 become replacement characters.
     """
-    reader = spark.readStream if streaming else spark.read
-    found = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter=file_names)
-        .load(folder)
-    )
-    depth = len([part for part in files.qualified(spark, folder).split("/") if part])
-    relative = F.regexp_replace("path", rf"\A([^/]+/+){{{depth}}}", "")
-    return found.select(
-        _unescaped(relative).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    scanned = _scan(spark.read, folder, file_names)
+    filled = _as_drop_files(scanned, folder)
+
+    # The scan passes over files of zero bytes, so these are taken from the listing it has made.
+    listing = pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())})
+    path = _relative_path(spark, _unescaped(F.col("uri")), folder)
+    listed = spark.createDataFrame(listing).select(path.alias("file_path"))
+    empty = listed.join(filled, "file_path", "left_anti").withColumn("content", F.lit(""))
+    return union_all([filled, empty])
+
+
+def watch_drop_folder(spark: SparkSession, folder: str, file_names: str = "*") -> DataFrame:
+    """`read_drop_folder` as a stream, which takes up each file once and has no empty ones."""
+    return _as_drop_files(_scan(spark.readStream, folder, file_names), folder)
 
 
 def restore_drop_folder(drop_files: DataFrame, folder: str) -> None:
@@ -50,10 +53,6 @@ def restore_drop_folder(drop_files: DataFrame, folder: str) -> None:
     root_uri = files.qualified(spark, folder)
 
     def write_files(rows) -> None:
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
         file_system, root = FileSystem.from_uri(root_uri)
         for relative_path, content in rows:
             path = f"{root.rstrip('/')}/{relative_path}"
@@ -69,6 +68,24 @@ def restore_drop_folder(drop_files: DataFrame, folder: str) -> None:
     drop_files.select(_escaped(F.col("file_path")), "content").foreachPartition(write_files)
 
 
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, file_names: str) -> DataFrame:
+    matching = reader.options(recursiveFileLookup=True, pathGlobFilter=file_names)
+    return matching.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+
+
+def _as_drop_files(scanned: DataFrame, folder: str) -> DataFrame:
+    return scanned.select(
+        _relative_path(scanned.sparkSession, F.col("path"), folder).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
+def _relative_path(spark: SparkSession, path: Column, folder: str) -> Column:
+    depth = len([part for part in files.qualified(spark, folder).split("/") if part])
+    return _unescaped(F.regexp_replace(path, rf"\A([^/]+/+){{{depth}}}", ""))
+
+
 def _escaped(path: Column) -> Column:
     """Percent-encode whatever would hide a file from Spark or lead out of the folder."""
     encoded = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))

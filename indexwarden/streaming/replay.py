@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.sources.drop_folder import read_drop_folder, restore_drop_folder
+from indexwarden.sources.drop_folder import restore_drop_folder, watch_drop_folder
 from indexwarden.sources.tables import Tables
 from indexwarden.storage import files
 from indexwarden.storage.scratch import scratch_folder
@@ -51,7 +51,7 @@ class Replay:
             restore_drop_folder(part, watched)
 
         self._deliverers.append(deliver)
-        return read_drop_folder(spark, watched, streaming=True)
+        return watch_drop_folder(spark, watched)
 
     def run(self, monitor: Monitor) -> DataFrame:
         """Make all deliveries to a monitor of these streams, and return its final result."""
