@@ -1,7 +1,6 @@
 """Selecting snapshots and their members; most checks start here.
 
-The small timespan table is always narrowed first, so the large member table is scanned once and
-joined once.
+The timespans are always narrowed first, so that only their members ever reach a shuffle.
 """
 
 from collections.abc import Sequence
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import day_literal
+from indexwarden.operators.joins import join_selected
 from indexwarden.settings import LIVE_TYPES, OPEN
 from indexwarden.sources.tables import Tables
 
@@ -39,7 +39,8 @@ def with_client(
 
 def members_of(tables: Tables, timespans: DataFrame, *columns: str | Column) -> DataFrame:
     """The member rows of the timespans, each with the given columns of its timespan."""
-    return tables.timespan_members.join(timespans.select("timespan_id", *columns), "timespan_id")
+    selection = timespans.select("timespan_id", *columns)
+    return join_selected(tables.timespan_members, selection, "timespan_id")
 
 
 def holdings_of(tables: Tables, timespans: DataFrame, *columns: str | Column) -> DataFrame:

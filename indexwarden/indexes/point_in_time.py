@@ -9,7 +9,7 @@ from indexwarden.functions.logic import holds
 from indexwarden.indexes.membership import members_of, snapshots, with_client
 from indexwarden.master import catalog
 from indexwarden.operators.attributes import Attribute, rows_of
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.joins import join_null_safe, lookup
 from indexwarden.operators.validity import summarize_on_days, valid_on
 from indexwarden.settings import OPEN
 from indexwarden.sources.tables import Tables
@@ -26,19 +26,23 @@ SCORECARD_ATTRIBUTES = (
 
 
 def constituent_history(tables: Tables) -> DataFrame:
-    """Every member row with the ISIN and RIC of its day; of several, the one that started last."""
+    """Every member row with the ISIN and RIC of its day; of several, the one that started last.
+
+    Both are looked up for the distinct listings of each day, so the members are joined only once.
+    """
     members = members_of(tables, snapshots(tables), "snapshot_day").select(
         "timespan_id", "snapshot_day", "config_id", "security_id", "listing_id", "fraction"
     )
-    history = members
+    key = ["listing_id", "security_id", "snapshot_day"]
+    identified = held = materialize(members.select(*key).distinct(), "held-listings")
     for attribute in (catalog.ISIN, catalog.RIC):
         periods = attribute.rows(tables.master_attributes, "valid_from", "valid_to").dropna()
         newest = F.max(F.struct("valid_from", attribute.column))[attribute.column]
         per_day = summarize_on_days(
-            members, periods, [attribute.key], "snapshot_day", newest.alias(attribute.column)
+            held, periods, [attribute.key], "snapshot_day", newest.alias(attribute.column)
         )
-        history = lookup(history, per_day, [attribute.key, "snapshot_day"])
-    return history.select(*members.columns, "isin", "ric")
+        identified = lookup(identified, per_day, [attribute.key, "snapshot_day"])
+    return join_null_safe(members, identified, key)
 
 
 def with_presence(rows: DataFrame, master: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
@@ -61,11 +65,10 @@ def with_presence(rows: DataFrame, master: DataFrame, attributes: Sequence[Attri
 def completeness_scorecard(tables: Tables) -> DataFrame:
     """Per client, day and key identifier, how many opening members lacked it on that day."""
     opens = with_client(tables, snapshots(tables, [OPEN]).where(F.col("snapshot_day").isNotNull()))
-    members = (
-        members_of(tables, opens, "client_id", "snapshot_day")
-        .select("client_id", "snapshot_day", "security_id", "listing_id")
-        .distinct()
+    held = members_of(tables, opens, "client_id", "snapshot_day").select(
+        "client_id", "snapshot_day", "security_id", "listing_id"
     )
+    members = materialize(held.distinct(), "client-members")
     names = [attribute.name for attribute in SCORECARD_ATTRIBUTES]
     return (
         with_presence(members, tables.master_attributes, SCORECARD_ATTRIBUTES)

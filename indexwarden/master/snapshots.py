@@ -13,6 +13,7 @@ from indexwarden.operators.joins import join_null_safe
 from indexwarden.operators.validity import lasts_until, outlasts, valid_on
 from indexwarden.sources.static_data import market_codes
 from indexwarden.sources.tables import Tables
+from indexwarden.storage.scratch import materialize
 
 SECURITY_ATTRIBUTES = (
     catalog.ISIN,
@@ -78,7 +79,8 @@ def overnight_changes(master: DataFrame, as_of: date) -> DataFrame:
     turning = rows.where(
         (F.col("valid_to") == day_literal(day_before)) | (F.col("valid_from") == day_literal(as_of))
     )
-    touched = join_null_safe(rows, turning.select(*catalog.SERIES), catalog.SERIES, "left_semi")
+    turning_series = materialize(turning.select(*catalog.SERIES).distinct(), "turning-series")
+    touched = join_null_safe(rows, turning_series, catalog.SERIES, "left_semi")
     value_sets = touched.groupBy(*catalog.SERIES).agg(
         F.sort_array(F.collect_set(F.when(F.col("was_valid"), F.col("value")))).alias("old_values"),
         F.sort_array(F.collect_set(F.when(F.col("is_valid"), F.col("value")))).alias("new_values"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import any_of
 from indexwarden.functions.text import is_blank
+from indexwarden.operators.frames import has_small_sources
 from indexwarden.operators.joins import lookup
 
 # The most rows of one entity and attribute whose values are gathered into an array.
@@ -37,8 +38,9 @@ class Attribute:
 
     def matches(self) -> Column:
         """Whether a master row is one of this attribute."""
-        named = (F.col("entity_type") == self.entity_type) & (F.col("name") == self.name)
-        return named if self.source is None else named & (F.col("provider_query_id") == self.source)
+        named = f"entity_type = {self.entity_type!r} AND name = {self.name!r}"
+        sourced = "" if self.source is None else f" AND provider_query_id = {self.source:d}"
+        return F.expr(named + sourced)
 
     def is_missing(self, value: Column) -> Column:
         """Whether a value does not count as present."""
@@ -77,27 +79,28 @@ def with_attributes(
     attribute is null, and conflicting values, null among them, give every combination.
     `count_as` names a column for the number of rows that an input row became.
 
-    It takes one grouped pass and one join per entity type rather than per attribute. The rows are
-    counted first, and an attribute of which some entity has too many to gather is joined on its
-    own instead.
+    It takes one grouped pass and one join per entity type rather than per attribute. Unless the
+    whole master is small, its rows are counted first, and an attribute of which some entity has too
+    many to gather is joined on its own instead.
     """
-    crowded_names = _crowded_names(master, attributes)
-    crowded = [attribute for attribute in attributes if attribute.name in crowded_names]
-    gathered = [attribute for attribute in attributes if attribute.name not in crowded_names]
+    if len({(attribute.key, attribute.name) for attribute in attributes}) < len(attributes):
+        raise ValueError("an attribute can be added only once per call")
+    crowded = [] if has_small_sources(master) else _crowded(master, attributes)
+    gathered = [attribute for attribute in attributes if attribute not in crowded]
 
-    wide = entities
+    wide, counts = entities, []
     for key in dict.fromkeys(attribute.key for attribute in gathered):
         of_entity = [attribute for attribute in gathered if attribute.key == key]
         wide = lookup(wide, _value_sets(master, key, of_entity), [key])
     for attribute in gathered:
-        wide = wide.select("*", F.inline_outer(f"_{attribute.column}_values"))
-    counts = [F.size(f"_{attribute.column}_values") for attribute in gathered]
+        wide = wide.withColumn(attribute.column, F.explode_outer(f"_{attribute.column}_values"))
+        counts.append(F.size(f"_{attribute.column}_values"))
 
     for attribute in crowded:
         values = attribute.values(master)
         if count_as:
-            n_values = values.groupBy(attribute.key).agg(F.count("*").alias(f"_{attribute.column}_n"))
-            wide = lookup(wide, n_values, [attribute.key])
+            n_values = F.count("*").alias(f"_{attribute.column}_n")
+            wide = lookup(wide, values.groupBy(attribute.key).agg(n_values), [attribute.key])
             counts.append(F.col(f"_{attribute.column}_n"))
         wide = wide.join(values, attribute.key, "left")
 
@@ -108,18 +111,28 @@ def with_attributes(
     return wide.select(*columns)
 
 
-def _crowded_names(master: DataFrame, attributes: Sequence[Attribute]) -> set[str]:
-    sizes = rows_of(master, attributes).groupBy("name", "entity_id").count()
-    crowded = sizes.where(F.col("count") > MAX_GATHERED_VALUES).select("name").distinct()
-    return {name for (name,) in crowded.collect()}
+def _crowded(master: DataFrame, attributes: Sequence[Attribute]) -> list[Attribute]:
+    counts = [F.count_if(attribute.matches()).alias(attribute.column) for attribute in attributes]
+    per_entity = rows_of(master, attributes).groupBy("entity_id").agg(*counts)
+    largest = per_entity.drop("entity_id").groupBy().max().first()
+    return [a for a, n_rows in zip(attributes, largest) if (n_rows or 0) > MAX_GATHERED_VALUES]
 
 
 def _value_sets(master: DataFrame, key: str, attributes: Sequence[Attribute]) -> DataFrame:
-    """Per entity and attribute, the distinct values, each in a struct so that nulls are kept."""
-    sets = [
-        F.collect_set(
-            F.when(attribute.matches(), F.struct(F.col(attribute.stored_in).alias(attribute.column)))
-        ).alias(f"_{attribute.column}_values")
-        for attribute in attributes
+    """Per entity, an array of distinct values for each attribute, nulls included."""
+
+    def own_value(column: str) -> Column:
+        names = [attribute.name for attribute in attributes if attribute.stored_in == column]
+        return F.when(F.col("name").isin(names), F.col(column)).alias(column)
+
+    entry = F.struct("name", *map(own_value, sorted({a.stored_in for a in attributes})))
+    arrays = [
+        f"filter(entries, entry -> entry.name = {a.name!r}).{a.stored_in} AS _{a.column}_values"
+        for a in attributes
     ]
-    return rows_of(master, attributes).groupBy(F.col("entity_id").alias(key)).agg(*sets)
+    return (
+        rows_of(master, attributes)
+        .groupBy(F.col("entity_id").alias(key))
+        .agg(F.collect_set(entry).alias("entries"))
+        .selectExpr(key, *arrays)
+    )

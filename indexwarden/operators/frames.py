@@ -32,6 +32,16 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def has_small_sources(rows: DataFrame) -> bool:
+    """Whether all that the rows are read from fits within Spark's broadcast threshold.
+
+    This looks at file sizes only and runs no job. A source of unknown size counts as large.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

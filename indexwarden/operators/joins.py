@@ -1,7 +1,6 @@
 """Joins that stay sound with null keys and with hot keys.
 
-None of them forces a broadcast. Spark chooses one where it has measured a side to be small, and
-shuffles otherwise.
+A side is broadcast only after it has been measured, here or by Spark; otherwise it is shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,10 +11,30 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import duration_literal, time_slot
 from indexwarden.functions.logic import all_of
+from indexwarden.operators.frames import has_small_sources
 
 # How many rows of one key a slice of `join_in_slices` holds, on average at most.
 ROWS_PER_SLICE = 256
 
+# The largest selection that `join_selected` broadcasts: about 100 MB of ids and dates.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
+    """Inner join of a very large table with a selection of its keys that is cheap to compute.
+
+    The planner cannot tell how few rows a filter leaves, and would shuffle all of the large table
+    before finding out. So the selection is measured first. Its range of keys becomes a filter that
+    lets the scan skip files and row groups, and it is broadcast if it is small enough.
+    A selection must not multiply its sources, so that small sources need no measuring.
+    """
+    if has_small_sources(selection):
+        return rows.join(F.broadcast(selection), key)
+    n_selected, lowest, highest = selection.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if n_selected <= MAX_BROADCAST_ROWS:
+        selection = F.broadcast(selection)
+    return rows.where(F.col(key).between(lowest, highest)).join(selection, key)
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows that may have a hot key to a summary that was just grouped by that key.

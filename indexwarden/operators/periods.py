@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from indexwarden.functions.logic import holds
 from indexwarden.operators.joins import join_in_slices, join_null_safe
 from indexwarden.operators.validity import has_period, valid_on
+from indexwarden.storage.scratch import materialize
 
 _DAYS_PER_BLOCK = 512
 
@@ -51,14 +52,15 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], values: Sequence[str
     the day that the later row starts, so a row is only ever matched with the rows that start on a
     day it covers. Rows that do not overlap are never paired, however long the key's history is.
     """
+    contested_days = materialize(_contested_days(rows, keys), "contested-days")
     periods = (
-        rows.where(has_period())
+        join_null_safe(rows.where(has_period()), contested_days, keys, "left_semi")
         .select(*keys, *values, "valid_from", "valid_to")
         .distinct()
         .select(*keys, "valid_from", "valid_to", F.struct(*values).alias("value"))
     )
     covering = (
-        join_null_safe(periods, _contested_days(rows, keys), keys)
+        join_null_safe(periods, contested_days, keys)
         .where(F.col("first_day") <= F.col("valid_to"))
         .where(F.col("last_day") >= F.col("valid_from"))
         .select(

@@ -24,6 +24,7 @@ KB_PER_BYTE = 0.000977
 
 _PATH = r"\Aactions/([^/]+)/corporateactions-([^/]+)\.csv\z"
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "malformed"))
+_LINES_PER_CHUNK = 4096
 _MAX_PARSED_FIELDS = 2048
 _CSV_OPTIONS = {
     "sep": ";",
@@ -63,12 +64,14 @@ def action_lines(files: DataFrame) -> DataFrame:
     `problem` is 'field_count' for a line without exactly eight fields, which are then all null,
     'bad_date' for an effective date that is not a real yyyyMMdd date, and null for a good line.
     """
-    lines = files.select(
-        "file_path",
-        "feed",
-        "file_date",
-        F.posexplode(F.split("content", r"\r?\n")).alias("line_index", "raw_line"),
-    ).where((F.col("line_index") > 0) & (F.col("raw_line") != ""))
+    origin = ["file_path", "feed", "file_date"]
+    texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = (
+        files.select(*origin, F.posexplode(texts).alias("index", "raw_line"))
+        .where((F.col("index") > 0) & (F.col("raw_line") != ""))
+        # Parsing costs more than moving the lines, and one file may hold a large share of them.
+        .repartition("file_path", F.floor(F.col("index") / _LINES_PER_CHUNK))
+    )
     parsed = with_column_once(lines, "record", _parse_line(F.col("raw_line")))
 
     record = F.col("record")
@@ -77,10 +80,8 @@ def action_lines(files: DataFrame) -> DataFrame:
     values["effective_date"] = parse_day(record["effective_date"], separator="")
     problem = F.when(~complete, "field_count").when(values["effective_date"].isNull(), "bad_date")
     return parsed.select(
-        "file_path",
-        "feed",
-        "file_date",
-        (F.col("line_index") + 1).alias("line_number"),
+        *origin,
+        (F.col("index") + 1).alias("line_number"),
         "raw_line",
         *[F.when(complete, value).alias(name) for name, value in values.items()],
         problem.alias("problem"),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from indexwarden.operators.frames import empty_frame
+from indexwarden.operators.frames import empty_frame, run_concurrently
 from indexwarden.sources.drop_folder import read_drop_folder
 from indexwarden.sources.schemas import SCHEMAS
 
@@ -88,8 +88,8 @@ class Tables:
         A column missing from a Parquet file reads as null, which could pass for a clear check.
         """
         problems = []
-        for name in names:
-            stored = {f.name: f.dataType.simpleString() for f in self._stored_schema(name)}
+        for name, schema in zip(names, run_concurrently(self.spark, self._stored_schema, names)):
+            stored = {field.name: field.dataType.simpleString() for field in schema}
             for field in StructType.fromDDL(SCHEMAS[name]):
                 found, declared = stored.get(field.name, "missing"), field.dataType.simpleString()
                 if found != declared:

@@ -47,7 +47,8 @@ def test_conflicting_and_null_values_give_every_combination(spark, master_rows):
 
 
 @pytest.mark.parametrize("n_distinct", [2, MAX_GATHERED_VALUES + 1])
-def test_an_entity_with_too_many_rows_to_gather_loses_none(spark, n_distinct):
+def test_an_entity_with_too_many_rows_to_gather_loses_none(spark, configure, n_distinct):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     names = [attribute(NAME, 1, str(n % n_distinct)) for n in range(MAX_GATHERED_VALUES + 1)]
     others = [attribute(ISIN, 1, "a"), attribute(ISIN, 1, None), attribute(NAME, 2, "b")]
     assert_gives_every_combination(spark, names + others)
