@@ -55,12 +55,16 @@ def on_business_calendar(
     return with_business_days(bookings, "effective_date", closed_days, positions)
 
 
-def final_successors(bookings: DataFrame) -> DataFrame:
-    """Each absorbed security with its direct successor and the one that survives in the end."""
-    absorptions = bookings.where(
+def absorptions(bookings: DataFrame) -> DataFrame:
+    """Per security, the latest dated booking in which another security absorbs it."""
+    absorbing = bookings.where(
         F.col("effective_date").isNotNull() & (F.col("successor_id") != F.col("security_id"))
     )
-    links = latest_per_key(
-        absorptions, keys=["security_id"], order=["effective_date", "action_id", "successor_id"]
+    return latest_per_key(
+        absorbing, keys=["security_id"], order=["effective_date", "action_id", "successor_id"]
     )
-    return follow_chains(links, "security_id", "successor_id")
+
+
+def final_successors(bookings: DataFrame) -> DataFrame:
+    """Each absorbed security with its direct successor and the one that survives in the end."""
+    return follow_chains(absorptions(bookings), "security_id", "successor_id")

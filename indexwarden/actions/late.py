@@ -12,7 +12,7 @@ from indexwarden.indexes.membership import client_securities
 from indexwarden.master.catalog import ISIN, NAME
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.grouping import latest_per_key
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.joins import lookup, semi_join
 from indexwarden.settings import DEFAULTS, OPEN, ActionRules, Settings
 from indexwarden.sources.tables import Tables
 
@@ -32,7 +32,6 @@ def late_actions(tables: Tables, as_of: date, settings: Settings = DEFAULTS) ->
     master = master_on(tables, as_of)
     isins = ISIN.values(master)
     held = client_securities(tables, as_of, settings.client_id, [OPEN])
-    held_isins = isins.join(held, "security_id").select("isin")
     names = NAME.rows(master).groupBy("security_id").agg(F.min(NAME.column).alias(NAME.column))
     confirmed = (
         confirmations(tables.provider_actions, settings.actions)
@@ -41,11 +40,14 @@ def late_actions(tables: Tables, as_of: date, settings: Settings = DEFAULTS) ->
         .agg(F.max("last_updated_at").alias("last_updated_at"))
     )
     imminent = tables.booked_actions.where(is_imminent(day_literal(as_of), settings.actions))
-    hits = lookup(
-        imminent.join(isins, "security_id"), confirmed, ["isin", "provider_action_id"], "inner"
-    ).join(held_isins, "isin", "left_semi")
+    hits = (
+        imminent.join(isins, "security_id")
+        .transform(lookup, confirmed, ["isin", "provider_action_id"], "inner")
+        .transform(semi_join, isins.join(held, "security_id"), "isin")
+        .transform(lookup, names, ["security_id"], "inner")
+    )
     chosen = latest_per_key(
-        lookup(hits, names, ["security_id"], "inner"),
+        hits,
         keys=["isin", "action_name", "effective_date"],
         order=["last_updated_at", "action_id", "security_name", "dividend"],
     )

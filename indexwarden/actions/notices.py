@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import add_weekdays, day_literal
 from indexwarden.functions.text import contains_any
+from indexwarden.indexes.membership import holdings_of, snapshots, with_client
+from indexwarden.master.catalog import ISIN
+from indexwarden.master.snapshots import master_on
 from indexwarden.operators.calendar import with_business_days
-from indexwarden.settings import DEFAULTS, ActionRules
+from indexwarden.settings import DEFAULTS, OPEN, ActionRules
 from indexwarden.sources.action_files import CONFIRMED, action_files, action_lines, good_lines
 from indexwarden.sources.static_data import holidays
+from indexwarden.sources.tables import Tables
 
 
 def last_file_date(as_of: date) -> date:
@@ -50,3 +54,23 @@ def notices(
     )
     due = F.when(F.col("notice_date") == day_literal(as_of), "Yes").otherwise("No")
     return dated.withColumn("send_notice_today", due)
+
+
+def recipients(all_notices: DataFrame, tables: Tables, as_of: date) -> DataFrame:
+    """For each of the `notices` due on the day or later, the clients that opened with its ISIN.
+
+    `n_variations` is the number of the client's variations that hold it.
+    """
+    pending = (
+        all_notices.where(F.col("notice_date") >= day_literal(as_of))
+        .select("isin", "action_type", "effective_date", "notice_date")
+        .distinct()
+    )
+    opens = with_client(tables, snapshots(tables, [OPEN], as_of))
+    holders = (
+        holdings_of(tables, opens, "client_id", "variation_id")
+        .join(ISIN.values(master_on(tables, as_of)), "security_id")
+        .groupBy("isin", "client_id")
+        .agg(F.count_distinct("variation_id").alias("n_variations"))
+    )
+    return pending.join(holders, "isin").select("client_id", *pending.columns, "n_variations")

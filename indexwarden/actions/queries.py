@@ -44,6 +44,14 @@ def action_notices(
     return notices.notices(lines, tables.static_data, as_of, settings.actions)
 
 
+def notice_recipients(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The clients that must get each pending notice, because their indexes hold its security."""
+    pending = action_notices(spark, data_dir, as_of, settings)
+    return notices.recipients(pending, Tables.from_folder(spark, data_dir), as_of)
+
+
 def late_actions(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from indexwarden.master.catalog import ISIN, PROVIDER_SYMBOL, RIC
 from indexwarden.master.names import name_pairs
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.grouping import duplicate_keys
+from indexwarden.operators.joins import semi_join
 from indexwarden.operators.validity import outlasts
 from indexwarden.settings import DEFAULTS, OPEN, Settings
 from indexwarden.sources.tables import Tables
@@ -62,4 +63,4 @@ def duplicate_provider_symbols(
 
 def _checked_isins(tables: Tables, as_of: date, settings: Settings) -> DataFrame:
     isins = ISIN.values(master_on(tables, as_of))
-    return isins.join(checked_listings(tables, settings), "security_id", "left_semi")
+    return semi_join(isins, checked_listings(tables, settings), "security_id")

@@ -45,5 +45,6 @@ def _flagged_listings(tables: Tables, as_of: date, settings: Settings) -> DataFr
         "ric_symbol_mismatch": consistency.ric_symbol_mismatch(tables, as_of, settings),
     }
     return union_all(
-        rows.select("listing_id", F.lit(name).alias("check_name")) for name, rows in findings.items()
+        rows.select("listing_id", F.lit(name).alias("check_name"))
+        for name, rows in findings.items()
     ).distinct()

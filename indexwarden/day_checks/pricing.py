@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from indexwarden.indexes.membership import members_of, snapshots
 from indexwarden.master import catalog
 from indexwarden.master.snapshots import master_on
+from indexwarden.operators.joins import anti_join, semi_join
 from indexwarden.operators.validity import lasts_until, outlasts
 from indexwarden.settings import DEFAULTS, OPEN, Settings
 from indexwarden.sources.static_data import constant_rates
@@ -27,8 +28,8 @@ def missing_realtime_config(
     enabled = catalog.REALTIME_ENABLED.rows(master_on(tables, as_of))
     realtime_opens = (
         snapshots(tables, [OPEN], as_of)
-        .join(tables.index_variations, "variation_id", "left_semi")
-        .join(enabled.where(F.col("realtime_enabled") == 1), "variation_id", "left_semi")
+        .transform(semi_join, tables.index_variations, "variation_id")
+        .transform(semi_join, enabled.where(F.col("realtime_enabled") == 1), "variation_id")
     )
     configured = tables.config_listings.where(F.col("price_type") == REALTIME)
 
@@ -37,7 +38,7 @@ def missing_realtime_config(
     override = F.when(F.col("currency").isin(list(rules.override_currencies)), F.col("currency"))
     return (
         members_of(tables, realtime_opens)
-        .join(configured, ["config_id", "listing_id"], "left_anti")
+        .transform(anti_join, configured, "config_id", "listing_id")
         .select(
             "config_id",
             source.cast("bigint").alias("provider_query_id"),
@@ -63,7 +64,7 @@ def missing_realtime_symbol(
     without_symbol = (
         tables.config_listings.where(F.col("price_type") == REALTIME)
         .where(F.col("provider_query_id").isin(sources))
-        .join(symbols, ["listing_id", "provider_query_id"], "left_anti")
+        .transform(anti_join, symbols, "listing_id", "provider_query_id")
         .select("config_id", "listing_id", "provider_query_id")
         .distinct()
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import exact_seconds_between, time_literal
 from indexwarden.functions.logic import holds, verdict
-from indexwarden.imports.runs import latest_run, recent
+from indexwarden.imports.runs import RUN_ORDER, recent
 from indexwarden.imports.volume import is_recent_day
-from indexwarden.operators.frames import union_all
 from indexwarden.settings import DEFAULTS, ImportLimits
 
 CLEAR = "CLEAR"
@@ -58,8 +57,6 @@ WORDINGS = {
 NO_RUNS = "CHECK: no rows found in last {n_days} days"
 NO_BASELINE = "CHECK: not enough history to build baseline"
 
-_CHECKS_WITH_ID_LISTS = ("non_success", "count_mismatch", "long_run", "gap")
-
 
 def worded(text: str, limits: ImportLimits) -> str:
     """One of this module's texts with the limits filled in."""
@@ -78,77 +75,73 @@ def health_verdicts(
     Without `volumes` the volume check is left out. Without recent runs there is just one row,
     which says so.
     """
-    latest = latest_run(recent(runs, as_of, limits))
-    parts = [latest.select(F.struct("id", "status").alias("latest")), _id_lists_by_hour(findings)]
-    outcomes = {"latest_status": _latest_outcome(limits)}
-    outcomes.update({name: _id_list_outcome(name, limits) for name in _CHECKS_WITH_ID_LISTS})
+    outcomes = _id_lists(findings)
     if volumes is not None:
-        parts.append(volumes)
-        outcomes["volume"] = _volume_outcome(as_of, limits)
-
-    rows = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            verdict(n_findings, CLEAR).alias("verdict"),
-            n_findings.alias("n_findings"),
-            message.alias("message"),
-        )
-        for name, (n_findings, message) in outcomes.items()
+        outcomes = outcomes.unionByName(_volume_outcome(volumes, as_of, limits))
+    checks = [
+        F.struct(F.lit(name), *[F.lit(worded(text, limits)) for text in (found, clear)])
+        for name, (_, found, clear) in WORDINGS.items()
+        if name != "volume" or volumes is not None
     ]
-    n_rows = F.when(F.count("latest") > 0, len(rows)).otherwise(1)
-    summary = union_all(parts).agg(F.slice(F.array(*rows), 1, n_rows).alias("rows"))
-    return summary.select(F.inline("rows"))
+
+    latest = F.col("latest")
+    due = F.when(latest.isNull(), F.array(checks[0])).otherwise(F.array(*checks))
+    judged = (
+        recent(runs, as_of, limits)
+        .agg(F.max(F.struct(*RUN_ORDER)).alias("latest"))
+        .select(latest, F.inline(due).alias("check_name", "if_found", "if_clear"))
+        .join(outcomes, "check_name", "left")
+    )
+
+    n_findings = F.when(F.col("check_name") == "volume", F.col("n_found")).when(
+        latest.isNotNull(), F.coalesce("n_found", F.lit(0))
+    )
+    last_run = F.array(latest["id"].cast("string"), F.coalesce(latest["status"], F.lit("None")))
+    details = F.when(F.col("check_name") == "latest_status", last_run).otherwise(F.col("details"))
+    template = (
+        F.when(n_findings > 0, F.col("if_found"))
+        .when(n_findings == 0, F.col("if_clear"))
+        .when(latest.isNull(), worded(NO_RUNS, limits))
+        .otherwise(NO_BASELINE)
+    )
+    return judged.select(
+        "check_name",
+        verdict(n_findings, CLEAR).alias("verdict"),
+        n_findings.alias("n_findings"),
+        F.printf(template, *[F.get(details, place) for place in range(3)]).alias("message"),
+    )
 
 
-def _id_lists_by_hour(findings: DataFrame) -> DataFrame:
-    """Each check's ids as text, oldest first for gaps and newest first otherwise.
+def _id_lists(findings: DataFrame) -> DataFrame:
+    """Per check, its ids as one text: oldest first for gaps, and newest first otherwise.
 
-    The pieces are sorted and written in parallel, which leaves only joining them to one task.
+    Each hour's piece is sorted and written on its own, which leaves only joining them to one task.
     """
     direction = F.when(F.col("check_name") == "gap", 1).otherwise(-1)
     moment = exact_seconds_between(time_literal(date.min), F.col("end_time")) * direction
     entry = F.struct(moment, F.col("id") * direction, F.col("id").cast("string").alias("text"))
-    return findings.groupBy("check_name", F.floor(moment / 3600).alias("hour")).agg(
-        F.count("*").alias("n_ids"), _joined(entry).alias("text")
+    pieces = findings.groupBy("check_name", F.floor(moment / 3600).alias("hour")).agg(
+        F.count("*").alias("n_found"), _joined(entry).alias("text")
+    )
+    ids = _joined(F.struct("hour", "text"))
+    return pieces.groupBy("check_name").agg(
+        F.sum("n_found").alias("n_found"), F.array(ids).alias("details")
     )
 
 
-def _joined(entry: Column) -> Column:
-    """The `text` fields of a group's non-null entries, in the order of the entries."""
-    return F.array_join(F.sort_array(F.collect_list(entry))["text"], ", ")
-
-
-def _n_findings(check_name: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("check_name") == check_name, F.col("n_ids"))), F.lit(0))
-
-
-def _message(check_name: str, n_findings: Column, limits: ImportLimits, *details: Column) -> Column:
-    wording = WORDINGS[check_name]
-    found = F.format_string(worded(wording.found, limits), *details)
-    clear = F.format_string(worded(wording.clear, limits), *details)
-    return F.when(n_findings > 0, found).when(n_findings == 0, clear)
-
-
-def _latest_outcome(limits: ImportLimits) -> tuple[Column, Column]:
-    latest = F.max("latest")
-    n_findings = F.when(latest.isNotNull(), _n_findings("latest_status"))
-    status = F.coalesce(latest["status"], F.lit("None"))
-    message = _message("latest_status", n_findings, limits, latest["id"], status)
-    return n_findings, F.coalesce(message, F.lit(worded(NO_RUNS, limits)))
-
-
-def _id_list_outcome(check_name: str, limits: ImportLimits) -> tuple[Column, Column]:
-    ids = _joined(F.when(F.col("check_name") == check_name, F.struct("hour", "text")))
-    n_findings = _n_findings(check_name)
-    return n_findings, _message(check_name, n_findings, limits, ids)
-
-
-def _volume_outcome(as_of: date, limits: ImportLimits) -> tuple[Column, Column]:
+def _volume_outcome(volumes: DataFrame, as_of: date, limits: ImportLimits) -> DataFrame:
     flagged = holds(F.col("unusual") & is_recent_day(as_of, limits))
     quoted_day = F.format_string("'%s'", F.col("run_date").cast("string"))
     days = _joined(F.when(flagged, F.struct(quoted_day.alias("text"))))
     mean, deviation = F.max("baseline_mean"), F.max("baseline_std")
-    n_findings = F.when(deviation > 0, F.count_if(flagged))
-    whole_numbers = [F.bround(number).cast("bigint") for number in (mean, deviation)]
-    message = _message("volume", n_findings, limits, *whole_numbers, days)
-    return n_findings, F.coalesce(message, F.lit(NO_BASELINE))
+    whole_numbers = [F.bround(value).cast("bigint").cast("string") for value in (mean, deviation)]
+    return volumes.agg(
+        F.lit("volume").alias("check_name"),
+        F.when(deviation > 0, F.count_if(flagged)).alias("n_found"),
+        F.array(*whole_numbers, days).alias("details"),
+    )
+
+
+def _joined(entry: Column) -> Column:
+    """The `text` fields of a group's non-null entries, in the order of the entries."""
+    return F.array_join(F.sort_array(F.collect_list(entry))["text"], ", ")

@@ -47,6 +47,13 @@ def upcoming_action_exposure(
     return weights.action_exposure(Tables.from_folder(spark, data_dir), as_of, settings.actions)
 
 
+def absorbed_index_members(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Securities that indexes still hold after a merger or takeover has absorbed them."""
+    return weights.absorbed_members(Tables.from_folder(spark, data_dir), as_of)
+
+
 def members_point_in_time(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

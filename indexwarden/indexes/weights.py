@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indexwarden.actions.bookings import absorptions
 from indexwarden.functions.dates import add_weekdays, day_literal, shift_weekdays
 from indexwarden.functions.logic import differs, holds
 from indexwarden.indexes.membership import final_snapshots, holdings_of, snapshots
@@ -72,3 +73,18 @@ def action_exposure(
         F.count_if("affected").alias("n_affected"),
         (affected_weight / F.sum("weight")).alias("affected_share"),
     )
+
+
+def absorbed_members(tables: Tables, as_of: date) -> DataFrame:
+    """Securities that still carry opening weight although another had absorbed them before the day.
+
+    Each comes with its latest such booking, and with the number of variations that hold it.
+    """
+    past = absorptions(tables.booked_actions.where(F.col("effective_date") < day_literal(as_of)))
+    holders = (
+        holdings_of(tables, final_snapshots(snapshots(tables, [OPEN], as_of)), "variation_id")
+        .groupBy("security_id")
+        .agg(F.count_distinct("variation_id").alias("n_variations"))
+    )
+    days_overdue = F.datediff(day_literal(as_of), "effective_date")
+    return past.join(holders, "security_id").withColumn("days_overdue", days_overdue)

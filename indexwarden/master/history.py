@@ -10,10 +10,13 @@ from indexwarden.operators.periods import merge_periods, overlapping_pairs, peri
 from indexwarden.operators.validity import has_period
 from indexwarden.storage.job_runs import JobRun
 
+# Sorting is fastest when the first key already tells most rows apart.
+_SERIES_ID_FIRST = ("entity_id", "entity_type", "name", "provider_query_id")
+
 
 def overlaps(master: DataFrame) -> DataFrame:
     """Each pair of rows of a series that share days; these multiply rows in the daily checks."""
-    return overlapping_pairs(master, SERIES, VALUE_COLUMNS).select(
+    return overlapping_pairs(master, _SERIES_ID_FIRST, VALUE_COLUMNS).select(
         *SERIES,
         "overlap_from",
         "overlap_to",
@@ -23,7 +26,7 @@ def overlaps(master: DataFrame) -> DataFrame:
 
 def gaps(master: DataFrame) -> DataFrame:
     """Each stretch of days between two periods on which a series has no row."""
-    return period_gaps(master, SERIES)
+    return period_gaps(master, _SERIES_ID_FIRST).select(*SERIES, "gap_from", "gap_to", "n_days")
 
 
 def compact(master: DataFrame, run: JobRun) -> DataFrame:

@@ -12,7 +12,7 @@ from indexwarden.master.catalog import ISIN, RIC, SEDOL
 from indexwarden.operators.attributes import rows_of
 from indexwarden.operators.graphs import connected_components
 from indexwarden.operators.grouping import heavy_hitters
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.joins import lookup, semi_join
 from indexwarden.operators.periods import shared_periods
 from indexwarden.operators.validity import valid_on
 from indexwarden.sources.tables import Tables
@@ -69,7 +69,7 @@ def identity_clusters(tables: Tables) -> DataFrame:
     master = tables.master_attributes.where(
         ~is_blank(F.col("string_value")) & (F.col("string_value") != PLACEHOLDER)
     )
-    isins = ISIN.rows(master, "name").join(listings, "security_id", "left_semi")
+    isins = semi_join(ISIN.rows(master, "name"), listings, "security_id")
     sedols = SEDOL.rows(master, "name").join(listings, "listing_id")
     held = isins.select("security_id", "name", F.col("isin").alias("identifier")).union(
         sedols.select("security_id", "name", "sedol")

@@ -49,10 +49,11 @@ def _clues(tables: Tables, as_of: date) -> DataFrame:
     master = master_on(tables, as_of)
     securities = tables.listings.select("security_id").distinct()
     words = F.regexp_extract_all(F.lower(NAME.column), F.lit(r"[\p{L}\p{N}]+"), 0)
+    code = F.concat(F.lit("#"), INDUSTRY_CODE.column)
     clues = (
         securities.withColumn("clue", F.lit(_ANY))
         .union(NAME.rows(master).select("security_id", F.explode(words)))
-        .union(INDUSTRY_CODE.rows(master).select("security_id", F.concat(F.lit("#"), "industry_code")))
+        .union(INDUSTRY_CODE.rows(master).select("security_id", code))
     )
     known = securities.join(code_ranges(master), "security_id", "left").select(
         "security_id", F.col("highest").alias("known_num")

@@ -17,12 +17,9 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never increase the number of edges.
     """
-    edges = (
-        links.where(F.col(one_end) != F.col(other_end))
-        .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-        .distinct()
-    )
-    edges = materialize(edges, "components")
+    high, low = F.greatest(one_end, other_end), F.least(one_end, other_end)
+    edges = links.where(low < high).select(high.alias("high"), low.alias("low"))
+    edges = materialize(edges.distinct(), "components")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -39,7 +39,8 @@ def heavy_hitters(rows: DataFrame, group: str, value: str, min_share: float) ->
     heavy value, and the second pass counts the values of those buckets alone.
     """
     n_buckets = int(16 / min_share)
-    bucketed = rows.select(group, value, F.pmod(F.xxhash64(value), F.lit(n_buckets)).alias("bucket"))
+    bucket = F.pmod(F.xxhash64(value), F.lit(n_buckets))
+    bucketed = rows.select(group, value, bucket.alias("bucket"))
     bucket_counts = bucketed.groupBy(group, "bucket").agg(F.count("*").alias("n_in_bucket"))
     heavy_buckets = (
         bucket_counts.groupBy(group)

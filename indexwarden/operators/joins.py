@@ -36,7 +36,9 @@ def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(lowest, highest)).join(selection, key)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join rows that may have a hot key to a summary that was just grouped by that key.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
@@ -48,6 +50,16 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.withColumn("_route", route).join(routed, [*keys, "_route"], how).drop("_route")
 
 
+def semi_join(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in `other`; either side may have a hot key."""
+    return _filter_by_keys(rows, other, keys, "left_semi")
+
+
+def anti_join(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys are null or do not occur in `other`; either side may have a hot key."""
+    return _filter_by_keys(rows, other, keys, "left_anti")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -93,3 +105,11 @@ def join_within(
     )
     joined = left.join(offered.withColumnsRenamed(renamed), condition, "left")
     return joined.drop("_slot", *renamed.values())
+
+
+def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spark cannot split the right side of such a join, so a large one loses its repeats first."""
+    known = other.select(*keys)
+    if has_small_sources(known):
+        return rows.join(known, list(keys), how)
+    return lookup(rows, known.distinct(), keys, how)

@@ -115,8 +115,8 @@ def _lane(at_edge: Column) -> Column:
 
 
 def _n_closed_before(partition: str, order: Sequence[str]) -> Column:
-    before = Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.count_if("_closes").over(before)
+    in_order = Window.partitionBy(partition).orderBy(*order)
+    return F.count_if("_closes").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _edge_slot(

@@ -35,9 +35,11 @@ def summarize_on_days(
 ) -> DataFrame:
     """Per distinct key and day of `wanted`, aggregates over the history rows valid on that day.
 
-    Keys and days without such a row are left out. The period test runs once per key and day, not
-    once per wanted row, so joining the result back is an equi-join that multiplies nothing.
+    Keys and days without such a row are left out. The period test runs once per key, day and
+    period, however many rows share them, and joining the result back multiplies nothing. For that,
+    the aggregates must be named like the columns that they take, and apply to their own results.
     """
     days = wanted.select(*keys, day).distinct()
-    valid = days.join(history, list(keys)).where(valid_on(F.col(day)))
+    periods = history.groupBy(*keys, "valid_from", "valid_to").agg(*aggregates)
+    valid = days.join(periods, list(keys)).where(valid_on(F.col(day)))
     return valid.groupBy(*keys, day).agg(*aggregates)

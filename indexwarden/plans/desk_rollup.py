@@ -16,11 +16,11 @@ def desk_report(drop_files: DataFrame, suites: Sequence[str]) -> DataFrame:
     'stale' (stamped with another day) gives one ERROR row with that `problem`.
     """
     # A desk has at most one document per day and suite, so they fit into one row.
-    by_suite = F.map_from_entries(F.collect_list(F.struct("suite", F.struct("timestamp", "checks"))))
+    entry = F.struct("suite", F.struct("timestamp", "checks"))
     owed = (
         status_documents(drop_files, suites)
         .groupBy("desk", "report_day")
-        .agg(by_suite.alias("documents"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("documents"))
         .withColumn("suite", F.explode(F.lit(list(suites))))
     )
     document = F.try_element_at("documents", "suite")

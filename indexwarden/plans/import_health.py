@@ -1,6 +1,7 @@
 """Is the corporate-action importer healthy?
 
-Writes `findings` (the offending runs per check), `unusual_days` and the six `verdicts`.
+Writes the offending runs as `findings`, the scored `volumes`, the recent `unusual_days` among them,
+and the six `verdicts`.
 """
 
 from datetime import date
@@ -26,13 +27,15 @@ def check_import_health(tables: Tables, as_of: date, settings: Settings, run: Jo
         unusual_days=volumes.where(F.col("unusual") & is_recent_day(as_of, limits)),
         verdicts=health_verdicts(log, findings, volumes, as_of, limits),
     )
-    messages = dict(verdicts.select("check_name", "message").collect())
+    rows = verdicts.collect()
+    messages = {row.check_name: row.message for row in rows}
     checks = {
         worded(wording.label, limits): messages[name]
         for name, wording in WORDINGS.items()
         if name in messages
     }
-    return Outcome(verdicts, checks, findings.count())
+    n_findings = sum(row.n_findings or 0 for row in rows if row.check_name != "volume")
+    return Outcome(verdicts, checks, n_findings)
 
 
 IMPORT_HEALTH = Suite("import_health", ("import_runs",), check_import_health)

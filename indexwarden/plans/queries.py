@@ -114,5 +114,5 @@ def status_file_rollup(
     drop_files = Tables.from_folder(spark, data_dir).with_drop_folder(drop_dir, "*.json").drop_files
     path = f"{output_folder(spark, out_dir)}/desk_report"
     report = VersionedTable(spark, path, DatePartitioning("report_day"))
-    report.replace(desk_report(drop_files, [suite.name for suite in ALL_SUITES]))
+    report.replace_partitions_of(desk_report(drop_files, [suite.name for suite in ALL_SUITES]))
     return report.read()

@@ -10,7 +10,7 @@ from indexwarden.functions.logic import holds
 from indexwarden.master.catalog import ECONOMY_ID, ISIN
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.grouping import latest_per_key
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.joins import anti_join, lookup
 from indexwarden.operators.validity import valid_on
 from indexwarden.sectors.reconciliation import is_fresh, usable_facts
 from indexwarden.settings import DEFAULTS, SectorRules
@@ -107,7 +107,7 @@ def _new_periods(history: DataFrame, tables: Tables, as_of: date, rules: SectorR
     )
     return (
         codes.withColumnRenamed("econ_num", "economy_id")
-        .join(history.where(valid_on(as_of)), ["security_id", "economy_id"], "left_anti")
+        .transform(anti_join, history.where(valid_on(as_of)), "security_id", "economy_id")
         .join(planned, "security_id", "left")
         .select(
             "security_id",

@@ -61,7 +61,7 @@ def restore_drop_folder(drop_files: DataFrame, folder: str) -> None:
             parent = path.rpartition("/")[0]
             draft = f"{parent}/_draft-{uuid4().hex}"
             file_system.create_dir(parent)
-            with file_system.open_output_stream(draft) as stream:
+            with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.encode("utf-8"))
             file_system.move(draft, path)
 

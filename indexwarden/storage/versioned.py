@@ -104,13 +104,15 @@ class VersionedTable:
     ) -> None:
         """Drop the given partitions, by default all, and add `rows`, in one commit."""
         head = self._head()
-        kept = [
-            folder
-            for folder in head["folders"]
-            if partitions is not None and _partition_of(folder) not in partitions
-        ]
+        kept = [] if partitions is None else _outside(head["folders"], partitions)
         self._commit(head, rows.schema, kept + self._write(rows), progress)
 
+    def replace_partitions_of(self, rows: DataFrame) -> None:
+        """Replace just the partitions that `rows` fall into."""
+        head, written = self._head(), self._write(rows)
+        kept = _outside(head["folders"], set(map(_partition_of, written)))
+        self._commit(head, rows.schema, kept + written, progress=None)
+
     def append(self, rows: DataFrame, progress=None) -> None:
         """Add rows without rewriting any."""
         self.replace(rows, partitions=(), progress=progress)
@@ -158,7 +160,8 @@ class VersionedTable:
         column = self.partitioning.column
         affected = changes.select(column)
         if column not in keys:
-            stored = join_null_safe(self.read(), changes.select(*keys), keys, "left_semi")
+            changed_keys = changes.select(*keys).distinct()
+            stored = join_null_safe(self.read(), changed_keys, keys, "left_semi")
             affected = stored.select(column).union(affected)
         return self.partitioning.touched_by(affected)
 
@@ -189,9 +192,11 @@ class VersionedTable:
         return not self._head()["folders"]
 
     def _head(self) -> dict:
-        if files.exists(self.spark, self._commit_file(self._latest["version"] + 1)):
-            newest = files.list_names(self.spark, f"{self.path}/commits")[-1]
-            self._latest = json.loads(files.read_text(self.spark, f"{self.path}/commits/{newest}"))
+        known = self._latest["version"]
+        if not known or files.exists(self.spark, self._commit_file(known + 1)):
+            commits = f"{self.path}/commits"
+            if names := files.list_names(self.spark, commits):
+                self._latest = json.loads(files.read_text(self.spark, f"{commits}/{names[-1]}"))
         return self._latest
 
     def _commit_file(self, version: int) -> str:
@@ -200,3 +205,7 @@ class VersionedTable:
 
 def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
+
+
+def _outside(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
+    return [folder for folder in folders if _partition_of(folder) not in partitions]

@@ -22,9 +22,9 @@ def alert_monitor(runs: DataFrame, folder: str, limits: ImportLimits = DEFAULTS.
         "end_time",
         (run_seconds() / 60).alias("run_minutes"),
     )
-    path = f"{folder}/alerts"
+    spark, path = runs.sparkSession, f"{folder}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    return Monitor(folder, writer, lambda: runs.sparkSession.read.schema(alerts.schema).parquet(path))
+    return Monitor(folder, writer, lambda: spark.read.schema(alerts.schema).parquet(path))
 
 
 def counter_monitor(
@@ -52,7 +52,8 @@ def counter_monitor(
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(changed, ["as_of"])
 
-    return Monitor(folder, counters.writeStream.outputMode("update").foreachBatch(store), table.read)
+    writer = counters.writeStream.outputMode("update").foreachBatch(store)
+    return Monitor(folder, writer, table.read)
 
 
 def session_monitor(

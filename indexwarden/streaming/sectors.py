@@ -36,7 +36,8 @@ def break_monitor(facts: DataFrame, tables: Tables, as_of: date, folder: str) ->
         breaks.upsert(_disagreements(master_codes, changed), ["isin"], scope=changed)
 
     current = latest_per_key(usable_facts(facts), ["isin"], ["fact_date", "econ_num"])
-    return Monitor(folder, current.writeStream.outputMode("update").foreachBatch(store), breaks.read)
+    writer = current.writeStream.outputMode("update").foreachBatch(store)
+    return Monitor(folder, writer, breaks.read)
 
 
 def _disagreements(master_codes: DataFrame, facts: DataFrame) -> DataFrame:

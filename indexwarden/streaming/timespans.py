@@ -11,7 +11,7 @@ _KEY = ("variation_id", "snapshot_day", "snapshot_type")
 
 
 def duplicate_monitor(timespans: DataFrame, folder: str) -> Monitor:
-    """Count the Opens and Closes per variation and day; the result is those written repeatedly.
+    """Count the Opens and Closes per variation and day, and keep a table of the repeated ones.
 
     As in the daily check, Closes without a variation form one group and such Opens are ignored.
     """
@@ -25,16 +25,19 @@ def duplicate_monitor(timespans: DataFrame, folder: str) -> Monitor:
         F.col("timespan_id").alias("first_timespan_id"),
         F.col("timespan_id").alias("last_timespan_id"),
     )
-    counts = VersionedTable(
-        timespans.sparkSession, f"{folder}/snapshot_counts", DatePartitioning("snapshot_day", "week")
-    ).create_if_missing(sightings.schema)
+    spark, by_week = timespans.sparkSession, DatePartitioning("snapshot_day", "week")
+    counts, duplicates = (
+        VersionedTable(spark, f"{folder}/{name}", by_week).create_if_missing(sightings.schema)
+        for name in ("counts", "duplicates")
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        weeks = by_week.touched_by(batch)
         if is_new_batch(counts, batch_id):
-            counts.merge(batch, _KEY, _add_up, progress=batch_id)
+            counts.replace(_add_up(counts.read(weeks).union(batch)), weeks, progress=batch_id)
+        duplicates.replace(counts.read(weeks).where(F.col("ct") > 1), weeks)
 
-    writer = sightings.writeStream.foreachBatch(store)
-    return Monitor(folder, writer, lambda: counts.read().where(F.col("ct") > 1))
+    return Monitor(folder, sightings.writeStream.foreachBatch(store), duplicates.read)
 
 
 def _add_up(sightings: DataFrame) -> DataFrame:

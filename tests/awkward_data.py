@@ -18,8 +18,8 @@ from tests.builders import HEADER, OPEN_END, arrow_table, at, attribute, day, dr
 N_ENTITIES = 40
 ISINS = [f"XA{number:09d}{number % 10}" for number in range(30)]
 ODD_TEXTS = [None, "", " ", "N/A"]
-NAMES = ["Añil Mills", "AÑIL MILLS", "Añil  Mills ", "Añil Mills", "Anil Mill", "Öre", "x𝒳y"]
-SECTOR_NAMES = ["Ships", "SHIPS", " Ships\t", "\u001cShips ", "Rails"]
+NAMES = ["Añil Mills", "AÑIL MILLS", "Añil  Mills ", "Añil\u00a0Mills", "Anil Mill", "Öre", "x𝒳y"]
+SECTOR_NAMES = ["Ships", "SHIPS", " Ships\t", "\u001cShips\u00a0", "Rails"]
 SUITES = ["corporate_action", "sector_reconciliation", "duplicate_timespan", "day_shift"]
 
 
@@ -53,7 +53,12 @@ class _Draw(Random):
 
     def moment(self) -> datetime | None:
         offset = self.one(-17, -16, -15, -5, -4, -2, -1, 0, 0, 0, 1)
-        return self.mostly(at(days=offset, hours=self.one(0, 0, 12), microseconds=self.one(0, 0, 1)))
+        return self.mostly(
+            at(days=offset, hours=self.one(0, 0, 12), microseconds=self.one(0, 0, 1))
+        )
+
+    def volume(self) -> int | None:
+        return self.mostly(self.randint(0, 9), None, 400)
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
         return rows + self.sample(rows, len(rows) // 10)
@@ -76,7 +81,7 @@ class _Draw(Random):
                 "end_time": self.mostly(end, end, None),
                 "total_securities": self.one(5, 5, 9, None),
                 "done_securities": self.one(5, 5, None),
-                "no_of_cas": None if end.day % 7 == 0 else self.mostly(self.randint(0, 9), None, 400),
+                "no_of_cas": self.volume() if end.day % 7 else None,
                 "import_after": self.mostly(end - timedelta(hours=self.one(-1, 1, 5))),
                 "status": self.one(*["success"] * 4, "failed", "SUCCESS", "success ", None),
             }
@@ -86,7 +91,7 @@ class _Draw(Random):
     def index_variations(self) -> list[dict]:
         owners = {1: 3, 2: 3, 3: 9, 4: 12, 5: None, 6: 77, 1441: 9}
         return [
-            {"variation_id": variation, "client_id": client, "client_name": self.mostly(f"c{client}")}
+            dict(variation_id=variation, client_id=client, client_name=self.mostly(f"c{client}"))
             for variation, client in owners.items()
         ]
 
@@ -130,7 +135,9 @@ class _Draw(Random):
             {
                 "config_id": self.one(1, 2, 3),
                 "listing_id": self.entity(),
-                "price_type": self.one("REALTIME", "REALTIME", "CLOSE", "Realtime", "OPENING", None),
+                "price_type": self.one(
+                    "REALTIME", "REALTIME", "CLOSE", "Realtime", "OPENING", None
+                ),
                 "provider_query_id": self.one(6, 38, 22, None),
                 "listing_currency_override": self.one(None, None, "", "GBP"),
             }
@@ -155,12 +162,14 @@ class _Draw(Random):
         }
         if kind.name in codes:
             return self.mostly(self.choice(codes[kind.name]))
-        return self.mostly(self.choice(texts.get(kind.name, ["A.X", "A.X", "a.x", "￿", "𝒳"])), *ODD_TEXTS)
+        return self.mostly(
+            self.choice(texts.get(kind.name, ["A.X", "A.X", "a.x", "\uffff", "𝒳"])), *ODD_TEXTS
+        )
 
     def master_attributes(self) -> list[dict]:
         kinds = {kind.name: kind for kind in vars(catalog).values() if isinstance(kind, Attribute)}
         sources = {"ProviderSymbol": [6, 22, 38, 56], "TerminalTicker": [22], "HouseName": [42]}
-        bounds = [day(offset) for offset in (-2000, -600, -5, -3, -2, -1, 0, 1, 4)] + [OPEN_END, None]
+        bounds = [*map(day, (-2000, -600, -5, -3, -2, -1, 0, 1, 4)), OPEN_END, None]
         rows = []
         for kind in kinds.values():
             for entity in range(1, N_ENTITIES + 2):
@@ -168,9 +177,12 @@ class _Draw(Random):
                     lasting = [(date(2020, 1, 1), OPEN_END)] * self.one(0, 1, 1, 1, 1)
                     brief = [self.choices(bounds, k=2) for _ in range(self.one(0, 0, 1, 3))]
                     for period in lasting + brief:
-                        value, given_by = self.attribute_value(kind), self.mostly(source, source, None)
+                        value = self.attribute_value(kind)
+                        given_by = self.mostly(source, source, None)
                         row = attribute(kind, entity, value, *period, source=given_by)
-                        rows.append(row | {"entity_type": "issuer"} if self.random() < 0.02 else row)
+                        if self.random() < 0.02:
+                            row["entity_type"] = "issuer"
+                        rows.append(row)
         return self.with_repeats(rows)
 
     def provider_actions(self) -> list[dict]:
@@ -196,7 +208,9 @@ class _Draw(Random):
                 "provider_action_id": self.mostly(self.randint(1, 4), None, self.randint(5, 60)),
                 "action_name": self.one("Dividend", "Merger", None),
                 "effective_date": self.mostly(day(self.randint(-4, 8))),
-                "dividend": self.mostly({name: self.choice(amounts + ODD_TEXTS) for name in fields}),
+                "dividend": self.mostly(
+                    {name: self.choice(amounts + ODD_TEXTS) for name in fields}
+                ),
                 "successor_id": self.one(None, None, self.entity()),
                 "booked_at": self.moment(),
             }
@@ -233,11 +247,14 @@ class _Draw(Random):
         checks = {"a": "clear", "b": self.one("4: CHECK", "check", "ERROR", "ERROR CHECK", "", "é")}
         stamp = f'"timestamp": "{report_day} 10:00:00"'
         sound = json.dumps({"timestamp": f"{report_day} 10:00:00", "checks": checks}, indent=2)
-        odd_checks = ["{}", "[]", "null", '"x"', '{"a": 1}', '{"a": null}', '{"a": 1, "a": "CHECK"}']
+        odd_checks = [
+            "{}", "[]", "null", '"x"', '{"a": 1}', '{"a": null}', '{"a": 1, "a": "CHECK"}'
+        ]
         return self.one(
             *[sound] * 5,
             *(f'{{{stamp}, "checks": {odd}}}' for odd in odd_checks),
-            *("", "null", sound[:-2], f"{sound} x", f"{sound},{sound}", f"[{sound}]", f"{sound}]}}"),
+            *("", "null", sound[:-2]),
+            *(f"{sound} x", f"{sound},{sound}", f"[{sound}]", f"{sound}]}}"),
             sound.replace(str(report_day), "2026-01-01"),
             sound.replace('"', "'"),
             json.dumps({"checks": checks}),
@@ -246,7 +263,7 @@ class _Draw(Random):
     def drop_files(self) -> list[dict]:
         contents = {}
         for feed in ("plain", "_hidden", "..", "a b+c%20é*:=[x]"):
-            for file_date in (*self.sample([day(-6), day(-5), day(-4), day(-2), day(0)], 3), day(-1)):
+            for file_date in map(day, [*self.sample([-6, -5, -4, -2, 0], 3), -1]):
                 lines = [HEADER, *(self.action_line() for _ in range(self.mostly(40, 0)))]
                 content = self.one("\n", "\r\n").join(lines) + self.one("\n", "")
                 contents[f"actions/{feed}/corporateactions-{file_date}.csv"] = content
@@ -268,7 +285,9 @@ class _Draw(Random):
             *({"kind": "holiday", "calendar_id": 134, "holiday": holiday} for holiday in closed),
             {"kind": "holiday", "calendar_id": 7, "holiday": day(1)},
             *(
-                dict(kind="mic", stock_exchange_id=x, mic=mic, valid_from=day(-9), valid_to=day(end))
+                dict(
+                    kind="mic", stock_exchange_id=x, mic=mic, valid_from=day(-9), valid_to=day(end)
+                )
                 for x, mic, end in codes
             ),
             *(dict(kind="rate", currency_from=a, currency_to=b, factor=0.01) for a, b in rates),

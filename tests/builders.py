@@ -34,7 +34,9 @@ def arrow_table(rows: Iterable[Mapping], schema: str) -> pa.Table:
     converted = []
     for row in rows:
         assert set(row) <= set(arrow_schema.names), row
-        converted.append({**row, **{k: Decimal(row[k]) for k in decimals if row.get(k) is not None}})
+        converted.append(
+            {**row, **{k: Decimal(row[k]) for k in decimals if row.get(k) is not None}}
+        )
     return pa.Table.from_pylist(converted, arrow_schema)
 
 

@@ -24,7 +24,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(0, 90_000, numPartitions=8).select(key, F.sha1(F.hex("id")).alias("payload"))
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.count("count"), F.max("payload"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(
+        F.count("count"), F.max("payload")
+    )
     assert joined.collect()[0][0] == 90_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
@@ -66,7 +68,10 @@ def test_heavy_hitters_are_exact_at_the_threshold(spark):
 def test_reconcile_strips_after_matching_and_never_leaves_a_flag_null(spark):
     ours = frame(spark, [("a", None), ("b", "x\t"), (" b", "x"), ("c", None)], "k string, o string")
     theirs = frame(spark, [("a", None), ("b", " x")], "k string, t string")
-    comparisons = [Comparison("lenient", "o", "t", nulls_agree=True), Comparison("strict", "o", "t")]
+    comparisons = [
+        Comparison("lenient", "o", "t", nulls_agree=True),
+        Comparison("strict", "o", "t"),
+    ]
     compared = reconcile(ours, theirs, ["k"], comparisons, stripped=["k", "o", "t"])
     assert rows_of(compared, "k", "lenient", "strict") == [
         ("a", True, False),
@@ -79,7 +84,9 @@ def test_reconcile_strips_after_matching_and_never_leaves_a_flag_null(spark):
 def test_nearest_day_prefers_the_earlier_day_then_the_lower_id(spark):
     wanted = frame(spark, [(1, day(0)), (1, day(1)), (1, day(-9)), (2, day(0))], "k int, d date")
     candidates = [(1, day(-2), 8), (1, day(-2), 7), (1, day(2), 1), (2, None, 3)]
-    found = nearest_by_day(wanted, frame(spark, candidates, "k int, d date, id int"), "k", "d", "id")
+    found = nearest_by_day(
+        wanted, frame(spark, candidates, "k int, d date, id int"), "k", "d", "id"
+    )
     assert rows_of(found, "k", "d", "nearest.id") == [
         (1, day(-9), 7),
         (1, day(0), 7),
@@ -89,7 +96,8 @@ def test_nearest_day_prefers_the_earlier_day_then_the_lower_id(spark):
 
 
 @pytest.mark.parametrize(
-    "values", [[5], [5, 5, 5], [2**n for n in range(45)], Random(2).choices(range(99), k=80) + [900]]
+    "values",
+    [[5], [5, 5, 5], [2**n for n in range(45)], Random(2).choices(range(99), k=80) + [900]],
 )
 def test_clipping_agrees_with_a_loop(spark, values):
     kept, dropped_in = dict(enumerate(values)), {}

@@ -47,8 +47,11 @@ def held_days(spans, wanted):
 
 
 def test_merge_periods(history, spans):
+    def n_rows_in(key, run):
+        return sum(k == key and first <= last and first in run for k, _, first, last in spans)
+
     expected = [
-        (key, day(run[0]), day(run[-1]), sum(k == key and a <= b and a in run for k, _, a, b in spans))
+        (key, day(run[0]), day(run[-1]), n_rows_in(key, run))
         for key in KEYS
         for run in stretches({offset for _, offset in held_days(spans, key)})
     ]

@@ -14,7 +14,9 @@ from tests.builders import at, frame, rows_of
 
 LIMIT = timedelta(minutes=20)
 EVENTS = "time timestamp_ntz, id int"
-PAUSES = [timedelta(0), timedelta(seconds=7), LIMIT, LIMIT + timedelta.resolution, timedelta(days=9)]
+PAUSES = [
+    timedelta(0), timedelta(seconds=7), LIMIT, LIMIT + timedelta.resolution, timedelta(days=9)
+]
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -22,7 +22,8 @@ def test_a_job_takes_its_day_folders_and_limits(spark, awkward_dir, tmp_path, ca
     main(["import_health_job", *folders, "--as-of", str(T), "--settings", f"{tmp_path}/desk.toml"])
     message = "CLEAR: no gaps > 100000 min between runs"
     assert message in capsys.readouterr().out
-    assert message in JobRun.current(spark, str(tmp_path), "import_health", T).read_status().values()
+    run = JobRun.current(spark, str(tmp_path), "import_health", T)
+    assert message in run.read_status().values()
 
 
 def test_a_result_can_be_stored(spark, awkward_dir, tmp_path):

@@ -86,7 +86,9 @@ def test_corporate_actions_from_a_live_drop_folder(spark, awkward_dir, tmp_path,
     assert CORPORATE_ACTION.stored_findings(run).count() == run.facts()["n_findings"]
 
     parts = Path(run.path("client_report")).glob("*.csv")
-    report = [r for p in parts for r in csv.DictReader(p.read_text().splitlines(True), delimiter=";")]
+    report = [
+        r for p in parts for r in csv.DictReader(p.read_text().splitlines(True), delimiter=";")
+    ]
     assert len(report) == summary.first().n_late_actions
     assert "last_updated_at" not in report[0]
     assert "" in {row["gross_amount"] for row in report}
@@ -134,9 +136,9 @@ def test_rules_narrow_the_checks(spark, awkward_dir):
         fixings=FixingRules(report_unknown_exchange=False),
         identifiers=IdentifierRules(name_snapshot_types=("Fixing",)),
     )
-    everything = incomplete_fixing_identifiers(tables, T).collect()
+    everything = set(incomplete_fixing_identifiers(tables, T).collect())
     known = {row for row in everything if row.stock_exchange_id is not None}
-    assert set(incomplete_fixing_identifiers(tables, T, narrow).collect()) == known < set(everything)
+    assert set(incomplete_fixing_identifiers(tables, T, narrow).collect()) == known < everything
     in_fixings = set(rows_of(security_name_mismatch(tables, T, narrow)))
     assert in_fixings < set(rows_of(security_name_mismatch(tables, T)))
 

@@ -48,10 +48,14 @@ def test_duration_percentiles_are_within_their_rank_error(spark, sample_dir):
     """
     durations = dict(duck_tables(sample_dir).sql(by_month).fetchall())
     rows = approx_duration_quantiles(spark, sample_dir).collect()
-    assert {row.month_start: row.n_runs for row in rows} == {m: len(d) for m, d in durations.items()}
+    assert {row.month_start: row.n_runs for row in rows} == {
+        m: len(d) for m, d in durations.items()
+    }
     for month, n_runs, *percentiles in rows:
         for share, value in zip((0.5, 0.95, 0.99), percentiles):
-            ranks = range(bisect_left(durations[month], value), bisect_right(durations[month], value))
+            ranks = range(
+                bisect_left(durations[month], value), bisect_right(durations[month], value)
+            )
             assert any(abs(rank + 1 - share * n_runs) <= 0.001 * n_runs + 1 for rank in ranks)
 
 
@@ -93,7 +97,9 @@ def test_the_failure_model_ranks_failures_high_without_seeing_their_outcome(log,
     run = new_run()
     scores = learn_failures(log, CUTOFF, run).collect()
     sound = sorted(row.risk for row in scores if not row.failed)
-    area = statistics.mean(bisect_left(sound, row.risk) / len(sound) for row in scores if row.failed)
+    area = statistics.mean(
+        bisect_left(sound, row.risk) / len(sound) for row in scores if row.failed
+    )
     assert area >= 0.65
     assert run.facts()["area_under_roc"] == pytest.approx(area, abs=0.01)
 
@@ -118,7 +124,9 @@ def test_the_forecast_beats_the_mean_without_seeing_the_days_it_forecasts(log):
     assert statistics.mean(not row.unusual for row in days) >= 0.75
     assert all(row.low <= row.expected <= row.high for row in days)
 
-    flooded = forecast_volumes(changed_after_cutoff(log, "no_of_cas", F.expr("no_of_cas * 9")), CUTOFF)
+    flooded = forecast_volumes(
+        changed_after_cutoff(log, "no_of_cas", F.expr("no_of_cas * 9")), CUTOFF
+    )
     assert rows_of(flooded, "run_date", "high") == sorted((row.run_date, row.high) for row in days)
 
 
@@ -138,7 +146,9 @@ def test_a_securitys_own_sector_has_no_say_in_its_prediction(spark, new_run):
     listings = [{"listing_id": number, "security_id": number} for number in range(6)]
     names = ["Aa Ships", "Bb Ships", "Cc Ships", "Dd Rails", "Ee Rails"]
     master = [attribute(catalog.NAME, *item) for item in enumerate(names)]
-    master += [attribute(catalog.ECONOMY_ID, *item) for item in {1: 10, 2: 10, 3: 20, 4: 20}.items()]
+    master += [
+        attribute(catalog.ECONOMY_ID, *item) for item in {1: 10, 2: 10, 3: 20, 4: 20}.items()
+    ]
     predictions = set()
     for own in (None, 10, 20, 99):
         rows = [*master, attribute(catalog.ECONOMY_ID, 0, own)]
@@ -150,7 +160,11 @@ def test_a_securitys_own_sector_has_no_say_in_its_prediction(spark, new_run):
 
 
 def test_planted_oddities_lead_the_ranking_with_their_reason(spark):
-    odd = {7: (catalog.CURRENCY, "JPY"), 8: (catalog.RIC, "AB.ZZ"), 9: (catalog.EXCHANGE_TICKER, "N/A")}
+    odd = {
+        7: (catalog.CURRENCY, "JPY"),
+        8: (catalog.RIC, "AB.ZZ"),
+        9: (catalog.EXCHANGE_TICKER, "N/A"),
+    }
     master = []
     for number in range(120):
         traits = {

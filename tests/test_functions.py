@@ -19,7 +19,7 @@ def assert_maps(spark):
 
 
 def test_strip_removes_all_outer_white_space(assert_maps):
-    cases = {"\t a b  \n": "a b", "\x1cx　": "x", "​x": "​x", " ": "", None: None}
+    cases = {"\ta b\u00a0\n": "a b", "\x1cx\u3000": "x", "\u200bx": "\u200bx", " ": "", None: None}
     assert_maps(text.strip, cases)
 
 
@@ -35,7 +35,12 @@ def test_only_plain_decimal_notation_is_a_number(assert_maps):
 
 @pytest.mark.parametrize(
     ("comparison", "n_agreeing"),
-    [("exact", 1), ("ignore_case", 2), ("ignore_case_and_padding", 3), ("ignore_case_and_spacing", 4)],
+    [
+        ("exact", 1),
+        ("ignore_case", 2),
+        ("ignore_case_and_padding", 3),
+        ("ignore_case_and_spacing", 4),
+    ],
 )
 def test_each_comparison_is_more_lenient_than_the_last(assert_maps, comparison, n_agreeing):
     spellings = ["A b", "a B", "a b  ", " a\tb", "ab", None]

@@ -98,7 +98,8 @@ def verdicts_of(log, as_of, limits):
 def test_a_baseline_needs_two_different_days(spark, volumes):
     runs = [import_run(n, at(days=-n), no_of_cas=volume) for n, volume in enumerate(volumes)]
     verdicts = verdicts_of(tables_of(spark, import_runs=runs).import_runs, T, ImportLimits())
-    assert ("volume", "CHECK", None, "CHECK: not enough history to build baseline") in rows_of(verdicts)
+    message = "CHECK: not enough history to build baseline"
+    assert ("volume", "CHECK", None, message) in rows_of(verdicts)
 
 
 def test_a_flood_hides_in_its_own_baseline_unless_recent_days_are_excluded(spark):
@@ -116,7 +117,9 @@ def test_the_backfill_agrees_with_the_daily_check_under_other_limits(spark, samp
     history = rows_of(backfill.daily_verdicts(log, limits))
     for offset in (-200, -3):
         seen = log.where(F.col("end_time") < time_literal(day(offset + 1)))
-        daily = rows_of(verdicts_of(seen, day(offset), limits), "check_name", "n_findings", "verdict")
+        daily = rows_of(
+            verdicts_of(seen, day(offset), limits), "check_name", "n_findings", "verdict"
+        )
         assert [row[1:] for row in history if row[0] == day(offset)] == daily
 
 

@@ -20,7 +20,9 @@ def test_the_sample_tables_have_the_declared_schemas(spark, sample_dir):
 
 
 def test_verify_names_missing_and_mistyped_columns(spark, tmp_path):
-    spark.sql("SELECT 'x' AS isin, 1L AS econ_num").write.parquet(f"{tmp_path}/sector_facts.parquet")
+    spark.sql("SELECT 'x' AS isin, 1L AS econ_num").write.parquet(
+        f"{tmp_path}/sector_facts.parquet"
+    )
     with pytest.raises(SchemaError, match="econ_num is bigint, expected int.*fact_date is missing"):
         Tables.from_folder(spark, str(tmp_path)).verify("sector_facts")
 

@@ -100,6 +100,7 @@ def test_a_cluster_must_name_its_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
-    assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
+    configured = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))

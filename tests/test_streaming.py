@@ -13,7 +13,17 @@ from indexwarden.registry import queries_of
 from indexwarden.sources.schemas import SCHEMAS
 from indexwarden.streaming import actions, imports, sectors, timespans
 from indexwarden.streaming.monitor import Monitor, arriving_rows
-from tests.builders import T, arrow_table, at, attribute, day, import_run, rows_of, tables_of, timespan
+from tests.builders import (
+    T,
+    arrow_table,
+    at,
+    attribute,
+    day,
+    import_run,
+    rows_of,
+    tables_of,
+    timespan,
+)
 from tests.comparison import assert_as_defined
 
 
@@ -69,7 +79,9 @@ def test_a_duplicate_shows_as_soon_as_the_second_snapshot_is_written(inbox, fold
 
 
 def test_a_break_is_opened_resolved_and_not_reopened_by_an_older_fact(spark, inbox, folder):
-    master = tables_of(spark, master_attributes=[attribute(ISIN, 7, "X"), attribute(ECONOMY_ID, 7, 1)])
+    master = tables_of(
+        spark, master_attributes=[attribute(ISIN, 7, "X"), attribute(ECONOMY_ID, 7, 1)]
+    )
     for offset, code, expected in ((-2, 2, [(7, "X", day(-2), 2, 1)]), (0, 1, []), (-1, 3, [])):
         monitor = sectors.break_monitor(inbox.stream("sector_facts"), master, T, folder)
         inbox.deliver("sector_facts", {"isin": "X", "econ_num": code, "fact_date": day(offset)})

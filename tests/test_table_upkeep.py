@@ -41,7 +41,9 @@ def test_running_it_again_changes_nothing(spark, awkward_dir, tmp_path, name):
     assert_as_defined(result, name, awkward_dir)
 
 
-def test_after_the_repair_only_members_without_a_config_are_left(spark, tables, awkward_dir, tmp_path):
+def test_after_the_repair_only_members_without_a_config_are_left(
+    spark, tables, awkward_dir, tmp_path
+):
     repaired = all_queries()["realtime_config_repair"](spark, awkward_dir, out_dir=str(tmp_path))
     left = missing_realtime_config(tables.replacing(config_listings=repaired), T).collect()
     set_aside = VersionedTable(spark, f"{tmp_path}/realtime_repair/without_config").read()
@@ -53,7 +55,9 @@ def test_a_new_sector_fits_between_past_and_planned_periods(spark, tmp_path):
     periods = [(1, day(-9), day(5)), (2, T, T), (3, day(6), OPEN_END)]
     tables = tables_of(
         spark,
-        master_attributes=[attribute(ISIN, 7, "X"), *(attribute(ECONOMY_ID, 7, *p) for p in periods)],
+        master_attributes=[
+            attribute(ISIN, 7, "X"), *(attribute(ECONOMY_ID, 7, *p) for p in periods)
+        ],
         sector_facts=[{"isin": "X", "econ_num": 4, "fact_date": day(-4)}],
     )
     target = VersionedTable(spark, str(tmp_path))
