@@ -3,14 +3,14 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import is_weekday
 from indexwarden.functions.logic import verdict
 from indexwarden.imports.runs import RUN_ORDER, finished, is_unsuccessful, run_defects
 from indexwarden.imports.verdicts import CLEAR
-from indexwarden.operators.baselines import all_days, z_score
+from indexwarden.operators.baselines import z_score
 from indexwarden.operators.frames import literal_rows
 from indexwarden.operators.sequences import silences
 from indexwarden.settings import DEFAULTS, ImportLimits
@@ -40,31 +40,15 @@ def replay(
 def daily_verdicts(runs: DataFrame, limits: ImportLimits = DEFAULTS.imports) -> DataFrame:
     """`n_findings` and `verdict` per check and calendar day from the first run to the last.
 
-    The log is reduced to one row per day. Every day's lookback window and baseline are then
-    sliding windows over these rows, instead of one evaluation of the log per day.
+    The log is not evaluated once per day. It is reduced to one row per day, and that row is added
+    to every later day whose lookback window or baseline holds it.
     """
     runs = finished(runs)
-    lookback = _trailing(limits.lookback_days)
-    baseline = _trailing(
-        limits.history_days, skip=0 if limits.baseline_includes_recent else limits.lookback_days + 1
-    )
-    weekday_volume = F.when(is_weekday(F.col("as_of")), F.col("volume"))
-    scored_volume = F.when(
-        is_weekday(F.col("as_of")) & F.col("last_run").isNotNull(), F.coalesce("volume", F.lit(0))
-    )
     windows = (
         _calendar(runs)
-        .join(_day_totals(runs, limits), "as_of", "left")
+        .join(_trailing_totals(runs, limits), "as_of", "left")
         .join(_gap_counts(runs, limits), "as_of", "left")
-        .select(
-            "as_of",
-            F.max("last_run").over(lookback).alias("latest"),
-            *[F.sum(name).over(lookback).alias(name) for name in run_defects(limits)],
-            F.coalesce("gap", F.lit(0)).alias("gap"),
-            F.collect_list(scored_volume).over(lookback).alias("volumes"),
-            F.avg(weekday_volume).over(baseline).alias("mean"),
-            F.stddev_samp(weekday_volume).over(baseline).alias("std"),
-        )
+        .fillna({"gap": 0})
     )
 
     def is_unusual(volume: Column) -> Column:
@@ -85,21 +69,37 @@ def daily_verdicts(runs: DataFrame, limits: ImportLimits = DEFAULTS.imports) ->
     )
 
 
-def _trailing(n_days: int, skip: int = 0) -> WindowSpec:
-    return all_days().orderBy("as_of").rowsBetween(-n_days, -skip)
-
-
 def _calendar(runs: DataFrame) -> DataFrame:
     day = F.col("end_time").cast("date")
     span = runs.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
     return span.select(F.explode("days").alias("as_of"))
 
 
-def _day_totals(runs: DataFrame, limits: ImportLimits) -> DataFrame:
-    return runs.groupBy(F.col("end_time").cast("date").alias("as_of")).agg(
+def _trailing_totals(runs: DataFrame, limits: ImportLimits) -> DataFrame:
+    """Per day, the latest run, defects and volumes of its lookback window, and its baseline."""
+    defects = run_defects(limits)
+    days = runs.groupBy(F.col("end_time").cast("date").alias("day")).agg(
         F.max(F.struct(*RUN_ORDER)).alias("last_run"),
         F.sum(F.col("no_of_cas").cast("bigint")).alias("volume"),
-        *[F.count_if(failed).alias(name) for name, failed in run_defects(limits).items()],
+        *[F.count_if(failed).alias(name) for name, failed in defects.items()],
+    )
+
+    age, on_weekday = F.col("age"), is_weekday(F.col("day"))
+    is_recent = age <= limits.lookback_days
+    youngest = 0 if limits.baseline_includes_recent else limits.lookback_days + 1
+    baseline = F.when(on_weekday & age.between(youngest, limits.history_days), F.col("volume"))
+    scored = F.when(on_weekday & is_recent, F.coalesce("volume", F.lit(0)))
+    ages = F.sequence(F.lit(0), F.lit(max(limits.history_days, limits.lookback_days)))
+    return (
+        days.withColumn("age", F.explode(ages))
+        .groupBy(F.date_add("day", age).alias("as_of"))
+        .agg(
+            F.max(F.when(is_recent, F.col("last_run"))).alias("latest"),
+            *[F.sum(F.when(is_recent, F.col(name))).alias(name) for name in defects],
+            F.collect_list(scored).alias("volumes"),
+            F.avg(baseline).alias("mean"),
+            F.stddev_samp(baseline).alias("std"),
+        )
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import day_literal, is_weekday, time_literal
-from indexwarden.operators.baselines import all_days, clip_outliers, z_score
+from indexwarden.operators.baselines import clip_outliers, z_score
+from indexwarden.operators.frames import with_totals
 from indexwarden.settings import DEFAULTS, ImportLimits
 
 
@@ -31,13 +32,12 @@ def scored_volumes(
     history = weekday_volumes(runs, since=as_of - timedelta(days=limits.history_days))
     prior_volume = F.when(~is_recent_day(as_of, limits), F.col("volume"))
     baseline = F.col("volume") if limits.baseline_includes_recent else prior_volume
-    with_baselines = history.withColumns(
-        {
-            "baseline_mean": F.avg(baseline).over(all_days()),
-            "baseline_std": F.stddev_samp(baseline).over(all_days()),
-            "prior_mean": F.avg(prior_volume).over(all_days()),
-            "prior_std": F.stddev_samp(prior_volume).over(all_days()),
-        }
+    with_baselines = with_totals(
+        history,
+        baseline_mean=F.avg(baseline),
+        baseline_std=F.stddev_samp(baseline),
+        prior_mean=F.avg(prior_volume),
+        prior_std=F.stddev_samp(prior_volume),
     ).fillna({"volume": 0})
     z = z_score(F.col("volume"), F.col("baseline_mean"), F.col("baseline_std"))
     return with_baselines.withColumns(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import day_literal
 from indexwarden.imports.volume import weekday_volumes
-from indexwarden.operators.baselines import all_days
+from indexwarden.operators.frames import with_totals
+from indexwarden.storage.scratch import materialize
 
 
 def forecast_volumes(runs: DataFrame, cutoff: date, coverage: float = 0.95) -> DataFrame:
@@ -21,22 +22,19 @@ def forecast_volumes(runs: DataFrame, cutoff: date, coverage: float = 0.95) -> D
     is_past = F.col("run_date") < day_literal(cutoff)
     past_volume = F.when(is_past, F.col("volume"))
     same_day_of_week = Window.partitionBy(F.weekday("run_date"))
-    typical = F.coalesce(
-        F.median(past_volume).over(same_day_of_week),
-        F.median(past_volume).over(all_days()),
-        F.lit(0.0),
-    )
+    typical = F.coalesce(F.median(past_volume).over(same_day_of_week), "overall", F.lit(0.0))
 
     expected = F.col("expected")
     scale = F.greatest(F.abs(expected), F.lit(1.0))
-    median_error = F.median(F.abs(past_volume - expected) / scale).over(all_days())
     widening = NormalDist().inv_cdf((1 + coverage) / 2) / NormalDist().inv_cdf(0.75)
-    margin = F.coalesce(median_error, F.lit(0.0)) * widening * scale
+    margin = F.coalesce("median_error", F.lit(0.0)) * widening * scale
     return (
-        weekday_volumes(runs)
-        .dropna()
+        materialize(weekday_volumes(runs).dropna(), "weekday-volumes")
+        .transform(with_totals, overall=F.median(past_volume))
         .withColumn("expected", typical)
+        .transform(with_totals, median_error=F.median(F.abs(past_volume - expected) / scale))
         .withColumns({"low": expected - margin, "high": expected + margin})
         .where(~is_past)
         .withColumn("unusual", ~F.col("volume").between(F.col("low"), F.col("high")))
+        .drop("overall", "median_error")
     )

@@ -1,18 +1,12 @@
 """Statistics over daily totals.
 
-The inputs here hold one row per calendar day. However large the log behind them, a year of them
-is 366 rows, so they may share a window.
+The inputs here hold one row per calendar day: however large the log behind them, 366 rows a year.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def all_days() -> WindowSpec:
-    """The window over all rows of a frame that has one row per calendar day."""
-    return Window.partitionBy()
-
-
 def z_score(value: Column, mean: Column, deviation: Column) -> Column:
     """Deviations between a value and the mean; null if the deviation is zero or undefined."""
     return F.try_divide(value - mean, deviation)

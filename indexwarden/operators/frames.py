@@ -51,6 +51,12 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
+def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add aggregates over all rows to each row, without moving the rows to one partition."""
+    totals = F.struct(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return rows.withColumn("_totals", rows.agg(totals).scalar()).select(*rows.columns, "_totals.*")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several actions use them; lost blocks are recomputed."""

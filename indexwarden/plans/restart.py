@@ -32,11 +32,12 @@ def run_unfinished(
     """Make one attempt: run, in order, the suites that have not finished for the day.
 
     What has finished is known from `out_dir` alone. Whatever an unfinished suite had written is
-    superseded, never added to. Returns the names of the suites that were run.
+    superseded, never added to. A suite that could not check anything, for lack of its files, is
+    run again as well. Returns the names of the suites that were run.
     """
     spark = tables.spark
     attempt = JobRun.start(spark, out_dir, "attempts", as_of)
-    pending = [suite for suite in suites if not JobRun.current(spark, out_dir, suite.name, as_of)]
+    pending = [suite for suite in suites if not _is_done(spark, suite, as_of, out_dir)]
     for suite in pending:
         suite.run(tables, as_of, out_dir, settings, attempt=attempt.number)
     names = [suite.name for suite in pending]
@@ -102,3 +103,8 @@ def restart_drill(
     if repeated := run_unfinished(suites, tables, as_of, out_dir, settings):
         raise RuntimeError(f"{out_dir} lost the record of finished suites: {repeated}")
     return stored_results(tables.spark, suites, as_of, out_dir)
+
+
+def _is_done(spark: SparkSession, suite: Suite, as_of: date, out_dir: str) -> bool:
+    run = JobRun.current(spark, out_dir, suite.name, as_of)
+    return run is not None and run.facts()["n_findings"] is not None

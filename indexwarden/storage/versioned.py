@@ -2,8 +2,9 @@
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +55,8 @@ class VersionedTable:
     A change writes new Parquet folders and then publishes a numbered commit file that lists the
     table's folders. A job that stops earlier leaves the previous state in force. A commit may
     carry a `progress` marker, such as the last batch applied, which thus moves with the data.
+
+    `partitioning` applies to a new table; an existing one keeps its own.
     """
 
     def __init__(
@@ -61,7 +64,7 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partitioning = partitioning
+        self._initial_partitioning = partitioning
         self._latest: dict = {"version": 0, "folders": [], "progress": None}
 
     @property
@@ -74,6 +77,14 @@ class VersionedTable:
         """The last progress marker committed, or None."""
         return self._head()["progress"]
 
+    @cached_property
+    def partitioning(self) -> DatePartitioning | None:
+        """How the table is cut into folders, if at all."""
+        head = self._head()
+        if not head["version"]:
+            return self._initial_partitioning
+        return head["partitioning"] and DatePartitioning(**head["partitioning"])
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.version > 0
@@ -182,6 +193,7 @@ class VersionedTable:
         commit = {
             "version": head["version"] + 1,
             "schema": schema.jsonValue(),
+            "partitioning": self.partitioning and asdict(self.partitioning),
             "folders": folders,
             "progress": head["progress"] if progress is None else progress,
         }

@@ -2,5 +2,6 @@
 
 Rows count in full however late they come, so no monitor has a watermark. State that is bounded by
 the calendar or by the number of securities lives in Spark's state store. State that would grow with
-the stream lives in date-partitioned tables, of which a batch touches only its own partitions.
+the stream lives in date-partitioned tables, of which a batch touches only its own partitions;
+the monitor's `unit` says whether these are days, weeks or months.
 """

@@ -12,7 +12,7 @@ from indexwarden.actions.provider_events import confirmations
 from indexwarden.functions.dates import duration_literal, seconds_between, shift_weekdays
 from indexwarden.indexes.membership import holdings_of, snapshots, with_client
 from indexwarden.operators.frames import cached, union_all
-from indexwarden.operators.joins import join_within
+from indexwarden.operators.joins import join_within, semi_join
 from indexwarden.settings import DEFAULTS, OPEN, ActionRules
 from indexwarden.sources.action_files import (
     CONFIRMED,
@@ -31,12 +31,11 @@ _DELAYS = (
 )
 
 
-def register_monitor(drop_files: DataFrame, folder: str) -> Monitor:
+def register_monitor(drop_files: DataFrame, folder: str, unit: str = "day") -> Monitor:
     """Keep a register of all actions that files have announced, and quarantine malformed lines."""
     spark = drop_files.sparkSession
     lines = action_lines(action_files(drop_files))
-    by_month = DatePartitioning("effective_date", "month")
-    register = VersionedTable(spark, f"{folder}/register", by_month)
+    register = VersionedTable(spark, f"{folder}/register", DatePartitioning("effective_date", unit))
     register.create_if_missing(_announcements(lines).schema)
     quarantine = VersionedTable(spark, f"{folder}/quarantine").create_if_missing(lines.schema)
 
@@ -47,11 +46,15 @@ def register_monitor(drop_files: DataFrame, folder: str) -> Monitor:
             if is_new_batch(register, batch_id):
                 register.merge(_announcements(batch), ACTION_KEY, _add_up, progress=batch_id)
 
-    return Monitor(folder, lines.writeStream.foreachBatch(store), register.read)
+    return Monitor(spark, folder, lines.writeStream.foreachBatch(store), register.read)
 
 
 def late_action_monitor(
-    updates: DataFrame, tables: Tables, folder: str, rules: ActionRules = DEFAULTS.actions
+    updates: DataFrame,
+    tables: Tables,
+    folder: str,
+    rules: ActionRules = DEFAULTS.actions,
+    unit: str = "day",
 ) -> Monitor:
     """Alert once per client, booking and day when a confirmation hits a member at short notice.
 
@@ -59,23 +62,26 @@ def late_action_monitor(
     """
     possible = materialize(_possible_alerts(tables, rules), "possible-alerts")
     columns = ["client_id", "action_id", "confirmed_on", "security_id", "effective_date"]
-    by_week = DatePartitioning("confirmed_on", "week")
-    alerts = VersionedTable(tables.spark, f"{folder}/alerts", by_week)
+    alerts = VersionedTable(tables.spark, f"{folder}/late", DatePartitioning("confirmed_on", unit))
     alerts.create_if_missing(possible.select(*columns).schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        raised = possible.join(batch.distinct(), batch.columns, "left_semi").select(*columns)
+        raised = semi_join(possible, batch, *batch.columns).select(*columns)
         alerts.append_missing(raised, ["client_id", "action_id", "confirmed_on"])
 
     confirmed = confirmations(updates, rules).select(
         F.col("provider_event_id").alias("provider_action_id"),
         F.col("last_updated_at").cast("date").alias("confirmed_on"),
     )
-    return Monitor(folder, confirmed.writeStream.foreachBatch(store), alerts.read)
+    return Monitor(tables.spark, folder, confirmed.writeStream.foreachBatch(store), alerts.read)
 
 
 def booking_delay_monitor(
-    updates: DataFrame, bookings: DataFrame, folder: str, rules: ActionRules = DEFAULTS.actions
+    updates: DataFrame,
+    bookings: DataFrame,
+    folder: str,
+    rules: ActionRules = DEFAULTS.actions,
+    unit: str = "day",
 ) -> Monitor:
     """Keep each confirmation with the bookings made within `booking_hours` of it, or with none.
 
@@ -94,8 +100,8 @@ def booking_delay_monitor(
         "action_id",
     )
     events = union_all([confirmed, booked.dropna()])
-    log = VersionedTable(spark, f"{folder}/events", DatePartitioning("at", "month"))
-    delays = VersionedTable(spark, f"{folder}/delays", DatePartitioning("confirmed_at", "month"))
+    log = VersionedTable(spark, f"{folder}/events", DatePartitioning("at", unit))
+    delays = VersionedTable(spark, f"{folder}/delays", DatePartitioning("confirmed_at", unit))
     delays.create_if_missing(StructType.fromDDL(_DELAYS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +113,7 @@ def booking_delay_monitor(
         nearby = log.read(log.partitioning.around(affected, reach))
         delays.replace(_booking_delays(log.read(affected), nearby, reach), affected)
 
-    return Monitor(folder, events.writeStream.foreachBatch(store), delays.read)
+    return Monitor(spark, folder, events.writeStream.foreachBatch(store), delays.read)
 
 
 def _announcements(lines: DataFrame) -> DataFrame:

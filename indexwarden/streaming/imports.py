@@ -13,6 +13,9 @@ from indexwarden.settings import DEFAULTS, ImportLimits
 from indexwarden.storage.versioned import VersionedTable
 from indexwarden.streaming.monitor import Monitor
 
+# State of a few rows per day stays small, however many runs are added up in it.
+_CALENDAR_STATE_PARTITIONS = 2
+
 
 def alert_monitor(runs: DataFrame, folder: str, limits: ImportLimits = DEFAULTS.imports) -> Monitor:
     """Append one alert per finished run and defect. The file sink makes each appear once."""
@@ -24,7 +27,7 @@ def alert_monitor(runs: DataFrame, folder: str, limits: ImportLimits = DEFAULTS.
     )
     spark, path = runs.sparkSession, f"{folder}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    return Monitor(folder, writer, lambda: spark.read.schema(alerts.schema).parquet(path))
+    return Monitor(spark, folder, writer, lambda: spark.read.schema(alerts.schema).parquet(path))
 
 
 def counter_monitor(
@@ -53,7 +56,7 @@ def counter_monitor(
         table.upsert(changed, ["as_of"])
 
     writer = counters.writeStream.outputMode("update").foreachBatch(store)
-    return Monitor(folder, writer, table.read)
+    return Monitor(runs.sparkSession, folder, writer, table.read, _CALENDAR_STATE_PARTITIONS)
 
 
 def session_monitor(

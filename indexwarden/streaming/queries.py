@@ -10,6 +10,9 @@ from indexwarden.sources.tables import Tables
 from indexwarden.streaming import actions, imports, sectors, timespans
 from indexwarden.streaming.replay import Replay
 
+# Every delivery of a replay reaches all dates, so finer partitions would only mean more files.
+_UNIT = "month"
+
 
 def stream_import_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -41,7 +44,8 @@ def stream_import_sessions(
 def stream_duplicate_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening and closing snapshots, flagged as soon as a second one is written."""
     replay = Replay(Tables.from_folder(spark, data_dir))
-    return replay.run(timespans.duplicate_monitor(replay.rows("index_timespans"), replay.folder))
+    written = replay.rows("index_timespans")
+    return replay.run(timespans.duplicate_monitor(written, replay.folder, _UNIT))
 
 
 def stream_late_actions(
@@ -51,7 +55,8 @@ def stream_late_actions(
     tables = Tables.from_folder(spark, data_dir)
     replay = Replay(tables)
     updates = replay.rows("provider_actions")
-    return replay.run(actions.late_action_monitor(updates, tables, replay.folder, settings.actions))
+    monitor = actions.late_action_monitor(updates, tables, replay.folder, settings.actions, _UNIT)
+    return replay.run(monitor)
 
 
 def stream_booking_delay(
@@ -59,8 +64,8 @@ def stream_booking_delay(
 ) -> DataFrame:
     """Confirmations with their bookings' delay, and those not booked within a day."""
     replay = Replay(Tables.from_folder(spark, data_dir))
-    updates, bookings = replay.rows("provider_actions"), replay.rows("booked_actions")
-    monitor = actions.booking_delay_monitor(updates, bookings, replay.folder, settings.actions)
+    streams = replay.rows("provider_actions"), replay.rows("booked_actions")
+    monitor = actions.booking_delay_monitor(*streams, replay.folder, settings.actions, _UNIT)
     return replay.run(monitor)
 
 
@@ -79,4 +84,4 @@ def stream_action_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables.from_folder(spark, data_dir)
     replay = Replay(tables)
     landing = replay.files(action_files(tables.drop_files))
-    return replay.run(actions.register_monitor(landing, replay.folder))
+    return replay.run(actions.register_monitor(landing, replay.folder, _UNIT))

@@ -18,11 +18,17 @@ from indexwarden.streaming.monitor import Monitor
 _BREAKS = "security_id bigint, isin string, fact_date date, provider_num int, master_num int"
 
 
-def break_monitor(facts: DataFrame, tables: Tables, as_of: date, folder: str) -> Monitor:
+def break_monitor(
+    facts: DataFrame,
+    tables: Tables,
+    as_of: date,
+    folder: str,
+    n_state_partitions: int | None = None,
+) -> Monitor:
     """Keep the securities whose master of `as_of` lacks the code of the provider's newest fact.
 
-    The state is one fact per ISIN. A batch judges only the ISINs that it brings facts for, and
-    inserts, updates or deletes their rows.
+    The state is one fact per ISIN, by default in one partition per core. A batch judges only the
+    ISINs that it brings facts for, and inserts, updates or deletes their rows.
     """
     master = master_on(tables, as_of)
     coded = ISIN.values(master).dropna().join(ECONOMY_ID.values(master), "security_id", "left")
@@ -37,7 +43,8 @@ def break_monitor(facts: DataFrame, tables: Tables, as_of: date, folder: str) ->
 
     current = latest_per_key(usable_facts(facts), ["isin"], ["fact_date", "econ_num"])
     writer = current.writeStream.outputMode("update").foreachBatch(store)
-    return Monitor(folder, writer, breaks.read)
+    n_state_partitions = n_state_partitions or tables.spark.sparkContext.defaultParallelism
+    return Monitor(facts.sparkSession, folder, writer, breaks.read, n_state_partitions)
 
 
 def _disagreements(master_codes: DataFrame, facts: DataFrame) -> DataFrame:

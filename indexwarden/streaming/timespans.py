@@ -10,7 +10,7 @@ from indexwarden.streaming.monitor import Monitor, is_new_batch
 _KEY = ("variation_id", "snapshot_day", "snapshot_type")
 
 
-def duplicate_monitor(timespans: DataFrame, folder: str) -> Monitor:
+def duplicate_monitor(timespans: DataFrame, folder: str, unit: str = "day") -> Monitor:
     """Count the Opens and Closes per variation and day, and keep a table of the repeated ones.
 
     As in the daily check, Closes without a variation form one group and such Opens are ignored.
@@ -25,19 +25,19 @@ def duplicate_monitor(timespans: DataFrame, folder: str) -> Monitor:
         F.col("timespan_id").alias("first_timespan_id"),
         F.col("timespan_id").alias("last_timespan_id"),
     )
-    spark, by_week = timespans.sparkSession, DatePartitioning("snapshot_day", "week")
+    spark, by_date = timespans.sparkSession, DatePartitioning("snapshot_day", unit)
     counts, duplicates = (
-        VersionedTable(spark, f"{folder}/{name}", by_week).create_if_missing(sightings.schema)
+        VersionedTable(spark, f"{folder}/{name}", by_date).create_if_missing(sightings.schema)
         for name in ("counts", "duplicates")
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        weeks = by_week.touched_by(batch)
+        touched = counts.partitioning.touched_by(batch)
         if is_new_batch(counts, batch_id):
-            counts.replace(_add_up(counts.read(weeks).union(batch)), weeks, progress=batch_id)
-        duplicates.replace(counts.read(weeks).where(F.col("ct") > 1), weeks)
+            counts.replace(_add_up(counts.read(touched).union(batch)), touched, progress=batch_id)
+        duplicates.replace(counts.read(touched).where(F.col("ct") > 1), touched)
 
-    return Monitor(folder, sightings.writeStream.foreachBatch(store), duplicates.read)
+    return Monitor(spark, folder, sightings.writeStream.foreachBatch(store), duplicates.read)
 
 
 def _add_up(sightings: DataFrame) -> DataFrame:

@@ -173,3 +173,10 @@ def test_a_restart_skips_finished_suites_and_doubles_nothing(spark, duplicated,
     assert run_unfinished(suites, duplicated, T, out_dir) == []
     results = stored_results(spark, suites, T, out_dir)
     assert rows_of(results) == [("a", T, 1, 2), ("b", T, 2, 2), ("c", T, 2, 2)]
+
+
+def test_a_restart_repeats_a_suite_whose_files_had_not_come(spark, out_dir):
+    delivered = tables_of(spark, drop_files=[action_file("feed", day(-1))])
+    attempts = [tables_of(spark), delivered, delivered]
+    n_run = [len(run_unfinished([CORPORATE_ACTION], tables, T, out_dir)) for tables in attempts]
+    assert n_run == [1, 1, 0]

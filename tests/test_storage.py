@@ -48,6 +48,12 @@ def test_upsert_deletes_what_is_in_scope_but_has_no_new_row(spark, table):
     assert rows_of(table.read(), "value") == [("b",), ("c",)]
 
 
+def test_a_table_keeps_its_partitioning_whoever_opens_it(spark, table):
+    reopened = VersionedTable(spark, table.path, DatePartitioning("on", "year"))
+    reopened.replace_partitions_of(frame(spark, [(9, day(1), "z")], SCHEMA))
+    assert rows_of(table.read(), "value") == [("a",), ("c",), ("z",)]
+
+
 def test_append_missing_adds_each_key_once(spark, table):
     for _ in range(2):
         table.append_missing(frame(spark, [(1, day(0), "x"), (3, day(0), "d")], SCHEMA), ["key"])
