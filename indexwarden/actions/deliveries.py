@@ -24,6 +24,7 @@ from indexwarden.storage.versioned import DatePartitioning, VersionedTable
 ACTION_KEY = ("isin", "action_type", "effective_date")
 
 _FILE_KEY = ("feed", "file_date")
+_SIDE = "struct<is_new: boolean, file_date: date, previous_date: date>"
 
 
 class ActionLineStore:
@@ -95,13 +96,13 @@ def file_changes(drop_files: DataFrame) -> DataFrame:
     """
     files = action_files(drop_files)
     by_date = Window.partitionBy("feed").orderBy("file_date")
-    dates = F.struct(F.lag("file_date").over(by_date).alias("previous_date"), "file_date")
-    sides = F.create_map(F.lit(False), "pair.previous_date", F.lit(True), "pair.file_date")
-    comparisons = (
-        files.select("feed", dates.alias("pair"))
-        .where(F.col("pair.previous_date").isNotNull())
-        .select("feed", "pair", F.explode(sides).alias("is_new", "file_date"))
+    neighbours = files.select(
+        *_FILE_KEY,
+        F.lag("file_date").over(by_date).alias("date_before"),
+        F.lead("file_date").over(by_date).alias("date_after"),
     )
+    as_new = F.struct(F.lit(True), "file_date", "date_before").cast(_SIDE)
+    as_old = F.struct(F.lit(False), "date_after", "file_date").cast(_SIDE)
 
     is_new = F.col("is_new")
     old_status = F.max(F.when(~is_new, F.col("status")))
@@ -114,8 +115,10 @@ def file_changes(drop_files: DataFrame) -> DataFrame:
     return (
         good_lines(action_lines(files))
         .where(F.col("isin").isNotNull())
-        .join(comparisons, list(_FILE_KEY))
-        .groupBy("feed", "pair.file_date", "pair.previous_date", *ACTION_KEY)
+        .join(neighbours, list(_FILE_KEY), "left")
+        .select("feed", *ACTION_KEY, "status", F.inline(F.array(as_new, as_old)))
+        .dropna(subset=["file_date", "previous_date"])
+        .groupBy("feed", "file_date", "previous_date", *ACTION_KEY)
         .agg(change.alias("change"), old_status.alias("old_status"), new_status.alias("new_status"))
         .where(F.col("change").isNotNull())
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexwarden.functions.dates import day_literal
 from indexwarden.functions.logic import labels_that_hold
 from indexwarden.indexes.membership import members_of, snapshots
-from indexwarden.indexes.point_in_time import with_presence
+from indexwarden.indexes.point_in_time import missing_on_days
 from indexwarden.master.catalog import EXCHANGE_TICKER, RIC, SEDOL
 from indexwarden.settings import OPEN
 from indexwarden.sources.tables import Tables
@@ -67,7 +67,7 @@ def update_ledger(ledger: VersionedTable, tables: Tables, until: date = date.max
 
 
 def _findings(tables: Tables, opens: DataFrame) -> DataFrame:
-    held = members_of(tables, opens, "snapshot_day").select("listing_id", "snapshot_day").distinct()
-    missing = labels_that_hold({a.name: ~F.col(a.name) for a in TRACKED_ATTRIBUTES})
-    flagged = with_presence(held, tables.master_attributes, TRACKED_ATTRIBUTES)
+    held = members_of(tables, opens, "snapshot_day")
+    flagged = missing_on_days(held, tables.master_attributes, TRACKED_ATTRIBUTES)
+    missing = labels_that_hold({a.name: F.col(a.name) for a in TRACKED_ATTRIBUTES})
     return flagged.select("listing_id", "snapshot_day", F.explode(missing).alias("attribute"))

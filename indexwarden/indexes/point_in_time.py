@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.functions.logic import holds
+from indexwarden.functions.logic import any_of, holds
 from indexwarden.indexes.membership import members_of, snapshots, with_client
 from indexwarden.master import catalog
 from indexwarden.operators.attributes import Attribute, rows_of
@@ -39,27 +39,32 @@ def constituent_history(tables: Tables) -> DataFrame:
         periods = attribute.rows(tables.master_attributes, "valid_from", "valid_to").dropna()
         newest = F.max(F.struct("valid_from", attribute.column))[attribute.column]
         per_day = summarize_on_days(
-            held, periods, [attribute.key], "snapshot_day", newest.alias(attribute.column)
+            held, periods, attribute.key, "snapshot_day", newest.alias(attribute.column)
         )
         identified = lookup(identified, per_day, [attribute.key, "snapshot_day"])
-    return join_null_safe(members, identified, key)
-
-
-def with_presence(rows: DataFrame, master: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
-    """Add per attribute a flag, under its name, for having a value on the row's `snapshot_day`."""
-    flagged = rows
-    for key in dict.fromkeys(attribute.key for attribute in attributes):
-        of_entity = [attribute for attribute in attributes if attribute.key == key]
-        periods = rows_of(master, of_entity).select(
-            F.col("entity_id").alias(key),
-            "valid_from",
-            "valid_to",
-            *[(a.matches() & ~a.is_missing(F.col(a.stored_in))).alias(a.name) for a in of_entity],
-        )
-        flags = [F.bool_or(attribute.name).alias(attribute.name) for attribute in of_entity]
-        per_day = summarize_on_days(rows, periods, [key], "snapshot_day", *flags)
-        flagged = lookup(flagged, per_day, [key, "snapshot_day"])
-    return flagged.withColumns({a.name: holds(F.col(a.name)) for a in attributes})
+    return join_null_safe(members, identified, key, "left")
+
+
+def missing_on_days(
+    rows: DataFrame, master: DataFrame, attributes: Sequence[Attribute]
+) -> DataFrame:
+    """The distinct entities and `snapshot_day`s of the rows that lack one of the attributes.
+
+    The attributes are of one entity type. Each has a flag, under its name, that it is missing.
+    """
+    key, names = attributes[0].key, [attribute.name for attribute in attributes]
+    periods = rows_of(master, attributes).select(
+        F.col("entity_id").alias(key),
+        "valid_from",
+        "valid_to",
+        *[(a.matches() & ~a.is_missing(F.col(a.stored_in))).alias(a.name) for a in attributes],
+    )
+    is_present = [F.bool_or(name).alias(name) for name in names]
+    return (
+        summarize_on_days(rows, periods, key, "snapshot_day", *is_present)
+        .withColumns({name: ~holds(F.col(name)) for name in names})
+        .where(any_of(map(F.col, names)))
+    )
 
 
 def completeness_scorecard(tables: Tables) -> DataFrame:
@@ -69,11 +74,17 @@ def completeness_scorecard(tables: Tables) -> DataFrame:
         "client_id", "snapshot_day", "security_id", "listing_id"
     )
     members = materialize(held.distinct(), "client-members")
+    flagged = members
+    for key in ("security_id", "listing_id"):
+        of_entity = [attribute for attribute in SCORECARD_ATTRIBUTES if attribute.key == key]
+        missing = missing_on_days(members, tables.master_attributes, of_entity)
+        few = materialize(missing, "missing-attributes")
+        flagged = join_null_safe(flagged, few, [key, "snapshot_day"], "left")
+
     names = [attribute.name for attribute in SCORECARD_ATTRIBUTES]
     return (
-        with_presence(members, tables.master_attributes, SCORECARD_ATTRIBUTES)
-        .groupBy("client_id", "snapshot_day")
-        .agg(F.count("*").alias("n_members"), *[F.count_if(~F.col(n)).alias(n) for n in names])
+        flagged.groupBy("client_id", "snapshot_day")
+        .agg(F.count("*").alias("n_members"), *[F.count_if(name).alias(name) for name in names])
         .unpivot(["client_id", "snapshot_day", "n_members"], names, "attribute", "n_missing")
         .select(
             "client_id",

@@ -34,7 +34,8 @@ def impute_sectors(tables: Tables, as_of: date, run: JobRun) -> DataFrame:
     """
     clues = materialize(_clues(tables, as_of), "sector-clues")
     securities = clues.where(F.col("clue") == _ANY).select("security_id", "known_num")
-    predicted = securities.join(_best_sectors(_sector_scores(clues)), "security_id", "left")
+    scores = _sector_scores(clues, run.write("model", _clue_counts(clues)))
+    predicted = securities.join(_best_sectors(scores), "security_id", "left")
     stored = run.write("sectors", predicted)
     is_right = holds(F.col("predicted_num") == F.col("known_num")).cast("int")
     accuracy = stored.where(F.col("known_num").isNotNull()).agg(
@@ -61,17 +62,20 @@ def _clues(tables: Tables, as_of: date) -> DataFrame:
     return lookup(clues.dropna().distinct(), known, ["security_id"], "inner")
 
 
-def _sector_scores(clues: DataFrame) -> DataFrame:
-    """Per security and sector of any other security, the log probability up to a constant."""
+def _clue_counts(clues: DataFrame) -> DataFrame:
+    """Per clue and sector, the securities with both, with the sector, and with any sector."""
     labelled = clues.where(F.col("known_num").isNotNull()).withColumnRenamed("known_num", "sector")
     securities = labelled.where(F.col("clue") == _ANY)
     sector_sizes = securities.groupBy("sector").agg(F.count("*").alias("n_in_sector"))
-    counts = lookup(
+    return lookup(
         labelled.groupBy("clue", "sector").agg(F.count("*").alias("n_with_clue")),
         sector_sizes.withColumn("n_labelled", securities.agg(F.count("*")).scalar()),
         ["sector"],
     )
 
+
+def _sector_scores(clues: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per security and sector of any other security, the log probability up to a constant."""
     own_vote = holds(F.col("known_num") == F.col("sector")).cast("int")
     n_others = F.col("n_with_clue") - own_vote
     prior = (F.col("n_in_sector") - own_vote) / (

@@ -112,10 +112,15 @@ def with_attributes(
 
 
 def _crowded(master: DataFrame, attributes: Sequence[Attribute]) -> list[Attribute]:
-    counts = [F.count_if(attribute.matches()).alias(attribute.column) for attribute in attributes]
-    per_entity = rows_of(master, attributes).groupBy("entity_id").agg(*counts)
-    largest = per_entity.drop("entity_id").groupBy().max().first()
-    return [a for a, n_rows in zip(attributes, largest) if (n_rows or 0) > MAX_GATHERED_VALUES]
+    def too_large(*keys: str) -> DataFrame:
+        groups = rows_of(master, attributes).groupBy(*keys).count()
+        return groups.where(F.col("count") > MAX_GATHERED_VALUES)
+
+    # Counting by id alone is much cheaper, and nearly always settles it.
+    if too_large("entity_id").isEmpty():
+        return []
+    names = {name for (name,) in too_large("entity_id", "name").select("name").distinct().collect()}
+    return [attribute for attribute in attributes if attribute.name in names]
 
 
 def _value_sets(master: DataFrame, key: str, attributes: Sequence[Attribute]) -> DataFrame:

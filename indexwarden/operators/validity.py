@@ -1,6 +1,5 @@
 """Rows that hold from `valid_from` to `valid_to`, both days included."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,15 +30,15 @@ def has_period() -> Column:
 
 
 def summarize_on_days(
-    wanted: DataFrame, history: DataFrame, keys: Sequence[str], day: str, *aggregates: Column
+    wanted: DataFrame, history: DataFrame, key: str, day: str, *aggregates: Column
 ) -> DataFrame:
     """Per distinct key and day of `wanted`, aggregates over the history rows valid on that day.
 
-    Keys and days without such a row are left out. The period test runs once per key, day and
-    period, however many rows share them, and joining the result back multiplies nothing. For that,
-    the aggregates must be named like the columns that they take, and apply to their own results.
+    They are null if there is no such row. The period test runs once per key, day and period,
+    however many rows share them, and joining the result back multiplies nothing. For that, the
+    aggregates must be named like the columns that they take, and apply to their own results.
     """
-    days = wanted.select(*keys, day).distinct()
-    periods = history.groupBy(*keys, "valid_from", "valid_to").agg(*aggregates)
-    valid = days.join(periods, list(keys)).where(valid_on(F.col(day)))
-    return valid.groupBy(*keys, day).agg(*aggregates)
+    days = wanted.select(key, day).distinct()
+    periods = history.groupBy(F.col(key).alias("_key"), "valid_from", "valid_to").agg(*aggregates)
+    valid = days.join(periods, (F.col(key) == F.col("_key")) & valid_on(F.col(day)), "left")
+    return valid.groupBy(key, day).agg(*aggregates)

@@ -28,6 +28,9 @@ from indexwarden.sources.action_files import (
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.job_runs import JobRun
 
+# The status text: the date of the files, then the verdicts on late actions and on notices.
+STATUS_FORMAT = "Last bd: %s | Late CAs:%s | ECA notice:%s"
+
 _log = logging.getLogger(__name__)
 
 
@@ -78,7 +81,8 @@ def _summary(file_date: date, sizes: DataFrame, noticed: DataFrame, late: DataFr
         F.count("is_late").alias("n_late_actions"),
     )
     status = F.format_string(
-        f"Last bd: {file_date} | Late CAs:%s | ECA notice:%s",
+        STATUS_FORMAT,
+        F.lit(file_date.isoformat()),
         verdict(F.col("n_late_actions")),
         verdict(F.col("n_notices_due")),
     )

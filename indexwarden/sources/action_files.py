@@ -20,6 +20,8 @@ FIELDS = (
     "remark",
 )
 CONFIRMED = "confirmed"
+
+# The factor by which the desk states file sizes.
 KB_PER_BYTE = 0.000977
 
 _PATH = r"\Aactions/([^/]+)/corporateactions-([^/]+)\.csv\z"

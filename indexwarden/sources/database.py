@@ -69,29 +69,31 @@ class Database:
 
 @dataclass(frozen=True)
 class Origin:
-    """The database that offers an input table under its name, and the column to split it by.
+    """The database that offers an input table under its name, and how to copy it.
 
-    A struct column is kept there as a table of its own, named `TABLE_COLUMN` and keyed by
-    `split_by`.
+    The copy's files are sorted by the column that the checks filter on, so that their scans can
+    skip most row groups. A struct column is kept in the database as a table of its own, named
+    `TABLE_COLUMN` and keyed by `split_by`.
     """
 
     table: str
     database: str
     split_by: str
+    sort_by: str
 
 
 ORIGINS = (
-    Origin("import_runs", "index", "id"),
-    Origin("index_variations", "index", "variation_id"),
-    Origin("index_timespans", "index", "timespan_id"),
-    Origin("timespan_members", "index", "listing_id"),
-    Origin("listings", "index", "listing_id"),
-    Origin("config_listings", "index", "listing_id"),
-    Origin("master_attributes", "index", "entity_id"),
-    Origin("provider_actions", "index", "provider_event_id"),
-    Origin("booked_actions", "index", "action_id"),
-    Origin("static_data", "index", "stock_exchange_id"),
-    Origin("sector_facts", "provider", "fact_date"),
+    Origin("import_runs", "index", split_by="id", sort_by="end_time"),
+    Origin("index_variations", "index", split_by="variation_id", sort_by="client_id"),
+    Origin("index_timespans", "index", split_by="timespan_id", sort_by="valid_from"),
+    Origin("timespan_members", "index", split_by="listing_id", sort_by="timespan_id"),
+    Origin("listings", "index", split_by="listing_id", sort_by="security_type"),
+    Origin("config_listings", "index", split_by="listing_id", sort_by="price_type"),
+    Origin("master_attributes", "index", split_by="entity_id", sort_by="name"),
+    Origin("provider_actions", "index", split_by="provider_event_id", sort_by="provider_id"),
+    Origin("booked_actions", "index", split_by="action_id", sort_by="effective_date"),
+    Origin("static_data", "index", split_by="stock_exchange_id", sort_by="kind"),
+    Origin("sector_facts", "provider", split_by="fact_date", sort_by="fact_date"),
 )
 
 
@@ -108,8 +110,9 @@ def extract_tables(
     counts = []
     for origin in origins:
         rows = _as_declared(spark, databases[origin.database], origin)
+        stored = run.write(f"{origin.table}.parquet", rows.sortWithinPartitions(origin.sort_by))
         counts.append(
-            run.write(f"{origin.table}.parquet", rows).agg(
+            stored.agg(
                 F.lit(origin.table).alias("table_name"),
                 F.lit(origin.database).alias("database"),
                 day_literal(as_of).alias("as_of"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import parse_day
-from indexwarden.functions.logic import holds
+from indexwarden.functions.logic import differs
 from indexwarden.operators.frames import with_column_once
 
 # Check values are read as variants, because a string column would also accept numbers and lists.
@@ -43,13 +43,14 @@ def status_documents(drop_files: DataFrame, suites: Sequence[str]) -> DataFrame:
         & (F.get(documents, 1)["check_name"] == _end_mark(F.col("content")))
     )
     document = F.when(whole, F.get(documents, 0))
-    return parsed.select(
+    listed = with_column_once(parsed, "entries", _sorted_entries(document["checks"]))
+    return listed.select(
         "desk",
         "report_day",
         "suite",
         document["timestamp"].alias("timestamp"),
-        _last_entry_per_key(document["checks"]).alias("checks"),
-    ).withColumn("checks", _as_texts(F.col("checks")))
+        _valid_checks(F.col("entries")).alias("checks"),
+    )
 
 
 def _parse_with_end_mark(content: Column) -> Column:
@@ -67,22 +68,25 @@ def _end_mark(content: Column) -> Column:
     return F.xxhash64(content).cast("string")
 
 
-def _last_entry_per_key(checks: Column) -> Column:
-    keys, values = F.reverse(F.map_keys(checks)), F.reverse(F.map_values(checks))
+def _sorted_entries(checks: Column) -> Column:
+    """The entries by label and then as written; `status` is null where the value is no string."""
 
-    def entry(key: Column) -> Column:
-        value = F.element_at(values, F.array_position(keys, key).cast("int"))
-        return F.struct(key.alias("key"), value.alias("value"))
+    def described(entry: Column, position: Column) -> Column:
+        value = entry["value"]
+        status = F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+        return F.struct(
+            entry["key"].alias("check_label"), position.alias("position"), status.alias("status")
+        )
 
-    return F.transform(F.array_distinct(F.map_keys(checks)), entry)
+    return F.sort_array(F.transform(F.map_entries(checks), described))
 
 
-def _as_texts(entries: Column) -> Column:
-    def is_text(entry: Column) -> Column:
-        return holds(F.schema_of_variant(entry["value"]) == "STRING")
+def _valid_checks(entries: Column) -> Column:
+    """The last of the sorted entries of each label, if there are some and all hold a string."""
 
-    def as_text(entry: Column) -> Column:
-        status = entry["value"].try_cast("string")
-        return F.struct(entry["key"].alias("check_label"), status.alias("status"))
+    def is_last(entry: Column, index: Column) -> Column:
+        return differs(entry["check_label"], F.get(entries, index + 1)["check_label"])
 
-    return F.when((F.size(entries) > 0) & F.forall(entries, is_text), F.transform(entries, as_text))
+    checks = F.transform(F.filter(entries, is_last), lambda entry: entry.dropFields("position"))
+    all_strings = F.forall(checks, lambda check: check["status"].isNotNull())
+    return F.when((F.size(entries) > 0) & all_strings, checks)

@@ -85,7 +85,8 @@ def session_monitor(
     def store(all_slots: DataFrame, _: int) -> None:
         table.replace(_sessions(all_slots, limit))
 
-    return Monitor(folder, slots.writeStream.outputMode("complete").foreachBatch(store), table.read)
+    writer = slots.writeStream.outputMode("complete").foreachBatch(store)
+    return Monitor(runs.sparkSession, folder, writer, table.read, _CALENDAR_STATE_PARTITIONS)
 
 
 def _sessions(slots: DataFrame, limit: timedelta) -> DataFrame:

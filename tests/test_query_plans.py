@@ -73,6 +73,10 @@ def test_a_selection_too_large_to_broadcast_is_shuffled(spark, monkeypatch):
     assert joined.agg(F.sum("id")).first()[0] == sum(range(0, 50, 5))
 
 
+def test_an_empty_selection_selects_nothing(spark):
+    assert joins.join_selected(spark.range(100), spark.range(9).where("id < 0"), "id").isEmpty()
+
+
 def test_fifteen_attributes_take_one_scan_per_entity_type(spark, sample_dir):
     scans = scans_of(
         QUERIES["incomplete_fixing_identifiers"](spark, sample_dir), "master_attributes"

@@ -115,7 +115,7 @@ def test_an_extract_equals_its_source(spark, awkward_dir, database_url, configur
     create_table(dividends, database_url, "booked_actions_dividend")
     configure({f"{SETTINGS_PREFIX}.index.url": database_url})
 
-    origins = [Origin("booked_actions", "index", "action_id")]
+    origins = [Origin("booked_actions", "index", "action_id", "effective_date")]
     manifest = extract_tables(spark, T, str(tmp_path), origins)
     assert rows_of(manifest) == [("booked_actions", "index", T, bookings.count())]
     extract = Tables.from_folder(spark, JobRun.current(spark, str(tmp_path), "extract", T).folder)
