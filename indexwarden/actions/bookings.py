@@ -52,7 +52,10 @@ def on_business_calendar(
 
     bookings = tables.booked_actions.select("action_id", "effective_date")
     closed_days = holidays(tables.static_data, rules.calendar_id)
-    return with_business_days(bookings, "effective_date", closed_days, positions)
+    dates = bookings.select("effective_date").distinct()
+    # One row per date is bounded by the calendar, and broadcasting it spares a skewed shuffle.
+    placed = F.broadcast(with_business_days(dates, "effective_date", closed_days, positions))
+    return bookings.join(placed, "effective_date", "left").select("action_id", *placed.columns)
 
 
 def absorptions(bookings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from indexwarden.indexes.membership import client_securities
 from indexwarden.master.catalog import ISIN, NAME
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.grouping import latest_per_key
-from indexwarden.operators.joins import lookup, semi_join
+from indexwarden.operators.joins import join_null_safe, lookup, semi_join
 from indexwarden.settings import DEFAULTS, OPEN, ActionRules, Settings
 from indexwarden.sources.tables import Tables
 
@@ -30,7 +30,7 @@ def late_actions(tables: Tables, as_of: date, settings: Settings = DEFAULTS) ->
     and, among equals, from the last booking.
     """
     master = master_on(tables, as_of)
-    isins = ISIN.values(master)
+    isins = ISIN.values(master).dropna()
     held = client_securities(tables, as_of, settings.client_id, [OPEN])
     names = NAME.rows(master).groupBy("security_id").agg(F.min(NAME.column).alias(NAME.column))
     confirmed = (
@@ -41,8 +41,7 @@ def late_actions(tables: Tables, as_of: date, settings: Settings = DEFAULTS) ->
     )
     imminent = tables.booked_actions.where(is_imminent(day_literal(as_of), settings.actions))
     hits = (
-        imminent.join(isins, "security_id")
-        .transform(lookup, confirmed, ["isin", "provider_action_id"], "inner")
+        _with_confirmed_isins(imminent, confirmed, isins)
         .transform(semi_join, isins.join(held, "security_id"), "isin")
         .transform(lookup, names, ["security_id"], "inner")
     )
@@ -65,3 +64,19 @@ def late_actions(tables: Tables, as_of: date, settings: Settings = DEFAULTS) ->
 def client_report(late: DataFrame) -> DataFrame:
     """`late_actions` as the client gets them: in order of date and without the update time."""
     return late.drop("last_updated_at").orderBy("effective_date", "isin", "action_name")
+
+
+def _with_confirmed_isins(bookings: DataFrame, confirmed: DataFrame, isins: DataFrame) -> DataFrame:
+    """Each booking with the ISINs that its security has and that its event was confirmed under.
+
+    An event nearly always has one ISIN, which is then looked up directly. Only for the others are
+    all ISINs of the security tried, so neither a busy security nor a busy event multiplies rows.
+    """
+    sole_isin = F.when(F.count("*") == 1, F.min("isin")).alias("sole_isin")
+    events = confirmed.groupBy("provider_action_id").agg(sole_isin)
+    offered = isins.withColumn("sole_isin", F.explode(F.array("isin", F.lit(None))))
+    return (
+        lookup(bookings, events, ["provider_action_id"], "inner")
+        .transform(join_null_safe, offered, ["security_id", "sole_isin"])
+        .transform(lookup, confirmed, ["isin", "provider_action_id"], "inner")
+    )

@@ -57,9 +57,9 @@ def notices(
 
 
 def recipients(all_notices: DataFrame, tables: Tables, as_of: date) -> DataFrame:
-    """For each of the `notices` due on the day or later, the clients that opened with its ISIN.
+    """For each of the `notices` due on the day or later, the clients that hold its security.
 
-    `n_variations` is the number of the client's variations that hold it.
+    `n_variations` is the number of the client's variations that opened the day with it.
     """
     pending = (
         all_notices.where(F.col("notice_date") >= day_literal(as_of))
@@ -69,8 +69,11 @@ def recipients(all_notices: DataFrame, tables: Tables, as_of: date) -> DataFrame
     opens = with_client(tables, snapshots(tables, [OPEN], as_of))
     holders = (
         holdings_of(tables, opens, "client_id", "variation_id")
-        .join(ISIN.values(master_on(tables, as_of)), "security_id")
-        .groupBy("isin", "client_id")
+        .groupBy("client_id", "security_id")
         .agg(F.count_distinct("variation_id").alias("n_variations"))
     )
-    return pending.join(holders, "isin").select("client_id", *pending.columns, "n_variations")
+    return (
+        pending.join(ISIN.values(master_on(tables, as_of)), "isin")
+        .join(holders, "security_id")
+        .select("client_id", "security_id", *pending.columns, "n_variations")
+    )

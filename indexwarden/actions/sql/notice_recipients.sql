@@ -1,4 +1,4 @@
-SELECT client_id, isin, action_type, effective_date, notice_date,
+SELECT client_id, security_id, isin, action_type, effective_date, notice_date,
        count(DISTINCT variation_id) AS n_variations
 FROM ({{action_notices}})
 JOIN ({{valid_attributes}}) ON entity_type = 'security' AND name = 'ISIN' AND string_value = isin

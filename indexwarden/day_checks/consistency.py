@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.day_checks.completeness import checked_listings
-from indexwarden.functions.text import texts_agree
+from indexwarden.functions.text import COMPARISON_FORMS, texts_agree
 from indexwarden.indexes.membership import client_securities, holdings_of, snapshots
 from indexwarden.master.catalog import ISIN, PROVIDER_SYMBOL, RIC
 from indexwarden.master.names import name_pairs
 from indexwarden.master.snapshots import master_on
+from indexwarden.operators.attributes import rows_of
 from indexwarden.operators.grouping import duplicate_keys
-from indexwarden.operators.joins import semi_join
+from indexwarden.operators.joins import lookup, semi_join
 from indexwarden.operators.validity import outlasts
 from indexwarden.settings import DEFAULTS, OPEN, Settings
 from indexwarden.sources.tables import Tables
@@ -30,15 +31,37 @@ def ric_symbol_mismatch(tables: Tables, as_of: date, settings: Settings = DEFAUL
         ~texts_agree(F.col("ric"), F.col("symbol"), rules.symbol_comparison)
     )
     return (
-        holdings_of(tables, snapshots(tables, [OPEN], as_of))
-        .select("security_id", "listing_id")
-        .distinct()
+        _held_listings(tables, as_of)
         .join(disagreeing, "listing_id")
         .join(_checked_isins(tables, as_of, settings), "security_id")
         .select("security_id", "isin", *disagreeing.columns)
     )
 
 
+def listings_with_symbol_mismatch(
+    tables: Tables, as_of: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The listings of check 12, found without pairing each RIC with each symbol.
+
+    Some pair disagrees if a listing has both, unless all of them are one and the same text.
+    """
+    rules = settings.identifiers
+    text = COMPARISON_FORMS[rules.symbol_comparison](F.col("string_value"))
+    has_both = F.min("name") != F.max("name")
+    some_differ = F.bool_or(text.isNull()) | (F.min(text) != F.max(text))
+    disagreeing = (
+        rows_of(master_on(tables, as_of), [RIC, PROVIDER_SYMBOL.from_source(rules.ric_source)])
+        .groupBy(F.col("entity_id").alias("listing_id"))
+        .agg((has_both & some_differ).alias("disagrees"))
+        .where("disagrees")
+    )
+    return (
+        _held_listings(tables, as_of)
+        .transform(lookup, disagreeing, ["listing_id"], "left_semi")
+        .transform(semi_join, _checked_isins(tables, as_of, settings), "security_id")
+    )
+
+
 def security_name_mismatch(tables: Tables, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Check 14: the client's held stocks whose names from two sources differ by more than case."""
     rules = settings.identifiers
@@ -61,6 +84,11 @@ def duplicate_provider_symbols(
     return duplicate_keys(symbols.rows(tables.master_attributes.where(outlasts(as_of))), ["symbol"])
 
 
+def _held_listings(tables: Tables, as_of: date) -> DataFrame:
+    holdings = holdings_of(tables, snapshots(tables, [OPEN], as_of))
+    return holdings.select("security_id", "listing_id").distinct()
+
+
 def _checked_isins(tables: Tables, as_of: date, settings: Settings) -> DataFrame:
     isins = ISIN.values(master_on(tables, as_of))
     return semi_join(isins, checked_listings(tables, settings), "security_id")

@@ -11,10 +11,19 @@ from indexwarden.operators.frames import union_all
 from indexwarden.settings import DEFAULTS, OPEN, Settings
 from indexwarden.sources.tables import Tables
 
+FLAGGED_LISTINGS = {
+    "missing_realtime_symbol": pricing.members_without_symbol,
+    "missing_currency_override": pricing.listings_without_override,
+    "ric_symbol_mismatch": consistency.listings_with_symbol_mismatch,
+}
+
 
 def findings_by_client(tables: Tables, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Per client and check: the flagged listings held, the variations hit, the worst listing."""
-    flagged = _flagged_listings(tables, as_of, settings)
+    flagged = union_all(
+        listings(tables, as_of, settings).select("listing_id", F.lit(name).alias("check_name"))
+        for name, listings in FLAGGED_LISTINGS.items()
+    ).distinct()
     opens = with_client(tables, snapshots(tables, [OPEN], as_of))
     finding = ["client_id", "check_name"]
     hits = (
@@ -33,18 +42,3 @@ def findings_by_client(tables: Tables, as_of: date, settings: Settings = DEFAULT
         F.count("variation_id").alias("n_variations"),
         F.min(most_held_first)["listing_id"].alias("top_listing_id"),
     )
-
-
-def _flagged_listings(tables: Tables, as_of: date, settings: Settings) -> DataFrame:
-    # Check 5 gives a row per configuration and quote; its listings follow without that product.
-    quotes = pricing.minor_currency_quotes(tables, as_of, settings).select("listing_id").distinct()
-    configs = tables.config_listings.where(pricing.lacks_override()).select("listing_id").distinct()
-    findings = {
-        "missing_realtime_symbol": pricing.missing_realtime_symbol(tables, as_of, settings),
-        "missing_currency_override": configs.join(quotes, "listing_id"),
-        "ric_symbol_mismatch": consistency.ric_symbol_mismatch(tables, as_of, settings),
-    }
-    return union_all(
-        rows.select("listing_id", F.lit(name).alias("check_name"))
-        for name, rows in findings.items()
-    ).distinct()

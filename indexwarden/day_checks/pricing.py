@@ -54,7 +54,19 @@ def missing_realtime_config(
 def missing_realtime_symbol(
     tables: Tables, as_of: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check 4.1: members without a symbol at their real-time source, with RIC and trading status.
+    """Check 4.1: the `members_without_symbol`, with their RIC and any trading halt."""
+    master = tables.master_attributes.where(outlasts(as_of))
+    halts = catalog.TRADING_STATUS.values(master).where(F.col("trading_status") != 0)
+    return (
+        members_without_symbol(tables, as_of, settings)
+        .join(catalog.RIC.values(master), "listing_id", "left")
+        .join(halts, "listing_id", "left")
+        .select("security_id", "listing_id", "provider_query_id", "ric", "trading_status")
+    )
+
+
+def members_without_symbol(tables: Tables, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The opening members that have no symbol at their real-time source, with that source.
 
     A symbol that ends on the day counts as expired, and one that has yet to start as present.
     """
@@ -68,15 +80,11 @@ def missing_realtime_symbol(
         .select("config_id", "listing_id", "provider_query_id")
         .distinct()
     )
-    halts = catalog.TRADING_STATUS.values(master).where(F.col("trading_status") != 0)
     return (
         members_of(tables, snapshots(tables, [OPEN], as_of))
         .join(without_symbol, ["config_id", "listing_id"])
         .select("security_id", "listing_id", "provider_query_id")
         .distinct()
-        .join(catalog.RIC.values(master), "listing_id", "left")
-        .join(halts, "listing_id", "left")
-        .select("security_id", "listing_id", "provider_query_id", "ric", "trading_status")
     )
 
 
@@ -107,6 +115,14 @@ def missing_currency_override(
     )
 
 
+def listings_without_override(
+    tables: Tables, as_of: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The listings of check 5, found without pairing each configuration with each quote."""
+    configs = tables.config_listings.where(lacks_override()).select("listing_id")
+    return semi_join(configs, minor_currency_quotes(tables, as_of, settings), "listing_id")
+
+
 def lacks_override(price_types: Sequence[str] = OVERRIDDEN_PRICE_TYPES) -> Column:
     """Whether a configuration row is of a price type that takes an override, and has none."""
     return F.col("price_type").isin(*price_types) & F.col("listing_currency_override").isNull()

@@ -9,6 +9,7 @@ from indexwarden.functions.logic import any_of, holds
 from indexwarden.indexes.membership import members_of, snapshots, with_client
 from indexwarden.master import catalog
 from indexwarden.operators.attributes import Attribute, rows_of
+from indexwarden.operators.frames import union_all
 from indexwarden.operators.joins import join_null_safe, lookup
 from indexwarden.operators.validity import summarize_on_days, valid_on
 from indexwarden.settings import OPEN
@@ -111,16 +112,12 @@ def master_mismatches(tables: Tables) -> DataFrame:
 
     wrong_security = uses.where(F.col("security_id") != F.col("master_security"))
     wrong_exchange = _with_wrong_exchange(uses, tables.master_attributes)
-    wrong = _as_finding(wrong_security, "security_id").union(
-        _as_finding(wrong_exchange, "stock_exchange_id")
-    )
-
-    used_value = F.when(F.col("field") == "security_id", F.col("security_id")).otherwise(
-        F.col("stock_exchange_id")
+    wrong = union_all(
+        rows.select(*use, F.lit(field).alias("field"), F.col(field).alias("member_value"))
+        for field, rows in (("security_id", wrong_security), ("stock_exchange_id", wrong_exchange))
     )
     return (
-        members.join(materialize(wrong.distinct(), "wrong-uses"), ["listing_id", "snapshot_day"])
-        .where(used_value == F.col("member_value"))
+        join_null_safe(members, materialize(wrong, "wrong-uses"), use)
         .groupBy("listing_id", "field", "member_value")
         .agg(
             F.count_distinct("timespan_id").alias("n_timespans"),
@@ -144,8 +141,3 @@ def _with_wrong_exchange(uses: DataFrame, master: DataFrame) -> DataFrame:
         .join(exchanges, confirmed, "left_anti")
         .join(exchanges, given, "left_semi")
     )
-
-
-def _as_finding(uses: DataFrame, field: str) -> DataFrame:
-    value = F.col(field).alias("member_value")
-    return uses.select("listing_id", "snapshot_day", F.lit(field).alias("field"), value)

@@ -51,14 +51,11 @@ def with_business_days(
 ) -> DataFrame:
     """Add the `columns` that follow from the date column `day` under a calendar's `holiday` dates.
 
-    They are computed once per distinct date and broadcast. The calendar bounds that table, and a
-    date that most rows share needs no shuffle.
+    Each costs a pass over the holidays per row, so give a large table's distinct dates instead.
     """
     holiday = F.col("holiday")
     numbers = holidays.where(is_weekday(holiday)).agg(
         F.sort_array(F.collect_set(weekday_number(holiday)))
     )
     added = dict(columns(BusinessCalendar(F.col("_holidays")), F.col(day)))
-    days = rows.select(day).distinct().withColumn("_holidays", numbers.scalar())
-    per_day = days.withColumns(added).drop("_holidays")
-    return rows.join(F.broadcast(per_day), day, "left").select(*rows.columns, *added)
+    return rows.withColumn("_holidays", numbers.scalar()).withColumns(added).drop("_holidays")

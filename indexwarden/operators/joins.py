@@ -82,7 +82,8 @@ def join_in_slices(
     repeated = left.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     sliced = right.withColumn("_slice", F.pmod(F.xxhash64(*right.columns), n_slices))
     shared = [name for name in right.columns if name in left.columns and name not in keys]
-    return join_null_safe(repeated, sliced.drop(*shared), [*keys, "_slice"])
+    # A broadcast would leave all of a key's slices in the task that made them.
+    return join_null_safe(repeated, sliced.drop(*shared).hint("merge"), [*keys, "_slice"])
 
 
 def join_within(

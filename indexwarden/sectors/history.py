@@ -11,6 +11,7 @@ from indexwarden.master.catalog import ECONOMY_ID, ISIN
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.grouping import latest_per_key
 from indexwarden.operators.joins import anti_join, lookup
+from indexwarden.operators.periods import merge_periods
 from indexwarden.operators.validity import valid_on
 from indexwarden.sectors.reconciliation import is_fresh, usable_facts
 from indexwarden.settings import DEFAULTS, SectorRules
@@ -74,8 +75,10 @@ def merge_provider_sectors(
 
 def _observations(tables: Tables) -> DataFrame:
     """Per security, ISIN and fact day, whether the master of that day `agrees` with the code."""
-    isins = ISIN.values(tables.master_attributes, "valid_from", "valid_to")
-    codes = ECONOMY_ID.values(tables.master_attributes, "valid_from", "valid_to")
+    master = tables.master_attributes
+    isins = ISIN.values(master, "valid_from", "valid_to")
+    coded = ["security_id", "economy_id"]
+    codes = merge_periods(ECONOMY_ID.rows(master, "valid_from", "valid_to"), coded)
     facts = (
         usable_facts(tables.sector_facts)
         .where(F.col("econ_num").isNotNull())
@@ -87,7 +90,7 @@ def _observations(tables: Tables) -> DataFrame:
         facts.join(isins, "isin")
         .where(on_fact_day)
         .drop("valid_from", "valid_to")
-        .join(codes, ["security_id", "economy_id"], "left")
+        .transform(lookup, codes, coded)
         .groupBy("security_id", "isin", "fact_date")
         .agg(F.bool_or(holds(on_fact_day)).alias("agrees"))
     )
