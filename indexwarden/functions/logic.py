@@ -1,7 +1,7 @@
 """Conditions, labels and verdicts."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +33,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, evaluating `value` once even where `body` uses it for each array element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def labels_that_hold(conditions: Mapping[str, Column]) -> Column:
     """Array of the labels whose condition is true, in the order given."""
     return F.array_compact(F.array(*[F.when(test, label) for label, test in conditions.items()]))

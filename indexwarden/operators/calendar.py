@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.functions.dates import is_weekday, numbered_weekday, weekday_number
+from indexwarden.functions.logic import let
+from indexwarden.operators.frames import with_column_once
 
 
 class BusinessCalendar:
@@ -34,13 +36,20 @@ class BusinessCalendar:
 
     def _position(self, day: Column) -> Column:
         """Position of the last business day up to `day` in the sequence of business days."""
-        number = weekday_number(day)
-        return number - F.size(F.filter(self._holidays, lambda holiday: holiday <= number))
+        return let(
+            weekday_number(day),
+            lambda number: number - self._n_holidays(lambda holiday, _: holiday <= number),
+        )
 
     def _day_at(self, position: Column) -> Column:
         """Inverse of `_position`. A holiday's number less its rank is the position after it."""
-        skipped = F.filter(self._holidays, lambda holiday, rank: holiday - rank <= position)
-        return numbered_weekday(position + F.size(skipped))
+        number = let(
+            position, lambda at: at + self._n_holidays(lambda holiday, rank: holiday - rank <= at)
+        )
+        return numbered_weekday(number)
+
+    def _n_holidays(self, test: Callable[[Column, Column], Column]) -> Column:
+        return F.size(F.filter(self._holidays, test))
 
 
 def with_business_days(
@@ -57,5 +66,7 @@ def with_business_days(
     numbers = holidays.where(is_weekday(holiday)).agg(
         F.sort_array(F.collect_set(weekday_number(holiday)))
     )
-    added = dict(columns(BusinessCalendar(F.col("_holidays")), F.col(day)))
-    return rows.withColumn("_holidays", numbers.scalar()).withColumns(added).drop("_holidays")
+    added = columns(BusinessCalendar(F.col("_holidays")), F.col(day))
+    fields = F.struct(*[column.alias(name) for name, column in added.items()])
+    placed = with_column_once(rows.withColumn("_holidays", numbers.scalar()), "_added", fields)
+    return placed.select(*rows.columns, "_added.*")

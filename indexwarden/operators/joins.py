@@ -4,12 +4,10 @@ A side is broadcast only after it has been measured, here or by Spark; otherwise
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.functions.dates import duration_literal, time_slot
 from indexwarden.functions.logic import all_of
 from indexwarden.operators.frames import has_small_sources
 
@@ -86,28 +84,6 @@ def join_in_slices(
     return join_null_safe(repeated, sliced.drop(*shared).hint("merge"), [*keys, "_slice"])
 
 
-def join_within(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], times: tuple[str, str], reach: timedelta
-) -> DataFrame:
-    """Left join on the keys and on the two sides' `times` lying at most `reach` apart.
-
-    Time slots as wide as the reach are part of the join key, and a right row is offered to its
-    own slot and the two beside it. A key with a long history is thus neither compared with all
-    of that history nor confined to one task.
-    """
-    left_time, right_time = map(F.col, times)
-    own_slot = time_slot(right_time, reach)
-    renamed = {key: f"_right_{key}" for key in keys}
-    offered = right.withColumn("_slot", F.explode(F.sequence(own_slot - 1, own_slot + 1)))
-    condition = (
-        all_of(F.col(key) == F.col(other) for key, other in renamed.items())
-        & (time_slot(left_time, reach) == F.col("_slot"))
-        & (F.abs(right_time - left_time) <= duration_literal(reach))
-    )
-    joined = left.join(offered.withColumnsRenamed(renamed), condition, "left")
-    return joined.drop("_slot", *renamed.values())
-
-
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spark cannot split the right side of such a join, so a large one loses its repeats first."""
     known = other.select(*keys)

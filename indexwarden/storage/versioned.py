@@ -3,7 +3,6 @@
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
 from functools import cached_property
 from uuid import uuid4
 
@@ -18,8 +17,6 @@ from indexwarden.storage import files
 # The partition of rows without a date.
 UNDATED = "none"
 
-_MAX_DAYS = {"day": 1, "week": 7, "month": 31, "year": 366}
-
 
 @dataclass(frozen=True)
 class DatePartitioning:
@@ -39,15 +36,6 @@ class DatePartitioning:
         partitions = rows.select(self.of(F.col(self.column))).distinct()
         return {partition for (partition,) in partitions.collect()}
 
-    def around(self, partitions: Collection[str], reach: timedelta) -> set[str]:
-        """Names that include every partition with a moment within `reach` of the given ones."""
-        n_days = _MAX_DAYS[self.unit] + reach.days
-        return {
-            date.fromordinal(day).isoformat()
-            for first in (date.fromisoformat(partition).toordinal() for partition in partitions)
-            for day in range(max(first - n_days, 1), min(first + n_days, date.max.toordinal()) + 1)
-        }
-
 
 class VersionedTable:
     """A table that one job at a time changes and that anyone may read meanwhile.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from indexwarden.actions.provider_events import confirmations
 from indexwarden.functions.dates import duration_literal, seconds_between, shift_weekdays
 from indexwarden.indexes.membership import holdings_of, snapshots, with_client
 from indexwarden.operators.frames import cached, union_all
-from indexwarden.operators.joins import join_within, semi_join
+from indexwarden.operators.joins import semi_join
 from indexwarden.settings import DEFAULTS, OPEN, ActionRules
 from indexwarden.sources.action_files import (
     CONFIRMED,
@@ -86,34 +86,36 @@ def booking_delay_monitor(
     """Keep each confirmation with the bookings made within `booking_hours` of it, or with none.
 
     An outer join of two streams needs a watermark: it drops late rows and holds back the newest
-    unmatched ones. Instead both streams are logged by date, and each batch matches anew the
-    partitions that its rows can reach.
+    unmatched ones. Instead both streams are logged by day, a booking under every day whose
+    confirmations it can match, and each batch matches anew the partitions that it adds to.
     """
     spark = updates.sparkSession
-    reach = timedelta(hours=rules.booking_hours)
+    reach = duration_literal(timedelta(hours=rules.booking_hours))
     confirmed = confirmations(updates, rules).select(
-        "provider_event_id", F.col("last_updated_at").alias("at")
+        "provider_event_id",
+        F.col("last_updated_at").cast("date").alias("confirmed_on"),
+        F.col("last_updated_at").alias("confirmed_at"),
     )
-    booked = bookings.select(
+    booked_at = F.col("booked_at")
+    reached_days = F.sequence((booked_at - reach).cast("date"), (booked_at + reach).cast("date"))
+    booked = bookings.where(F.col("provider_action_id").isNotNull()).select(
         F.col("provider_action_id").alias("provider_event_id"),
-        F.col("booked_at").alias("at"),
+        F.explode(reached_days).alias("confirmed_on"),
+        booked_at,
         "action_id",
     )
-    events = union_all([confirmed, booked.dropna()])
-    log = VersionedTable(spark, f"{folder}/events", DatePartitioning("at", unit))
+    log = VersionedTable(spark, f"{folder}/events", DatePartitioning("confirmed_on", unit))
     delays = VersionedTable(spark, f"{folder}/delays", DatePartitioning("confirmed_at", unit))
     delays.create_if_missing(StructType.fromDDL(_DELAYS))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(log, batch_id):
             log.append(batch, progress=batch_id)
-        margin = duration_literal(reach)
-        days = F.sequence((F.col("at") - margin).cast("date"), (F.col("at") + margin).cast("date"))
-        affected = log.partitioning.touched_by(batch.select(F.explode(days).alias("at")))
-        nearby = log.read(log.partitioning.around(affected, reach))
-        delays.replace(_booking_delays(log.read(affected), nearby, reach), affected)
+        touched = log.partitioning.touched_by(batch)
+        delays.replace(_booking_delays(log.read(touched), reach), touched)
 
-    return Monitor(spark, folder, events.writeStream.foreachBatch(store), delays.read)
+    writer = union_all([confirmed, booked]).writeStream.foreachBatch(store)
+    return Monitor(spark, folder, writer, delays.read)
 
 
 def _announcements(lines: DataFrame) -> DataFrame:
@@ -152,16 +154,12 @@ def _possible_alerts(tables: Tables, rules: ActionRules) -> DataFrame:
     )
 
 
-def _booking_delays(affected: DataFrame, nearby: DataFrame, reach: timedelta) -> DataFrame:
-    """Match the confirmations among `affected` events with the bookings among `nearby` ones."""
-    is_booking = F.col("action_id").isNotNull()
-    confirmed = affected.where(~is_booking).select("provider_event_id", "at").distinct()
-    matched = join_within(
-        confirmed.withColumnRenamed("at", "confirmed_at"),
-        nearby.where(is_booking),
-        keys=["provider_event_id"],
-        times=("confirmed_at", "at"),
-        reach=reach,
-    )
-    delay = seconds_between(F.col("confirmed_at"), F.col("at")).alias("delay_seconds")
-    return matched.select("provider_event_id", "confirmed_at", "action_id", delay)
+def _booking_delays(events: DataFrame, reach: Column) -> DataFrame:
+    key = ["provider_event_id", "confirmed_on"]
+    confirmed = events.select(*key, "confirmed_at").dropna().distinct().alias("confirmed")
+    booked = events.select(*key, "booked_at", "action_id").dropna().alias("booked")
+    confirmed_at, booked_at = F.col("confirmed_at"), F.col("booked_at")
+    same_key = [F.col(f"confirmed.{name}") == F.col(f"booked.{name}") for name in key]
+    matched = confirmed.join(booked, [*same_key, F.abs(booked_at - confirmed_at) <= reach], "left")
+    delay = seconds_between(confirmed_at, booked_at).alias("delay_seconds")
+    return matched.select("confirmed.provider_event_id", confirmed_at, "action_id", delay)

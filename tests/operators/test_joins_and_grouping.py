@@ -1,5 +1,4 @@
 import statistics
-from datetime import timedelta
 from random import Random
 
 import pytest
@@ -7,9 +6,9 @@ from pyspark.sql import functions as F
 
 from indexwarden.operators.baselines import clip_outliers
 from indexwarden.operators.grouping import duplicate_keys, heavy_hitters, latest_per_key
-from indexwarden.operators.joins import join_within, lookup
+from indexwarden.operators.joins import lookup
 from indexwarden.operators.reconcile import Comparison, nearest_by_day, reconcile
-from tests.builders import at, day, frame, rows_of
+from tests.builders import day, frame, rows_of
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
@@ -31,18 +30,6 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_join_within_includes_both_ends(spark):
-    offsets = [-24 * 3600 - 1e-6, -24 * 3600, 0, 24 * 3600, 24 * 3600 + 1e-6]
-    left = frame(spark, [(1, at()), (2, at())], "key int, asked timestamp_ntz")
-    right = frame(
-        spark,
-        [(1, at(seconds=offset), number) for number, offset in enumerate(offsets)],
-        "key int, given timestamp_ntz, number int",
-    )
-    joined = join_within(left, right, ["key"], ("asked", "given"), timedelta(hours=24))
-    assert rows_of(joined, "key", "number") == [(1, 1), (1, 2), (1, 3), (2, None)]
-
-
 def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
     rows = [(1, 5, None), (1, 5, "a"), (1, None, "z"), (None, None, None)]
     rows = frame(spark, rows, "key int, time int, value string")

@@ -1,6 +1,6 @@
 """What monitors show between batches, and that a repeated batch does no harm."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -88,15 +88,21 @@ def test_a_break_is_opened_resolved_and_not_reopened_by_an_older_fact(spark, inb
         assert caught_up(monitor) == expected
 
 
-def test_a_booking_in_the_next_partition_settles_an_unmatched_confirmation(inbox, folder):
+def test_bookings_up_to_a_day_away_settle_an_unmatched_confirmation(inbox, folder):
     streams = inbox.stream("provider_actions"), inbox.stream("booked_actions")
     monitor = actions.booking_delay_monitor(*streams, folder)
+    confirmed_at = datetime(2026, 5, 31, 23)
     confirmation = {"provider_event_id": 1, "provider_id": 7, "status_id": 2}
-    inbox.deliver("provider_actions", confirmation | {"last_updated_at": datetime(2026, 5, 31, 23)})
+    inbox.deliver("provider_actions", confirmation | {"last_updated_at": confirmed_at})
     assert caught_up(monitor, "action_id", "delay_seconds") == [(None, None)]
-    booking = {"action_id": 5, "provider_action_id": 1, "booked_at": datetime(2026, 6, 1, 23)}
-    inbox.deliver("booked_actions", booking)
-    assert caught_up(monitor, "action_id", "delay_seconds") == [(5, 86_400.0)]
+
+    delays = [-86_400.000001, -86_400.0, 86_400.0, 86_400.000001]
+    bookings = [
+        dict(action_id=n, provider_action_id=1, booked_at=confirmed_at + timedelta(seconds=delay))
+        for n, delay in enumerate(delays)
+    ]
+    inbox.deliver("booked_actions", *bookings)
+    assert caught_up(monitor, "action_id", "delay_seconds") == [(1, -86_400.0), (2, 86_400.0)]
 
 
 @pytest.mark.parametrize("name", sorted(queries_of("streaming").keys() - {"stream_import_alerts"}))
