@@ -106,8 +106,9 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
             "n_runs": (F.sum, failed.cast("int")),
             "recovered_at": (F.max, F.when(~failed, F.col("end_time"))),
         },
+        having=F.col("n_runs") > 0,
     )
-    return streaks.where(F.col("n_runs") > 0).select(
+    return streaks.select(
         F.col("first.id").alias("first_id"),
         F.col("last.id").alias("last_id"),
         F.col("first.end_time").alias("first_end"),

@@ -119,7 +119,8 @@ def _id_lists(findings: DataFrame) -> DataFrame:
     """
     direction = F.when(F.col("check_name") == "gap", 1).otherwise(-1)
     moment = exact_seconds_between(time_literal(date.min), F.col("end_time")) * direction
-    entry = F.struct(moment, F.col("id") * direction, F.col("id").cast("string").alias("text"))
+    tie_breaker = F.col("id").cast("decimal(19,0)") * direction
+    entry = F.struct(moment, tie_breaker, F.col("id").cast("string").alias("text"))
     pieces = findings.groupBy("check_name", F.floor(moment / 3600).alias("hour")).agg(
         F.count("*").alias("n_found"), _joined(entry).alias("text")
     )

@@ -23,8 +23,8 @@ def learn_durations(runs: DataFrame, cutoff: date, run: JobRun) -> DataFrame:
     """Fit duration to workload linearly, and give each later run its excess over the fit."""
     earlier, later = _split(_timed_runs(runs), cutoff)
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-6)
-    training = _training_rows(earlier, _workload(), run_seconds(), prior_labels=[0.0])
-    regression.fit(training).save(run.path("model"))
+    examples = earlier.withColumns({"label": run_seconds(), "weight": F.lit(1)})
+    regression.fit(_training_rows(examples, _workload(), [0.0])).save(run.path("model"))
 
     scores = run.write("scores", score_durations(later, run.path("model")))
     constant = earlier.agg(F.avg(run_seconds())).scalar()
@@ -55,8 +55,13 @@ def learn_failures(runs: DataFrame, cutoff: date, run: JobRun) -> DataFrame:
     """Fit a logistic model to what is known at a run's start, and give each later run its risk."""
     earlier, later = _split(runs.where(F.col("start_time").isNotNull()), cutoff)
     regression = LogisticRegression(weightCol="weight", family="binomial", regParam=0.003, tol=1e-4)
-    training = _training_rows(earlier, _start_conditions(), is_unsuccessful(), [0.0, 1.0])
-    regression.fit(training).save(run.path("model"))
+    # Like runs are counted first, so the solver iterates over a bounded table and not over the log.
+    examples = (
+        earlier.withColumns(_start_conditions())
+        .groupBy(*_start_conditions(), is_unsuccessful().alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
+    regression.fit(_training_rows(examples, _risk_factors(), [0.0, 1.0])).save(run.path("model"))
 
     scores = run.write("scores", score_failures(later, run.path("model")))
     has_both_outcomes = scores.select("failed").distinct().count() == 2
@@ -68,7 +73,8 @@ def learn_failures(runs: DataFrame, cutoff: date, run: JobRun) -> DataFrame:
 
 def score_failures(runs: DataFrame, model_path: str) -> DataFrame:
     """Whether started runs `failed`, and the `risk` that a saved failure model gave them."""
-    rows = runs.withColumn("features", array_to_vector(F.array(*_start_conditions())))
+    features = array_to_vector(F.array(*_risk_factors()))
+    rows = runs.withColumns(_start_conditions()).withColumn("features", features)
     scored = LogisticRegressionModel.load(model_path).transform(rows)
     risk = vector_to_array(F.col("probability"))[1]
     return scored.select("id", is_unsuccessful().alias("failed"), risk.alias("risk"))
@@ -88,23 +94,34 @@ def _workload() -> list[Column]:
     return [F.col("total_securities").cast("double"), F.col("no_of_cas").cast("double")]
 
 
-def _start_conditions() -> list[Column]:
-    """Securities due and backlog to fetch, each with a flag for unknown, and the hour of day."""
-    backlog_minutes = seconds_between(F.col("import_after"), F.col("start_time")) / 60
-    features = []
-    for amount in (F.col("total_securities").cast("double"), backlog_minutes):
-        features += [F.log1p(F.greatest(amount, F.lit(0.0))), amount.isNull().cast("double")]
-    start_hour = F.hour("start_time")
-    return features + [(start_hour == hour).cast("double") for hour in range(24)]
+def _start_conditions() -> dict[str, Column]:
+    """The hour of day, and the securities due and minutes to fetch in steps of about a tenth."""
+
+    def log_step(amount: Column) -> Column:
+        return F.when(amount > 0, F.floor(F.log1p(amount) * 10) / 10).when(amount <= 0, 0.0)
+
+    return {
+        "hour": F.hour("start_time"),
+        "due": log_step(F.col("total_securities").cast("double")),
+        "backlog": log_step(seconds_between(F.col("import_after"), F.col("start_time")) / 60),
+    }
+
+
+def _risk_factors() -> list[Column]:
+    """The `_start_conditions` as numbers: a flag per hour, and each amount with one for unknown."""
+    factors = [F.expr(f"double(hour = {hour})") for hour in range(24)]
+    for amount in (F.col("due"), F.col("backlog")):
+        factors += [F.coalesce(amount, F.lit(0.0)), amount.isNull().cast("double")]
+    return factors
 
 
 def _training_rows(
-    runs: DataFrame, features: Sequence[Column], label: Column, prior_labels: Sequence[float]
+    examples: DataFrame, features: Sequence[Column], prior_labels: Sequence[float]
 ) -> DataFrame:
-    """The runs as examples, plus an almost weightless prior that decides when there are none."""
-    examples = runs.select(F.array(*features), label.cast("double"), F.lit(1.0))
-    prior = runs.sparkSession.range(1, numPartitions=1).select(
+    """The examples as vectors, plus an almost weightless prior that decides when there are none."""
+    seen = examples.select(F.array(*features), F.col("label").cast("double"), "weight")
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(features)), F.explode(F.lit(list(prior_labels))), F.lit(1e-6)
     )
-    rows = examples.union(prior).toDF("features", "label", "weight")
+    rows = seen.union(prior).toDF("features", "label", "weight")
     return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -82,13 +82,14 @@ def fold_stretches(
     closes: Column,
     measures: Mapping[str, tuple[Callable[[Column], Column], Column]],
     block: Column | None = None,
+    having: Column | None = None,
 ) -> DataFrame:
     """Aggregate each stretch of successive rows, up to and including one where `closes` holds.
 
     `measures` gives each result column an aggregate and its input. The aggregate must apply to its
     own results, as `F.min`, `F.max` and `F.sum` do. `block` numbers consecutive blocks of bounded
     size. Without it, the blocks are range partitions, which are balanced even if most rows share
-    one moment.
+    one moment. `having` filters the result, and does so before stitching wherever it can.
     """
     if block is None:
         rows, block = rows.repartitionByRange(*order), F.spark_partition_id()
@@ -100,12 +101,16 @@ def fold_stretches(
         .groupBy("_block", "_piece")
         .agg(F.bool_or("_closes").alias("_closes"), *of_rows)
     )
+    at_edge = (F.col("_piece") == 0) | ~F.col("_closes")
+    wanted = F.lit(True) if having is None else having
     return (
-        pieces.withColumn("_lane", _lane((F.col("_piece") == 0) | ~F.col("_closes")))
+        pieces.where(at_edge | wanted)
+        .withColumn("_lane", _lane(at_edge))
         .withColumn("_stretch", _n_closed_before("_lane", ["_block", "_piece"]))
         .groupBy("_lane", "_stretch")
         .agg(*of_pieces)
         .select(*measures)
+        .where(wanted)
     )
 
 
