@@ -4,12 +4,16 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
@@ -67,7 +71,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently[Item, Result](
+def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that none waits for another's last tasks."""

@@ -15,6 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 from indexwarden.operators.frames import union_all
 from indexwarden.storage import files
 
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # What URL encoding leaves unfit for a path: spaces as '+', '*', and a name's leading '.' or '_'.
@@ -39,7 +42,8 @@ def read_drop_folder(spark: SparkSession, folder: str, file_names: str = "*") ->
 
 def watch_drop_folder(spark: SparkSession, folder: str, file_names: str = "*") -> DataFrame:
     """`read_drop_folder` as a stream, which takes up each file once and has no empty ones."""
-    return _as_drop_files(_scan(spark.readStream, folder, file_names), folder)
+    reader = spark.readStream.options(**FILES_OF_ANY_AGE)
+    return _as_drop_files(_scan(reader, folder, file_names), folder)
 
 
 def restore_drop_folder(drop_files: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from indexwarden.sources.drop_folder import FILES_OF_ANY_AGE
 from indexwarden.sources.schemas import SCHEMAS
 from indexwarden.storage.versioned import VersionedTable
 
@@ -17,8 +18,8 @@ _starting = Lock()
 
 def arriving_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of an input table as Parquet files of them appear under `INBOX/TABLE`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{table}")
+    reader = spark.readStream.options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+    return reader.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
 @dataclass(frozen=True)

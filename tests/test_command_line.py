@@ -3,9 +3,10 @@ from datetime import date
 import pytest
 
 from indexwarden import Settings
+from indexwarden.actions.deliveries import ActionLineStore
 from indexwarden.cli import commands, main
 from indexwarden.storage.job_runs import JobRun
-from tests.builders import T
+from tests.builders import T, action_file, day, rows_of
 from tests.comparison import assert_as_defined
 
 
@@ -31,6 +32,16 @@ def test_a_result_can_be_stored(spark, awkward_dir, tmp_path):
     assert_as_defined(spark.read.parquet(f"{tmp_path}/gaps"), "attribute_gaps", awkward_dir)
 
 
+def test_one_days_files_are_loaded_from_a_live_folder(spark, tmp_path):
+    for delivered in (action_file("feed", day(n), f"I{n};;;;;;20260917;") for n in (0, 1)):
+        path = tmp_path / "drop" / delivered["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(delivered["content"])
+    folders = ["--drop-dir", f"{tmp_path}/drop", "--out-dir", f"{tmp_path}/out"]
+    main(["load_drop_folder", *folders, "--file-date", str(T)])
+    assert rows_of(ActionLineStore(spark, f"{tmp_path}/out").loaded.read(), "isin") == [("I0",)]
+
+
 def test_settings_override_only_what_they_name():
     settings = Settings.from_toml("client_id = 9\n[fixings]\nsince = 2027-01-04\nclient_ids = [1]")
     assert (settings.client_id, settings.fixings.since) == (9, date(2027, 1, 4))

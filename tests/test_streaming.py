@@ -1,7 +1,9 @@
 """What monitors show between batches, and that a repeated batch does no harm."""
 
+import os
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,9 +37,10 @@ class Inbox:
         (self._folder / table).mkdir(parents=True, exist_ok=True)
         return arriving_rows(self._spark, str(self._folder), table)
 
-    def deliver(self, table: str, *rows: dict) -> None:
+    def deliver(self, table: str, *rows: dict) -> Path:
         path = self._folder / table / f"{next(self._numbers)}.parquet"
         pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
+        return path
 
 
 @pytest.fixture
@@ -62,6 +65,15 @@ def test_a_new_process_resumes_the_alerts(inbox, folder):
         assert caught_up(monitor, "id") == [(1,), (2,)][:run_id]
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(inbox, folder):
+    monitor = imports.alert_monitor(inbox.stream("import_runs"), folder)
+    inbox.deliver("import_runs", import_run(1, at(), "failed"))
+    monitor.catch_up()
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(inbox.deliver("import_runs", import_run(2, at(), "failed")), (long_ago, long_ago))
+    assert caught_up(monitor, "id") == [(1,), (2,)]
+
+
 def test_a_late_run_unites_two_sessions(inbox, folder):
     monitor = imports.session_monitor(inbox.stream("import_runs"), folder)
     inbox.deliver("import_runs", import_run(1, at(minutes=-20)), import_run(2, at(minutes=20)))
