@@ -18,11 +18,12 @@ from indexwarden.registry import all_queries
 from indexwarden.session import build_session
 from indexwarden.settings import Settings
 from indexwarden.sources.database import extract_tables
+from indexwarden.streaming.live import MONITORS, run_monitor
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every command's function, by name."""
-    operations = (extract_tables, load_drop_folder, resume_daily_validation)
+    operations = (extract_tables, load_drop_folder, resume_daily_validation, run_monitor)
     return {**{function.__name__: function for function in operations}, **all_queries()}
 
 
@@ -70,6 +71,9 @@ def _options() -> dict[str, dict]:
         "data_dir": {"help": "folder of the input tables, as NAME.parquet"},
         "provider_dir": {"help": "folder of sector_facts.parquet, if it is another"},
         "drop_dir": {"help": "live drop folder"},
+        "monitor": {"choices": list(MONITORS)},
+        "inbox": {"help": "folder in which new rows and files arrive"},
+        "every": {"help": "keep running at this interval, such as '1 minute'"},
         "file_date": {"type": date.fromisoformat, "help": "only the files of this date"},
         "out_dir": {"help": "where the job's outputs are kept"},
         "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},

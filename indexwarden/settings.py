@@ -1,7 +1,7 @@
 """The business rules of the checks: limits, ids and code lists, with the desk's defaults."""
 
 import tomllib
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date, time
 
 # The business day, and the time on it, that a query checks unless it is given another.
@@ -118,12 +118,19 @@ def _overridden(rules, overrides: dict):
     unknown = overrides.keys() - {field.name for field in fields(rules)}
     if unknown:
         raise ValueError(f"unknown settings for {type(rules).__name__}: {sorted(unknown)}")
-    changes = {}
-    for name, value in overrides.items():
-        if isinstance(value, dict):
-            value = _overridden(getattr(rules, name), value)
-        changes[name] = tuple(value) if isinstance(value, list) else value
+    changes = {name: _like(getattr(rules, name), name, value) for name, value in overrides.items()}
     return replace(rules, **changes)
 
 
+def _like(default, name: str, value):
+    """A TOML value as the type of the default that it replaces."""
+    if is_dataclass(default) and isinstance(value, dict):
+        return _overridden(default, value)
+    if (type(value), type(default)) in ((list, tuple), (int, float)):
+        return type(default)(value)
+    if type(value) is not type(default):
+        raise ValueError(f"setting {name} must be of type {type(default).__name__}: {value!r}")
+    return value
+
+
 DEFAULTS = Settings()

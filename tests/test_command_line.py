@@ -49,6 +49,7 @@ def test_settings_override_only_what_they_name():
     assert settings.fixings.excluded_exchanges == Settings().fixings.excluded_exchanges
 
 
-def test_a_misspelt_setting_is_refused():
+@pytest.mark.parametrize("line", ["max_gap = 5", "max_gap_minutes = '5'"])
+def test_a_misspelt_or_mistyped_setting_is_refused(line):
     with pytest.raises(ValueError, match="max_gap"):
-        Settings.from_toml("[imports]\nmax_gap = 5")
+        Settings.from_toml(f"[imports]\n{line}")

@@ -1,6 +1,7 @@
 """What monitors show between batches, and that a repeated batch does no harm."""
 
 import os
+import shutil
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,10 +11,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from indexwarden import Tables
 from indexwarden.master.catalog import ECONOMY_ID, ISIN
 from indexwarden.registry import queries_of
+from indexwarden.sources.drop_folder import restore_drop_folder
 from indexwarden.sources.schemas import SCHEMAS
 from indexwarden.streaming import actions, imports, sectors, timespans
+from indexwarden.streaming.live import MONITORS, run_monitor
 from indexwarden.streaming.monitor import Monitor, arriving_rows
 from tests.builders import (
     T,
@@ -144,3 +148,21 @@ def test_a_stop_between_storing_and_recording_a_batch_doubles_nothing(
     monkeypatch.setattr(Monitor, "catch_up", catch_up_with_restart)
     assert_as_defined(queries_of("streaming")[name](spark, awkward_dir), name, awkward_dir)
     assert stored_batches == [0, 1, 1, 2]
+
+
+@pytest.fixture(scope="module")
+def full_inbox(spark, awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("inbox")
+    for table in SCHEMAS:
+        (folder / table).mkdir()
+        shutil.copy(f"{awkward_dir}/{table}.parquet", folder / table)
+    restore_drop_folder(Tables.from_folder(spark, awkward_dir).drop_files, str(folder))
+    return str(folder)
+
+
+@pytest.mark.parametrize("monitor", MONITORS)
+def test_a_live_monitor_gets_the_same_from_one_batch(
+    spark, awkward_dir, full_inbox, folder, monitor
+):
+    result = run_monitor(spark, monitor, full_inbox, folder, T, data_dir=awkward_dir)
+    assert_as_defined(result, f"stream_{monitor}", awkward_dir)
