@@ -64,7 +64,10 @@ def _sketches(items: DataFrame, n_bands: int, band_width: int) -> DataFrame:
 
 def _candidates(models: DataFrame, min_similarity: float) -> DataFrame:
     """Distinct pairs `a`, `b` of sets that agree in a band and are close enough in size."""
-    banded = models.select(
+    # A set for which one more item is already too many can only equal another. Leaving these out
+    # keeps the tiny sets that share one popular item from filling a band.
+    has_leeway = F.col("size") / (F.col("size") + 1) >= min_similarity
+    banded = models.where(has_leeway).select(
         F.struct("model", "size", "n_copies").alias("set"), F.explode("bands").alias("band")
     )
     shared_bands = (

@@ -1,6 +1,5 @@
 """What all daily suites have in common."""
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -12,8 +11,6 @@ from indexwarden.settings import DEFAULTS, Settings
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.job_runs import JobRun
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -47,10 +44,8 @@ class Suite:
         self, run: JobRun, tables: Tables, as_of: date, settings: Settings = DEFAULTS, **facts
     ) -> Outcome:
         """Verify the inputs, write findings and status document, and finish `run` with `facts`."""
-        _log.info("suite %s starts for %s in %s", self.name, as_of, run.folder)
         tables.verify(*self.inputs)
         outcome = self.work(tables, as_of, settings, run)
         run.write_status(self.name, outcome.checks)
         run.finish(n_findings=outcome.n_findings, **facts)
-        _log.info("suite %s has finished with %s findings", self.name, outcome.n_findings)
         return outcome

@@ -1,5 +1,8 @@
 """Every query with a SQL definition returns exactly the rows of that definition."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from indexwarden.definitions import definition_files
@@ -18,14 +21,31 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert assert_as_defined(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected cases of `test_query_equals_its_definition`, run side by side.
+
+    On tables this small a query mostly waits for one short stage after another.
+    """
+    folders = {"realistic": sample_dir, "awkward": awkward_dir}
+
+    def compare(name: str, tables: str) -> int:
+        return assert_as_defined(QUERIES[name](spark, folders[tables]), name, folders[tables])
+
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.originalname == test_query_equals_its_definition.__name__
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["realistic", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_as_defined(QUERIES[name](spark, awkward_dir), name, awkward_dir) > 0
+def test_query_equals_its_definition(comparisons, name, tables):
+    assert comparisons[name, tables].result() > 0
 
 
 @pytest.mark.parametrize("name", [*REPORTING_ON_NOTHING, *ITERATING, "stream_booking_delay"])
