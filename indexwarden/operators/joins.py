@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.functions.logic import all_of
+from indexwarden.functions.logic import all_of, any_of
 from indexwarden.operators.frames import has_small_sources
 
 # How many rows of one key a slice of `join_in_slices` holds, on average at most.
@@ -17,21 +17,31 @@ ROWS_PER_SLICE = 256
 # The largest selection that `join_selected` broadcasts: about 100 MB of ids and dates.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# How many ranges describe a selection that is sparse between its lowest and its highest key.
+_KEY_RANGES = 16
+
 
 def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
-    """Inner join of a very large table with a selection of its keys that is cheap to compute.
+    """Inner join of a very large table with a cheap selection of its integer keys.
 
     The planner cannot tell how few rows a filter leaves, and would shuffle all of the large table
-    before finding out. So the selection is measured first. Its range of keys becomes a filter that
-    lets the scan skip files and row groups, and it is broadcast if it is small enough.
+    before finding out. So the selection is measured first, and broadcast if it is small enough.
+    The ranges that hold its keys become a filter that lets the scan skip files and row groups.
     A selection must not multiply its sources, so that small sources need no measuring.
     """
     if has_small_sources(selection):
         return rows.join(F.broadcast(selection), key)
     n_selected, lowest, highest = selection.agg(F.count("*"), F.min(key), F.max(key)).first()
+    ranges = [(lowest, highest)]
+    if n_selected and highest - lowest > 2 * n_selected:
+        share = (F.col(key).cast("double") - float(lowest)) / float(highest - lowest + 1)
+        part = F.floor(share * _KEY_RANGES).alias("part")
+        parts = selection.groupBy(part).agg(F.min(key), F.max(key))
+        ranges = sorted((first, last) for _, first, last in parts.dropna().collect())
     if n_selected <= MAX_BROADCAST_ROWS:
         selection = F.broadcast(selection)
-    return rows.where(F.col(key).between(lowest, highest)).join(selection, key)
+    in_range = any_of(F.col(key).between(first, last) for first, last in ranges)
+    return rows.where(in_range).join(selection, key)
 
 
 def lookup(

@@ -73,6 +73,15 @@ def test_a_selection_too_large_to_broadcast_is_shuffled(spark, monkeypatch):
     assert joined.agg(F.sum("id")).first()[0] == sum(range(0, 50, 5))
 
 
+def test_a_stray_old_key_does_not_widen_the_scan(spark, tmp_path):
+    spark.range(10_000).write.parquet(f"{tmp_path}/history.parquet")
+    history = spark.read.parquet(f"{tmp_path}/history.parquet")
+    joined = joins.join_selected(history, spark.range(3, 4).union(spark.range(9_900, 9_950)), "id")
+    (scan,) = scans_of(joined, "history")
+    assert "LessThanOrEqual(id,3)" in scan and "GreaterThanOrEqual(id,9900)" in scan
+    assert joined.count() == 51
+
+
 def test_an_empty_selection_selects_nothing(spark):
     assert joins.join_selected(spark.range(100), spark.range(9).where("id < 0"), "id").isEmpty()
 
