@@ -9,7 +9,7 @@ from indexwarden.day_checks.completeness import checked_listings
 from indexwarden.functions.text import COMPARISON_FORMS, texts_agree
 from indexwarden.indexes.membership import client_securities, holdings_of, snapshots
 from indexwarden.master.catalog import ISIN, PROVIDER_SYMBOL, RIC
-from indexwarden.master.names import name_pairs
+from indexwarden.master.names import both_names
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.attributes import rows_of
 from indexwarden.operators.grouping import duplicate_keys
@@ -65,7 +65,8 @@ def listings_with_symbol_mismatch(
 def security_name_mismatch(tables: Tables, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Check 14: the client's held stocks whose names from two sources differ by more than case."""
     rules = settings.identifiers
-    disagreeing = name_pairs(tables.master_attributes, as_of, rules).where(
+    names, house_names = both_names(tables.master_attributes, as_of, rules)
+    disagreeing = names.join(house_names, "security_id").where(
         ~texts_agree(F.col("security_name"), F.col("house_name"), rules.name_comparison)
     )
     return (

@@ -2,40 +2,50 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.functions.text import plain_form, texts_agree
+from indexwarden.functions.text import plain_form
 from indexwarden.master.catalog import HOUSE_NAME, NAME
+from indexwarden.operators.joins import join_combinations
 from indexwarden.operators.validity import valid_on
 from indexwarden.settings import DEFAULTS, IdentifierRules
 
 
-def name_pairs(
+def both_names(
     master: DataFrame, as_of: date, rules: IdentifierRules = DEFAULTS.identifiers
-) -> DataFrame:
-    """Per security, the distinct pairs of a `security_name` and a `house_name` valid on a day."""
+) -> tuple[DataFrame, DataFrame]:
+    """The securities' distinct `security_name`s and their `house_name`s valid on a day."""
     valid = master.where(valid_on(as_of))
-    names = NAME.from_source(rules.master_source).values(valid)
-    house_names = HOUSE_NAME.from_source(rules.house_source).values(valid)
-    return names.join(house_names, "security_id")
+    return (
+        NAME.from_source(rules.master_source).values(valid),
+        HOUSE_NAME.from_source(rules.house_source).values(valid),
+    )
 
 
 def graded_name_pairs(
     master: DataFrame, as_of: date, rules: IdentifierRules = DEFAULTS.identifiers
 ) -> DataFrame:
-    """`name_pairs` graded 'same', 'case', 'spacing' or 'different', with their edit distance."""
-    ours, theirs = F.col("security_name"), F.col("house_name")
+    """Each pair of a security's names: 'same', 'case', 'spacing' or 'different', and how far apart.
+
+    A name is normalized once, however many pairs it is in.
+    """
+    names, house_names = both_names(master, as_of, rules)
+    pairs = join_combinations(
+        names.dropna().withColumn("ours", _forms(F.col(NAME.column))),
+        house_names.dropna().withColumn("theirs", _forms(F.col(HOUSE_NAME.column))),
+        "security_id",
+    )
+    equal_in_plain_form = F.col("ours.plain") == F.col("theirs.plain")
     grade = (
-        F.when(texts_agree(ours, theirs, "exact"), "same")
-        .when(texts_agree(ours, theirs, "ignore_case"), "case")
-        .when(texts_agree(ours, theirs, "ignore_case_and_spacing"), "spacing")
+        F.when(F.col(NAME.column) == F.col(HOUSE_NAME.column), "same")
+        .when(F.col("ours.lower") == F.col("theirs.lower"), "case")
+        .when(equal_in_plain_form, "spacing")
         .otherwise("different")
     )
-    edits = F.levenshtein(plain_form(ours), plain_form(theirs))
-    return (
-        name_pairs(master, as_of, rules)
-        .where(ours.isNotNull() & theirs.isNotNull())
-        .withColumn("grade", grade)
-        .withColumn("distance", F.when(F.col("grade") == "different", edits).otherwise(0))
-    )
+    distance = F.when(equal_in_plain_form, 0).otherwise(F.levenshtein("ours.plain", "theirs.plain"))
+    return pairs.withColumns({"grade": grade, "distance": distance}).drop("ours", "theirs")
+
+
+def _forms(name: Column) -> Column:
+    return F.struct(F.lower(name).alias("lower"), plain_form(name).alias("plain"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from indexwarden.functions.logic import all_of, any_of
 from indexwarden.operators.frames import has_small_sources
 
-# How many rows of one key a slice of `join_in_slices` holds, on average at most.
+# How many rows of one key a slice of a salted join holds, on average at most.
 ROWS_PER_SLICE = 256
+_ROWS_PER_THIN_SLICE = 32
 
 # The largest selection that `join_selected` broadcasts: about 100 MB of ids and dates.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -86,14 +87,35 @@ def join_in_slices(
     cut into slices and the left rows are repeated per slice, so a large key's output comes from
     many tasks while an ordinary key costs nothing extra. Shared columns are the left side's.
     """
-    n_slices = F.ceil(n_right_rows / ROWS_PER_SLICE)
-    repeated = left.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    sliced = right.withColumn("_slice", F.pmod(F.xxhash64(*right.columns), n_slices))
+    repeated, sliced = _salted(left, right, F.ceil(n_right_rows / ROWS_PER_SLICE))
     shared = [name for name in right.columns if name in left.columns and name not in keys]
     # A broadcast would leave all of a key's slices in the task that made them.
     return join_null_safe(repeated, sliced.drop(*shared).hint("merge"), [*keys, "_slice"])
 
 
+def join_combinations(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Every combination of a key's left and right rows, for work that is costly per pair.
+
+    As `join_in_slices`, but with thin slices that spread evenly, and with a fixed number of tasks:
+    adaptive execution would go by the small input and merge them again.
+    """
+    sizes = right.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_THIN_SLICE).alias("_n_slices"))
+    sides = [lookup(side, sizes, [key], "inner") for side in (left, right)]
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated, sliced = (
+        side.drop("_n_slices").repartition(n_tasks, key, "_slice")
+        for side in _salted(*sides, F.col("_n_slices"))
+    )
+    return repeated.join(sliced, [key, "_slice"]).drop("_slice")
+
+
+def _salted(left: DataFrame, right: DataFrame, n_slices: Column) -> tuple[DataFrame, DataFrame]:
+    return (
+        left.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1))),
+        right.withColumn("_slice", F.pmod(F.xxhash64(*right.columns), n_slices)),
+    )
+
+
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spark cannot split the right side of such a join, so a large one loses its repeats first."""
     known = other.select(*keys)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.operators.baselines import clip_outliers
 from indexwarden.operators.grouping import duplicate_keys, heavy_hitters, latest_per_key
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.joins import join_combinations, lookup
 from indexwarden.operators.reconcile import Comparison, nearest_by_day, reconcile
 from tests.builders import day, frame, rows_of
 
@@ -30,6 +30,14 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_combinations_of_one_key_come_from_many_tasks(spark):
+    left, right = (spark.range(2000).selectExpr("1 AS key", f"id AS {name}") for name in "ab")
+    pairs = join_combinations(left, right, "key")
+    assert pairs.columns == ["key", "a", "b"]
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000**2 > 2 * max(per_task)
+
+
 def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
     rows = [(1, 5, None), (1, 5, "a"), (1, None, "z"), (None, None, None)]
     rows = frame(spark, rows, "key int, time int, value string")
