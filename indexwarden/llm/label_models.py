@@ -46,11 +46,11 @@ def weighted_vote(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CorrelatedVoters:
-    """Voters that fire or stay silent, each depending on the class and on one other voter.
+    """Voters that fire or stay silent, each depending on the class and at most one other voter.
 
-    The dependencies form a tree (Chow and Liu, 1968; Friedman et al., 1997), so voters that mostly
-    fire together do not count as independent evidence. `firing[c, v, p]` is the chance that voter v
-    fires in class c when its parent's vote is p; the root is its own parent and ignores p.
+    The dependencies form a forest (Chow and Liu, 1968; Friedman et al., 1997), so voters that
+    mostly fire together do not count as independent evidence. `firing[c, v, p]` is the chance that
+    voter v fires in class c when its parent's vote is p; a root is its own parent and ignores p.
     `accuracies` is each voter's chance of being right when it fires, and `correlations` are those
     between voters that the class does not explain.
     """
@@ -71,14 +71,20 @@ class CorrelatedVoters:
 def fit_correlated_voters(
     votes: np.ndarray, counts: np.ndarray, known: np.ndarray, guess: np.ndarray
 ) -> CorrelatedVoters:
-    """Estimate the tree and its chances, from a first `guess` of each pattern's posterior.
+    """Estimate the forest and its chances, from a first `guess` of each pattern's posterior.
 
     `known` holds the class of the patterns that have one, which stays fixed, and NaN elsewhere.
+    Known rows also pull on the other rows with their votes. Otherwise EM would move those to the
+    wrong class wherever that makes up for a dependency that the forest cannot express.
     """
+    _, same_votes = np.unique(votes, axis=0, return_inverse=True)
+    n_known = np.bincount(same_votes, counts * ~np.isnan(known))[same_votes]
+    n_positive = np.bincount(same_votes, counts * (known == 1))[same_votes]
     posterior = np.where(np.isnan(known), guess, known)
     for _ in range(_MAX_ITERATIONS):
         model = _most_likely_model(votes, np.stack([counts * (1 - posterior), counts * posterior]))
-        before, posterior = posterior, np.where(np.isnan(known), model.posterior(votes), known)
+        pulled = (n_positive + model.posterior(votes)) / (n_known + 1)
+        before, posterior = posterior, np.where(np.isnan(known), pulled, known)
         if np.abs(posterior - before).max(initial=0) < _TOLERANCE:
             break
     return model
@@ -95,11 +101,13 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> CorrelatedVote
     single = np.stack([1 - rates, rates], axis=2)
     expected = np.einsum("c,cva,cpb->cvpab", class_sizes, single, single)
     information = (joint * np.log(np.maximum(joint, 1e-12) / expected)).sum(axis=(0, 3, 4))
-    parents, voters = _heaviest_tree(information), np.arange(votes.shape[1])
+    # A dependency must earn its two parameters, by the Bayesian information criterion.
+    parents = _heaviest_forest(information - np.log1p(weights.sum()))
+    voters = np.arange(len(parents))
 
     with_parent = joint[:, voters, parents]
     firing = (with_parent[:, :, 1] + rates[:, :, None]) / (with_parent.sum(axis=2) + 1)
-    firing[:, 0] = rates[:, :1]
+    firing[:, parents == voters] = rates[:, parents == voters, None]
     covariances = (joint - expected)[..., 1, 1].sum(axis=0)
     deviations = np.sqrt(class_sizes @ (rates * (1 - rates)))
     return CorrelatedVoters(
@@ -111,11 +119,11 @@ def _most_likely_model(votes: np.ndarray, weights: np.ndarray) -> CorrelatedVote
     )
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree with root 0 (Prim's algorithm)."""
-    parents, joined = np.zeros(len(weights), int), np.arange(len(weights)) == 0
+def _heaviest_forest(gains: np.ndarray) -> np.ndarray:
+    """Each node's parent in a maximum spanning forest of the positive gains (Prim's algorithm)."""
+    parents, joined = np.arange(len(gains)), np.arange(len(gains)) == 0
     while not joined.all():
-        crossing = np.where(np.outer(joined, ~joined), weights, -np.inf)
+        crossing = np.where(np.outer(joined, ~joined), gains, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if gains[parent, child] > 0 else child, True
     return parents

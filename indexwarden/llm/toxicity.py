@@ -93,7 +93,7 @@ def fit_toxicity(
         texts = texts.withColumn("label", F.lit(None).cast("double"))
     else:
         texts = texts.join(F.broadcast(_bounded(labels, limits.max_labels)), "doc_id", "left")
-        induced = induce_voters(texts.where("label is not null"), limits.max_induced_terms)
+        induced = induce_voters(texts.where("label is not null"), voters, limits.max_induced_terms)
         voters = (*voters, *induced)
 
     votes, counts, known, n_terms = _vote_patterns(texts, voters)
@@ -106,9 +106,9 @@ def fit_toxicity(
 
     share = min(1.0, limits.sample_terms / max(n_terms, 1))
     sample_votes, sample_known, sample = _training_sample(texts, voters, share)
-    # The patterns speak for the documents outside the sample. One made-up pattern for silence and
-    # for each voter alone keeps the weights sensible where the corpus says nothing.
-    lone_votes = np.eye(len(voters) + 1, len(voters), dtype=bool)
+    # The patterns speak for the documents outside the sample. A made-up pattern for each voter
+    # alone, and as many silent ones, keep the weights sensible where the corpus says nothing.
+    lone_votes = np.eye(2 * len(voters), len(voters), dtype=bool)
     weights = fit_logistic(
         sample.above(_features(np.vstack([votes, lone_votes]))),
         np.r_[posterior(sample_votes, sample_known), posterior(votes, known), lone_votes @ abusive],

@@ -50,7 +50,7 @@ WRITTEN_VOTERS = (
     Voter("exclaiming", pattern=r"[!?]!", abusive=False),
 )
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 
 # Induced terms are graded by the share of their documents that are toxic.
 _PRECISION_GRADES = (0.97, 0.9, 0.75)
@@ -109,13 +109,13 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, terms: Terms) -> np.nda
     return votes
 
 
-def induce_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
-    """Lexicons of the terms that mark toxic texts among rows of `doc_id`, `text` and `label`.
+def induce_voters(labelled: DataFrame, given: Sequence[Voter], max_terms: int) -> list[Voter]:
+    """Lexicons for the toxic rows of `doc_id`, `text` and `label` that the given voters miss.
 
     Words and stems of each grade of precision are dealt to two voters each. Of terms that stand in
     the same documents, as all rare words of a much-copied text do, only the strongest is used.
     """
-    candidates = _telling_terms(labelled, max_terms)
+    candidates = _telling_terms(labelled, [voter for voter in given if voter.abusive], max_terms)
     signatures = _document_signatures(labelled.where("label = 1"), list(candidates))
     lexicons: dict[str, list[str]] = {}
     used = np.empty((0, _N_MINHASHES), np.int64)
@@ -132,21 +132,23 @@ def induce_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
     ]
 
 
-def _telling_terms(labelled: DataFrame, max_terms: int) -> dict[str, float]:
-    """The precision of the terms that are toxic beyond chance, strongest evidence first.
+def _telling_terms(labelled: DataFrame, given: list[Voter], max_terms: int) -> dict[str, float]:
+    """The precision of the terms that are toxic beyond chance where no given voter fires.
 
     Evidence is the exponent of the Chernoff bound on a term's number of toxic documents. It must
-    exceed the logarithm of the number of terms tried, so that chance admits about one at most.
+    exceed the logarithm of the number of terms tried, so that chance admits about one at most. The
+    strongest evidence comes first.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.text_slices(batches):
             terms = terms_of(rows["text"])
-            in_toxic = terms.codes[np.asarray(rows["label"])[terms.owners] == 1]
+            unexplained = ~cast_votes(given, rows["text"], terms).any(axis=1)[terms.owners]
+            in_toxic = terms.codes[unexplained & (np.asarray(rows["label"]) == 1)[terms.owners]]
             yield pa.record_batch(
                 {
                     "term": terms.vocabulary,
-                    "n": np.bincount(terms.codes, minlength=len(terms.vocabulary)),
+                    "n": np.bincount(terms.codes[unexplained], minlength=len(terms.vocabulary)),
                     "n_toxic": np.bincount(in_toxic, minlength=len(terms.vocabulary)),
                 }
             )
