@@ -35,9 +35,9 @@ class NgramRatios:
 def fit_ratios(
     target: DataFrame,
     raw: DataFrame,
-    n_buckets: int = 1 << 16,
+    n_buckets: int = 10_000,
     max_order: int = 2,
-    smoothing: float = 4.0,
+    smoothing: float = 16.0,
 ) -> NgramRatios:
     """Count the n-grams of all target texts and all raw texts, and compare the two models.
 

@@ -81,5 +81,10 @@ def test_the_query_on_the_sample(spark, sample_dir):
     assert sum(target for target, _ in targets.values()) == pytest.approx(1.5 * sizes.total())
     for source, (target, taken) in targets.items():
         assert target == pytest.approx(min(level * weights[source], 2 * sizes[source]))
-        assert abs(taken - target) <= 0.5
+        reachable = 1
+        for size in (row["size"] for row in plan if row.source == source):
+            reachable |= reachable << size
+        partial = round(target) % sizes[source]
+        least = min(abs(n - partial) for n in range(sizes[source] + 1) if reachable >> n & 1)
+        assert abs(taken - round(target)) == least
     assert all(row.taken in (0, row["size"], 2 * row["size"]) for row in plan)
