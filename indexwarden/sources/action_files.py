@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indexwarden.functions.dates import parse_day
 from indexwarden.operators.frames import with_column_once
 
-# The fields of a line, in order.
+# The schema of a line: its fields in order, all of them text but for the date.
 FIELDS = (
     "isin",
     "ric",
@@ -25,16 +25,11 @@ CONFIRMED = "confirmed"
 KB_PER_BYTE = 0.000977
 
 _PATH = r"\Aactions/([^/]+)/corporateactions-([^/]+)\.csv\z"
-_LINE_SCHEMA = ", ".join(f"{name} string" for name in (*FIELDS, "malformed"))
 _LINES_PER_CHUNK = 4096
-_MAX_PARSED_FIELDS = 2048
-_CSV_OPTIONS = {
-    "sep": ";",
-    "escape": '"',
-    "lineSep": "\n",
-    "maxColumns": str(_MAX_PARSED_FIELDS),
-    "columnNameOfCorruptRecord": "malformed",
-}
+
+# A field may open with a quoted part, in which ';' is text, and runs on to the next ';'.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf";((?:{_QUOTED})?+[^;]*+)"
 
 
 def file_name(file_date: date | None = None) -> str:
@@ -65,6 +60,7 @@ def action_lines(files: DataFrame) -> DataFrame:
 
     `problem` is 'field_count' for a line without exactly eight fields, which are then all null,
     'bad_date' for an effective date that is not a real yyyyMMdd date, and null for a good line.
+    Quotes that do not enclose a whole field stay in it as text. A line's length plays no part.
     """
     origin = ["file_path", "feed", "file_date"]
     texts = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
@@ -74,10 +70,11 @@ def action_lines(files: DataFrame) -> DataFrame:
         # Parsing costs more than moving the lines, and one file may hold a large share of them.
         .repartition("file_path", F.floor(F.col("index") / _LINES_PER_CHUNK))
     )
-    parsed = with_column_once(lines, "record", _parse_line(F.col("raw_line")))
+    fields = F.regexp_extract_all(F.concat(F.lit(";"), "raw_line"), F.lit(_FIELD))
+    parsed = with_column_once(lines, "fields", fields)
 
-    record = F.col("record")
-    complete = record.isNotNull() & record["malformed"].isNull()
+    record = _as_record(F.col("fields"))
+    complete = F.size("fields") == len(FIELDS)
     values = {name: record[name] for name in FIELDS}
     values["effective_date"] = parse_day(record["effective_date"], separator="")
     problem = F.when(~complete, "field_count").when(values["effective_date"].isNull(), "bad_date")
@@ -100,10 +97,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("problem").isNotNull())
 
 
-def _parse_line(line: Column) -> Column:
-    """A line's fields, or null if it has so many that the CSV parser would fail on it."""
-    unquoted = F.regexp_replace(line, r'(?<![^;])"(?:[^"]++|"")*+"(?![^;])', "")
-    parsable = (F.octet_length(line) < _MAX_PARSED_FIELDS) | (
-        F.regexp_count(unquoted, F.lit(";")) < len(FIELDS)
-    )
-    return F.when(parsable, F.from_csv(line, _LINE_SCHEMA, _CSV_OPTIONS))
+def _as_record(fields: Column) -> Column:
+    """Fields under their declared names, unquoted, with null for an empty one.
+
+    Spark's CSV parser is not used because it fails the whole job on a line with very many fields.
+    """
+
+    def value(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z")
+        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+    return F.struct(*[value(F.get(fields, n)).alias(name) for n, name in enumerate(FIELDS)])
