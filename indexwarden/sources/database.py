@@ -8,6 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from indexwarden.functions.dates import day_literal
 from indexwarden.operators.frames import union_all
 from indexwarden.sources.schemas import SCHEMAS
 from indexwarden.storage.job_runs import JobRun
+from indexwarden.storage.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.indexwarden.jdbc"
 EXTRACT_JOB = "extract"
@@ -28,7 +30,7 @@ class Database:
 
     options: Mapping[str, str] = field(repr=False)
     max_connections: int = 8
-    rows_per_connection: int = 250_000
+    rows_per_range: int = 1_000_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession, name: str) -> "Database":
@@ -44,23 +46,19 @@ class Database:
         max_connections = int(options.pop("numPartitions", cls.max_connections))
         return cls(options, max_connections)
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """A table or view, read in parallel in ranges of a numeric or date column.
+    def read_in_waves(self, spark: SparkSession, source: str, split_by: str) -> list[DataFrame]:
+        """A table, view or aliased subquery, as parts to be read one after the other.
 
-        Rows where that column is null, or outside the range measured here, are read as well.
+        A task reads a range of a numeric or date column with `rows_per_range` rows on average,
+        which is all that a retry repeats. A part has at most `max_connections` such ranges. Rows
+        where that column is null, or outside the extent measured here, are read as well.
         """
-        extent = f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi, COUNT(*) AS n FROM {table}"
+        extent = f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi, COUNT(*) AS n FROM {source}"
         lowest, highest, n_rows = self._reader(spark).option("query", extent).load().first()
-        n_ranges = min(math.ceil(n_rows / self.rows_per_connection), self.max_connections)
-        reader = self._reader(spark).option("dbtable", table)
-        if n_ranges > 1 and lowest != highest:
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=str(lowest),
-                upperBound=str(highest),
-                numPartitions=n_ranges,
-            )
-        return reader.load()
+        ranges = _ranges(split_by, lowest, highest, math.ceil(n_rows / self.rows_per_range))
+        firsts = range(0, len(ranges), self.max_connections)
+        waves = [ranges[first : first + self.max_connections] for first in firsts]
+        return [self._reader(spark).jdbc(self.options["url"], source, predicates=w) for w in waves]
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)
@@ -69,17 +67,20 @@ class Database:
 
 @dataclass(frozen=True)
 class Origin:
-    """The database that offers an input table under its name, and how to copy it.
+    """The database that offers an input table, and how to copy it.
 
-    The copy's files are sorted by the column that the checks filter on, so that their scans can
-    skip most row groups. A struct column is kept in the database as a table of its own, named
-    `TABLE_COLUMN` and keyed by `split_by`.
+    `source` is the table, view or aliased subquery with its columns, if it has another name there,
+    such as `ticks.runs` or `(SELECT ...) AS runs`. The copy's files are sorted by the column that
+    the checks filter on, so that their scans can skip most row groups. A struct column is kept in
+    the database as a table of its own, keyed by `split_by`: `detail_source`, or else `TABLE_COLUMN`.
     """
 
     table: str
     database: str
     split_by: str
     sort_by: str
+    source: str | None = None
+    detail_source: str | None = None
 
 
 ORIGINS = (
@@ -109,8 +110,8 @@ def extract_tables(
     run = JobRun.start(spark, out_dir, EXTRACT_JOB, as_of)
     counts = []
     for origin in origins:
-        rows = _as_declared(spark, databases[origin.database], origin)
-        stored = run.write(f"{origin.table}.parquet", rows.sortWithinPartitions(origin.sort_by))
+        parts = _as_declared(spark, databases[origin.database], origin)
+        stored = _stored(parts, run.path(f"{origin.table}.parquet"))
         counts.append(
             stored.agg(
                 F.lit(origin.table).alias("table_name"),
@@ -124,12 +125,34 @@ def extract_tables(
     return manifest
 
 
-def _as_declared(spark: SparkSession, database: Database, origin: Origin) -> DataFrame:
-    declared = StructType.fromDDL(SCHEMAS[origin.table])
-    rows = database.read(spark, origin.table, origin.split_by)
+def _ranges(column: str, lowest, highest, n_ranges: int) -> list[str]:
+    """SQL conditions that cut an extent evenly, and of which every row meets exactly one."""
+    if lowest == highest or n_ranges < 2:
+        return ["1 = 1"]
+    cuts = sorted({lowest + (highest - lowest) * n // n_ranges for n in range(1, n_ranges)})
+    cuts = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+    inner = [f"{column} >= {start} AND {column} < {stop}" for start, stop in pairwise(cuts)]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def _as_declared(spark: SparkSession, database: Database, origin: Origin) -> list[DataFrame]:
+    """The parts of a table with its declared columns, sorted within each task."""
+    declared, key = StructType.fromDDL(SCHEMAS[origin.table]), origin.split_by
+    parts = database.read_in_waves(spark, origin.source or origin.table, key)
     for column in declared:
         if isinstance(column.dataType, StructType):
-            details = database.read(spark, f"{origin.table}_{column.name}", origin.split_by)
+            source = origin.detail_source or f"{origin.table}_{column.name}"
+            rows, details = (
+                _stored(waves, scratch_folder(spark, "extract"))
+                for waves in (parts, database.read_in_waves(spark, source, key))
+            )
             nested = F.struct(*column.dataType.names).alias(column.name)
-            rows = rows.join(details.select(origin.split_by, nested), origin.split_by, "left")
-    return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
+            parts = [rows.join(details.select(key, nested), key, "left")]
+    columns = [F.col(c.name).cast(c.dataType).alias(c.name) for c in declared]
+    return [part.select(*columns).sortWithinPartitions(origin.sort_by) for part in parts]
+
+
+def _stored(parts: Sequence[DataFrame], path: str) -> DataFrame:
+    for part in parts:
+        part.write.mode("append").parquet(path)
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(path)

@@ -102,20 +102,21 @@ def create_table(rows, url: str, name: str) -> None:
 def test_a_split_read_gets_every_row_once(spark, awkward_dir, database_url, split_by):
     facts = Tables.from_folder(spark, awkward_dir).sector_facts
     create_table(facts, database_url, "facts")
-    database = Database({"url": database_url}, max_connections=2, rows_per_connection=10)
-    read = database.read(spark, "facts", split_by)
-    assert read.rdd.getNumPartitions() == 2
-    assert_same_rows(read.collect(), facts.collect())
+    database = Database({"url": database_url}, max_connections=2, rows_per_range=10)
+    waves = database.read_in_waves(spark, "facts", split_by)
+    assert len(waves) > 1 and max(wave.rdd.getNumPartitions() for wave in waves) == 2
+    assert_same_rows([row for wave in waves for row in wave.collect()], facts.collect())
 
 
 def test_an_extract_equals_its_source(spark, awkward_dir, database_url, configure, tmp_path):
     bookings = Tables.from_folder(spark, awkward_dir).booked_actions
     dividends = bookings.where("dividend IS NOT NULL").select("action_id", "dividend.*")
-    create_table(bookings.drop("dividend"), database_url, "booked_actions")
+    create_table(bookings.drop("dividend"), database_url, "bookings")
     create_table(dividends, database_url, "booked_actions_dividend")
     configure({f"{SETTINGS_PREFIX}.index.url": database_url})
 
-    origins = [Origin("booked_actions", "index", "action_id", "effective_date")]
+    source = "(SELECT * FROM app.bookings) AS entered"
+    origins = [Origin("booked_actions", "index", "action_id", "effective_date", source)]
     manifest = extract_tables(spark, T, str(tmp_path), origins)
     assert rows_of(manifest) == [("booked_actions", "index", T, bookings.count())]
     extract = Tables.from_folder(spark, JobRun.current(spark, str(tmp_path), "extract", T).folder)
@@ -132,3 +133,21 @@ def test_credentials_come_from_the_settings_and_are_never_shown(spark, configure
     database = Database.from_settings(spark, "provider")
     assert (database.options["password"], database.max_connections) == ("made-up", 3)
     assert "made-up" not in repr(database)
+
+
+def test_the_length_of_a_line_does_not_change_how_it_is_read(spark):
+    names = {
+        '"A;B ""C"" Ltd"': 'A;B "C" Ltd',
+        '"A;B" Ltd': '"A;B" Ltd',
+        'A "B" Ltd': 'A "B" Ltd',
+        '"A Ltd': '"A Ltd',
+        '""': None,
+    }
+    lengths = (10, 2_100, 100_000)
+    lines = [f"I;R;{name};merger;x;confirmed;20260922;{'r' * n}" for name in names for n in lengths]
+    files = tables_of(spark, drop_files=[action_file("feed", T, *lines, ";" * 30_000)]).drop_files
+    parsed = action_lines(action_files(files))
+    assert_same_rows(
+        parsed.selectExpr("constituent_name", "length(remark)", "problem").collect(),
+        [(name, n, None) for name in names.values() for n in lengths] + [(None, None, "field_count")],
+    )
