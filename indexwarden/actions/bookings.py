@@ -10,6 +10,7 @@ from indexwarden.functions.text import is_blank, to_number
 from indexwarden.operators.calendar import BusinessCalendar, with_business_days
 from indexwarden.operators.graphs import follow_chains
 from indexwarden.operators.grouping import latest_per_key
+from indexwarden.operators.joins import lookup
 from indexwarden.settings import DEFAULTS, ActionRules
 from indexwarden.sources.static_data import holidays
 from indexwarden.sources.tables import Tables
@@ -53,9 +54,8 @@ def on_business_calendar(
     bookings = tables.booked_actions.select("action_id", "effective_date")
     closed_days = holidays(tables.static_data, rules.calendar_id)
     dates = bookings.select("effective_date").distinct()
-    # One row per date is bounded by the calendar, and broadcasting it spares a skewed shuffle.
-    placed = F.broadcast(with_business_days(dates, "effective_date", closed_days, positions))
-    return bookings.join(placed, "effective_date", "left").select("action_id", *placed.columns)
+    placed = with_business_days(dates, "effective_date", closed_days, positions)
+    return lookup(bookings, placed, ["effective_date"]).select("action_id", *placed.columns)
 
 
 def absorptions(bookings: DataFrame) -> DataFrame:

@@ -56,10 +56,12 @@ def incomplete_member_identifiers(
         .distinct()
     )
     members = held.join(checked_listings(tables, settings), "listing_id")
+    codes, faults = market_codes(tables.static_data, as_of), _missing_values(attributes)
+    faults[catalog.STOCK_EXCHANGE_ID] |= ~_always_has_code(codes)
     return (
-        with_attributes(members, master_on(tables, as_of), attributes)
-        .join(market_codes(tables.static_data, as_of), "stock_exchange_id", "left")
-        .where(_lacks_required(attributes) | F.col("mic").isNull())
+        with_attributes(members, master_on(tables, as_of), attributes, only_with_faults=faults)
+        .join(codes, "stock_exchange_id", "left")
+        .where(any_missing(list(faults)) | F.col("mic").isNull())
         .select(
             "security_id",
             "listing_id",
@@ -109,9 +111,18 @@ def incomplete_fixing_identifiers(
         ~F.col("stock_exchange_id").isin(list(rules.excluded_exchanges)),
         F.lit(rules.report_unknown_exchange),
     )
-    described = with_attributes(members, master_on(tables, as_of), attributes)
-    return described.where(on_covered_exchange & _lacks_required(attributes))
+    master, faults = master_on(tables, as_of), _missing_values(attributes)
+    described = with_attributes(members, master, attributes, only_with_faults=faults)
+    return described.where(on_covered_exchange & any_missing(list(faults)))
 
 
-def _lacks_required(attributes: Sequence[Attribute]) -> Column:
-    return any_missing([attribute for attribute in attributes if attribute != catalog.HOUSE_SYMBOL])
+def _missing_values(attributes: Sequence[Attribute]) -> dict[Attribute, Column]:
+    """The required attributes, each with the test of whether a master row lacks its value."""
+    return {a: a.is_missing(F.col(a.stored_in)) for a in attributes if a != catalog.HOUSE_SYMBOL}
+
+
+def _always_has_code(codes: DataFrame) -> Column:
+    """Whether a row's exchange has a market code and no null one. The exchanges are a short list."""
+    by_exchange = codes.groupBy("stock_exchange_id").agg(F.every(F.isnotnull("mic")).alias("coded"))
+    coded = by_exchange.where("coded").agg(F.collect_list("stock_exchange_id")).scalar()
+    return F.array_contains(coded, F.col("stock_exchange_id"))

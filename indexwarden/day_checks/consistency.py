@@ -13,7 +13,7 @@ from indexwarden.master.names import both_names
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.attributes import rows_of
 from indexwarden.operators.grouping import duplicate_keys
-from indexwarden.operators.joins import lookup, semi_join
+from indexwarden.operators.joins import join_spread, lookup, semi_join
 from indexwarden.operators.validity import outlasts
 from indexwarden.settings import DEFAULTS, OPEN, Settings
 from indexwarden.sources.tables import Tables
@@ -27,14 +27,15 @@ def ric_symbol_mismatch(tables: Tables, as_of: date, settings: Settings = DEFAUL
     symbols = PROVIDER_SYMBOL.from_source(rules.ric_source).values(
         master, F.col("valid_from").alias("symbol_valid_from")
     )
-    disagreeing = rics.join(symbols, "listing_id").where(
-        ~texts_agree(F.col("ric"), F.col("symbol"), rules.symbol_comparison)
-    )
+    agree = texts_agree(F.col("ric"), F.col("symbol"), rules.symbol_comparison)
+    # Starting from the held listings, no other listing's values are ever paired.
     return (
         _held_listings(tables, as_of)
-        .join(disagreeing, "listing_id")
-        .join(_checked_isins(tables, as_of, settings), "security_id")
-        .select("security_id", "isin", *disagreeing.columns)
+        .transform(join_spread, rics, ["listing_id"])
+        .transform(join_spread, symbols, ["listing_id"])
+        .where(~agree)
+        .transform(join_spread, _checked_isins(tables, as_of, settings), ["security_id"])
+        .select("security_id", "isin", *rics.columns, "symbol", "symbol_valid_from")
     )
 
 
@@ -66,13 +67,13 @@ def security_name_mismatch(tables: Tables, as_of: date, settings: Settings = DEF
     """Check 14: the client's held stocks whose names from two sources differ by more than case."""
     rules = settings.identifiers
     names, house_names = both_names(tables.master_attributes, as_of, rules)
-    disagreeing = names.join(house_names, "security_id").where(
-        ~texts_agree(F.col("security_name"), F.col("house_name"), rules.name_comparison)
-    )
+    agree = texts_agree(F.col("security_name"), F.col("house_name"), rules.name_comparison)
     return (
         client_securities(tables, as_of, settings.client_id, rules.name_snapshot_types)
-        .join(disagreeing, "security_id")
-        .join(_checked_isins(tables, as_of, settings), "security_id")
+        .transform(join_spread, names, ["security_id"])
+        .transform(join_spread, house_names, ["security_id"])
+        .where(~agree)
+        .transform(join_spread, _checked_isins(tables, as_of, settings), ["security_id"])
         .select("security_id", "isin", "security_name", "house_name")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from indexwarden.indexes.membership import members_of, snapshots
 from indexwarden.master import catalog
 from indexwarden.master.snapshots import master_on
-from indexwarden.operators.joins import anti_join, semi_join
+from indexwarden.operators.joins import anti_join, join_spread, semi_join
 from indexwarden.operators.validity import lasts_until, outlasts
 from indexwarden.settings import DEFAULTS, OPEN, Settings
 from indexwarden.sources.static_data import constant_rates
@@ -59,8 +59,8 @@ def missing_realtime_symbol(
     halts = catalog.TRADING_STATUS.values(master).where(F.col("trading_status") != 0)
     return (
         members_without_symbol(tables, as_of, settings)
-        .join(catalog.RIC.values(master), "listing_id", "left")
-        .join(halts, "listing_id", "left")
+        .transform(join_spread, catalog.RIC.values(master), ["listing_id"], "left")
+        .transform(join_spread, halts, ["listing_id"], "left")
         .select("security_id", "listing_id", "provider_query_id", "ric", "trading_status")
     )
 
@@ -100,7 +100,7 @@ def missing_currency_override(
     """
     return (
         tables.config_listings.where(lacks_override(price_types))
-        .join(minor_currency_quotes(tables, as_of, settings), "listing_id")
+        .transform(join_spread, minor_currency_quotes(tables, as_of, settings), ["listing_id"])
         .select(
             "config_id",
             "listing_id",

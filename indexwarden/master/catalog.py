@@ -44,6 +44,11 @@ REALTIME_ENABLED = Attribute(
 )
 
 
+def attribute_names() -> list[str]:
+    """The names of all the attributes above; no check reads any other."""
+    return sorted({entry.name for entry in globals().values() if isinstance(entry, Attribute)})
+
+
 def value_as_text() -> Column:
     """A master row's value, whichever column holds it."""
     return F.coalesce(*[F.col(name).cast("string") for name in VALUE_COLUMNS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.text import plain_form
 from indexwarden.master.catalog import HOUSE_NAME, NAME
-from indexwarden.operators.joins import join_combinations
+from indexwarden.operators.joins import join_spread
 from indexwarden.operators.validity import valid_on
 from indexwarden.settings import DEFAULTS, IdentifierRules
 
@@ -31,10 +31,10 @@ def graded_name_pairs(
     A name is normalized once, however many pairs it is in.
     """
     names, house_names = both_names(master, as_of, rules)
-    pairs = join_combinations(
+    pairs = join_spread(
         names.dropna().withColumn("ours", _forms(F.col(NAME.column))),
         house_names.dropna().withColumn("theirs", _forms(F.col(HOUSE_NAME.column))),
-        "security_id",
+        ["security_id"],
     )
     equal_in_plain_form = F.col("ours.plain") == F.col("theirs.plain")
     grade = (

@@ -84,11 +84,18 @@ def _sector_scores(clues: DataFrame, counts: DataFrame) -> DataFrame:
     # The smoothed likelihood ratio of a clue, less the part that is equal for all sectors. It is
     # zero for a sector never seen with the clue, so these need no rows.
     evidence = F.log1p(n_others / (prior * SMOOTHING))
+    # Every security has the clue `_ANY`. Its counts, one row per sector, are therefore handed to
+    # all tasks instead of being joined on that one key.
+    is_any = F.col("clue") == _ANY
+    sectors = counts.where(is_any).drop("clue").agg(F.collect_list(F.struct("*"))).scalar()
+    priors = clues.where(is_any).withColumn("sectors", sectors)
     return (
-        clues.join(counts, "clue")
+        clues.where(~is_any)
+        .join(counts, "clue")
+        .unionByName(priors.select(*clues.columns, F.inline("sectors")))
         .where(n_others > 0)
         .groupBy("security_id", "sector")
-        .agg(F.sum(F.when(F.col("clue") == _ANY, F.log(prior)).otherwise(evidence)).alias("score"))
+        .agg(F.sum(F.when(is_any, F.log(prior)).otherwise(evidence)).alias("score"))
     )
 
 

@@ -1,20 +1,24 @@
 """Reading a master that is kept as one row per entity, attribute and period."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.functions.logic import any_of
+from indexwarden.functions.logic import any_of, holds
 from indexwarden.functions.text import is_blank
-from indexwarden.operators.frames import has_small_sources
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.frames import has_small_sources, shuffle_partitions
+from indexwarden.operators.joins import join_spread, lookup, semi_join
 
 # The most rows of one entity and attribute whose values are gathered into an array.
 MAX_GATHERED_VALUES = 1000
 
+# The combinations of one row are written out in runs of this many, and a task gets about
+# `_PIECES_PER_TASK` pieces of a row that has very many.
+_COMBINATIONS_PER_RUN = 4096
+_PIECES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -72,6 +76,7 @@ def with_attributes(
     master: DataFrame,
     attributes: Sequence[Attribute],
     count_as: str | None = None,
+    only_with_faults: Mapping[Attribute, Column] | None = None,
 ) -> DataFrame:
     """Add one column per attribute to rows that hold the keys of the attributes' entities.
 
@@ -79,35 +84,40 @@ def with_attributes(
     attribute is null, and conflicting values, null among them, give every combination.
     `count_as` names a column for the number of rows that an input row became.
 
-    It takes one grouped pass and one join per entity type rather than per attribute. Unless the
-    whole master is small, its rows are counted first, and an attribute of which some entity has too
-    many to gather is joined on its own instead.
+    `only_with_faults` gives some attributes a test of their master rows. An input row is then
+    dropped, before any combination is formed, unless one of these is absent or has a faulty row.
+
+    It takes one grouped pass over the wanted entities, and one join, per entity type rather than
+    per attribute. Unless the whole master is small, its rows are counted first, and an attribute of
+    which some entity has too many to gather is joined on its own instead.
     """
     if len({(attribute.key, attribute.name) for attribute in attributes}) < len(attributes):
         raise ValueError("an attribute can be added only once per call")
+    faults = only_with_faults or {}
     crowded = [] if has_small_sources(master) else _crowded(master, attributes)
-    gathered = [attribute for attribute in attributes if attribute not in crowded]
 
-    wide, counts = entities, []
-    for key in dict.fromkeys(attribute.key for attribute in gathered):
-        of_entity = [attribute for attribute in gathered if attribute.key == key]
-        wide = lookup(wide, _value_sets(master, key, of_entity), [key])
-    for attribute in gathered:
-        wide = wide.withColumn(attribute.column, F.explode_outer(f"_{attribute.column}_values"))
-        counts.append(F.size(f"_{attribute.column}_values"))
+    wide = entities
+    for key in dict.fromkeys(attribute.key for attribute in attributes):
+        of_entity = [attribute for attribute in attributes if attribute.key == key]
+        rows = rows_of(master, of_entity).withColumnRenamed("entity_id", key)
+        value_sets = _value_sets(semi_join(rows, entities, key), of_entity, crowded, faults)
+        wide = lookup(wide, value_sets, [key])
+    if faults:
+        tested_keys = dict.fromkeys(attribute.key for attribute in faults)
+        wide = wide.where(any_of(~holds(F.col(f"_{key}_is_sound")) for key in tested_keys))
 
     for attribute in crowded:
         values = attribute.values(master)
-        if count_as:
-            n_values = F.count("*").alias(f"_{attribute.column}_n")
-            wide = lookup(wide, values.groupBy(attribute.key).agg(n_values), [attribute.key])
-            counts.append(F.col(f"_{attribute.column}_n"))
-        wide = wide.join(values, attribute.key, "left")
+        sizes = values.groupBy(attribute.key).agg(F.count("*").alias(f"_{attribute.column}_n"))
+        values = lookup(values, sizes, [attribute.key]) if count_as else values
+        wide = join_spread(wide, values, [attribute.key], "left")
 
+    joined = [*entities.columns, *[attribute.column for attribute in crowded]]
+    wide = _combinations(wide, joined, [a.column for a in attributes if a not in crowded])
     columns = [*entities.columns, *[attribute.column for attribute in attributes]]
     if count_as:
-        factors = [F.greatest(count, F.lit(1)).cast("bigint") for count in counts]
-        columns.append(math.prod(factors).alias(count_as))
+        factors = ["_n", *[f"coalesce(_{attribute.column}_n, 1)" for attribute in crowded]]
+        columns.append(F.expr(" * ".join(factors)).alias(count_as))
     return wide.select(*columns)
 
 
@@ -123,21 +133,54 @@ def _crowded(master: DataFrame, attributes: Sequence[Attribute]) -> list[Attribu
     return [attribute for attribute in attributes if attribute.name in names]
 
 
-def _value_sets(master: DataFrame, key: str, attributes: Sequence[Attribute]) -> DataFrame:
-    """Per entity, an array of distinct values for each attribute, nulls included."""
+def _value_sets(
+    rows: DataFrame,
+    attributes: Sequence[Attribute],
+    crowded: Sequence[Attribute],
+    faults: Mapping[Attribute, Column],
+) -> DataFrame:
+    """Per entity of one type, whether it is sound, and arrays of distinct values, nulls included."""
+    key = attributes[0].key
+    gathered = [attribute for attribute in attributes if attribute not in crowded]
+    tested = [attribute for attribute in attributes if attribute in faults]
 
     def own_value(column: str) -> Column:
-        names = [attribute.name for attribute in attributes if attribute.stored_in == column]
+        names = [attribute.name for attribute in gathered if attribute.stored_in == column]
         return F.when(F.col("name").isin(names), F.col(column)).alias(column)
 
-    entry = F.struct("name", *map(own_value, sorted({a.stored_in for a in attributes})))
+    entry = F.struct("name", *map(own_value, sorted({a.stored_in for a in gathered})))
+    is_faulty = any_of((F.col("name") == a.name) & holds(faults[a]) for a in tested)
+    present = [f"array_contains(entries.name, {attribute.name!r})" for attribute in tested]
     arrays = [
-        f"filter(entries, entry -> entry.name = {a.name!r}).{a.stored_in} AS _{a.column}_values"
-        for a in attributes
+        f"filter(entries, entry -> entry.name = {a.name!r}).{a.stored_in} AS {a.column}"
+        for a in gathered
     ]
     return (
-        rows_of(master, attributes)
-        .groupBy(F.col("entity_id").alias(key))
-        .agg(F.collect_set(entry).alias("entries"))
-        .selectExpr(key, *arrays)
+        rows.groupBy(key)
+        .agg(F.collect_set(entry).alias("entries"), F.bool_or(is_faulty).alias("faulty"))
+        .selectExpr(key, *arrays, f"{' AND '.join(['NOT faulty', *present])} AS _{key}_is_sound")
+    )
+
+
+def _combinations(rows: DataFrame, keys: Sequence[str], arrays: Sequence[str]) -> DataFrame:
+    """Turn array columns into every choice of one element each, with their number as `_n`.
+
+    An empty array gives null. A row's choices are numbered, and runs of these numbers are dealt to
+    all tasks before any is written out; the digits of a number then pick the elements.
+    """
+    n_tasks, run = shuffle_partitions(rows), _COMBINATIONS_PER_RUN
+    n_pieces, last_run = _PIECES_PER_TASK * n_tasks, f"(_n - 1) div {run}"
+    elements, n_before = {}, "1L"
+    for name in arrays:
+        size = f"greatest(size({name}), 1)"
+        elements[name] = F.expr(f"get({name}, int(_number div ({n_before}) % {size}))")
+        n_before = f"{n_before} * {size}"
+    numbers = f"sequence(_run * {run}, least((_run + 1) * {run}, _n) - 1)"
+    return (
+        rows.withColumn("_n", F.expr(n_before))
+        .withColumn("_piece", F.expr(f"explode(sequence(0L, least({last_run}, {n_pieces - 1})))"))
+        .repartition(n_tasks, *keys, "_piece")
+        .withColumn("_run", F.expr(f"explode(sequence(_piece, {last_run}, {n_pieces}L))"))
+        .withColumn("_number", F.expr(f"explode({numbers})"))
+        .withColumns(elements)
     )

@@ -46,6 +46,15 @@ def has_small_sources(rows: DataFrame) -> bool:
     return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps adaptive execution from merging partitions that are small in
+    bytes but take much work.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -4,19 +4,26 @@ A side is broadcast only after it has been measured, here or by Spark; otherwise
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import all_of, any_of
-from indexwarden.operators.frames import has_small_sources
+from indexwarden.operators.frames import has_small_sources, shuffle_partitions, union_all
+from indexwarden.storage.scratch import materialize
 
-# How many rows of one key a slice of a salted join holds, on average at most.
-ROWS_PER_SLICE = 256
-_ROWS_PER_THIN_SLICE = 32
+# A join may multiply its left rows by this much before `join_spread` cuts keys into slices, which
+# then hold at least as many rows on average.
+ROWS_PER_SLICE = 64
 
-# The largest selection that `join_selected` broadcasts: about 100 MB of ids and dates.
+# How many pairs of slices of one key a task gets at most, on average.
+_CELLS_PER_TASK = 16
+
+# The largest selection that `join_selected` broadcasts: about 100 MB of ids and dates, and half as
+# much again of text.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_TEXT_BYTES = 50_000_000
 
 # How many ranges describe a selection that is sparse between its lowest and its highest key.
 _KEY_RANGES = 16
@@ -32,14 +39,17 @@ def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
     """
     if has_small_sources(selection):
         return rows.join(F.broadcast(selection), key)
-    n_selected, lowest, highest = selection.agg(F.count("*"), F.min(key), F.max(key)).first()
+    texts = F.concat_ws("", *[name for name, kind in selection.dtypes if kind == "string"])
+    n_selected, n_text_bytes, lowest, highest = selection.agg(
+        F.count("*"), F.sum(F.octet_length(texts)), F.min(key), F.max(key)
+    ).first()
     ranges = [(lowest, highest)]
     if n_selected and highest - lowest > 2 * n_selected:
         share = (F.col(key).cast("double") - float(lowest)) / float(highest - lowest + 1)
         part = F.floor(share * _KEY_RANGES).alias("part")
         parts = selection.groupBy(part).agg(F.min(key), F.max(key))
         ranges = sorted((first, last) for _, first, last in parts.dropna().collect())
-    if n_selected <= MAX_BROADCAST_ROWS:
+    if n_selected <= MAX_BROADCAST_ROWS and (n_text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES:
         selection = F.broadcast(selection)
     in_range = any_of(F.col(key).between(first, last) for first, last in ranges)
     return rows.where(in_range).join(selection, key)
@@ -78,42 +88,69 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def join_in_slices(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], n_right_rows: Column
+def join_spread(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Inner, null-safe, many-to-many join that salts each key according to its size.
-
-    `n_right_rows` must give, on both sides, the number of right rows of the row's key. These are
-    cut into slices and the left rows are repeated per slice, so a large key's output comes from
-    many tasks while an ordinary key costs nothing extra. Shared columns are the left side's.
-    """
-    repeated, sliced = _salted(left, right, F.ceil(n_right_rows / ROWS_PER_SLICE))
-    shared = [name for name in right.columns if name in left.columns and name not in keys]
-    # A broadcast would leave all of a key's slices in the task that made them.
-    return join_null_safe(repeated, sliced.drop(*shared).hint("merge"), [*keys, "_slice"])
-
-
-def join_combinations(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Every combination of a key's left and right rows, for work that is costly per pair.
+    """A many-to-many join whose rows for one key come from many tasks, however few the inputs are.
 
-    As `join_in_slices`, but with thin slices that spread evenly, and with a fixed number of tasks:
-    adaptive execution would go by the small input and merge them again.
+    Adaptive execution goes by the size of the input, so it leaves a large product of few rows to
+    one task. The right side is therefore counted first. If some key has over `ROWS_PER_SLICE` rows
+    there, both sides of each key are cut into slices according to their sizes, and a fixed number
+    of tasks joins every left slice with every right one. Repeated rows are spread like any others.
+    The sides must share no column but the keys.
     """
-    sizes = right.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_THIN_SLICE).alias("_n_slices"))
-    sides = [lookup(side, sizes, [key], "inner") for side in (left, right)]
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated, sliced = (
-        side.drop("_n_slices").repartition(n_tasks, key, "_slice")
-        for side in _salted(*sides, F.col("_n_slices"))
-    )
-    return repeated.join(sliced, [key, "_slice"]).drop("_slice")
-
-
-def _salted(left: DataFrame, right: DataFrame, n_slices: Column) -> tuple[DataFrame, DataFrame]:
-    return (
-        left.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1))),
-        right.withColumn("_slice", F.pmod(F.xxhash64(*right.columns), n_slices)),
-    )
+    if not null_safe:
+        right = right.dropna(subset=list(keys))
+    if right.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SLICE).isEmpty():
+        if null_safe:
+            return join_null_safe(left, right, keys, how)
+        return left.join(right, list(keys), how).select(*left.columns, *right.drop(*keys).columns)
+
+    pairs = _joined_in_cells(left, right, keys)
+    if how == "inner":
+        return pairs
+    unmatched = join_null_safe(left, right.select(*keys).distinct(), keys, "left_anti")
+    return union_all([pairs, unmatched])
+
+
+def _joined_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A *cell* is a key with one slice of its left rows and one of its right rows."""
+    n_tasks, cell = shuffle_partitions(left), ["_key", "_left", "_right"]
+    left, right = (side.withColumn("_key", F.struct(*keys)) for side in (left, right))
+    grids = materialize(_grids(left, right, n_cells=_CELLS_PER_TASK * n_tasks), "join-grids")
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_repeats, turn = F.col(f"_n{own}"), F.col("_n_repeats"), F.col("_turn")
+        counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n_repeats"))
+        # The repeats of a row are dealt to the slices in turn, and written out only once there.
+        share = F.floor((n_repeats - turn - 1) / n_own) + 1
+        return (
+            counted.join(grids, "_key")
+            .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least(n_repeats, n_own) - 1)))
+            .withColumn(own, (F.pmod(F.xxhash64(*rows.columns), n_own) + turn) % n_own)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"_n{other}") - 1)))
+            .repartition(n_tasks, *cell)
+            .withColumn("_repeat", F.explode(F.sequence(F.lit(1), share)))
+            .select(*rows.columns, own, other)
+        )
+
+    ours, theirs = in_cells(left, "_left", "_right"), in_cells(right.drop(*keys), "_right", "_left")
+    return ours.join(theirs, cell).drop(*cell)
+
+
+def _grids(left: DataFrame, right: DataFrame, n_cells: int) -> DataFrame:
+    """Per key on both sides, the numbers of slices that give about square cells, up to `n_cells`."""
+    wide, high = F.col("wide"), F.col("high")
+    most_slices = F.ceil(F.count("*") / ROWS_PER_SLICE)
+    sizes = left.groupBy("_key").agg(most_slices.alias("wide"))
+    sizes = sizes.join(right.groupBy("_key").agg(most_slices.alias("high")), "_key")
+    n_left = F.least(wide, F.ceil(F.sqrt(n_cells * wide / high)), F.lit(n_cells))
+    n_right = F.least(high, F.ceil(n_cells / n_left))
+    return sizes.select("_key", n_left.alias("_n_left"), n_right.alias("_n_right"))
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

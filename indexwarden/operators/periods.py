@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import holds
-from indexwarden.operators.joins import join_in_slices, join_null_safe
+from indexwarden.operators.joins import join_null_safe, join_spread
 from indexwarden.operators.validity import has_period, valid_on
 from indexwarden.storage.scratch import materialize
 
@@ -66,15 +66,16 @@ def overlapping_pairs(rows: DataFrame, keys: Sequence[str], values: Sequence[str
         .select(
             *keys,
             F.struct("valid_from", "valid_to", "value").alias("period"),
-            F.inline(F.filter("days", lambda day: valid_on(day["overlap_from"]))),
+            F.explode(F.filter("days", valid_on)).alias("overlap_from"),
         )
     )
+    covering = materialize(covering, "covering-periods")
     starting = covering.where(F.col("period.valid_from") == F.col("overlap_from"))
-    pairs = join_in_slices(
+    pairs = join_spread(
         covering.withColumnRenamed("period", "earlier"),
         starting.withColumnRenamed("period", "later"),
         [*keys, "overlap_from"],
-        n_right_rows=F.col("n_starting"),
+        null_safe=True,
     )
     return pairs.where(F.col("earlier") < F.col("later")).select(
         *keys,
@@ -132,7 +133,6 @@ def _start_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _contested_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The days on which an overlap begins, in blocks of at most `_DAYS_PER_BLOCK` per key."""
     contested = (F.col("n_starting") > 1) | (F.col("covered_until") >= F.col("valid_from"))
-    day = F.struct(F.col("valid_from").alias("overlap_from"), "n_starting")
     return (
         _start_days(rows, keys)
         .where(contested)
@@ -140,6 +140,6 @@ def _contested_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             F.min("valid_from").alias("first_day"),
             F.max("valid_from").alias("last_day"),
-            F.collect_list(day).alias("days"),
+            F.collect_list("valid_from").alias("days"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.operators.frames import union_all
-from indexwarden.operators.joins import join_in_slices, lookup
+from indexwarden.operators.joins import join_spread, lookup
 from indexwarden.storage.scratch import materialize
 
 
@@ -38,11 +38,10 @@ def similar_sets(
     equal = models.where(F.col("n_copies") > 1).select(
         F.col("model").alias("model_a"),
         F.col("model").alias("model_b"),
-        "n_copies",
         F.col("size").alias("n_shared"),
         F.lit(1.0).alias("similarity"),
     )
-    return _for_every_copy(union_all([near, equal]), owners)
+    return _for_every_copy(materialize(union_all([near, equal]), "similar-models"), owners)
 
 
 def _sketches(items: DataFrame, n_bands: int, band_width: int) -> DataFrame:
@@ -68,18 +67,9 @@ def _candidates(models: DataFrame, min_similarity: float) -> DataFrame:
     # keeps the tiny sets that share one popular item from filling a band.
     has_leeway = F.col("size") / (F.col("size") + 1) >= min_similarity
     banded = models.where(has_leeway).select(
-        F.struct("model", "size", "n_copies").alias("set"), F.explode("bands").alias("band")
-    )
-    shared_bands = (
-        banded.groupBy("band").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
-    )
-    crowded = lookup(banded, shared_bands, ["band"], "inner")
-    pairs = join_in_slices(
-        crowded.withColumnRenamed("set", "a"),
-        crowded.withColumnRenamed("set", "b"),
-        ["band"],
-        n_right_rows=F.col("n_sets"),
+        F.struct("model", "size").alias("set"), F.explode("bands").alias("band")
     )
+    pairs = join_spread(banded.toDF("a", "band"), banded.toDF("b", "band"), ["band"])
     size_ratio = F.least("a.size", "b.size") / F.greatest("a.size", "b.size")
     plausible = (F.col("a.model") < F.col("b.model")) & (size_ratio >= min_similarity)
     return pairs.where(plausible).select("a", "b").distinct()
@@ -89,7 +79,6 @@ def _verified(candidates: DataFrame, items: DataFrame, min_similarity: float) ->
     pairs = candidates.select(
         F.col("a.model").alias("model_a"),
         F.col("b.model").alias("model_b"),
-        F.col("b.n_copies"),
         (F.col("a.size") + F.col("b.size")).alias("both_sizes"),
     )
     return (
@@ -104,14 +93,10 @@ def _verified(candidates: DataFrame, items: DataFrame, min_similarity: float) ->
 
 
 def _for_every_copy(model_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Turn pairs of representatives into pairs of owners; `n_copies` is that of `model_b`."""
+    """Turn pairs of representatives into pairs of owners."""
     firsts = owners.select(F.col("model").alias("model_a"), F.col("owner").alias("first"))
-    seconds = owners.select(
-        F.col("model").alias("model_b"), F.col("owner").alias("second"), "n_copies"
-    )
-    pairs = join_in_slices(
-        model_pairs.join(firsts, "model_a"), seconds, ["model_b"], n_right_rows=F.col("n_copies")
-    )
+    seconds = owners.select(F.col("model").alias("model_b"), F.col("owner").alias("second"))
+    pairs = join_spread(join_spread(model_pairs, firsts, ["model_a"]), seconds, ["model_b"])
     once = (F.col("model_a") != F.col("model_b")) | (F.col("first") < F.col("second"))
     return pairs.where(once).select(
         F.least("first", "second").alias("owner_a"),

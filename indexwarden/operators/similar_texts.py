@@ -2,15 +2,21 @@
 
 A known text is cut into `N_SEGMENTS` segments. Two edits spoil at most two of them, so what is
 left without these two also stands in the misspelt text, only slightly shifted. Both sides are
-joined on a hash of that remainder. It covers three quarters of a text, so a common ending such as
-'Holdings' does not bring unrelated names together.
+joined on a hash of that remainder.
+
+Texts with a long common ending, such as 'International Holdings Ltd', all have one remainder. Such
+a crowd is keyed again, in the same way, on the two segments in which its texts differ.
 """
 
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indexwarden.operators.frames import union_all
+from indexwarden.operators.joins import ROWS_PER_SLICE, anti_join, join_spread, semi_join
+from indexwarden.storage.scratch import materialize
+
 MAX_EDITS = 2
 N_SEGMENTS = 8
 
@@ -22,16 +28,37 @@ def within_two_edits(
 
     An edit inserts, deletes or replaces one code point.
     """
-    unchanged = [(first, second, 0, 0) for first, second in combinations(range(N_SEGMENTS), 2)]
-    probes = _remainders(wanted, wanted_text, _possible_edits())
-    entries = _remainders(known, known_text, unchanged)
+    pairs = candidate_pairs(wanted.select(wanted_text), known.select(known_text))
     distance = F.levenshtein(wanted_text, known_text, MAX_EDITS)
-    return (
-        probes.join(entries, "remainder")
-        .select(wanted_text, known_text, distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
+    return pairs.withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs from two columns of texts, with repeats, among which are all within two edits."""
+    columns = [*wanted.columns, *known.columns]
+    unchanged = [(first, second, 0, 0) for first, second in combinations(range(N_SEGMENTS), 2)]
+    probes, entries = (
+        texts.dropna().distinct().withColumns({"part": F.col(name), "remainder": F.lit(0)})
+        for texts, name in zip((wanted, known), columns)
     )
+    found = []
+    while True:
+        probes, entries = _remainders(probes, _possible_edits()), _remainders(entries, unchanged)
+        can_be_cut = F.bool_or(F.length("part") > MAX_EDITS).alias("can_be_cut")
+        crowds = entries.groupBy("remainder").agg(F.count("*").alias("n"), can_be_cut)
+        crowds = crowds.where(F.col("n") > ROWS_PER_SLICE)
+        n_crowds, n_to_cut = crowds.agg(F.count("*"), F.count_if("can_be_cut")).first()
+        join = join_spread if n_crowds > n_to_cut else DataFrame.join
+        if not n_to_cut:
+            found.append(join(probes.drop("part"), entries.drop("part"), ["remainder"]))
+            return union_all(found).select(*columns)
+        to_cut = materialize(crowds.where("can_be_cut").select("remainder"), "crowds")
+        settled = anti_join(entries, to_cut, "remainder")
+        found.append(join(probes.drop("part"), settled.drop("part"), ["remainder"]))
+        probes, entries = (
+            materialize(semi_join(side, to_cut, "remainder").distinct(), "crowded-texts")
+            for side in (probes, entries)
+        )
 
 
 def _possible_edits() -> list[tuple[int, int, int, int]]:
@@ -50,31 +77,28 @@ def _possible_edits() -> list[tuple[int, int, int, int]]:
     return edits
 
 
-def _remainders(rows: DataFrame, column: str, edits: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Per distinct text and supposed edit, a hash of what the edit has left of the original."""
-    text = F.col(column)
+def _remainders(rows: DataFrame, edits: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Per row and supposed edit, hash what it left of `part` into `remainder`, and keep the rest."""
+    text = F.col("part")
     cases = F.inline(F.expr(f"array({', '.join(f'struct{edit}' for edit in edits)})"))
-    supposed = (
-        rows.select(column)
-        .dropna()
-        .distinct()
-        .select(column, cases.alias("first", "second", "first_growth", "second_growth"))
-    )
+    supposed = rows.select("*", cases.alias("first", "second", "first_growth", "second_growth"))
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
     length = F.length(text) - growth
 
-    def piece(from_segment: Column, to_segment: Column, moved_by: Column) -> Column:
-        start = (from_segment * length / N_SEGMENTS).cast("int")
-        end = (to_segment * length / N_SEGMENTS).cast("int")
-        return text.substr(start + moved_by + 1, end - start)
-
-    remainder = F.xxhash64(
-        length,
-        first,
-        second,
-        piece(F.lit(0), first, F.lit(0)),
-        piece(first + 1, second, shift),
-        piece(second + 1, F.lit(N_SEGMENTS), growth),
-    )
-    return supposed.select(column, remainder.alias("remainder"))
+    def start_of(segment: Column) -> Column:
+        return (segment * length / N_SEGMENTS).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + shift,
+        start_of(second) + shift,
+        start_of(second + 1) + growth,
+        F.length(text),
+    ]
+    pieces = [text.substr(start + 1, end - start) for start, end in pairwise(cuts)]
+    remainder = F.xxhash64("remainder", length, first, second, *pieces[::2])
+    both_segments = text.substr(cuts[1] + 1, cuts[4] - cuts[1])
+    spoilt = F.when(second == first + 1, both_segments).otherwise(F.concat(*pieces[1::2]))
+    return supposed.withColumns({"remainder": remainder, "part": spoilt}).select(*rows.columns)

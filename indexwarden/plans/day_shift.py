@@ -14,7 +14,9 @@ from indexwarden.day_checks import completeness, consistency, pricing
 from indexwarden.functions.dates import day_literal
 from indexwarden.functions.logic import verdict
 from indexwarden.indexes.membership import MEMBERSHIP_TABLES, members_of, snapshots
+from indexwarden.master import catalog
 from indexwarden.operators.frames import run_concurrently, union_all
+from indexwarden.operators.validity import lasts_until
 from indexwarden.plans.suite import Outcome, Suite
 from indexwarden.settings import FIXING, Settings
 from indexwarden.sources.tables import Tables
@@ -33,6 +35,9 @@ CHECKS: dict[str, Callable[[Tables, date, Settings], DataFrame]] = {
     "15": consistency.duplicate_provider_symbols,
 }
 
+# The findings that the desk works through in a certain order.
+_ORDERS = {"6": "security_id"}
+
 
 def findings_name(check_id: str) -> str:
     """The output of a run that holds a check's findings."""
@@ -41,11 +46,14 @@ def findings_name(check_id: str) -> str:
 
 def run_day_checks(tables: Tables, as_of: date, settings: Settings, run: JobRun) -> Outcome:
     """Run all checks side by side; the result has one verdict per check."""
-    tables = _with_relevant_members(tables, as_of, settings)
+    tables = _relevant_tables(tables, as_of, settings)
 
     def store_findings(check_id: str) -> DataFrame:
-        findings = run.write(findings_name(check_id), CHECKS[check_id](tables, as_of, settings))
-        return findings.select(F.lit(check_id).alias("check_id"))
+        findings = CHECKS[check_id](tables, as_of, settings)
+        if check_id in _ORDERS:
+            findings = findings.orderBy(_ORDERS[check_id])
+        stored = run.write(findings_name(check_id), findings)
+        return stored.select(F.lit(check_id).alias("check_id"))
 
     found = union_all(run_concurrently(tables.spark, store_findings, CHECKS))
     verdicts = run.write("verdicts", _verdicts(found))
@@ -53,12 +61,18 @@ def run_day_checks(tables: Tables, as_of: date, settings: Settings, run: JobRun)
     return Outcome(verdicts, {"Day shift checks": summary}, n_findings)
 
 
-def _with_relevant_members(tables: Tables, as_of: date, settings: Settings) -> Tables:
-    """Scan the member history once, instead of once for each of the six checks that need it."""
+def _relevant_tables(tables: Tables, as_of: date, settings: Settings) -> Tables:
+    """Scan the histories of the members and of the master once, instead of once for each use."""
     day = F.col("snapshot_day")
     is_checked_fixing = (F.col("type") == FIXING) & (day >= day_literal(settings.fixings.since))
     relevant = snapshots(tables).where((day == day_literal(as_of)) | is_checked_fixing)
-    return tables.replacing(timespan_members=materialize(members_of(tables, relevant), "members"))
+    is_used = lasts_until(as_of) & F.col("name").isin(catalog.attribute_names())
+    cuts = {
+        "timespan_members": members_of(tables, relevant),
+        "master_attributes": tables.master_attributes.where(is_used).sortWithinPartitions("name"),
+    }
+    stored = run_concurrently(tables.spark, lambda name: materialize(cuts[name], name), cuts)
+    return tables.replacing(**dict(zip(cuts, stored)))
 
 
 def _verdicts(found: DataFrame) -> DataFrame:

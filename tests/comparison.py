@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indexwarden.definitions import sql_definition
 from indexwarden.sources.schemas import SCHEMAS
@@ -56,3 +57,9 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def assert_spread(rows: DataFrame, n_rows: int) -> None:
+    """Assert the number of rows, and that no task makes over half of them."""
+    per_task = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == n_rows > 2 * max(per_task)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from indexwarden.operators.baselines import clip_outliers
 from indexwarden.operators.grouping import duplicate_keys, heavy_hitters, latest_per_key
-from indexwarden.operators.joins import join_combinations, lookup
+from indexwarden.operators.joins import join_null_safe, join_spread, lookup
 from indexwarden.operators.reconcile import Comparison, nearest_by_day, reconcile
 from tests.builders import day, frame, rows_of
+from tests.comparison import assert_spread
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
@@ -30,12 +31,25 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_combinations_of_one_key_come_from_many_tasks(spark):
-    left, right = (spark.range(2000).selectExpr("1 AS key", f"id AS {name}") for name in "ab")
-    pairs = join_combinations(left, right, "key")
+@pytest.mark.parametrize(
+    "n_left, n_right, value", [(2000, 2000, "id"), (2000, 2000, "0"), (1, 50_000, "id")]
+)
+def test_the_pairs_of_one_key_come_from_many_tasks(spark, n_left, n_right, value):
+    left = spark.range(n_left).selectExpr("1 AS key", f"{value} AS a")
+    pairs = join_spread(left, spark.range(n_right).selectExpr("1 AS key", f"{value} AS b"), ["key"])
     assert pairs.columns == ["key", "a", "b"]
-    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 2000**2 > 2 * max(per_task)
+    assert_spread(pairs, n_left * n_right)
+
+
+@pytest.mark.parametrize("how, null_safe", [("left", False), ("inner", True)])
+def test_spreading_changes_no_row(spark, how, null_safe):
+    draw = Random(1)
+    left, right = (
+        frame(spark, [(draw.choice(keys), draw.choice([None, 1, 2])) for _ in range(400)], schema)
+        for keys, schema in (([None, 1, 1, 2], "k int, a int"), ([None, 1, 1, 3], "k int, b int"))
+    )
+    plain = join_null_safe(left, right, ["k"], how) if null_safe else left.join(right, "k", how)
+    assert rows_of(join_spread(left, right, ["k"], how, null_safe)) == rows_of(plain)
 
 
 def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):

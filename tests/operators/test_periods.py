@@ -9,7 +9,7 @@ import pytest
 from indexwarden.operators import periods
 from indexwarden.operators.joins import ROWS_PER_SLICE
 from tests.builders import OPEN_END, day, frame, rows_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, assert_spread
 
 SCHEMA = "key int, value int, valid_from date, valid_to date"
 KEYS = (1, 2, None)
@@ -93,10 +93,10 @@ def test_open_ended_periods_stay_open(spark):
 
 
 def test_rows_that_all_start_together_are_all_paired_across_slices(spark):
-    n_rows = 2 * ROWS_PER_SLICE + 1
+    n_rows = 16 * ROWS_PER_SLICE + 1
     history = frame(spark, [(1, value, day(0), OPEN_END) for value in range(n_rows)], SCHEMA)
     pairs = periods.overlapping_pairs(history, ["key"], ["value"])
-    assert pairs.count() == n_rows * (n_rows - 1) // 2
+    assert_spread(pairs, n_rows * (n_rows - 1) // 2)
 
 
 def test_a_long_history_costs_no_more_than_its_overlaps(spark):

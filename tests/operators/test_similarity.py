@@ -3,11 +3,15 @@
 from functools import cache
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
+
+import duckdb
 
 from indexwarden.operators.joins import ROWS_PER_SLICE
 from indexwarden.operators.similar_sets import similar_sets
-from indexwarden.operators.similar_texts import within_two_edits
+from indexwarden.operators.similar_texts import candidate_pairs, within_two_edits
 from tests.builders import frame, rows_of
+from tests.comparison import assert_spread
 
 
 @cache
@@ -63,10 +67,37 @@ def test_similar_sets_are_exact_and_nearly_complete(spark):
 
 
 def test_a_large_group_of_equal_sets_is_reported_in_full(spark):
-    n_copies = ROWS_PER_SLICE + 10
+    n_copies = 12 * ROWS_PER_SLICE
     rows = [(owner, item) for owner in range(n_copies + 1) for item in range(19)] + [(0, 19)]
     pairs = similar_sets(frame(spark, rows, "config int, listing int"), "config", "listing", 0.8)
     assert rows_of(pairs.groupBy("similarity").count()) == [
         (0.95, n_copies),
         (1.0, n_copies * (n_copies - 1) // 2),
     ]
+    assert_spread(pairs, n_copies * (n_copies + 1) // 2)
+
+
+def names_with_one_ending(seed: int, n_names: int, letters: str, lengths: range) -> list[tuple]:
+    draw = Random(seed)
+    starts = ("".join(draw.choices(letters, k=draw.choice(lengths))) for _ in range(n_names))
+    return [(f"{start} international holdings ltd",) for start in starts]
+
+
+def test_names_with_a_long_common_ending_are_not_all_paired(spark):
+    wanted, known = (
+        frame(spark, names_with_one_ending(seed, 3000, ascii_lowercase, range(7, 8)), schema)
+        for seed, schema in enumerate(["a string", "b string"])
+    )
+    assert candidate_pairs(wanted, known).count() < 3000**2 / 100
+
+
+def test_keying_a_crowd_again_loses_no_pair(spark):
+    wanted, known = (names_with_one_ending(seed, 300, "abc", range(6, 9)) for seed in (1, 2))
+    known += [(f"abcab{chr(code)} international holdings ltd",) for code in range(33, 127)]
+    expected = duckdb.execute(
+        """SELECT DISTINCT a, b, levenshtein(a, b) AS n
+           FROM unnest(?) AS wanted(a), unnest(?) AS known(b) WHERE n <= 2 ORDER BY ALL""",
+        [[name for (name,) in names] for names in (wanted, known)],
+    ).fetchall()
+    sides = frame(spark, wanted, "a string"), "a", frame(spark, known, "b string"), "b"
+    assert rows_of(within_two_edits(*sides)) == expected
