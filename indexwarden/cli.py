@@ -75,6 +75,7 @@ def _options() -> dict[str, dict]:
         "inbox": {"help": "folder in which new rows and files arrive"},
         "every": {"help": "keep running at this interval, such as '1 minute'"},
         "file_date": {"type": date.fromisoformat, "help": "only the files of this date"},
+        "snapshot_day": {"type": date.fromisoformat, "help": "rebuild only this day"},
         "out_dir": {"help": "where the job's outputs are kept"},
         "as_of": {"type": date.fromisoformat, "default": now.date(), "help": "default: today"},
         "check_time": {"type": time.fromisoformat, "default": now.time(), "help": "default: now"},

@@ -1,6 +1,7 @@
 """Historical members set against the master as it stood on their snapshot's day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,13 @@ SCORECARD_ATTRIBUTES = (
 )
 
 
-def constituent_history(tables: Tables) -> DataFrame:
+def constituent_history(tables: Tables, day: date | None = None) -> DataFrame:
     """Every member row with the ISIN and RIC of its day; of several, the one that started last.
 
     Both are looked up for the distinct listings of each day, so the members are joined only once.
+    Given a day, only its snapshots are read.
     """
-    members = members_of(tables, snapshots(tables), "snapshot_day").select(
+    members = members_of(tables, snapshots(tables, day=day), "snapshot_day").select(
         "timespan_id", "snapshot_day", "config_id", "security_id", "listing_id", "fraction"
     )
     key = ["listing_id", "security_id", "snapshot_day"]

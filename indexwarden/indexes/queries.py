@@ -55,12 +55,16 @@ def absorbed_index_members(
 
 
 def members_point_in_time(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_day: date | None = None
 ) -> DataFrame:
-    """Store, by snapshot day, all members with the ISIN and RIC that they had on that day."""
+    """Store, by snapshot day, all members with the ISIN and RIC that they had on that day.
+
+    Given a `snapshot_day`, only that day is rebuilt and all others stay as they are stored.
+    """
     path = f"{output_folder(spark, out_dir)}/constituent_history"
     table = VersionedTable(spark, path, DatePartitioning("snapshot_day"))
-    table.replace(point_in_time.constituent_history(Tables.from_folder(spark, data_dir)))
+    history = point_in_time.constituent_history(Tables.from_folder(spark, data_dir), snapshot_day)
+    table.replace(history, partitions=[str(snapshot_day)] if snapshot_day else None)
     return table.read()
 
 

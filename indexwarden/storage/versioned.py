@@ -14,13 +14,16 @@ from indexwarden.operators.frames import cached, empty_frame
 from indexwarden.operators.joins import join_null_safe
 from indexwarden.storage import files
 
-# The partition of rows without a date.
-UNDATED = "none"
+# The partition of rows without a date, under the name that Spark reads as null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class DatePartitioning:
-    """One folder per 'day', 'week', 'month' or 'year' of a date or time column."""
+    """One folder per 'day', 'week', 'month' or 'year' of a date or time column.
+
+    A date that is cut by day is itself the partition column, so any filter on it prunes folders.
+    """
 
     column: str
     unit: str = "day"
@@ -90,7 +93,10 @@ class VersionedTable:
         ]
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        # The partitions of a table lie under the folders of several changes.
+        layout = {"basePath": f"{self.path}/data", "ignoreInvalidPartitionPaths": True}
+        rows = self.spark.read.options(**layout).schema(schema).parquet(*folders)
+        return rows.select(*schema.names)
 
     def create_if_missing(self, schema: StructType) -> "VersionedTable":
         """Make the table readable, with no rows, unless it already is."""
@@ -170,10 +176,11 @@ class VersionedTable:
         if self.partitioning is None:
             rows.write.parquet(path)
             return [folder]
-        unit = self.partitioning.unit
-        placed = rows.withColumn(unit, self.partitioning.of(F.col(self.partitioning.column)))
+        by, unit = self.partitioning.column, self.partitioning.unit
+        if (unit, dict(rows.dtypes)[by]) != ("day", "date"):
+            rows, by = rows.withColumn(unit, self.partitioning.of(F.col(by))), unit
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed.hint("rebalance", unit).write.partitionBy(unit).parquet(path)
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
     def _commit(self, head: dict, schema: StructType, folders: list[str], progress) -> None:

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 from indexwarden import Tables
 from indexwarden.indexes.membership import client_securities
 from indexwarden.operators import joins
+from indexwarden.plans.day_shift import findings_name, run_day_checks
 from indexwarden.registry import all_queries
+from indexwarden.settings import DEFAULTS
+from indexwarden.storage.job_runs import JobRun
 from tests.builders import T
 from tests.comparison import assert_as_defined
 
 QUERIES = all_queries()
+IS_TODAY = f"snapshot_day = DATE'{T}'"
 
 
 @pytest.fixture(autouse=True)
@@ -73,6 +78,12 @@ def test_a_selection_too_large_to_broadcast_is_shuffled(spark, monkeypatch):
     assert joined.agg(F.sum("id")).first()[0] == sum(range(0, 50, 5))
 
 
+def test_a_selection_with_too_much_text_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT_BYTES", 99)
+    selection = spark.range(2).withColumn("name", F.lit("x" * 50))
+    assert "Broadcast" not in plan_of(joins.join_selected(spark.range(100), selection, "id"))
+
+
 def test_a_stray_old_key_does_not_widen_the_scan(spark, tmp_path):
     spark.range(10_000).write.parquet(f"{tmp_path}/history.parquet")
     history = spark.read.parquet(f"{tmp_path}/history.parquet")
@@ -101,4 +112,28 @@ def test_missing_rows_are_found_by_an_anti_join(spark, sample_dir, name):
 
 
 def test_a_line_is_parsed_once(spark, sample_dir):
-    assert plan_of(QUERIES["action_file_delta"](spark, sample_dir)).count("from_csv") == 1
+    plan = plan_of(QUERIES["action_file_delta"](spark, sample_dir))
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_the_day_shift_reads_the_master_once_and_orders_check_6(spark, sample_dir, tmp_path):
+    stored, opened = Tables.from_folder(spark, sample_dir), []
+
+    def open_table(name: str) -> DataFrame:
+        opened.append(name)
+        return getattr(stored, name)
+
+    run = JobRun.start(spark, str(tmp_path), "day_shift", T)
+    run_day_checks(Tables(spark, open_table), T, DEFAULTS, run)
+    assert opened.count("master_attributes") == opened.count("timespan_members") == 1
+    securities = pq.read_table(run.path(findings_name("6")))["security_id"].to_pylist()
+    assert len(securities) > 1 and securities == sorted(securities)
+
+
+def test_the_constituent_history_prunes_by_day_and_rebuilds_one_alone(spark, sample_dir, tmp_path):
+    history = QUERIES["members_point_in_time"](spark, sample_dir, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*snapshot_day", plan_of(history.where(IS_TODAY)))
+    rebuilt = QUERIES["members_point_in_time"](spark, sample_dir, str(tmp_path), T)
+    changed = set(history.inputFiles()) ^ set(rebuilt.inputFiles())
+    assert changed and all(f"snapshot_day={T}" in path for path in changed)
+    assert_as_defined(rebuilt, "members_point_in_time", sample_dir)
