@@ -59,7 +59,8 @@ def notices(
 def recipients(all_notices: DataFrame, tables: Tables, as_of: date) -> DataFrame:
     """For each of the `notices` due on the day or later, the clients that hold its security.
 
-    `n_variations` is the number of the client's variations that opened the day with it.
+    `n_variations` is the number of the client's variations that opened the day with it. Securities
+    are found by ISIN alone, so a notice without one has no recipients and must be traced by hand.
     """
     pending = (
         all_notices.where(F.col("notice_date") >= day_literal(as_of))

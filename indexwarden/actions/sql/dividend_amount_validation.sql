@@ -4,7 +4,8 @@ WITH amounts AS (
            list_transform([dividend.gross_distribution_rate, dividend.non_taxable_amount,
                            dividend.pid, dividend.non_pid], lambda t: trim(t, ' ')) AS texts,
            list_transform(texts, lambda t: if(
-               regexp_full_match(t, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?'),
+               regexp_full_match(t, '[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?')
+                   AND isfinite(try_cast(t AS DOUBLE)),
                try_cast(t AS DOUBLE), NULL)) AS numbers
     FROM booked_actions WHERE dividend IS NOT NULL
 )

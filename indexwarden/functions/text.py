@@ -12,6 +12,9 @@ _STRIPPED = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
+# No double needs more decimal places than this.
+_MAX_DECIMALS = 330
+
 
 def strip(text: Column) -> Column:
     """Remove white space of every kind from both ends; Spark's `trim` removes spaces only."""
@@ -51,6 +54,13 @@ def contains_any(text: Column, words: Iterable[str]) -> Column:
 def to_number(text: Column) -> Column:
     """A decimal number with optional sign, exponent and outer spaces, else null.
 
-    Stricter than a cast, which also accepts 'NaN', 'Infinity', '1d' and hexadecimal notation.
+    Stricter than a cast, which also accepts 'NaN', 'Infinity', '1d' and hexadecimal notation. A
+    number too large for a double is null too.
     """
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def plain_decimal(number: Column) -> Column:
+    """A double as text without an exponent, such as 0.00025 instead of 2.5E-4."""
+    return F.call_function("format_number", number, F.lit("0.0" + "#" * _MAX_DECIMALS))

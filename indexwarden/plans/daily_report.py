@@ -18,7 +18,7 @@ from indexwarden.plans.sector_reconciliation import SECTOR_RECONCILIATION
 from indexwarden.plans.suite import Suite
 from indexwarden.settings import DEFAULTS, Settings
 from indexwarden.sources.tables import Tables
-from indexwarden.storage.job_runs import JobRun
+from indexwarden.storage.job_runs import JobRun, time_stamp
 
 REPORT_JOB = "daily_validation"
 REPORTED_SUITES = (CORPORATE_ACTION, SECTOR_RECONCILIATION, DUPLICATE_TIMESPAN, DAY_SHIFT)
@@ -69,7 +69,7 @@ def _as_web_page(report: DataFrame, as_of: date) -> str:
     lines = [
         '<!doctype html><meta charset="utf-8">',
         f"<title>Daily validation, {as_of}</title>",
-        f"<table><caption>Daily validation, {as_of}</caption>",
+        f"<table><caption>Daily validation, {as_of} (run at {time_stamp()})</caption>",
         "<tr><th>Task</th><th>Status</th></tr>",
         *(
             f"<tr><td>{html.escape(row.suite)}</td>"

@@ -6,13 +6,14 @@ and the six `verdicts`.
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.imports.runs import run_findings
 from indexwarden.imports.verdicts import WORDINGS, health_verdicts, worded
 from indexwarden.imports.volume import is_recent_day, scored_volumes
 from indexwarden.plans.suite import Outcome, Suite
-from indexwarden.settings import Settings
+from indexwarden.settings import ImportLimits, Settings
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.job_runs import JobRun
 
@@ -27,15 +28,22 @@ def check_import_health(tables: Tables, as_of: date, settings: Settings, run: Jo
         unusual_days=volumes.where(F.col("unusual") & is_recent_day(as_of, limits)),
         verdicts=health_verdicts(log, findings, volumes, as_of, limits),
     )
-    rows = verdicts.collect()
-    messages = {row.check_name: row.message for row in rows}
-    checks = {
-        worded(wording.label, limits): messages[name]
+    n_findings = verdicts.where(F.col("check_name") != "volume").agg(F.sum("n_findings")).first()[0]
+    return Outcome(verdicts, _status_texts(verdicts, limits), n_findings or 0)
+
+
+def _status_texts(verdicts: DataFrame, limits: ImportLimits) -> DataFrame:
+    """The messages by label. They list every failing id, so they stay on the executors."""
+    entries = [
+        F.struct(
+            F.lit(worded(wording.label, limits)).alias("label"),
+            F.max(F.when(F.col("check_name") == name, F.col("message"))).alias("message"),
+        )
         for name, wording in WORDINGS.items()
-        if name in messages
-    }
-    n_findings = sum(row.n_findings or 0 for row in rows if row.check_name != "volume")
-    return Outcome(verdicts, checks, n_findings)
+    ]
+    given = F.filter("entries", lambda entry: entry["message"].isNotNull())
+    listed = verdicts.agg(F.array(*entries).alias("entries"))
+    return listed.select(F.map_from_entries(given).alias("checks"))
 
 
 IMPORT_HEALTH = Suite("import_health", ("import_runs",), check_import_health)

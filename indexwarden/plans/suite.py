@@ -17,7 +17,7 @@ class Outcome:
     """A suite's main result, its status texts by check, and its findings (None if unknown)."""
 
     result: DataFrame
-    checks: Mapping[str, str]
+    checks: Mapping[str, str] | DataFrame
     n_findings: int | None
 
 

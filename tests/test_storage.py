@@ -110,3 +110,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_a_report_keeps_its_padding_and_writes_plain_decimals(spark, tmp_path):
+    run = JobRun.start(spark, str(tmp_path), "job", T)
+    rows = [(" pad ", 0.00025), ("a;b", 1e21), (None, -3.0), ("x", None)]
+    run.write_csv("report", frame(spark, rows, "name string, amount double").coalesce(1))
+    (written,) = Path(run.path("report")).glob("*.csv")
+    assert written.read_text().splitlines() == [
+        "name;amount",
+        " pad ;0.00025",
+        '"a;b";1000000000000000000000.0',
+        ";-3.0",
+        "x;",
+    ]
