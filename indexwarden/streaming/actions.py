@@ -1,6 +1,6 @@
 """Monitors of corporate actions: delivered files, confirmations and bookings."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,15 @@ from pyspark.sql.types import StructType
 from indexwarden.actions.deliveries import ACTION_KEY
 from indexwarden.actions.late import is_imminent
 from indexwarden.actions.provider_events import confirmations
-from indexwarden.functions.dates import duration_literal, seconds_between, shift_weekdays
+from indexwarden.functions.dates import (
+    day_literal,
+    duration_literal,
+    seconds_between,
+    shift_weekdays,
+)
 from indexwarden.indexes.membership import holdings_of, snapshots, with_client
 from indexwarden.operators.frames import cached, union_all
-from indexwarden.operators.joins import semi_join
+from indexwarden.operators.joins import join_spread, semi_join
 from indexwarden.settings import DEFAULTS, OPEN, ActionRules
 from indexwarden.sources.action_files import (
     CONFIRMED,
@@ -22,13 +27,18 @@ from indexwarden.sources.action_files import (
     malformed_lines,
 )
 from indexwarden.sources.tables import Tables
-from indexwarden.storage.scratch import materialize
 from indexwarden.storage.versioned import DatePartitioning, VersionedTable
+from indexwarden.streaming.change_log import ChangeLog
 from indexwarden.streaming.monitor import Monitor, is_new_batch
 
+_ALERTS = (
+    "client_id bigint, action_id bigint, confirmed_on date, security_id bigint, effective_date date"
+)
 _DELAYS = (
-    "provider_event_id bigint, confirmed_at timestamp_ntz, action_id bigint, delay_seconds double"
+    "provider_event_id bigint, confirmed_on date, confirmed_at timestamp_ntz, action_id bigint, "
+    "delay_seconds double"
 )
+_EVENT_DAY = ("provider_event_id", "confirmed_on")
 
 
 def register_monitor(drop_files: DataFrame, folder: str, unit: str = "day") -> Monitor:
@@ -46,7 +56,7 @@ def register_monitor(drop_files: DataFrame, folder: str, unit: str = "day") -> M
             if is_new_batch(register, batch_id):
                 register.merge(_announcements(batch), ACTION_KEY, _add_up, progress=batch_id)
 
-    return Monitor(spark, folder, lines.writeStream.foreachBatch(store), register.read)
+    return Monitor(folder, lines.writeStream.foreachBatch(store), register.read)
 
 
 def late_action_monitor(
@@ -58,22 +68,21 @@ def late_action_monitor(
 ) -> Monitor:
     """Alert once per client, booking and day when a confirmation hits a member at short notice.
 
-    The bookings and members are read once, when the monitor is made.
+    Each batch reads the bookings and the opening members of its own days as they are by then.
     """
-    possible = materialize(_possible_alerts(tables, rules), "possible-alerts")
-    columns = ["client_id", "action_id", "confirmed_on", "security_id", "effective_date"]
     alerts = VersionedTable(tables.spark, f"{folder}/late", DatePartitioning("confirmed_on", unit))
-    alerts.create_if_missing(possible.select(*columns).schema)
+    alerts.create_if_missing(StructType.fromDDL(_ALERTS))
 
     def store(batch: DataFrame, _: int) -> None:
-        raised = semi_join(possible, batch, *batch.columns).select(*columns)
-        alerts.append_missing(raised, ["client_id", "action_id", "confirmed_on"])
+        if days := [day for (day,) in batch.select("confirmed_on").dropna().distinct().collect()]:
+            raised = _alerts(batch, days, tables, rules)
+            alerts.append_missing(raised, ["client_id", "action_id", "confirmed_on"])
 
     confirmed = confirmations(updates, rules).select(
         F.col("provider_event_id").alias("provider_action_id"),
         F.col("last_updated_at").cast("date").alias("confirmed_on"),
     )
-    return Monitor(tables.spark, folder, confirmed.writeStream.foreachBatch(store), alerts.read)
+    return Monitor(folder, confirmed.writeStream.foreachBatch(store), alerts.read)
 
 
 def booking_delay_monitor(
@@ -87,7 +96,7 @@ def booking_delay_monitor(
 
     An outer join of two streams needs a watermark: it drops late rows and holds back the newest
     unmatched ones. Instead both streams are logged by day, a booking under every day whose
-    confirmations it can match, and each batch matches anew the partitions that it adds to.
+    confirmations it can match, and each batch matches anew the events and days that it adds to.
     """
     spark = updates.sparkSession
     reach = duration_literal(timedelta(hours=rules.booking_hours))
@@ -105,17 +114,32 @@ def booking_delay_monitor(
         "action_id",
     )
     log = VersionedTable(spark, f"{folder}/events", DatePartitioning("confirmed_on", unit))
-    delays = VersionedTable(spark, f"{folder}/delays", DatePartitioning("confirmed_at", unit))
-    delays.create_if_missing(StructType.fromDDL(_DELAYS))
+    delays = ChangeLog(spark, f"{folder}/delays", _DELAYS, _EVENT_DAY)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(log, batch_id):
             log.append(batch, progress=batch_id)
-        touched = log.partitioning.touched_by(batch)
-        delays.replace(_booking_delays(log.read(touched), reach), touched)
+        events = semi_join(log.read(log.partitioning.touched_by(batch)), batch, *_EVENT_DAY)
+        with cached(events):
+            delays.record(batch_id, batch, booking_delays(events, reach))
 
     writer = union_all([confirmed, booked]).writeStream.foreachBatch(store)
-    return Monitor(spark, folder, writer, delays.read)
+    return Monitor(folder, writer, lambda: delays.read().drop("confirmed_on"))
+
+
+def booking_delays(events: DataFrame, reach: Column) -> DataFrame:
+    """Match the confirmations among logged events with the bookings within `reach`, or with none."""
+    confirmed = events.select(*_EVENT_DAY, "confirmed_at").dropna().distinct()
+    booked = events.select(*_EVENT_DAY, "booked_at", "action_id").dropna()
+    confirmed_at, booked_at = F.col("confirmed_at"), F.col("booked_at")
+    delay = seconds_between(confirmed_at, booked_at).alias("delay_seconds")
+    matched = (
+        join_spread(confirmed, booked, _EVENT_DAY)
+        .where(F.abs(booked_at - confirmed_at) <= reach)
+        .select(*confirmed.columns, "action_id", delay)
+    )
+    settled = matched.select(*confirmed.columns).distinct()
+    return union_all([matched, confirmed.join(settled, confirmed.columns, "left_anti")])
 
 
 def _announcements(lines: DataFrame) -> DataFrame:
@@ -139,27 +163,16 @@ def _add_up(announcements: DataFrame) -> DataFrame:
     )
 
 
-def _possible_alerts(tables: Tables, rules: ActionRules) -> DataFrame:
-    """Per booking, the days on which a confirmation would be late, and the clients then hit."""
+def _alerts(
+    confirmed: DataFrame, days: list[date], tables: Tables, rules: ActionRules
+) -> DataFrame:
+    """The bookings that confirmations of the given days hit, with the clients that hold them."""
     day = F.col("confirmed_on")
-    earliest = shift_weekdays(F.col("effective_date"), -rules.horizon_weekdays)
-    bookings = tables.booked_actions.withColumn(
-        "confirmed_on", F.explode(F.sequence(earliest, "effective_date"))
-    ).where(is_imminent(day, rules))
-    opens = with_client(tables, snapshots(tables, [OPEN]))
+    horizon = shift_weekdays(day_literal(max(days)), rules.horizon_weekdays)
+    upcoming = F.col("effective_date").between(day_literal(min(days)), horizon)
+    hit = tables.booked_actions.where(upcoming).join(confirmed.distinct(), "provider_action_id")
+    opens = with_client(tables, snapshots(tables, [OPEN]).where(F.col("snapshot_day").isin(days)))
     held = holdings_of(tables, opens, "client_id", F.col("snapshot_day").alias("confirmed_on"))
     holders = held.select("client_id", day, "security_id").distinct()
-    return bookings.join(holders, ["security_id", "confirmed_on"]).select(
-        "provider_action_id", day, "client_id", "action_id", "security_id", "effective_date"
-    )
-
-
-def _booking_delays(events: DataFrame, reach: Column) -> DataFrame:
-    key = ["provider_event_id", "confirmed_on"]
-    confirmed = events.select(*key, "confirmed_at").dropna().distinct().alias("confirmed")
-    booked = events.select(*key, "booked_at", "action_id").dropna().alias("booked")
-    confirmed_at, booked_at = F.col("confirmed_at"), F.col("booked_at")
-    same_key = [F.col(f"confirmed.{name}") == F.col(f"booked.{name}") for name in key]
-    matched = confirmed.join(booked, [*same_key, F.abs(booked_at - confirmed_at) <= reach], "left")
-    delay = seconds_between(confirmed_at, booked_at).alias("delay_seconds")
-    return matched.select("confirmed.provider_event_id", confirmed_at, "action_id", delay)
+    alerts = hit.where(is_imminent(day, rules)).join(holders, ["security_id", "confirmed_on"])
+    return alerts.select(*StructType.fromDDL(_ALERTS).names)

@@ -11,7 +11,7 @@ from indexwarden.imports.runs import RUN_ORDER, finished, is_unsuccessful, run_d
 from indexwarden.operators.sequences import fold_stretches, slot_block, with_next
 from indexwarden.settings import DEFAULTS, ImportLimits
 from indexwarden.storage.versioned import VersionedTable
-from indexwarden.streaming.monitor import Monitor
+from indexwarden.streaming.monitor import Monitor, with_state_partitions
 
 # State of a few rows per day stays small, however many runs are added up in it.
 _CALENDAR_STATE_PARTITIONS = 2
@@ -27,7 +27,7 @@ def alert_monitor(runs: DataFrame, folder: str, limits: ImportLimits = DEFAULTS.
     )
     spark, path = runs.sparkSession, f"{folder}/alerts"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    return Monitor(spark, folder, writer, lambda: spark.read.schema(alerts.schema).parquet(path))
+    return Monitor(folder, writer, lambda: spark.read.schema(alerts.schema).parquet(path))
 
 
 def counter_monitor(
@@ -38,7 +38,7 @@ def counter_monitor(
     seen_on = F.sequence(run_date, F.date_add(run_date, limits.lookback_days))
     latest = F.max(F.struct(*RUN_ORDER))
     counters = (
-        finished(runs)
+        finished(with_state_partitions(runs, _CALENDAR_STATE_PARTITIONS))
         .withColumn("as_of", F.explode(seen_on))
         .groupBy("as_of")
         .agg(
@@ -56,7 +56,7 @@ def counter_monitor(
         table.upsert(changed, ["as_of"])
 
     writer = counters.writeStream.outputMode("update").foreachBatch(store)
-    return Monitor(runs.sparkSession, folder, writer, table.read, _CALENDAR_STATE_PARTITIONS)
+    return Monitor(folder, writer, table.read)
 
 
 def session_monitor(
@@ -70,7 +70,7 @@ def session_monitor(
     """
     limit = timedelta(minutes=limits.max_gap_minutes)
     slots = (
-        finished(runs)
+        finished(with_state_partitions(runs, _CALENDAR_STATE_PARTITIONS))
         .groupBy(time_slot(F.col("end_time"), limit).alias("slot"))
         .agg(
             F.min("end_time").alias("first_end"),
@@ -86,7 +86,7 @@ def session_monitor(
         table.replace(_sessions(all_slots, limit))
 
     writer = slots.writeStream.outputMode("complete").foreachBatch(store)
-    return Monitor(runs.sparkSession, folder, writer, table.read, _CALENDAR_STATE_PARTITIONS)
+    return Monitor(folder, writer, table.read)
 
 
 def _sessions(slots: DataFrame, limit: timedelta) -> DataFrame:

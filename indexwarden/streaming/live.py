@@ -1,7 +1,7 @@
 """Running a monitor on a live inbox."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,11 @@ class Site:
     as_of: date
     settings: Settings
     data_dir: str | None
+    started_on: date = field(default_factory=date.today)
+
+    def today(self) -> date:
+        """The day under check, which moves on at every midnight that the monitor runs through."""
+        return self.as_of + (date.today() - self.started_on)
 
     def rows(self, table: str) -> DataFrame:
         """A table's arriving rows."""
@@ -31,7 +36,7 @@ class Site:
 
     @property
     def tables(self) -> Tables:
-        """The tables that stand still."""
+        """The tables that are not streamed."""
         if self.data_dir is None:
             raise ValueError("this monitor also needs the folder of the input tables")
         return Tables.from_folder(self.spark, self.data_dir)
@@ -60,7 +65,7 @@ MONITORS: dict[str, Callable[[Site], Monitor]] = {
         site.settings.actions,
     ),
     "sector_breaks": lambda site: sectors.break_monitor(
-        site.rows("sector_facts"), site.tables, site.as_of, site.folder
+        site.rows("sector_facts"), site.tables, site.today, site.folder
     ),
     "action_files": lambda site: actions.register_monitor(
         watch_drop_folder(site.spark, site.inbox, file_name()), site.folder

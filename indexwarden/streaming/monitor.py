@@ -1,9 +1,8 @@
 """Reading arriving rows, and running a stream into a table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,9 +11,6 @@ from indexwarden.sources.drop_folder import FILES_OF_ANY_AGE
 from indexwarden.sources.schemas import SCHEMAS
 from indexwarden.storage.versioned import VersionedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
-
 
 def arriving_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of an input table as Parquet files of them appear under `INBOX/TABLE`."""
@@ -22,26 +18,36 @@ def arriving_rows(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.schema(SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
-@dataclass(frozen=True)
-class Monitor:
-    """A stream and its result. It may be stopped at any time and resumes from `folder`.
+def with_state_partitions(stream: DataFrame, number: int) -> DataFrame:
+    """The stream on a session of its own, which differs only in its number of shuffle partitions.
 
     Spark keeps one state store per shuffle partition and commits each in every batch, and it fixes
-    their number at the first start. `n_state_partitions` takes the place of the session's number,
-    which is meant for the large batch jobs.
+    their number at the first start. The caller's number is meant for the large batch jobs.
     """
+    spark, view = stream.sparkSession, f"stream_{uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": number}.items():
+        if own.conf.get(key, None) != value:
+            own.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+@dataclass(frozen=True)
+class Monitor:
+    """A stream and its result. It may be stopped at any time and resumes from `folder`."""
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
-    n_state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start under one of Spark's triggers, such as `processingTime="1 minute"`."""
         checkpointed = self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _shuffle_partitions(self.spark, self.n_state_partitions):
-            return checkpointed.trigger(**trigger).start()
+        return checkpointed.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Work through all that has arrived, then stop."""
@@ -54,18 +60,3 @@ def is_new_batch(table: VersionedTable, batch_id: int) -> bool:
     After a stop Spark repeats the last batch, which a table that adds things up must skip.
     """
     return table.progress is None or batch_id > table.progress
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    """Change the setting for just as long as a starting stream takes to copy it."""
-    if number is None:
-        yield
-        return
-    with _starting:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, number)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -1,50 +1,75 @@
 """The monitor of sector disagreements."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from indexwarden.master.catalog import ECONOMY_ID, ISIN
-from indexwarden.master.snapshots import master_on
+from indexwarden.operators.frames import cached
 from indexwarden.operators.grouping import latest_per_key
+from indexwarden.operators.validity import valid_on
 from indexwarden.sectors.reconciliation import usable_facts
 from indexwarden.sources.tables import Tables
 from indexwarden.storage.scratch import materialize
-from indexwarden.storage.versioned import VersionedTable
-from indexwarden.streaming.monitor import Monitor
+from indexwarden.streaming.change_log import ChangeLog
+from indexwarden.streaming.monitor import Monitor, with_state_partitions
 
 _BREAKS = "security_id bigint, isin string, fact_date date, provider_num int, master_num int"
+_N_BUCKETS = 1024
 
 
 def break_monitor(
     facts: DataFrame,
     tables: Tables,
-    as_of: date,
+    as_of: date | Callable[[], date],
     folder: str,
     n_state_partitions: int | None = None,
 ) -> Monitor:
     """Keep the securities whose master of `as_of` lacks the code of the provider's newest fact.
 
     The state is one fact per ISIN, by default in one partition per core. A batch judges only the
-    ISINs that it brings facts for, and inserts, updates or deletes their rows.
+    ISINs that it brings facts for, by the master as it is then, and appends what has changed. For a
+    monitor that runs for days, pass a function that gives the day.
     """
-    master = master_on(tables, as_of)
-    coded = ISIN.values(master).dropna().join(ECONOMY_ID.values(master), "security_id", "left")
-    master_codes = materialize(coded, "master-codes")
-    breaks = VersionedTable(tables.spark, f"{folder}/breaks")
-    breaks.create_if_missing(StructType.fromDDL(_BREAKS))
+    codes = _MasterCodes(tables, as_of if callable(as_of) else lambda: as_of)
+    breaks = ChangeLog(tables.spark, f"{folder}/breaks", _BREAKS, ["isin"])
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         # Spark 4.1 cannot use a cached batch twice while it carries the aggregation's sort order.
-        changed = batch.repartition("isin")
-        breaks.upsert(_disagreements(master_codes, changed), ["isin"], scope=changed)
+        with cached(batch.repartition("isin")) as changed:
+            breaks.record(batch_id, changed, _disagreements(codes.around(changed), changed))
 
-    current = latest_per_key(usable_facts(facts), ["isin"], ["fact_date", "econ_num"])
-    writer = current.writeStream.outputMode("update").foreachBatch(store)
     n_state_partitions = n_state_partitions or tables.spark.sparkContext.defaultParallelism
-    return Monitor(facts.sparkSession, folder, writer, breaks.read, n_state_partitions)
+    facts = usable_facts(with_state_partitions(facts, n_state_partitions))
+    current = latest_per_key(facts, ["isin"], ["fact_date", "econ_num"])
+    writer = current.writeStream.outputMode("update").foreachBatch(store)
+    return Monitor(folder, writer, breaks.read)
+
+
+class _MasterCodes:
+    """The master's ISINs and sector codes, cut anew when the day or the master's files change."""
+
+    def __init__(self, tables: Tables, today: Callable[[], date]):
+        self._tables, self._today = tables, today
+        self._cut_from = self._codes = None
+
+    def around(self, facts: DataFrame) -> DataFrame:
+        """At least the codes of the facts' ISINs; they are sorted so that a scan skips the rest."""
+        master, day = self._tables.master_attributes, self._today()
+        state = (day, frozenset(master.inputFiles()))
+        if state != self._cut_from:
+            valid = master.where(valid_on(day))
+            isins = ISIN.values(valid).dropna().withColumn("bucket", _bucket())
+            coded = isins.join(ECONOMY_ID.values(valid), "security_id", "left").orderBy("bucket")
+            self._cut_from, self._codes = state, materialize(coded, "master-codes")
+        buckets = [bucket for (bucket,) in facts.select(_bucket()).distinct().collect()]
+        return self._codes.where(f"bucket IN ({', '.join(map(str, buckets or [-1]))})")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("isin"), F.lit(_N_BUCKETS))
 
 
 def _disagreements(master_codes: DataFrame, facts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """A key that is hot on both sides of a join does not multiply rows that the result does not need.
 
 With `N` rows on each side, such a product would have billions of rows and outlast the time limit.
+A product that is the result itself must come from many tasks.
 """
 
 from threading import Timer
@@ -12,13 +13,18 @@ from pyspark.sql.types import StructType
 
 from indexwarden import Tables
 from indexwarden.actions.late import late_actions
+from indexwarden.day_checks import completeness, consistency, pricing
 from indexwarden.day_checks.impact import findings_by_client
 from indexwarden.indexes.point_in_time import constituent_history, master_mismatches
 from indexwarden.master import catalog
 from indexwarden.master.identifiers import collisions, identity_clusters
+from indexwarden.master.snapshots import SECURITY_ATTRIBUTES, wide_securities
+from indexwarden.operators.attributes import Attribute
 from indexwarden.operators.frames import union_all
 from indexwarden.sources.schemas import SCHEMAS
-from tests.builders import OPEN_END, T, rows_of, tables_of, timespan
+from indexwarden.streaming.actions import booking_delays
+from tests.builders import OPEN_END, T, attribute, rows_of, tables_of, timespan
+from tests.comparison import assert_spread
 
 N = 100_000
 SECONDS_ALLOWED = 180
@@ -34,13 +40,13 @@ def time_limit(spark):
 
 @pytest.fixture
 def many(spark):
-    """`N` rows of a table; the `varying` columns count from 0, and the others are constant."""
+    """`n` rows of a table; the `varying` columns count from 0, and the others are constant."""
 
-    def rows(table: str, *varying: str, **constants) -> DataFrame:
+    def rows(table: str, *varying: str, n: int = N, **constants) -> DataFrame:
         values = {name: F.col("id") for name in varying} | constants
         fields = StructType.fromDDL(SCHEMAS[table])
         columns = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
-        return spark.range(N).select(*columns)
+        return spark.range(n).select(*columns)
 
     return rows
 
@@ -53,7 +59,7 @@ def many_values(many):
         described = dict(entity_type=kind.entity_type, name=kind.name, provider_query_id=56)
         owner = {} if "entity_id" in varying else {"entity_id": 1}
         period = dict(valid_from=str(T), valid_to=str(OPEN_END))
-        return many("master_attributes", *varying, **described, **owner, **period, **constants)
+        return many("master_attributes", *varying, **described | owner | period | constants)
 
     return rows
 
@@ -64,7 +70,9 @@ def one_index(spark) -> Tables:
         spark,
         index_variations=[{"variation_id": 1, "client_id": 3}],
         index_timespans=[timespan(1, 1)],
-        timespan_members=[{"timespan_id": 1, "security_id": 1, "listing_id": 1, "fraction": 1.0}],
+        timespan_members=[
+            {"timespan_id": 1, "config_id": 1, "security_id": 1, "listing_id": 1, "fraction": 1.0}
+        ],
         listings=[{"listing_id": 1, "security_id": 1, "security_type": "Common Stock"}],
         static_data=[{"kind": "rate", "currency_from": "GBX"}],
     )
@@ -124,3 +132,66 @@ def test_an_identifier_that_everyone_holds(one_index, many, many_values):
     )
     assert rows_of(collisions(tables.master_attributes)) == [("ISIN", "X", T, OPEN_END, N)]
     assert rows_of(identity_clusters(tables).drop("security_id").distinct()) == [(0, N)]
+
+
+def test_the_combinations_of_one_security_come_from_many_tasks(spark, one_index):
+    master = [attribute(k, 1, value) for k in SECURITY_ATTRIBUTES for value in ten_values(k)]
+    tables = one_index.taking("master_attributes", tables_of(spark, master_attributes=master))
+    assert_spread(wide_securities(tables, T), 10**7)
+
+
+def test_a_complete_member_with_ten_values_of_everything_is_not_expanded(spark, one_index):
+    kinds = [kind for kind in vars(catalog).values() if isinstance(kind, Attribute)]
+    master = [attribute(k, 1, v, source=s) for k in kinds for v in ten_values(k) for s in (1, 22)]
+    period = {"valid_from": T, "valid_to": OPEN_END}
+    codes = [{"kind": "mic", "stock_exchange_id": n, "mic": "X", **period} for n in range(10)]
+    given = tables_of(spark, master_attributes=master, static_data=codes)
+    tables = one_index.taking(["master_attributes", "static_data"], given)
+    assert completeness.incomplete_member_identifiers(tables, T).count() == 0
+
+
+def ten_values(kind: Attribute) -> list:
+    return [str(n) if kind.stored_in in ("string_value", "currency") else n for n in range(10)]
+
+
+def test_the_findings_of_repeated_currency_rows_are_spread(one_index, many, many_values):
+    tables = one_index.replacing(
+        master_attributes=many_values(catalog.CURRENCY, n=1500, currency="GBX"),
+        config_listings=many("config_listings", n=1500, listing_id=1, price_type="CLOSE"),
+    )
+    assert_spread(pricing.missing_currency_override(tables, T), 1500**2)
+
+
+def test_the_rics_and_halts_of_one_listing_are_spread(one_index, many, many_values):
+    master = [many_values(k, k.stored_in, n=1500) for k in (catalog.RIC, catalog.TRADING_STATUS)]
+    config = dict(config_id=1, listing_id=1, price_type="REALTIME", provider_query_id=6)
+    tables = one_index.replacing(
+        master_attributes=union_all(master), config_listings=many("config_listings", n=1, **config)
+    )
+    assert_spread(pricing.missing_realtime_symbol(tables, T), 1500 * 1499)
+
+
+@pytest.mark.parametrize(
+    "check, sources",
+    [
+        (consistency.ric_symbol_mismatch, {catalog.RIC: 1, catalog.PROVIDER_SYMBOL: 56}),
+        (consistency.security_name_mismatch, {catalog.NAME: 1, catalog.HOUSE_NAME: 42}),
+    ],
+)
+def test_only_held_entities_are_paired_and_by_many_tasks(one_index, many_values, check, sources):
+    master = [
+        many_values(kind, "string_value", n=n, entity_id=entity, provider_query_id=source)
+        for kind, source in sources.items()
+        for entity, n in ((1, 1000), (2, N))
+    ]
+    master.append(many_values(catalog.ISIN, n=1))
+    assert_spread(check(one_index.replacing(master_attributes=union_all(master)), T), 1000 * 999)
+
+
+def test_the_delays_of_one_event_are_spread(spark):
+    event = ["1 AS provider_event_id", "DATE'2026-09-16' AS confirmed_on"]
+    moment = "TIMESTAMP_NTZ'2026-09-16' + make_dt_interval(0, 0, 0, id)"
+    confirmed = spark.range(1500).selectExpr(*event, f"{moment} AS confirmed_at")
+    booked = spark.range(1500).selectExpr(*event, f"{moment} AS booked_at", "id AS action_id")
+    delays = booking_delays(union_all([confirmed, booked]), F.expr("INTERVAL '1' DAY"))
+    assert_spread(delays, 1500**2)

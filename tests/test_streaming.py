@@ -16,7 +16,7 @@ from indexwarden.master.catalog import ECONOMY_ID, ISIN
 from indexwarden.registry import queries_of
 from indexwarden.sources.drop_folder import restore_drop_folder
 from indexwarden.sources.schemas import SCHEMAS
-from indexwarden.streaming import actions, imports, sectors, timespans
+from indexwarden.streaming import actions, change_log, imports, sectors, timespans
 from indexwarden.streaming.live import MONITORS, run_monitor
 from indexwarden.streaming.monitor import Monitor, arriving_rows
 from tests.builders import (
@@ -25,6 +25,7 @@ from tests.builders import (
     at,
     attribute,
     day,
+    frame,
     import_run,
     rows_of,
     tables_of,
@@ -41,10 +42,18 @@ class Inbox:
         (self._folder / table).mkdir(parents=True, exist_ok=True)
         return arriving_rows(self._spark, str(self._folder), table)
 
+    def as_tables(self) -> Tables:
+        def open_table(table: str):
+            return self._spark.read.schema(SCHEMAS[table]).parquet(str(self._folder / table))
+
+        for table in SCHEMAS:
+            (self._folder / table).mkdir(parents=True, exist_ok=True)
+        return Tables(self._spark, open_table)
+
     def deliver(self, table: str, *rows: dict) -> Path:
-        path = self._folder / table / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
-        return path
+        draft = self._folder / table / "_draft"
+        pq.write_table(arrow_table(rows, SCHEMAS[table]), draft)
+        return draft.rename(draft.with_name(f"{next(self._numbers)}.parquet"))
 
 
 @pytest.fixture
@@ -104,6 +113,50 @@ def test_a_break_is_opened_resolved_and_not_reopened_by_an_older_fact(spark, inb
         assert caught_up(monitor) == expected
 
 
+def test_a_running_monitor_sees_bookings_and_opens_written_after_its_start(inbox, folder):
+    tables = inbox.as_tables()
+    monitor = actions.late_action_monitor(inbox.stream("provider_actions"), tables, folder)
+    running = monitor.start(processingTime="1 second")
+    try:
+        inbox.deliver("index_variations", {"variation_id": 1, "client_id": 3})
+        inbox.deliver("index_timespans", timespan(1, 1))
+        inbox.deliver("timespan_members", {"timespan_id": 1, "security_id": 5, "fraction": 1.0})
+        booking = dict(action_id=8, security_id=5, provider_action_id=2, effective_date=day(1))
+        inbox.deliver("booked_actions", booking)
+        confirmation = dict(provider_event_id=2, provider_id=7, status_id=2, last_updated_at=at())
+        inbox.deliver("provider_actions", confirmation)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(monitor.result()) == [(3, 8, T, 5, day(1))]
+
+
+def test_breaks_follow_the_master_and_the_day_and_a_batch_rewrites_nothing(spark, inbox, folder):
+    days, usual = [T], spark.conf.get("spark.sql.shuffle.partitions")
+    facts, tables = inbox.stream("sector_facts"), inbox.as_tables()
+    monitor = sectors.break_monitor(facts, tables, lambda: days[-1], folder, n_state_partitions=2)
+    for security, isin in enumerate("XY"):
+        stored = set(monitor.result().inputFiles())
+        inbox.deliver("master_attributes", attribute(ISIN, security, isin, start=days[-1]))
+        inbox.deliver("sector_facts", {"isin": isin, "econ_num": 1, "fact_date": T})
+        assert caught_up(monitor, "isin") == [("X",), ("Y",)][: security + 1]
+        assert stored < set(monitor.result().inputFiles())
+        days.append(day(1))
+    assert len(list(Path(folder).glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_a_change_log_keeps_its_rows_through_a_compaction(spark, folder, monkeypatch):
+    monkeypatch.setattr(change_log, "BATCHES_PER_COMPACTION", 2)
+    log = change_log.ChangeLog(spark, folder, "key int, value int", ["key"])
+    batches = [([1, 2, 3], [(1, 1), (1, 2), (2, 1), (3, 1)]), ([2], []), ([3, 3], [(3, 9)])]
+    for batch_id in (0, 1, 1, 2):
+        keys, rows = batches[batch_id]
+        judged = frame(spark, zip(keys), "key int")
+        log.record(batch_id, judged, frame(spark, rows, "key int, value int"))
+    assert rows_of(log.read()) == [(1, 1), (1, 2), (3, 9)]
+
+
 def test_bookings_up_to_a_day_away_settle_an_unmatched_confirmation(inbox, folder):
     streams = inbox.stream("provider_actions"), inbox.stream("booked_actions")
     monitor = actions.booking_delay_monitor(*streams, folder)
