@@ -27,10 +27,18 @@ def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[tuple,
 
     On tables this small a query mostly waits for one short stage after another.
     """
-    folders = {"realistic": sample_dir, "awkward": awkward_dir}
+    # Where nothing counts as small, the queries take the plans that they take on a cluster.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {
+        "realistic": (spark, sample_dir),
+        "awkward": (spark, awkward_dir),
+        "as_if_large": (as_if_large, awkward_dir),
+    }
 
     def compare(name: str, tables: str) -> int:
-        return assert_as_defined(QUERIES[name](spark, folders[tables]), name, folders[tables])
+        session, folder = setups[tables]
+        return assert_as_defined(QUERIES[name](session, folder), name, folder)
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["tables"])
@@ -42,7 +50,7 @@ def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[tuple,
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["realistic", "awkward"])
+@pytest.mark.parametrize("tables", ["realistic", "awkward", "as_if_large"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_equals_its_definition(comparisons, name, tables):
     assert comparisons[name, tables].result() > 0
