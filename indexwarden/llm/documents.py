@@ -33,15 +33,6 @@ def seeded_uniform(seed: int, *columns: Column | str) -> Column:
     return (bits + 0.5) / float(1 << 52)
 
 
-def n_tasks(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions.
-
-    Naming it in a repartition keeps adaptive execution from merging partitions that are small in
-    bytes but take much work.
-    """
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to shared storage, and let Spark free the large shuffles that led to them.
 

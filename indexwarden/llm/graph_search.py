@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import n_tasks
 from indexwarden.llm.pruned_graph import NO_NODE, SEARCHES_AT_ONCE, beam_search, build_graph
 from indexwarden.llm.vectors import ask_blocks, unit_rows, usable_vectors
+from indexwarden.operators.frames import shuffle_partitions
 from indexwarden.storage.scratch import materialize
 
 _NUMBERS_PER_STEP = 1 << 22
@@ -68,7 +68,7 @@ def build_index(embeddings: DataFrame, shape: GraphShape = GraphShape()) -> Data
         f"embedding {dict(vectors.dtypes)['embedding']}, neighbours array<int>, is_entry boolean"
     )
     shards = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    shards = shards.repartition(n_tasks(shards), "block").groupBy("block")
+    shards = shards.repartition(shuffle_partitions(shards), "block").groupBy("block")
     return materialize(shards.applyInArrow(build, schema), "graph-index")
 
 

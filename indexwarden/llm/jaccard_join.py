@@ -18,9 +18,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.llm.documents import doc_id, n_tasks, row_key, settle
+from indexwarden.llm.documents import doc_id, row_key, settle
 from indexwarden.llm.shingle_order import BITMAP_WORDS, HASH_BITS, ordered_sets, text_key
-from indexwarden.operators.frames import union_all
+from indexwarden.operators.frames import shuffle_partitions, union_all
 from indexwarden.operators.graphs import connected_components
 from indexwarden.operators.joins import lookup
 from indexwarden.storage.scratch import materialize
@@ -159,7 +159,8 @@ class _SetJoin:
         outsiders = entries.where("outsider").select("shingle", every_slice, _entry().alias("one"))
         members = entries.select("shingle", own_slice, _entry().alias("other"))
         outsiders, members = (
-            side.repartition(n_tasks(side), "shingle", "slice") for side in (outsiders, members)
+            side.repartition(shuffle_partitions(side), "shingle", "slice")
+            for side in (outsiders, members)
         )
         pairs = outsiders.join(members.hint("merge"), ["shingle", "slice"]).where(self._may_link())
         return pairs.select(_pair().alias("pair")).select("pair.*").distinct()

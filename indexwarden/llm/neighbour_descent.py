@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import n_tasks, settle
+from indexwarden.llm.documents import settle
 from indexwarden.llm.vectors import ask_blocks, unit_rows, usable_vectors
-from indexwarden.operators.frames import union_all
+from indexwarden.operators.frames import shuffle_partitions, union_all
 from indexwarden.operators.graphs import connected_components
 from indexwarden.operators.joins import lookup
 from indexwarden.storage.scratch import materialize
@@ -154,8 +154,8 @@ class _Search:
         placed = lookup(placed, placed.groupBy("cell").agg(n_leaves), ["cell"])
         salt = F.pmod(F.xxhash64(F.lit(forest), "cell", "node"), F.col("n_leaves"))
         leaves = placed.select("node", "embedding", F.xxhash64("cell", salt).alias("leaf"))
-        leaves = leaves.repartition(n_tasks(leaves), "leaf").sortWithinPartitions("leaf", "node")
-        return leaves.mapInArrow(compare, _LISTS)
+        leaves = leaves.repartition(shuffle_partitions(leaves), "leaf")
+        return leaves.sortWithinPartitions("leaf", "node").mapInArrow(compare, _LISTS)
 
     def candidates(self, graph: DataFrame) -> DataFrame:
         """Per node, the neighbours' neighbours that it does not list, where a list has changed."""
@@ -217,7 +217,7 @@ class _Search:
 
         rows = union_all(part.withColumn("old", F.lit("n_close" in part.columns)) for part in lists)
         rows = rows.select("node", "neighbours", "cosines", "old")
-        rows = rows.repartition(n_tasks(rows), "node").sortWithinPartitions("node")
+        rows = rows.repartition(shuffle_partitions(rows), "node").sortWithinPartitions("node")
         return settle(rows.mapInArrow(merge, f"{_LISTS}, n_close int, changed boolean"), "graph")
 
     def recall(self, graph: DataFrame) -> float:

@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from indexwarden.functions.logic import let
 from indexwarden.llm import personal_data_labelers as labelers
 from indexwarden.llm.documents import doc_id, whole_text
 from indexwarden.llm.label_models import fit_reliabilities, weighted_vote
 from indexwarden.llm.logistic import SparseRows, fit_logistic
-from indexwarden.llm.spans import let, replaced, running
+from indexwarden.llm.spans import replaced, running
 from indexwarden.operators.frames import with_column_once
 from indexwarden.storage.scratch import materialize
 

@@ -9,7 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from indexwarden.llm.spans import let, matches
+from indexwarden.functions.logic import let
+from indexwarden.llm.spans import matches
 
 # Kinds that are personal whenever they pass their check. The look-behinds and possessive
 # quantifiers change no match; they keep very long runs of letters or digits from taking quadratic

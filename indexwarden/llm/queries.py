@@ -1,7 +1,6 @@
 """Each corpus operator with its production settings, on the Parquet tables in a folder.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic)
-and `embeddings` (vec_id, embedding). Where an operator's output is bulky, its digest is returned.
+Where an operator's output is bulky, its digest is returned.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +15,7 @@ from indexwarden.llm.personal_data import find_personal_data, fit_span_classifie
 from indexwarden.llm.personal_data_labelers import BASE_KINDS
 from indexwarden.llm.repeated_passages import remove_repeats
 from indexwarden.llm.source_mixing import Recipe, plan_mix
+from indexwarden.llm.tables import is_held_out, read_table, training_labels
 from indexwarden.llm.token_files import read_token_files, write_token_files
 from indexwarden.llm.toxicity import fit_toxicity, score_documents
 from indexwarden.llm.word_encoder import tokenizer_file
@@ -28,21 +28,6 @@ END_OF_DOCUMENT = 1
 MIX = Recipe(weights=(3, 1, 2), total_share=1.5, max_passes=2)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def is_held_out() -> Column:
-    """The fifth of all ids whose labels are never learnt from, so that they can judge a model."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that are not held out."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out())
-
-
 def quality_resampling(
     spark: SparkSession, data_dir: str, share: float = 0.85, max_target_documents: int = 1_000_000
 ) -> DataFrame:
@@ -57,7 +42,7 @@ def quality_resampling(
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of three-word shingles agree to 90% or more."""
+    """Group the documents whose sets of three-word shingles have a similarity of 0.9 or more."""
     return similar_groups(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 

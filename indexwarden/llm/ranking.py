@@ -24,4 +24,5 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     range_starts = placed.groupBy("_range").count().select("_range", before.alias("_before"))
     rank = F.col("_before") + F.col("_place") % (1 << _ROW_BITS)
     # One row per shuffle partition, whatever the size of the data.
-    return placed.join(F.broadcast(range_starts), "_range").select(*rows.columns, rank.alias("rank"))
+    started = placed.join(F.broadcast(range_starts), "_range")
+    return started.select(*rows.columns, rank.alias("rank"))

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import doc_id, n_tasks, settle
+from indexwarden.llm.documents import doc_id, settle
 from indexwarden.llm.hashing import window_hashes, word_spans
 from indexwarden.llm.suffix_arrays import longest_previous_factors, suffix_array
-from indexwarden.operators.frames import union_all
+from indexwarden.operators.frames import shuffle_partitions, union_all
 from indexwarden.operators.joins import lookup
 
 # What a window is: the only one of its kind, the first of several, or a later copy.
@@ -126,7 +126,7 @@ def _first_windows_by_suffix_order(pieces: DataFrame, min_bytes: int) -> DataFra
             for first, stop in arrays.spans_of_size(sizes, _WINDOWS_PER_SORT):
                 yield _first_windows(rows[edges[first] : edges[stop]], min_bytes)
 
-    shards = pieces.repartition(n_tasks(pieces), "anchor").sortWithinPartitions("anchor")
+    shards = pieces.repartition(shuffle_partitions(pieces), "anchor").sortWithinPartitions("anchor")
     return shards.mapInArrow(sort, f"{_RUN}, state int")
 
 

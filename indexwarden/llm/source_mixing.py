@@ -4,8 +4,8 @@ A source's target is met by whole passes over all its documents plus one partial
 pass, documents are counted by exact length, a bounded knapsack decides how many of each length add
 up to the remaining budget, and a seeded order decides which ones they are.
 
-Only ids and lengths are shuffled. A source's knapsack sees one row per distinct length, and a source
-of W words has at most sqrt(2 W) of those, so even a source with a third of the corpus is small there.
+The plan shuffles only ids and lengths. A source's knapsack sees one row per distinct length. A
+source of W words has at most sqrt(2 W) of those, so even a third of the corpus is small there.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,7 +55,8 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     size 0 and is never taken, and a repeated row counts each time. Reruns agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sizes = documents.select(doc_id(), "source", size.alias("size"), row_key().alias("row_key"))
+    source = F.col("source").cast("string")
+    sizes = documents.select(doc_id(), source, size.alias("size"), row_key().alias("row_key"))
     draw = F.xxhash64(F.lit(recipe.seed), "row_key")
     ranked = with_rank(materialize(sizes, "sizes"), ["source", "size", draw, "row_key"])
     lengths = ranked.groupBy("source", "size").agg(

@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays, simple8b
-from indexwarden.llm.documents import doc_id, n_tasks, whole_text
+from indexwarden.llm.documents import doc_id, whole_text
 from indexwarden.llm.word_encoder import SharedTokenizer
+from indexwarden.operators.frames import shuffle_partitions
 from indexwarden.storage import files
 
 MAGIC = int.from_bytes(b"S8BTOK01", "little")
@@ -72,7 +73,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: `doc_id`, its `start` in the stream, `n_tokens` and `ids`.
 
-    The ids are little-endian unsigned 32-bit integers, as `numpy.frombuffer(ids, "<u4")` reads them.
+    The ids are little-endian unsigned 32-bit integers, for `numpy.frombuffer(ids, "<u4")`.
     """
     shards = files.qualified(spark, f"{folder}/shards")
 
@@ -84,7 +85,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # The manifest has one row per shard, so a single task can add it up.
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    entries = manifest.select("file", start.alias("start")).repartition(n_tasks(manifest))
+    entries = manifest.select("file", start.alias("start"))
+    entries = entries.repartition(shuffle_partitions(entries))
     return entries.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

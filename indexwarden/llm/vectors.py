@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import n_tasks
-from indexwarden.operators.frames import union_all
+from indexwarden.operators.frames import shuffle_partitions, union_all
 
 Answer = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -67,5 +66,5 @@ def ask_blocks(members: DataFrame, requests: DataFrame, answer: Answer, schema:
     rows = union_all(
         side.withColumn("is_request", F.lit(side is requests)) for side in (members, requests)
     )
-    dealt = rows.repartition(n_tasks(rows), "block").sortWithinPartitions("block", "is_request")
-    return dealt.mapInArrow(serve, schema)
+    dealt = rows.repartition(shuffle_partitions(rows), "block")
+    return dealt.sortWithinPartitions("block", "is_request").mapInArrow(serve, schema)

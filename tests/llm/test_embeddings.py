@@ -41,7 +41,7 @@ def cosines_of(vectors: np.ndarray) -> np.ndarray:
 
 def recall_of(found: list, vectors: np.ndarray, query_ids: range) -> float:
     cosines = cosines_of(vectors)
-    assert all(row.score == pytest.approx(cosines[row.query_id, row.vec_id], 1e-12) for row in found)
+    assert all(r.score == pytest.approx(cosines[r.query_id, r.vec_id], 1e-12) for r in found)
     assert bag((r.query_id, r["rank"]) for r in found) == bag(
         (query, rank) for query in query_ids for rank in range(1, 6)
     )
@@ -99,7 +99,8 @@ def test_search_over_several_shards_widens_its_beam_to_the_wanted_recall(spark,
     embeddings = embeddings_of(spark, vectors)
     index = build_index(embeddings, GraphShape(shard_size=600, degree=8))
     assert sorted(n for row in index.collect() for n in row.vec_ids) == list(range(len(vectors)))
-    found = search_with_recall(index, embeddings.where("vec_id % 10 = 0"), 5, 0.98, beam=8).collect()
+    asked = embeddings.where("vec_id % 10 = 0")
+    found = search_with_recall(index, asked, 5, min_recall=0.98, beam=8).collect()
     assert recall_of(found, vectors, range(0, len(vectors), 10)) >= found[0].audited_recall >= 0.98
 
 

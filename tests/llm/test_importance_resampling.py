@@ -13,6 +13,7 @@ from indexwarden.llm.importance_resampling import (
     importance_weights,
     resample,
 )
+from indexwarden.llm.tables import is_held_out, read_table
 from tests.llm.corpus import ODD_ROWS, bag, documents_of, prose, words
 
 
@@ -23,7 +24,7 @@ def ngrams(text: str) -> list[tuple]:
 
 def test_weights_are_the_log_ratio_of_the_two_models(spark):
     rows = list(enumerate(["The cat sat", "the cat ran far", "buy now buy now", "extraordinarily"]))
-    raw, target = (Counter(g for _, text in part for g in ngrams(text)) for part in (rows, rows[:2]))
+    raw, target = (Counter(g for _, t in part for g in ngrams(t)) for part in (rows, rows[:2]))
     n_buckets, extra = 1 << 20, 8
 
     def log_ratio(gram: tuple) -> float:
@@ -66,7 +67,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_draw_favours_good_documents_that_it_has_not_seen(spark, sample_dir):
-    labels = queries.read_table(spark, sample_dir, "labels").where(queries.is_held_out())
+    labels = read_table(spark, sample_dir, "labels").where(is_held_out())
     judged = queries.quality_resampling(spark, sample_dir).join(labels, "doc_id")
     selected = dict(judged.groupBy("quality").agg(F.avg(F.col("selected").cast("int"))).collect())
     assert selected[1] > 0.9 and selected[0] < 0.4

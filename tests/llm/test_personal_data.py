@@ -18,21 +18,21 @@ from indexwarden.llm.personal_data import (
 from tests.llm.corpus import ODD_ROWS, bag, documents_of, prose, sample_rows
 
 
-def passes_luhn(digits: str) -> bool:
+def is_card(digits: str) -> bool:
     products = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
-    return sum(sum(divmod(product, 10)) for product in products) % 10 == 0
+    return 14 <= len(digits) <= 19 and sum(sum(divmod(n, 10)) for n in products) % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, _: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: is_card(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 10 <= len(digits) <= 15),
 }
 
 MASKED = {
-    "😀 Write to jo.doe@example.com or call +1 (202) 555-0143.": "😀 Write to [EMAIL] or call [PHONE].",
-    "Dear Zorbo Quillan, your card 4111 1111 1111 1111 ran out": "Dear [NAME], your card [CARD] ran out",
+    "😀 To jo.doe@example.com or call +1 (202) 555-0143.": "😀 To [EMAIL] or call [PHONE].",
+    "Dear Zorbo Quillan, card 4111 1111 1111 1111 ran out": "Dear [NAME], card [CARD] ran out",
     "as Maria Schmidt said, from 192.0.2.1": "as [NAME] said, from [IP]",
     "born on 1980-02-29, lives at 12 Elm Tree Road": "born on [BIRTH_DATE], lives at [ADDRESS]",
     "ssn 123-45-6789, phone: 555-0100": "ssn [NATIONAL_ID], phone: [LOCAL_PHONE]",
@@ -65,7 +65,8 @@ def classifier(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, classifier):
     draw = random.Random(1)
-    pieces = [*"01259.. -@+()a_é😀\n", "a@b.c", "1.2.", "255", "0256", "4111111111111111", "+1 202 555"]
+    pieces = [*"01259.. -@+()a_é😀\n", "a@b.c", "1.2.", "255", "0256"]
+    pieces += ["4111111111111111", "+1 202 555"]
     rows = [(n, "".join(draw.choices(pieces, k=60))) for n in range(1_500)] + ODD_ROWS
     found = find_personal_data(documents_of(spark, rows), classifier).collect()
     assert bag(
@@ -82,10 +83,11 @@ def test_masking_changes_personal_data_and_nothing_else(spark, classifier):
 
 def test_very_long_texts_and_runs(spark, classifier):
     filler = f" {prose(1, 5)} 😀 "
+    runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @ +1" + "(" * 9_000]
     texts = {
         f"a@example.com{filler}" * 30_000: f"[EMAIL]{filler}" * 30_000,
         "a@" + "b." * 100_000 + "c": "[EMAIL]",
-        **{text: text for text in ("7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @ +1" + "(" * 9_000)},
+        **{text: text for text in runs},
     }
     masked = mask_personal_data(documents_of(spark, list(enumerate(texts))), classifier)
     assert bag(masked.select("doc_id", "text")) == bag(enumerate(texts.values()))

@@ -21,7 +21,9 @@ def by_source(plan: list) -> dict[str | None, tuple[float, int]]:
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(0, 60), st.integers(1, 6), min_size=1, max_size=4), st.floats(0, 1))
+@given(
+    st.dictionaries(st.integers(0, 60), st.integers(1, 6), min_size=1, max_size=4), st.floats(0, 1)
+)
 def test_the_knapsack_comes_as_near_as_any_subset(lengths, share):
     sizes, counts = np.array(sorted(lengths.items())).T
     budget = int(share * (sizes @ counts))

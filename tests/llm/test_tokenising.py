@@ -52,15 +52,16 @@ def test_ids_are_exact_however_texts_are_cut(spark, rows, chunking):
 
 
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands(spark):
-    documents = documents_of(spark, [(n, f"{prose(n, 9 * n)} {prose(0, 3_000)}") for n in (1, 2, 3)])
+    passage = prose(0, 3_000)
+    documents = documents_of(spark, [(n, f"{prose(n, 9 * n)} {passage}") for n in (1, 2, 3)])
     tokenizer = SharedTokenizer(spark, tokenizer_file(queries.BYTE_TOKENIZER))
     n_shared = sum(map(len, shared_chunks(documents, tokenizer, Chunking())["ids"].to_pylist()))
-    assert n_shared == pytest.approx(len(library_ids(queries.BYTE_TOKENIZER, [prose(0, 3_000)])[0]), 0.1)
+    assert n_shared == pytest.approx(len(library_ids(queries.BYTE_TOKENIZER, [passage])[0]), 0.1)
 
 
 def test_any_ids_decode_as_in_the_library(spark):
     path, draw = tokenizer_file(queries.BYTE_TOKENIZER), random.Random(2)
-    lists = [[*draw.choices(range(300), k=9), *draw.choices(range(50_257), k=9)] for _ in range(200)]
+    lists = [draw.choices(range(300), k=9) + draw.choices(range(50_257), k=9) for _ in range(200)]
     lists += [[50_256], [], None]
     encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
     decode = Tokenizer.from_file(path).decode
@@ -113,7 +114,8 @@ def test_token_files_hold_the_whole_stream_in_id_order(spark, rows, configure, t
 def test_a_shard_is_read_at_any_position_and_refused_when_cut(spark, tmp_path):
     documents = documents_of(spark, [(1, prose(1, 2_000))])
     write_token_files(documents, str(tmp_path), tokenizer_file(queries.WORD_TOKENIZER), 1)
-    [file], [ids] = tmp_path.glob("shards/*.s8b"), library_ids(queries.WORD_TOKENIZER, [prose(1, 2_000)])
+    [file] = tmp_path.glob("shards/*.s8b")
+    [ids] = library_ids(queries.WORD_TOKENIZER, [prose(1, 2_000)])
     with TokenShard(str(file)) as shard:
         for start, stop in [(0, 1), (511, 513), (512, 1024), (700, 700), (1500, 10**6)]:
             assert shard.ids(start, stop).tolist() == [*ids, 1][start:stop]

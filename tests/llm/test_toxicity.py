@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from indexwarden.llm import queries
 from indexwarden.llm.label_models import fit_correlated_voters, fit_reliabilities
 from indexwarden.llm.logistic import SparseRows, fit_logistic, sigmoid
+from indexwarden.llm.tables import read_table
 from indexwarden.llm.toxicity import TrainingLimits, drop_toxic, fit_toxicity, score_documents
 from tests.llm.corpus import ODD_ROWS, bag, documents_of, edited, prose
 
@@ -53,13 +54,15 @@ def test_without_labels_the_written_voters_teach_the_classifier(spark):
 
 def test_labels_induce_a_lexicon_but_a_much_copied_text_does_not(spark):
     rare_words = " ".join(f"w{n}rare" for n in range(30))
-    texts = [f"{prose(n, 40)} grumbo{prose(n, 1)}" if n % 8 == 0 else prose(n, 40) for n in range(800)]
+    texts = [prose(n, 40) + f" grumbo{prose(n, 1)}" * (n % 8 == 0) for n in range(800)]
     texts += [edited(f"{rare_words} {prose(1, 30)}", n, 1) + " grumbo" for n in range(40)]
     labels = [(n, int("grumbo" in text)) for n, text in enumerate(texts) if n % 3]
-    labels = spark.createDataFrame([*labels, (None, 1), (1, None), (8, 0), (-5, 1)], ["doc_id", "toxic"])
+    labels += [(None, 1), (1, None), (8, 0), (-5, 1)]
+    labels = spark.createDataFrame(labels, ["doc_id", "toxic"])
     limits = TrainingLimits(sample_terms=20_000)
     model = fit_toxicity(documents_of(spark, list(enumerate(texts))), labels, limits=limits)
-    unseen = [(0, f"Grumboxx {prose(900, 500)}"), *((n, f"{prose(n, 9)} w{n}rare") for n in range(1, 30))]
+    unseen = [(0, f"Grumboxx {prose(900, 500)}")]
+    unseen += [(n, f"{prose(n, 9)} w{n}rare") for n in range(1, 30)]
     flagged = score_documents(documents_of(spark, unseen), model).where("score >= 0.5").collect()
     assert 0 in {row.doc_id for row in flagged} and len(flagged) <= 2
 
@@ -76,6 +79,6 @@ def test_held_out_accuracy_on_the_larger_sample(spark, sample_dir):
     # The usual sample holds out only six toxic documents, too few to measure recall.
     folder = str(Path(sample_dir).with_name("sf0.1"))
     scores = queries.toxicity_scores(spark, folder).where("held_out")
-    judged = scores.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    judged = scores.join(read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.85 and flagged[0] <= 0.01
