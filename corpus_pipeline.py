@@ -11,8 +11,9 @@ from indexwarden.llm.chunked_bpe import encode_documents
 from indexwarden.llm.documents import settle
 from indexwarden.llm.jaccard_join import keep_one_per_group
 from indexwarden.llm.personal_data import fit_span_classifier, mask_personal_data
-from indexwarden.llm.queries import BYTE_TOKENIZER, MIX, read_table, training_labels
+from indexwarden.llm.queries import BYTE_TOKENIZER, MIX
 from indexwarden.llm.source_mixing import mix_sources
+from indexwarden.llm.tables import read_table, training_labels
 from indexwarden.llm.toxicity import drop_toxic, fit_toxicity
 from indexwarden.llm.word_encoder import tokenizer_file
 
