@@ -6,7 +6,7 @@ A command's options are the parameters of its function, so `--help` and the Pyth
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -27,9 +27,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return {**{function.__name__: function for function in operations}, **all_queries()}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, then print the start of its result or store all of it."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> int:
+    """Run one of the offered commands, then print the start of its result or store all of it."""
+    options = vars(_parser(offered or commands()).parse_args(arguments))
     function, result_dir, n_shown = (options.pop(key) for key in ("function", "result", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("indexwarden").setLevel(logging.INFO)
@@ -42,11 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="indexwarden", description="Checks on index data.")
     subparsers = parser.add_subparsers(metavar="COMMAND", required=True)
     known_options = _options()
-    for name, function in commands().items():
+    for name, function in offered.items():
         description = inspect.getdoc(function)
         command = subparsers.add_parser(
             name,

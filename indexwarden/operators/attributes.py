@@ -139,7 +139,7 @@ def _value_sets(
     crowded: Sequence[Attribute],
     faults: Mapping[Attribute, Column],
 ) -> DataFrame:
-    """Per entity of one type, whether it is sound, and arrays of distinct values, nulls included."""
+    """Per entity of one type, whether it is sound, and arrays of its distinct values and nulls."""
     key = attributes[0].key
     gathered = [attribute for attribute in attributes if attribute not in crowded]
     tested = [attribute for attribute in attributes if attribute in faults]

@@ -6,7 +6,7 @@ A side is broadcast only after it has been measured, here or by Spark; otherwise
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import all_of, any_of
@@ -143,7 +143,7 @@ def _joined_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 
 def _grids(left: DataFrame, right: DataFrame, n_cells: int) -> DataFrame:
-    """Per key on both sides, the numbers of slices that give about square cells, up to `n_cells`."""
+    """Per key on both sides, the numbers of slices that give up to `n_cells` squarish cells."""
     wide, high = F.col("wide"), F.col("high")
     most_slices = F.ceil(F.count("*") / ROWS_PER_SLICE)
     sizes = left.groupBy("_key").agg(most_slices.alias("wide"))

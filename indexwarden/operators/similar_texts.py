@@ -78,7 +78,7 @@ def _possible_edits() -> list[tuple[int, int, int, int]]:
 
 
 def _remainders(rows: DataFrame, edits: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Per row and supposed edit, hash what it left of `part` into `remainder`, and keep the rest."""
+    """Per row and supposed edit, hash what it left of `part` into `remainder`; keep the rest."""
     text = F.col("part")
     cases = F.inline(F.expr(f"array({', '.join(f'struct{edit}' for edit in edits)})"))
     supposed = rows.select("*", cases.alias("first", "second", "first_growth", "second_growth"))

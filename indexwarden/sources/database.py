@@ -72,7 +72,7 @@ class Origin:
     `source` is the table, view or aliased subquery with its columns, if it has another name there,
     such as `ticks.runs` or `(SELECT ...) AS runs`. The copy's files are sorted by the column that
     the checks filter on, so that their scans can skip most row groups. A struct column is kept in
-    the database as a table of its own, keyed by `split_by`: `detail_source`, or else `TABLE_COLUMN`.
+    the database as a table of its own, keyed by `split_by`: `detail_source` or `TABLE_COLUMN`.
     """
 
     table: str

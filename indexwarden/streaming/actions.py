@@ -128,7 +128,7 @@ def booking_delay_monitor(
 
 
 def booking_delays(events: DataFrame, reach: Column) -> DataFrame:
-    """Match the confirmations among logged events with the bookings within `reach`, or with none."""
+    """Match the logged confirmations with the bookings within `reach` of them, or with none."""
     confirmed = events.select(*_EVENT_DAY, "confirmed_at").dropna().distinct()
     booked = events.select(*_EVENT_DAY, "booked_at", "action_id").dropna()
     confirmed_at, booked_at = F.col("confirmed_at"), F.col("booked_at")

@@ -21,8 +21,8 @@ def member(number: int, timespan_id: int = 1, **others) -> dict:
 
 
 def config(listing_id: int, price_type: str = "REALTIME", source: int = 6, override=None) -> dict:
-    priced = {"price_type": price_type, "provider_query_id": source}
-    return {"config_id": 1, "listing_id": listing_id, "listing_currency_override": override, **priced}
+    priced = {"config_id": 1, "price_type": price_type, "provider_query_id": source}
+    return {"listing_id": listing_id, "listing_currency_override": override, **priced}
 
 
 def complete_but(number: int, **changed: list) -> list[dict]:

@@ -147,7 +147,6 @@ def test_the_length_of_a_line_does_not_change_how_it_is_read(spark):
     lines = [f"I;R;{name};merger;x;confirmed;20260922;{'r' * n}" for name in names for n in lengths]
     files = tables_of(spark, drop_files=[action_file("feed", T, *lines, ";" * 30_000)]).drop_files
     parsed = action_lines(action_files(files))
-    assert_same_rows(
-        parsed.selectExpr("constituent_name", "length(remark)", "problem").collect(),
-        [(name, n, None) for name in names.values() for n in lengths] + [(None, None, "field_count")],
-    )
+    found = parsed.selectExpr("constituent_name", "length(remark)", "problem").collect()
+    good = [(name, n, None) for name in names.values() for n in lengths]
+    assert_same_rows(found, [*good, (None, None, "field_count")])
