@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.master.catalog import ISIN, NAME
 from indexwarden.master.snapshots import master_on
-from indexwarden.operators.joins import lookup
+from indexwarden.operators.joins import join_spread, lookup
 from indexwarden.operators.reconcile import nearest_by_day
 from indexwarden.operators.similar_texts import within_two_edits
 from indexwarden.sources.action_files import CONFIRMED
@@ -25,7 +25,7 @@ def booking_states(lines: DataFrame, tables: Tables, as_of: date) -> DataFrame:
     bookings = (
         tables.booked_actions.groupBy("security_id", "effective_date")
         .agg(F.min("action_id").alias("action_id"))
-        .join(isins, "security_id")
+        .transform(join_spread, isins, ["security_id"])
     )
     matched = nearest_by_day(announced, bookings, "isin", "effective_date", "action_id")
     known = isins.select("isin", F.lit(True).alias("is_known")).distinct()
@@ -56,7 +56,7 @@ def securities_by_name(lines: DataFrame, tables: Tables, as_of: date) -> DataFra
     return (
         within_two_edits(wanted, "wanted", known, "known")
         .join(wanted, "wanted")
-        .join(known, "known")
+        .transform(join_spread, known, ["known"])
         .groupBy("constituent_name", "security_id")
         .agg(F.min("distance").alias("distance"))
     )

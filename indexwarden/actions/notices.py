@@ -11,6 +11,7 @@ from indexwarden.indexes.membership import holdings_of, snapshots, with_client
 from indexwarden.master.catalog import ISIN
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.calendar import with_business_days
+from indexwarden.operators.joins import join_spread
 from indexwarden.settings import DEFAULTS, OPEN, ActionRules
 from indexwarden.sources.action_files import CONFIRMED, action_files, action_lines, good_lines
 from indexwarden.sources.static_data import holidays
@@ -74,7 +75,7 @@ def recipients(all_notices: DataFrame, tables: Tables, as_of: date) -> DataFrame
         .agg(F.count_distinct("variation_id").alias("n_variations"))
     )
     return (
-        pending.join(ISIN.values(master_on(tables, as_of)), "isin")
+        join_spread(pending, ISIN.values(master_on(tables, as_of)), ["isin"])
         .join(holders, "security_id")
         .select("client_id", "security_id", *pending.columns, "n_variations")
     )

@@ -10,7 +10,7 @@ from indexwarden.functions.logic import holds
 from indexwarden.master.catalog import ECONOMY_ID, ISIN
 from indexwarden.master.snapshots import master_on
 from indexwarden.operators.grouping import latest_per_key
-from indexwarden.operators.joins import anti_join, lookup
+from indexwarden.operators.joins import anti_join, join_spread, lookup
 from indexwarden.operators.periods import merge_periods
 from indexwarden.operators.validity import valid_on
 from indexwarden.sectors.reconciliation import is_fresh, usable_facts
@@ -87,7 +87,7 @@ def _observations(tables: Tables) -> DataFrame:
     )
     on_fact_day = valid_on(F.col("fact_date"))
     return (
-        facts.join(isins, "isin")
+        join_spread(facts, isins, ["isin"])
         .where(on_fact_day)
         .drop("valid_from", "valid_to")
         .transform(lookup, codes, coded)

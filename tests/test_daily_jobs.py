@@ -1,6 +1,7 @@
 """The outputs of the daily suites, and how the run copes with failures."""
 
 import csv
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -156,6 +157,7 @@ def test_a_failing_suite_is_an_error_whatever_it_left_earlier(spark, duplicated,
         (3, 2, "red"),
     ]
     page = Path(JobRun.current(spark, out_dir, REPORT_JOB, T).path("report.html")).read_text()
+    assert re.search(rf"{T} \(run at [-\d]{{10}} [:\d]{{8}}\)", page)
     assert "&lt;flaky&gt;" in page and "T: 16/09/2026 T:CHECK" in page
 
 
