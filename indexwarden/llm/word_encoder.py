@@ -1,4 +1,10 @@
-"""Tokenising with the `tokenizers` library, calling it once per distinct word."""
+"""Tokenising exactly as the `tokenizers` library does, once per distinct word of a slice of text.
+
+A *plain* word is a short run of Latin-1 letters after at most one space. It needs no splitting, so
+the vocabulary's merges are applied to all plain words at once, which is many times quicker than a
+call of the library for each. The library encodes every other word, and all words of a tokenizer for
+which the two ways differ on a probe.
+"""
 
 import json
 import os
@@ -7,21 +13,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from indexwarden.llm.arrays import offsets_of, pack_bytes, unpack_bytes
 from indexwarden.llm.hashing import is_space
+from indexwarden.llm.merges import BYTE_OF_STAND_IN, MergeTable
 
-# What a Python worker remembers: about 100 MB at most.
-_MAX_KNOWN_WORDS = 600_000
-_MAX_KNOWN_WORD_BYTES = 32
-
+_MAX_PLAIN_BYTES = 32
 _WORDS_PER_CALL = 2_000
 
-# Mixes what the split rules of tokenizers treat specially.
-_PROBE = "It's  a\ttest:\n\n 12,345 times!\r\nÉté  中文 'll x.y ?\n end "
+# Mixes what the rules of tokenizers treat specially.
+_PROBE = (
+    "It's  a\ttest:\n\n 12,345 times!\r\nÉté \u00a0中文 'll x.y ?\n end, camelCaseWords THE\n"
+    "Straße.\nÀ naïve señor, unbelievably antidisestablishmentarian aaaaaaa "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,13 +44,16 @@ def word_breaks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The positions, end included, at which a text can be cut without changing its tokens.
 
     They are the ends of the texts, and ASCII white space after a character that is surely no white
-    space. Other white space is encoded with one of the lead bytes C2, E1, E2 and E3.
+    space; other white space has one of the lead bytes C2, E1, E2 and E3. They also lie between a
+    letter and a comma or full stop, and between a single line feed and a letter.
     """
-    space = is_space(data)
+    space, letter = is_space(data), _is_letter(data)
     breaks = np.zeros(len(data) + 1, bool)
     breaks[1:-1] = space[1:] & ~space[:-1]
     breaks[2:-1] &= data[:-2] != 0xC2
     breaks[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
+    breaks[1:-1] |= breaks[:-2] & (data[:-1] == 0x0A) & letter[1:]
+    breaks[1:-1] |= letter[:-1] & ((data[1:] == 0x2C) | (data[1:] == 0x2E))
     breaks[offsets] = True
     return breaks
 
@@ -56,37 +67,53 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        by_word, _ = self.encode(*unpack_bytes(pa.array([_PROBE])))
-        if by_word.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        self._ignores_case = self._library_ids("THE") == self._library_ids("the")
+        self._ignores_spaces = not self._library_ids(" ")
+
+        parts = json.loads(definition)
+        adds_words = any(token["content"].strip().isalpha() for token in parts["added_tokens"])
+        only_merges = parts["model"].get("merges") and not parts["model"].get("ignore_merges")
+        self._merges = MergeTable(parts["model"]) if only_merges and not adds_words else None
+        if not self._agrees_on_probe():
+            self._merges = None
+        if not self._agrees_on_probe():
             raise ValueError("this tokenizer forms tokens across words, which is not supported")
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids, with their offsets, of UTF-8 texts given as bytes and offsets."""
         edges = np.flatnonzero(word_breaks(data, offsets))
         words = pack_bytes(data, edges).dictionary_encode()
-        encoded = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary())
-        packed, word_offsets = unpack_bytes(encoded.take(words.indices))
+        plain = _is_plain(words.dictionary) & (self._merges is not None)
+        encoded = self._by_library(words.dictionary.filter(~plain))
+        if plain.any():
+            encoded.append(self._by_merges(words.dictionary.filter(plain)))
+        places = np.where(plain, (~plain).sum() + np.cumsum(plain), np.cumsum(~plain)) - 1
+        encoded = pa.chunked_array(encoded, pa.binary()).combine_chunks().cast(pa.large_binary())
+        packed, word_offsets = unpack_bytes(encoded.take(places[np.asarray(words.indices)]))
         return packed.view(np.int32), word_offsets[np.searchsorted(edges, offsets)] // 4
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[p].decode() for p in places])):
-                found[place] = ids
-                if len(words[place]) <= _MAX_KNOWN_WORD_BYTES:
-                    self._known[words[place]] = ids
-        return found
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return pack_bytes(flat.view(np.uint8), 4 * offsets_of(list(map(len, ids)))).to_pylist()
+    def _by_merges(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        words = words.view(pa.string())
+        words = pc.utf8_lower(words) if self._ignores_case else words
+        words = pc.ascii_ltrim(words, " ") if self._ignores_spaces else words
+        return _packed(*self._merges.encode(*unpack_bytes(words)))
+
+    def _by_library(self, words: pa.BinaryArray) -> list[pa.BinaryArray]:
+        parts = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            texts = words[first : first + _WORDS_PER_CALL].cast(pa.string()).to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = [encoding.ids for encoding in encodings]
+            flat = np.fromiter(chain.from_iterable(ids), np.int32)
+            parts.append(_packed(flat, offsets_of(list(map(len, ids)))))
+        return parts
+
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _agrees_on_probe(self) -> bool:
+        by_word, _ = self.encode(*unpack_bytes(pa.array([_PROBE])))
+        return by_word.tolist() == self._library_ids(_PROBE)
 
 
 class SharedTokenizer:
@@ -98,7 +125,7 @@ class SharedTokenizer:
         self._shared: Broadcast = spark.sparkContext.broadcast({"definition": definition})
 
     def encoder(self) -> WordEncoder:
-        """This Python worker's encoder; the words that one task has met serve the next."""
+        """This Python worker's encoder, which is built once for all its tasks."""
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = WordEncoder(state["definition"])
@@ -109,12 +136,31 @@ class SharedTokenizer:
         definition = json.loads(self._shared.value["definition"])
         if (definition["decoder"] or {}).get("type") != "ByteLevel" or definition["normalizer"]:
             raise ValueError("only a byte-level tokenizer without a normalizer is lossless")
-        # The byte-level alphabet: printable Latin-1 stands for itself, the rest follows from 256.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = dict(enumerate(sorted(set(range(256)) - set(printable)), 256))
         pieces = {
-            token_id: token.translate(others).encode("latin-1", "replace")
+            token_id: token.translate(BYTE_OF_STAND_IN).encode("latin-1", "replace")
             for token, token_id in definition["model"]["vocab"].items()
         }
         pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         return pa.array([pieces.get(token_id, b"") for token_id in range(max(pieces) + 1)])
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes belong to A-Z, a-z or À-ÿ, of which × and ÷ are no letters."""
+    letter = (data | 0x20) - np.uint8(0x61) < 26
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    return letter
+
+
+def _is_plain(words: pa.BinaryArray) -> np.ndarray:
+    data, offsets = unpack_bytes(words)
+    fits, starts, lengths = _is_letter(data), offsets[:-1], np.diff(offsets)
+    fits[starts] |= (data[starts] == 0x20) & (lengths > 1)
+    plain = lengths <= _MAX_PLAIN_BYTES
+    plain[np.searchsorted(offsets, np.flatnonzero(~fits), "right") - 1] = False
+    return plain
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    return pack_bytes(ids.view(np.uint8), 4 * offsets)

@@ -3,22 +3,25 @@
 import hashlib
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from indexwarden.llm import queries, simple8b
+from indexwarden.llm.arrays import pack_lists, unpack_bytes
 from indexwarden.llm.chunked_bpe import Chunking, decode_documents, encode_documents, shared_chunks
 from indexwarden.llm.token_files import TokenShard, read_token_files, write_token_files
-from indexwarden.llm.word_encoder import SharedTokenizer, tokenizer_file
+from indexwarden.llm.word_encoder import SharedTokenizer, WordEncoder, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, documents_of, prose, sample_rows
 
 TRICKY_PIECES = [
     *" \t\n\r\x0b\x0c\x1c\x85\xa0   　​́\x00",
-    *"ab's7.!ΣİßÉ中あ😀—",
+    *"ab's7.,!×÷ÿÞΣİßÉ中あ😀—",
     *["  ", "\n\n", "'ll", "'re", " the", "ing", "2024", "<|endoftext|>", "<|startoftext|>", "<|"],
 ]
 
@@ -41,6 +44,18 @@ def rows() -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS]
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
+def test_merging_words_in_step_gives_the_ids_of_the_library(rows, name):
+    draw, latin = random.Random(4), [chr(code) for code in (*range(32, 127), *range(160, 256))]
+    texts = [text or "" for _, text in rows if len(text or "") < 50_000]
+    for letters in (latin, "aab", "eeAÉ  \n.,"):
+        texts += ["".join(draw.choices(letters, k=draw.randint(1, 40))) for _ in range(3_000)]
+    encoder = WordEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    ids = pack_lists(*encoder.encode(*unpack_bytes(pa.array(texts))))
+    assert encoder._merges and ids.to_pylist() == library_ids(name, texts)
+    assert encoder.encode(*unpack_bytes(pa.array([""])))[1].tolist() == [0, 0]
+
+
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(3), Chunking(24, max_shared=5)])
 def test_ids_are_exact_however_texts_are_cut(spark, rows, chunking):
     path = tokenizer_file(queries.BYTE_TOKENIZER)
