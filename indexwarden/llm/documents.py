@@ -11,6 +11,8 @@ from indexwarden.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -34,11 +36,15 @@ def seeded_uniform(seed: int, *columns: Column | str) -> Column:
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to shared storage, and let Spark free the large shuffles that led to them.
+    """Write rows to shared storage, and have Spark free the large shuffles that led to them.
 
-    Spark keeps a finished job's shuffle files until the JVM happens to collect its plan, which
-    its own cleaner asks for only every half hour.
+    By default Spark keeps a finished job's shuffle files until the JVM happens to collect its plan.
+    The setting that frees them at once changes no result, should another thread meet it meanwhile.
     """
-    stored = materialize(rows, label)
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    conf = rows.sparkSession.conf
+    usual = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, True)
+    try:
+        return materialize(rows, label)
+    finally:
+        conf.set(_FREE_SHUFFLES, usual)
