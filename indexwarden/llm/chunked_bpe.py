@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from indexwarden.llm import arrays
 from indexwarden.llm.documents import doc_id, whole_text
 from indexwarden.llm.hashing import window_hashes
+from indexwarden.llm.ranking import with_rank
 from indexwarden.llm.word_encoder import SharedTokenizer, WordEncoder, word_breaks
 
 _HASH_WINDOW = 16
@@ -98,8 +99,9 @@ def shared_chunks(texts: DataFrame, tokenizer: SharedTokenizer, chunking: Chunki
     counted = prints.where(F.col("n_bytes") <= chunking.max_shared_bytes)
     counted = counted.groupBy("fingerprint", "n_bytes").count().where("count > 1")
     saving = (F.col("count") - 1) * F.col("n_bytes")
-    best = counted.orderBy(saving.desc(), "fingerprint").limit(chunking.max_shared)
-    wanted = {row.fingerprint for row in best.collect()}
+    ranked = with_rank(counted, [saving.desc(), "fingerprint"])
+    best = ranked.where(F.col("rank") < chunking.max_shared).select("fingerprint")
+    wanted = {mark for (mark,) in best.collect()}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unseen = set(wanted)
