@@ -13,7 +13,7 @@ runs on the executors, and no text is shuffled.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import let
@@ -158,10 +158,11 @@ def _features(candidate: Column) -> Column:
 
 
 def _balanced_sample(examples: DataFrame, per_pattern: int) -> list[Row]:
-    """Rows of `votes` and `features`. Spark applies so small a limit before the shuffle too."""
-    order = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
-    sample = examples.withColumn("place", F.row_number().over(order))
-    return sorted(sample.where(F.col("place") <= per_pattern).select("votes", "features").collect())
+    """Rows of `votes` and `features`: one for each of a pattern's slots, which a hash fills."""
+    draw = F.xxhash64("features")
+    slots = examples.groupBy("kind", "votes", F.pmod(draw, F.lit(per_pattern)))
+    sample = slots.agg(F.min_by("features", draw).alias("features"))
+    return sorted(sample.select("votes", "features").collect())
 
 
 def _train(sample: list[Row], reliabilities: np.ndarray) -> np.ndarray:
