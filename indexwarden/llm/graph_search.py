@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
 from indexwarden.llm.pruned_graph import NO_NODE, SEARCHES_AT_ONCE, beam_search, build_graph
+from indexwarden.llm.ranking import sample_by_hash
 from indexwarden.llm.vectors import ask_blocks, unit_rows, usable_vectors
 from indexwarden.operators.frames import shuffle_partitions
 from indexwarden.storage.scratch import materialize
@@ -108,7 +109,7 @@ def search_with_recall(
     The sample of `audit_size` queries is answered by brute force too. The share of those answers
     that the graphs find is added as `audited_recall`. A beam as large as a shard finds all.
     """
-    sample = materialize(queries.orderBy(F.xxhash64("vec_id")).limit(audit_size), "audit")
+    sample = sample_by_hash(queries.select("vec_id", "embedding"), "vec_id", audit_size)
     exact = _pairs(search(index, sample, k, beam=None))
     largest_shard = (index.agg(F.max("node")).first()[0] or 0) + 1
     while True:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
 from indexwarden.llm.documents import settle
+from indexwarden.llm.ranking import sample_by_hash
 from indexwarden.llm.vectors import ask_blocks, unit_rows, usable_vectors
 from indexwarden.operators.frames import shuffle_partitions, union_all
 from indexwarden.operators.graphs import connected_components
@@ -122,8 +123,7 @@ class _Search:
     def __init__(self, nodes: DataFrame, threshold: float, descent: Descent) -> None:
         self._nodes, self._n_nodes = nodes, nodes.count()
         self._threshold, self._descent = threshold, descent
-        shuffled = nodes.orderBy(F.xxhash64(F.lit(descent.seed), "node"))
-        sample = shuffled.limit(descent.audit_size).toArrow()
+        sample = sample_by_hash(nodes, "node", descent.audit_size, descent.seed).toArrow()
         self._sample = unit_rows(sample["embedding"])
         self._truth = self._true_link_counts(np.asarray(sample["node"]))
 

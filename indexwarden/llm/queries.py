@@ -13,13 +13,14 @@ from indexwarden.llm.jaccard_join import similar_groups
 from indexwarden.llm.neighbour_descent import near_duplicate_vectors
 from indexwarden.llm.personal_data import find_personal_data, fit_span_classifier
 from indexwarden.llm.personal_data_labelers import BASE_KINDS
+from indexwarden.llm.ranking import sample_by_hash
 from indexwarden.llm.repeated_passages import remove_repeats
 from indexwarden.llm.source_mixing import Recipe, plan_mix
 from indexwarden.llm.tables import is_held_out, read_table, training_labels
 from indexwarden.llm.token_files import read_token_files, write_token_files
 from indexwarden.llm.toxicity import fit_toxicity, score_documents
 from indexwarden.llm.word_encoder import tokenizer_file
-from indexwarden.storage.scratch import materialize, output_folder
+from indexwarden.storage.scratch import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -37,7 +38,7 @@ def quality_resampling(
     """
     documents = read_table(spark, data_dir, "documents")
     good = training_labels(spark, data_dir).where("quality = 1").select("doc_id").distinct()
-    good = materialize(good.orderBy(F.xxhash64("doc_id")).limit(max_target_documents), "target")
+    good = sample_by_hash(good, "doc_id", max_target_documents)
     return resample(documents, documents.join(F.broadcast(good), "doc_id", "left_semi"), share)
 
 
@@ -113,7 +114,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    queries = embeddings.where(F.col("vec_id") % 50 == 0).select("vec_id", "embedding")
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
     return search_with_recall(build_index(embeddings), queries, k=5)
 
 

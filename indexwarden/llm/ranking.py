@@ -1,10 +1,11 @@
-"""Exact ranks in a total order, without moving all rows, or any group, into one task."""
+"""Exact ranks and bounded samples, without moving all rows, or any group, into one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indexwarden.llm.documents import seeded_uniform
 from indexwarden.storage.scratch import materialize
 
 # `monotonically_increasing_id` numbers a partition's rows in this many low bits.
@@ -26,3 +27,12 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # One row per shuffle partition, whatever the size of the data.
     started = placed.join(F.broadcast(range_starts), "_range")
     return started.select(*rows.columns, rank.alias("rank"))
+
+
+def sample_by_hash(rows: DataFrame, key: str, n_rows: int, seed: int = 0) -> DataFrame:
+    """Store the rows, `n_rows` at most, whose keys have the lowest hashes.
+
+    About twice as many are let through first, for a plain top-k takes k rows from every partition.
+    """
+    draw, share = seeded_uniform(seed, key), (2 * n_rows + 20) / max(rows.count(), 1)
+    return materialize(rows.where(draw < share).orderBy(draw).limit(n_rows), "sample")

@@ -22,6 +22,7 @@ from indexwarden.llm.documents import doc_id, seeded_uniform, whole_text
 from indexwarden.llm.hashing import span_hashes
 from indexwarden.llm.label_models import CorrelatedVoters, fit_correlated_voters
 from indexwarden.llm.logistic import SparseRows, fit_logistic, sigmoid
+from indexwarden.llm.ranking import sample_by_hash
 from indexwarden.llm.toxicity_voters import (
     WRITTEN_VOTERS,
     Terms,
@@ -30,7 +31,6 @@ from indexwarden.llm.toxicity_voters import (
     induce_voters,
     terms_of,
 )
-from indexwarden.storage.scratch import materialize
 
 _TERM_BUCKETS = 1 << 18
 _PENALTY = 1.0
@@ -131,7 +131,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def _bounded(labels: DataFrame, max_labels: int) -> DataFrame:
     label = F.max((F.col("toxic").cast("int") > 0).cast("double")).alias("label")
     by_id = labels.groupBy(doc_id()).agg(label).dropna()
-    return materialize(by_id.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
+    return sample_by_hash(by_id, "doc_id", max_labels)
 
 
 def _vote_patterns(texts: DataFrame, voters: Sequence[Voter]) -> tuple:
