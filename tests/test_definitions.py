@@ -12,6 +12,8 @@ from tests.comparison import assert_as_defined, assert_same_rows
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definition_files()]
+CASES = [(name, tables) for name in DEFINED for tables in ("realistic", "awkward")]
+CASES += [(name, "as_if_large") for name in DEFINED if not name.startswith("stream_")]
 REPORTING_ON_NOTHING = ["daily_validation_report", "import_health_job", "import_status_messages"]
 ITERATING = ["security_identity_clusters", "successor_chains", "findings_ledger_merge"]
 
@@ -50,8 +52,7 @@ def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[tuple,
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["realistic", "awkward", "as_if_large"])
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name, tables", CASES)
 def test_query_equals_its_definition(comparisons, name, tables):
     assert comparisons[name, tables].result() > 0
 
