@@ -9,6 +9,7 @@ import numpy as np
 _MAX_STEPS = 100
 _REMEMBERED_STEPS = 8
 _LEAST_GAIN = 1e-6
+_ENTRIES_PER_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -21,11 +22,11 @@ class SparseRows:
     shape: tuple[int, int]
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        return self._sums(self.rows, self.columns, weights, self.shape[0])
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
         """The weighted sum of the rows."""
-        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1])
+        return self._sums(self.columns, self.rows, row_weights, self.shape[1])
 
     def above(self, other: "SparseRows") -> "SparseRows":
         """These rows followed by the other's."""
@@ -36,6 +37,13 @@ class SparseRows:
             (self.shape[0] + other.shape[0], self.shape[1]),
         )
 
+    def _sums(self, into: np.ndarray, by: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        sums = np.zeros(size)
+        for first in range(0, len(into), _ENTRIES_PER_STEP):
+            part = slice(first, first + _ENTRIES_PER_STEP)
+            sums += np.bincount(into[part], self.values[part] * weights[by[part]], size)
+        return sums
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Probabilities from log odds of any size."""
@@ -66,7 +74,7 @@ def _minimise(objective: Callable, point: np.ndarray) -> np.ndarray:
             step = step / 2
         if loss - trial[0] <= _LEAST_GAIN * loss:
             break
-        history.append((step, trial[1] - slope))
+        history.append((step.astype(np.float32), (trial[1] - slope).astype(np.float32)))
         point, (loss, slope) = point + step, trial
     return point
 

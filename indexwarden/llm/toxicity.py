@@ -189,11 +189,12 @@ def _buckets(terms: Terms) -> np.ndarray:
 
 def _features(votes: np.ndarray, owners: Sequence = (), buckets: Sequence = ()) -> SparseRows:
     """Hashed terms, scaled to length 1 per text, followed by the votes and a constant."""
-    owners, buckets = np.asarray(owners, int), np.asarray(buckets, int)
+    owners, buckets = np.asarray(owners, int), np.asarray(buckets, np.int32)
+    scales = np.bincount(owners).clip(min=1).astype(np.float32) ** -0.5
     rows, columns = np.nonzero(np.column_stack([votes, np.ones(len(votes), bool)]))
     return SparseRows(
-        np.append(owners, rows),
-        np.append(buckets, _TERM_BUCKETS + columns),
-        np.append(np.bincount(owners)[owners] ** -0.5, np.full(len(rows), _VOTE_VALUE)),
+        np.concatenate([owners, rows], dtype=np.int32),
+        np.concatenate([buckets, _TERM_BUCKETS + columns], dtype=np.int32),
+        np.concatenate([scales[owners], np.full(len(rows), _VOTE_VALUE)], dtype=np.float32),
         (len(votes), _TERM_BUCKETS + votes.shape[1] + 1),
     )
