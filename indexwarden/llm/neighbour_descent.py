@@ -72,18 +72,17 @@ def near_duplicate_vectors(
     nodes = materialize(vectors.groupBy("embedding").agg(*copies), "nodes")
     graph, recall = neighbour_graph(nodes.drop("copies"), threshold, descent)
 
-    close = graph.select("node", F.explode(F.slice("neighbours", 1, F.col("n_close"))).alias("to"))
-    links = close.select(F.least("node", "to"), F.greatest("node", "to")).toDF("one", "other")
-    links = materialize(links.distinct(), "links")
-    both_ways = links.union(links.select("other", "one")).toDF("node", "other")
-    reached = both_ways.join(nodes.select(F.col("node").alias("other"), "copies"), "other")
-    reached = reached.groupBy("node").agg(F.sum("copies").alias("n_reached"))
-    groups = nodes.join(reached, "node", "left")
-    groups = groups.join(connected_components(links, "one", "other"), "node", "left")
-
-    by_id = vectors.join(groups, "embedding").drop("embedding")
-    component = F.coalesce("component", "node", "vec_id")
-    rows = embeddings.select(F.col("vec_id").cast("bigint")).join(by_id, "vec_id", "left")
+    close = graph.select("node", F.slice("neighbours", 1, F.col("n_close")).alias("close"))
+    close, copied = close.where(F.size("close") > 0), nodes.where("copies > 1")
+    node_of_copy = vectors.join(copied, "embedding").select("vec_id", "node", "copies")
+    rows = (
+        embeddings.select(F.col("vec_id").cast("bigint"))
+        .join(node_of_copy, "vec_id", "left")
+        .withColumn("node", F.coalesce("node", "vec_id"))
+        .join(_vectors_reached(close, copied), "node", "left")
+        .join(_components(close), "node", "left")
+    )
+    component = F.coalesce("component", "node")
     return rows.fillna({"copies": 1, "n_reached": 0}).select(
         "vec_id",
         (F.col("copies") - 1 + F.col("n_reached")).alias("n_links"),
@@ -93,6 +92,23 @@ def near_duplicate_vectors(
     )
 
 
+def _vectors_reached(close: DataFrame, copied: DataFrame) -> DataFrame:
+    """Per linked node, the vectors of the nodes that it lists as `close` or that list it."""
+    links = close.select("node", F.explode("close").alias("other"))
+    links = links.select(F.least("node", "other"), F.greatest("node", "other")).toDF("a", "b")
+    both_ways = links.distinct().selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    weighed = both_ways.join(copied.select(F.col("node").alias("other"), "copies"), "other", "left")
+    return weighed.groupBy("node").agg(F.sum(F.coalesce("copies", F.lit(1))).alias("n_reached"))
+
+
+def _components(close: DataFrame) -> DataFrame:
+    """Tying each list to its least node connects the same groups with far fewer distinct edges."""
+    members = F.array_append("close", F.col("node"))
+    stars = close.select(F.array_min(members).alias("least"), members.alias("members"))
+    edges = stars.select("least", F.explode("members").alias("member"))
+    return connected_components(edges, "least", "member")
+
+
 def neighbour_graph(
     nodes: DataFrame, threshold: float, descent: Descent
 ) -> tuple[DataFrame, float]:
