@@ -131,7 +131,7 @@ class _Shard:
         """At least the best k ids per query; one more of everything makes up for its own."""
         targets, wanted = unit_rows(queries["embedding"]), k + 1
         if beam is None:
-            nodes = np.tile(np.arange(len(self._vectors)), (len(targets), 1))
+            nodes = _best_by_brute_force(targets @ self._vectors.T, wanted)
         else:
             beam = max(beam, wanted)
             nodes = beam_search(self._vectors, self._graph, self._entries, targets, beam)
@@ -148,5 +148,13 @@ class _Shard:
         return pa.record_batch(found).filter(query_ids != ids)
 
 
+def _best_by_brute_force(cosines: np.ndarray, wanted: int) -> np.ndarray:
+    """Per row, at least the wanted best columns and all that tie with them but for rounding."""
+    wanted = min(wanted, cosines.shape[1])
+    least = np.partition(cosines, -wanted)[:, -wanted, None]
+    n_best = (cosines >= least - 1e-9).sum(axis=1).max()
+    return np.argpartition(cosines, -n_best)[:, -n_best:]
+
+
 def _pairs(found: DataFrame) -> set[tuple[int, int]]:
     return {(row.query_id, row.vec_id) for row in found.collect()}

@@ -4,6 +4,8 @@ After Subramanya et al., "DiskANN" (2019), built in batches as in Manohar et al.
 (2024). A graph is a matrix with a row of out-neighbours per node, filled up with `NO_NODE`.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from indexwarden.llm.arrays import opens_run, places_in_run
@@ -15,6 +17,7 @@ SEARCHES_AT_ONCE = 256
 _EXPANSIONS_PER_STEP = 4
 
 _N_ENTRIES = 16
+_BYTES_PER_GATHER = 1 << 18
 
 
 def build_graph(
@@ -55,10 +58,11 @@ def beam_search(
     met, met_scores = np.tile(entries, (len(queries), 1)), queries @ vectors[entries].T
     while len(searches):
         pool = np.hstack([scores[searches], met_scores])
-        best = np.arange(len(searches))[:, None], np.argpartition(-pool, beam - 1)[:, :beam]
-        scores[searches] = pool[best]
-        nodes[searches] = np.hstack([nodes[searches], met])[best]
-        is_open[searches] = np.hstack([is_open[searches], met != NO_NODE])[best]
+        row_starts = np.arange(len(pool))[:, None] * pool.shape[1]
+        best = row_starts + np.argpartition(-pool, beam - 1)[:, :beam]
+        scores[searches] = pool.take(best)
+        nodes[searches] = np.hstack([nodes[searches], met]).take(best)
+        is_open[searches] = np.hstack([is_open[searches], met != NO_NODE]).take(best)
 
         searches = np.flatnonzero(is_open.any(axis=1))
         distance = np.where(is_open[searches], -scores[searches], np.inf)
@@ -66,12 +70,13 @@ def beam_search(
         lists = []
         for pick in picks.T:
             listed = graph[nodes[searches, pick]]
-            listed[seen[searches[:, None], listed] | ~is_open[searches, pick][:, None]] = NO_NODE
-            seen[searches[:, None], listed], is_open[searches, pick] = True, False
-            lists.append(listed)
-        met = np.hstack(lists)
-        met_scores = (vectors[met] @ queries[searches, :, None])[:, :, 0]
-        met_scores[met == NO_NODE] = -np.inf
+            listed[~is_open[searches, pick]] = NO_NODE
+            marks = searches[:, None] * seen.shape[1] + listed
+            lists.append(np.where(seen.take(marks), NO_NODE, listed))
+            seen.ravel()[marks], is_open[searches, pick] = True, False
+        met = np.sort(np.hstack(lists))
+        met = met[:, (met == NO_NODE).all(axis=0).sum() :]
+        met_scores = _cosines(vectors, met, queries[searches])
     return nodes
 
 
@@ -84,12 +89,13 @@ def robust_prune(
     goes to those for which no chosen one is nearer by the factor `relaxation`, which keeps some
     long edges.
     """
-    distances = 1 - (vectors[candidates] @ vectors[nodes, :, None])[:, :, 0]
+    distances = np.minimum(1 - _cosines(vectors, candidates, vectors[nodes]), 3)
     order = np.argsort(distances, axis=1)
     candidates, distances = (np.take_along_axis(a, order, axis=1) for a in (candidates, distances))
-    points = vectors[candidates]
-    between = np.maximum(1 - points @ points.transpose(0, 2, 1), 1e-12)
-    shadow = np.where(candidates == NO_NODE, np.inf, 0)
+    between = np.empty((*candidates.shape, candidates.shape[1]), vectors.dtype)
+    for rows, points in _gathered(vectors, candidates):
+        between[rows] = points @ points.transpose(0, 2, 1).copy()
+    shadow = np.where(candidates == NO_NODE, np.inf, 0).astype(vectors.dtype)
     chosen, n_chosen = np.full((len(nodes), degree), NO_NODE), np.zeros(len(nodes), int)
     # These distances are halved squares of Euclidean ones.
     for limit in (1, relaxation**2):
@@ -98,11 +104,28 @@ def robust_prune(
             chosen[rows, n_chosen[rows]] = candidates[rows, pick]
             n_chosen[rows] += 1
             farther = np.arange(candidates.shape[1]) > pick[:, None]
-            shadow[rows] = np.maximum(shadow[rows], farther * distances[rows] / between[rows, pick])
+            from_chosen = np.maximum(1 - between[rows, pick], 1e-12)
+            shadow[rows] = np.maximum(shadow[rows], farther * distances[rows] / from_chosen)
             shadow[rows, pick] = np.inf
     return chosen
 
 
+def _cosines(vectors: np.ndarray, lists: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The cosine of each listed node with its row's target; minus infinity for `NO_NODE`."""
+    cosines = np.empty(lists.shape, vectors.dtype)
+    for rows, points in _gathered(vectors, lists):
+        cosines[rows] = (points @ targets[rows, :, None])[:, :, 0]
+    return np.where(lists == NO_NODE, -np.inf, cosines)
+
+
+def _gathered(vectors: np.ndarray, lists: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The vectors of so few lists at a time that they stay in the processor's cache."""
+    step = _BYTES_PER_GATHER // (lists.shape[1] * vectors[0].nbytes + 1) + 1
+    for first in range(0, len(lists), step):
+        rows = slice(first, first + step)
+        yield rows, vectors.take(lists[rows], axis=0, mode="clip")
+
+
 def _link_back(
     vectors: np.ndarray, graph: np.ndarray, joined: np.ndarray, degree: int, relaxation: float
 ) -> None:
