@@ -101,7 +101,7 @@ def shared_chunks(texts: DataFrame, tokenizer: SharedTokenizer, chunking: Chunki
     saving = (F.col("count") - 1) * F.col("n_bytes")
     ranked = with_rank(counted, [saving.desc(), "fingerprint"])
     best = ranked.where(F.col("rank") < chunking.max_shared).select("fingerprint")
-    wanted = {mark for (mark,) in best.collect()}
+    wanted = set(best.toArrow()["fingerprint"].to_pylist())
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unseen = set(wanted)

@@ -8,6 +8,7 @@ which the two ways differ on a probe.
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -117,12 +118,19 @@ class WordEncoder:
 
 
 class SharedTokenizer:
-    """A tokenizer file that is read once and sent to the executors."""
+    """A tokenizer file that is read once and sent to the executors, which alone parse it.
+
+    One task tries it out at once, so that an unsupported tokenizer fails before any text is read.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         definition = Path(path).read_text(encoding="utf-8")
-        WordEncoder(definition)
         self._shared: Broadcast = spark.sparkContext.broadcast({"definition": definition})
+        one_task = spark.range(1, numPartitions=1)
+        trial = one_task.mapInArrow(self._try_out, "problem string, pieces array<binary>").toArrow()
+        if problem := trial["problem"][0].as_py():
+            raise ValueError(problem)
+        self._pieces = trial["pieces"][0].values
 
     def encoder(self) -> WordEncoder:
         """This Python worker's encoder, which is built once for all its tasks."""
@@ -133,15 +141,32 @@ class SharedTokenizer:
 
     def token_bytes(self) -> pa.BinaryArray:
         """The bytes that each id of a byte-level tokenizer stands for."""
-        definition = json.loads(self._shared.value["definition"])
-        if (definition["decoder"] or {}).get("type") != "ByteLevel" or definition["normalizer"]:
+        if self._pieces is None:
             raise ValueError("only a byte-level tokenizer without a normalizer is lossless")
-        pieces = {
-            token_id: token.translate(BYTE_OF_STAND_IN).encode("latin-1", "replace")
-            for token, token_id in definition["model"]["vocab"].items()
-        }
-        pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-        return pa.array([pieces.get(token_id, b"") for token_id in range(max(pieces) + 1)])
+        return self._pieces
+
+    def _try_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"problem": pa.string(), "pieces": pa.list_(pa.binary())})
+        for _ in batches:
+            try:
+                self.encoder()
+                outcome = {"pieces": _lossless_pieces(self._shared.value["definition"])}
+            except ValueError as problem:
+                outcome = {"problem": str(problem)}
+            yield pa.RecordBatch.from_pylist([outcome], schema)
+
+
+def _lossless_pieces(definition: str) -> list[bytes] | None:
+    """The bytes of each id, or None if the ids do not give back the text."""
+    parts = json.loads(definition)
+    if (parts["decoder"] or {}).get("type") != "ByteLevel" or parts["normalizer"]:
+        return None
+    pieces = {
+        token_id: token.translate(BYTE_OF_STAND_IN).encode("latin-1", "replace")
+        for token, token_id in parts["model"]["vocab"].items()
+    }
+    pieces |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
+    return [pieces.get(token_id, b"") for token_id in range(max(pieces) + 1)]
 
 
 def _is_letter(data: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from indexwarden.llm import queries, simple8b
 from indexwarden.llm.arrays import pack_lists, unpack_bytes
@@ -84,6 +84,14 @@ def test_any_ids_decode_as_in_the_library(spark):
     assert bag(decode_documents(encoded, path)) == bag(enumerate(expected))
 
 
+def test_a_tokenizer_that_joins_words_is_refused_before_any_text_is_read(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    tokenizer.normalizer = normalizers.Replace("345 times", "often")
+    tokenizer.save(f"{tmp_path}/joining.json")
+    with pytest.raises(ValueError, match="across words"):
+        SharedTokenizer(spark, f"{tmp_path}/joining.json")
+
+
 def test_a_lossy_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="lossless"):
         encode_documents(documents_of(spark, []), tokenizer_file(queries.WORD_TOKENIZER))
