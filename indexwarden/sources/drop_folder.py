@@ -6,7 +6,6 @@ folder and an archived one.
 
 from uuid import uuid4
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +32,8 @@ def read_drop_folder(spark: SparkSession, folder: str, file_names: str = "*") ->
     filled = _as_drop_files(scanned, folder)
 
     # The scan passes over files of zero bytes, so these are taken from the listing it has made.
-    listing = pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())})
     path = _relative_path(spark, _unescaped(F.col("uri")), folder)
-    listed = spark.createDataFrame(listing).select(path.alias("file_path"))
+    listed = files.listing_of(scanned).select(path.alias("file_path"))
     empty = listed.join(filled, "file_path", "left_anti").withColumn("content", F.lit(""))
     return union_all([filled, empty])
 

@@ -75,6 +75,13 @@ def test_only_files_of_the_wanted_name_are_read(spark, tmp_path):
     assert rows_of(found, "file_path", "content") == [(file_name(T), "�")]
 
 
+def test_a_folder_with_no_files_or_only_empty_ones(spark, tmp_path):
+    assert read_drop_folder(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "empty.csv").touch()
+    found = read_drop_folder(spark, str(tmp_path))
+    assert rows_of(found, "file_path", "content") == [("empty.csv", "")]
+
+
 def test_loading_a_file_again_replaces_its_lines_only(spark, tmp_path):
     store = ActionLineStore(spark, str(tmp_path))
     first = [action_file(feed, T, "old;;;;;;20260917;", "cut;") for feed in ("a", "b", "c")]
