@@ -124,5 +124,5 @@ def _missing_values(attributes: Sequence[Attribute]) -> dict[Attribute, Column]:
 def _always_has_code(codes: DataFrame) -> Column:
     """Whether a row's exchange has a market code and no null one. Exchanges are a short list."""
     by_exchange = codes.groupBy("stock_exchange_id").agg(F.every(F.isnotnull("mic")).alias("coded"))
-    coded = by_exchange.where("coded").agg(F.collect_list("stock_exchange_id")).scalar()
-    return F.array_contains(coded, F.col("stock_exchange_id"))
+    coded = by_exchange.where("coded").select("stock_exchange_id").dropna().collect()
+    return F.col("stock_exchange_id").isin(sorted(exchange for (exchange,) in coded))
