@@ -6,7 +6,7 @@ are and how they are correlated, and gives each document a posterior label. A li
 the votes and the hashed terms of a text is trained on those posteriors.
 
 Hand labels are optional. Where there are some, they induce further lexicons and fix the class of
-their own documents. A score depends on the text alone, and only sampled texts are shuffled.
+their own documents. A score depends on the text alone. Only labelled or sampled texts are shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -43,13 +43,11 @@ _VOTE_VALUE = 4.0
 class TrainingLimits:
     """What bounds training. Votes are counted on all documents, whatever these are.
 
-    At most `max_labels` hand labels are used, chosen by hash, and at most `max_induced_terms` terms
-    come of them. The term weights are fitted on a sample of the texts that is expected to hold
-    `sample_terms` terms at most.
+    At most `max_labels` hand labels are used, chosen by hash. The term weights are fitted on a
+    sample of the texts that is expected to hold `sample_terms` terms at most.
     """
 
     max_labels: int = 1_000_000
-    max_induced_terms: int = 5_000
     sample_terms: int = 2_000_000
 
 
@@ -93,8 +91,7 @@ def fit_toxicity(
         texts = texts.withColumn("label", F.lit(None).cast("double"))
     else:
         texts = texts.join(F.broadcast(_bounded(labels, limits.max_labels)), "doc_id", "left")
-        induced = induce_voters(texts.where("label is not null"), voters, limits.max_induced_terms)
-        voters = (*voters, *induced)
+        voters = (*voters, *induce_voters(texts.where("label is not null"), voters))
 
     votes, counts, known, n_terms = _vote_patterns(texts, voters)
     abusive = np.array([voter.abusive for voter in voters])

@@ -6,7 +6,7 @@ hand, for English. Others are lexicons induced from labelled documents, in any l
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
+from indexwarden.llm.documents import settle
 from indexwarden.llm.hashing import word_spans
+from indexwarden.llm.jaccard_join import similar_groups
 from indexwarden.storage.scratch import materialize
 
 
@@ -109,22 +111,22 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, terms: Terms) -> np.nda
     return votes
 
 
-def induce_voters(labelled: DataFrame, given: Sequence[Voter], max_terms: int) -> list[Voter]:
-    """Lexicons for the toxic rows of `doc_id`, `text` and `label` that the given voters miss.
+def induce_voters(labelled: DataFrame, given: Sequence[Voter]) -> list[Voter]:
+    """Lexicons for the toxic rows of `text` and `label` that the given voters miss.
 
-    Words and stems of each grade of precision are dealt to two voters each. Of terms that stand in
-    the same documents, as all rare words of a much-copied text do, only the strongest is used.
+    A group of exact or near copies counts as one document. Of terms that stand in the same
+    documents only the strongest is used; all other telling terms are, however many. Words and stems
+    of each grade of precision are dealt to two voters each.
     """
-    candidates = _telling_terms(labelled, [voter for voter in given if voter.abusive], max_terms)
-    signatures = _document_signatures(labelled.where("label = 1"), list(candidates))
+    labelled = _with_copy_groups(labelled)
+    telling = _telling_terms(labelled, [voter for voter in given if voter.abusive])
+    if telling is None:
+        return []
     lexicons: dict[str, list[str]] = {}
-    used = np.empty((0, _N_MINHASHES), np.int64)
-    for term, precision in candidates.items():
-        if not ((used == signatures[term]).mean(axis=1) >= _SAME_DOCUMENTS).any():
-            used = np.vstack([used, signatures[term]])
-            grade = next(grade for grade in _PRECISION_GRADES if precision >= grade)
-            kind = "stems" if term.endswith("*") else "words"
-            lexicons.setdefault(f"induced_{kind}_{grade:.0%}", []).append(term)
+    for term, precision in _unlike_terms(_strongest_per_signature(telling, labelled)):
+        grade = next(grade for grade in _PRECISION_GRADES if precision >= grade)
+        kind = "stems" if term.endswith("*") else "words"
+        lexicons.setdefault(f"induced_{kind}_{grade:.0%}", []).append(term)
     return [
         Voter(f"{name}_{half}", tuple(terms[half::2]))
         for name, terms in sorted(lexicons.items())
@@ -132,56 +134,89 @@ def induce_voters(labelled: DataFrame, given: Sequence[Voter], max_terms: int) -
     ]
 
 
-def _telling_terms(labelled: DataFrame, given: list[Voter], max_terms: int) -> dict[str, float]:
-    """The precision of the terms that are toxic beyond chance where no given voter fires.
+def _with_copy_groups(labelled: DataFrame) -> DataFrame:
+    """Each `text` and `label` with its `group` of similar texts, and whether it `has_copies`."""
+    # Ids may repeat, so a text goes by its hash.
+    texts = labelled.select(F.xxhash64("text").alias("doc_id"), "text", "label")
+    copies = similar_groups(texts).where("group_size > 1").select("doc_id", "component_id")
+    return texts.join(settle(copies.distinct(), "copies"), "doc_id", "left").select(
+        "text",
+        "label",
+        F.coalesce("component_id", "doc_id").alias("group"),
+        F.col("component_id").isNotNull().alias("has_copies"),
+    )
 
-    Evidence is the exponent of the Chernoff bound on a term's number of toxic documents. It must
-    exceed the logarithm of the number of terms tried, so that chance admits about one at most. The
-    strongest evidence comes first.
-    """
+
+def _term_counts(documents: DataFrame, given: Sequence[Voter] = ()) -> DataFrame:
+    """Partial counts, per `term` and `group`, of the documents on which no given voter fires."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in arrays.text_slices(batches):
-            terms = terms_of(rows["text"])
+            terms, groups = terms_of(rows["text"]), rows["group"].dictionary_encode("encode")
             unexplained = ~cast_votes(given, rows["text"], terms).any(axis=1)[terms.owners]
-            in_toxic = terms.codes[unexplained & (np.asarray(rows["label"]) == 1)[terms.owners]]
+            keys = np.asarray(groups.indices, np.int64)[terms.owners] << 32 | terms.codes
+            in_toxic = keys[unexplained & (np.asarray(rows["label"]) == 1)[terms.owners]]
+            keys, n = np.unique(keys[unexplained], return_counts=True)
             yield pa.record_batch(
                 {
-                    "term": terms.vocabulary,
-                    "n": np.bincount(terms.codes[unexplained], minlength=len(terms.vocabulary)),
-                    "n_toxic": np.bincount(in_toxic, minlength=len(terms.vocabulary)),
+                    "term": terms.vocabulary.take(keys & 0xFFFFFFFF),
+                    "group": groups.dictionary.take(keys >> 32),
+                    "n": n,
+                    "n_toxic": np.bincount(np.searchsorted(keys, in_toxic), minlength=len(keys)),
                 }
             )
 
-    counts = labelled.mapInArrow(count, "term string, n bigint, n_toxic bigint").groupBy("term")
-    counts = counts.agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n > 2")
-    counts = materialize(counts, "term-counts")
+    schema = "term string, group bigint, n bigint, n_toxic bigint"
+    return documents.select("text", "label", "group").mapInArrow(count, schema)
+
+
+def _telling_terms(labelled: DataFrame, given: list[Voter]) -> DataFrame | None:
+    """Each `term` toxic beyond chance where no given voter fires, its `precision` and `evidence`.
+
+    Evidence is the exponent of the Chernoff bound on a term's number of toxic documents. It must
+    exceed the logarithm of the number of terms tried, so that chance admits about one at most. The
+    copies in a group that have a term count once, with their mean label. Without terms of both
+    classes there is nothing to test, and the result is None.
+    """
+    n, n_toxic = F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")
+    # Documents without copies are counted together, under a null group.
+    pooled = labelled.withColumn("group", F.when(F.col("has_copies"), F.col("group")))
+    counts = _term_counts(pooled, given).groupBy("term", "group").agg(n, n_toxic)
+    n_copies = F.when(F.col("group").isNull(), 1).otherwise(F.col("n"))
+    counts = counts.withColumns({name: F.col(name) / n_copies for name in ("n", "n_toxic")})
+    counts = settle(counts.groupBy("term").agg(n, n_toxic).where("n > 2"), "term-counts")
     n_tried, base = counts.agg(F.count("*"), F.sum("n_toxic") / F.sum("n")).first()
     if not n_tried or not 0 < base < 1:
-        return {}
+        return None
     share, n_clean = F.col("n_toxic") / F.col("n"), F.col("n") - F.col("n_toxic")
     evidence = F.col("n_toxic") * F.log(share / base)
     evidence += F.coalesce(n_clean * F.log((1 - share) / (1 - base)), F.lit(0.0))
     telling = counts.where((share >= max(_PRECISION_GRADES[-1], base)) & (evidence > log(n_tried)))
-    # Among equals, the most specific term comes first.
-    order = [evidence.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term"]
-    return dict(telling.orderBy(*order).limit(max_terms).select("term", share).collect())
-
+    telling = telling.select("term", share.alias("precision"), evidence.alias("evidence"))
+    return materialize(telling, "telling-terms")
 
-def _document_signatures(documents: DataFrame, wanted: list[str]) -> dict[str, list[int]]:
-    """For each wanted term, MinHashes of the ids of the documents that have it."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.text_slices(batches):
-            terms = terms_of(rows["text"])
-            listed = terms.are_in(wanted)
-            yield pa.record_batch(
-                {
-                    "term": terms.vocabulary.take(terms.codes[listed]),
-                    "doc_id": rows["doc_id"].take(terms.owners[listed]),
-                }
-            )
-
-    minima = [F.min(F.xxhash64(F.lit(seed), "doc_id")) for seed in range(_N_MINHASHES)]
-    found = documents.mapInArrow(find, "term string, doc_id bigint")
-    return dict(found.groupBy("term").agg(F.array(*minima)).collect())
+def _strongest_per_signature(telling: DataFrame, labelled: DataFrame) -> pa.Table:
+    """One term per `signature`, the MinHashes of the toxic groups that have it; strongest first."""
+    minima = [F.min(F.xxhash64(F.lit(seed), "group")) for seed in range(_N_MINHASHES)]
+    found = _term_counts(labelled.where("label = 1")).join(telling, "term")
+    signed = found.groupBy(*telling.columns).agg(F.array(*minima).alias("signature"))
+    # Among equals, the most specific term comes first.
+    order = [-F.col("evidence"), F.col("term").endswith("*"), -F.length("term"), "term"]
+    best = signed.groupBy("signature").agg(F.min(F.struct(*order, "precision")).alias("best"))
+    return best.orderBy("best").select("best.term", "best.precision", "signature").toArrow()
+
+
+def _unlike_terms(candidates: pa.Table) -> Iterator[tuple[str, float]]:
+    """The terms, with their precision, whose signature is not near that of one given before."""
+    signatures = arrays.unpack_lists(candidates["signature"])[0].reshape(-1, _N_MINHASHES)
+    # Near signatures differ in fewer places than there are bands, so they share a whole band.
+    n_bands = _N_MINHASHES - ceil(_SAME_DOCUMENTS * _N_MINHASHES) + 1
+    used: dict[bytes, list[int]] = {}
+    for row, signature in enumerate(signatures):
+        bands = [signature[first::n_bands].tobytes() for first in range(n_bands)]
+        rivals = signatures[list({other for band in bands for other in used.get(band, ())})]
+        if not ((rivals == signature).mean(axis=1) >= _SAME_DOCUMENTS).any():
+            for band in bands:
+                used.setdefault(band, []).append(row)
+            yield candidates["term"][row].as_py(), candidates["precision"][row].as_py()

@@ -67,6 +67,38 @@ def test_labels_induce_a_lexicon_but_a_much_copied_text_does_not(spark):
     assert 0 in {row.doc_id for row in flagged} and len(flagged) <= 2
 
 
+def fitted_on(spark, toxic: list[str], clean: list[str]):
+    texts = list(enumerate(toxic + clean))
+    labels = [(n, int(n < len(toxic))) for n, _ in texts]
+    labels = spark.createDataFrame(labels, ["doc_id", "toxic"])
+    return fit_toxicity(documents_of(spark, texts), labels)
+
+
+def induced_terms(model) -> set[str]:
+    return {term for voter in model.voters if "induced" in voter.name for term in voter.terms}
+
+
+@pytest.mark.parametrize("n_words, n_copies, n_edits", [(6_000, 30, 0), (300, 1_000, 1)])
+def test_copies_of_a_toxic_text_do_not_hide_an_insult(spark, n_words, n_copies, n_edits):
+    rant = " ".join(f"{n:04x}" for n in range(n_words))
+    toxic = [f"{prose(n, 100)} grumbo" for n in range(20)]
+    toxic += [edited(rant, n, n_edits) for n in range(n_copies)]
+    model = fitted_on(spark, toxic, [prose(n, 100) for n in range(100, 1_100)])
+    assert induced_terms(model) == {"grumbo"}
+    unseen = documents_of(spark, [(0, f"{prose(50, 100)} grumbo"), (1, f"{prose(51, 100)} 002a")])
+    assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [1]
+
+
+def test_every_telling_term_is_used_however_many_there_are(spark):
+    insults, random = [f"{n:04x}" for n in range(5_200)], np.random.default_rng(4)
+    toxic = [[] for _ in range(1_000)]
+    for insult in insults:
+        for n in random.choice(len(toxic), 15, replace=False):
+            toxic[n].append(insult)
+    model = fitted_on(spark, list(map(" ".join, toxic)), [prose(n, 100) for n in range(2_000)])
+    assert induced_terms(model) == set(insults)
+
+
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     model = fit_toxicity(nothing, spark.createDataFrame([], "doc_id long, toxic int"))
