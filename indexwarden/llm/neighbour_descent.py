@@ -6,14 +6,15 @@ leaves, which give each a first list of neighbours. Then every pass joins the gr
 each node tries the neighbours of its nearest forward and reverse neighbours.
 
 A list is saturated when all of it reaches the threshold. It then doubles, without limit, so a large
-group of near copies loses no link. When a pass adds no link, a sample of nodes is audited against
-all nodes; if it misses too many links, fresh leaves are mixed in and the descent goes on.
+group of near copies loses no link. A sample of nodes is audited against all nodes, and whenever it
+misses too many links, fresh leaves are mixed in. The sample grows until it holds enough nodes with
+few links, which are the hardest to find. Where those are very rare, it compares all pairs.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import acos, ceil, log1p, pi
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import settle
+from indexwarden.llm.documents import seeded_uniform, settle
 from indexwarden.llm.ranking import sample_by_hash
 from indexwarden.llm.vectors import ask_blocks, unit_rows, usable_vectors
 from indexwarden.operators.frames import shuffle_partitions, union_all
@@ -29,22 +30,24 @@ from indexwarden.operators.graphs import connected_components
 from indexwarden.operators.joins import lookup
 from indexwarden.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 _LISTS = "node bigint, neighbours array<bigint>, cosines array<double>"
 
 _NUMBERS_PER_BLOCK = 1 << 20
 _ENTRIES_PER_STEP = 1 << 18
 
+# A forest deeper than this gets more trees, so that it misses no more links than at this depth.
+_BASE_DEPTH = 7
+
 
 @dataclass(frozen=True)
 class Descent:
     """The effort of the search.
 
     Lists start with room for `list_size` neighbours, taken from `n_trees` leaves of about
-    `leaf_size` nodes. A pass goes through `fan_out` forward and as many reverse neighbours. The
-    search ends when the audit of `audit_size` nodes shows `min_recall`, or with a warning after
-    `max_passes`.
+    `leaf_size` nodes, or more leaves in a large table. A pass goes through `fan_out` forward and as
+    many reverse neighbours. The audit starts with about `audit_size` nodes and grows until it holds
+    `min_sparse_nodes` with 1 to `list_size` links, or all nodes. The search ends when a pass adds
+    no link and the audit shows `min_recall`. It fails if `max_passes` do not reach that recall.
     """
 
     list_size: int = 10
@@ -55,6 +58,17 @@ class Descent:
     min_recall: float = 0.99
     max_passes: int = 20
     seed: int = 0
+    min_sparse_nodes: int = 500
+
+    def n_trees_at(self, depth: int, threshold: float) -> int:
+        """The trees that keep the chance of a pair at the threshold to share a cell from falling.
+
+        A random hyperplane parts two vectors with a chance of their angle over pi (Charikar, 2002).
+        """
+        if depth <= _BASE_DEPTH or threshold >= 1:
+            return self.n_trees
+        same_side = 1 - acos(max(threshold, 0)) / pi
+        return ceil(self.n_trees * log1p(-(same_side**_BASE_DEPTH)) / log1p(-(same_side**depth)))
 
 
 def near_duplicate_vectors(
@@ -64,8 +78,10 @@ def near_duplicate_vectors(
 
     Returns per row `vec_id`, `n_links`, `component_id`, the smallest id in its group, whether it is
     `kept` as that smallest one, and the `audited_recall` of the search: the mean share of its true
-    links that an audited vector has. Cosines are doubles, and no link is below the threshold. A row
-    that `usable_vectors` leaves out links with nothing, and rows that share an id share its result.
+    links that an audited vector has, among those with few links or with many, whichever is lower.
+    Cosines are doubles, and no link is below the threshold. A row that `usable_vectors` leaves out
+    links with nothing, and rows that share an id share its result. Raises `RuntimeError` rather
+    than return less than the recall that `descent` asks for.
     """
     vectors = materialize(usable_vectors(embeddings), "vectors")
     copies = [F.min("vec_id").alias("node"), F.count("*").alias("copies")]
@@ -119,18 +135,21 @@ def neighbour_graph(
     if nodes.isEmpty():
         return nodes.sparkSession.createDataFrame([], f"{_LISTS}, n_close int"), 1.0
     search = _Search(nodes, threshold, descent)
-    graph, is_stuck = search.merged(search.leaf_lists(forest=0)), False
-    n_links = _n_links(graph)
-    for number in range(1, descent.max_passes + 1):
-        fresh_leaves = [search.leaf_lists(forest=number)] if is_stuck else []
-        graph = search.merged(graph, search.scored(search.candidates(graph)), *fresh_leaves)
-        n_links_before, n_links = n_links, _n_links(graph)
-        is_stuck = n_links == n_links_before
-        if is_stuck and (recall := search.recall(graph)) >= descent.min_recall:
+    graph = search.merged(search.leaf_lists(forest=0))
+    n_passes, n_links = 0, None
+    while True:
+        n_links_before, n_links, recall = n_links, _n_links(graph), search.recall(graph)
+        falls_short = recall < descent.min_recall
+        if not falls_short and n_links == n_links_before:
             return graph, recall
-    recall = search.recall(graph)
-    logger.warning("NN-descent stopped after %d passes at recall %.3f", descent.max_passes, recall)
-    return graph, recall
+        if falls_short and n_passes >= descent.max_passes:
+            raise RuntimeError(
+                f"NN-descent has recall {recall:.4f} after {n_passes} passes, short of "
+                f"{descent.min_recall}; allow more trees or passes"
+            )
+        n_passes += 1
+        fresh_leaves = [search.leaf_lists(forest=n_passes)] if falls_short else []
+        graph = search.merged(graph, search.scored(search.candidates(graph)), *fresh_leaves)
 
 
 class _Search:
@@ -141,20 +160,32 @@ class _Search:
         self._threshold, self._descent = threshold, descent
         sample = sample_by_hash(nodes, "node", descent.audit_size, descent.seed).toArrow()
         self._sample = unit_rows(sample["embedding"])
-        self._truth = self._true_link_counts(np.asarray(sample["node"]))
+        self._truth = self._audit()
 
     def leaf_lists(self, forest: int) -> DataFrame:
-        """Each node's nearest in one leaf per tree. A crowded cell is salted into many leaves."""
-        descent, threshold = self._descent, self._threshold
+        """Each node's nearest in a forest, grown `n_trees` at a time to bound the shuffle."""
+        descent = self._descent
         depth = ((self._n_nodes - 1) // descent.leaf_size).bit_length()
-        random, centre = np.random.default_rng([descent.seed, forest]), self._sample.mean(axis=0)
-        planes = random.standard_normal((len(centre), descent.n_trees * depth))
+        n_trees = descent.n_trees_at(depth, self._threshold)
+        random = np.random.default_rng([descent.seed, forest])
+        lists = self._tree_lists(forest, descent.n_trees, depth, random)
+        for n_grown in range(descent.n_trees, n_trees, descent.n_trees):
+            more = self._tree_lists(forest, min(descent.n_trees, n_trees - n_grown), depth, random)
+            lists = self.merged(lists).select(*more.columns).unionByName(more)
+        return lists
+
+    def _tree_lists(
+        self, forest: int, n_trees: int, depth: int, random: np.random.Generator
+    ) -> DataFrame:
+        """Each node's nearest in one leaf per tree. A crowded cell is salted into many leaves."""
+        descent, threshold, centre = self._descent, self._threshold, self._sample.mean(axis=0)
+        planes = random.standard_normal((len(centre), n_trees * depth))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in filter(len, batches):
                 sides = (unit_rows(rows["embedding"]) - centre) @ planes > 0
-                cells = sides.reshape(len(rows), descent.n_trees, depth) @ (1 << np.arange(depth))
-                cells += np.arange(descent.n_trees) << depth
+                cells = sides.reshape(len(rows), n_trees, depth) @ (1 << np.arange(depth))
+                cells += np.arange(n_trees) << depth
                 yield rows.append_column("cells", arrays.pack_rows(cells))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,22 +268,43 @@ class _Search:
         return settle(rows.mapInArrow(merge, f"{_LISTS}, n_close int, changed boolean"), "graph")
 
     def recall(self, graph: DataFrame) -> float:
-        """The mean share of their true links that the audited nodes list; 1 if they have none."""
-        found = graph.join(F.broadcast(self._truth), "node")
-        share = F.least(F.col("n_close") / F.col("n_true"), F.lit(1.0))
-        n_audited = self._truth.count()
-        return (found.agg(F.sum(share)).first()[0] or 0) / n_audited if n_audited else 1.0
+        """The mean share of their true links that the audited nodes list.
 
-    def _true_link_counts(self, audited: np.ndarray) -> DataFrame:
+        Nodes with few links and with many are judged apart, and the lower mean counts, so large
+        groups cannot hide lost pairs. The audit is empty only if no two nodes link; that gives 1.
+        """
+        found = graph.join(self._truth, "node").groupBy(F.col("n_true") <= self._descent.list_size)
+        share = F.least(F.col("n_close") / F.col("n_true"), F.lit(1.0))
+        return min((mean for _, mean in found.agg(F.avg(share)).collect()), default=1.0)
+
+    def _audit(self) -> DataFrame:
+        """Each audited `node` that has links, and their number `n_true`.
+
+        The sample doubles, by about a block of vectors at most, and no node is compared twice.
+        """
+        descent, draw = self._descent, seeded_uniform(self._descent.seed, "node") * self._n_nodes
+        block_size = _NUMBERS_PER_BLOCK // self._sample.shape[1] + 1
+        parts, n_sparse, first, stop = [], 0, 0, descent.audit_size
+        while first < self._n_nodes and (not parts or n_sparse < descent.min_sparse_nodes):
+            sample = self._nodes.where((draw > first) & (draw <= stop)).toArrow()
+            if len(sample):
+                parts.append(self._true_link_counts(sample))
+                n_sparse += parts[-1].where(F.col("n_true") <= descent.list_size).count()
+            first, stop = stop, stop + min(stop, block_size)
+        return materialize(union_all(parts), "audit")
+
+    def _true_link_counts(self, sample: pa.Table) -> DataFrame:
         """Compare the sample with every node. Only sampled nodes that have links are returned."""
-        sample, threshold = self._sample, self._threshold
+        audited, vectors = np.asarray(sample["node"]), unit_rows(sample["embedding"])
+        threshold = self._threshold
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, step = np.zeros(len(audited), np.int64), _NUMBERS_PER_BLOCK // len(audited) + 1
             for batch in batches:
                 for rows in (batch[first : first + step] for first in range(0, len(batch), step)):
-                    close = sample @ unit_rows(rows["embedding"]).T >= threshold
-                    counts += (close & (audited[:, None] != np.asarray(rows["node"]))).sum(axis=1)
+                    close = vectors @ unit_rows(rows["embedding"]).T >= threshold
+                    ours, theirs = np.divmod(np.flatnonzero(close), len(rows))
+                    np.add.at(counts, ours[audited[ours] != np.asarray(rows["node"])[theirs]], 1)
             yield pa.record_batch({"node": audited[counts > 0], "n": counts[counts > 0]})
 
         by_task = self._nodes.mapInArrow(count, "node bigint, n bigint")

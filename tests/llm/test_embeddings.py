@@ -5,7 +5,7 @@ import pytest
 
 from indexwarden.llm import queries
 from indexwarden.llm.graph_search import GraphShape, build_index, search, search_with_recall
-from indexwarden.llm.neighbour_descent import Descent, near_duplicate_vectors
+from indexwarden.llm.neighbour_descent import Descent, _Search, near_duplicate_vectors
 from indexwarden.llm.pruned_graph import NO_NODE, robust_prune
 from tests.llm.corpus import bag, component_members, sample_rows
 
@@ -39,6 +39,12 @@ def cosines_of(vectors: np.ndarray) -> np.ndarray:
     return units @ units.T - 3 * np.eye(len(units))
 
 
+def barely_linked_pairs(n_pairs: int, dimension: int) -> np.ndarray:
+    """Rows n and n + `n_pairs` have a cosine of 0.901."""
+    axes = np.linalg.qr(np.random.default_rng(2).standard_normal((n_pairs, dimension, 2))).Q
+    return np.vstack([axes[:, :, 0], axes @ [0.901, np.sqrt(1 - 0.901**2)]])
+
+
 def recall_of(found: list, vectors: np.ndarray, query_ids: range) -> float:
     cosines = cosines_of(vectors)
     assert all(r.score == pytest.approx(cosines[r.query_id, r.vec_id], 1e-12) for r in found)
@@ -74,12 +80,36 @@ def test_the_descent_finds_every_link_though_lists_and_leaves_are_small(spark, v
     )
 
 
-def test_the_audit_shows_when_the_effort_is_too_small(spark, vectors, caplog):
+def test_the_audit_shows_when_the_effort_is_too_small(spark, vectors):
     descent = Descent(n_trees=1, leaf_size=4, max_passes=0)
+    with pytest.raises(RuntimeError, match=r"recall 0\.[0-4]"):
+        near_duplicate_vectors(embeddings_of(spark, vectors), 0.9, descent)
+
+
+def test_a_low_recall_that_was_allowed_is_reported_and_invents_no_link(spark):
+    vectors, descent = barely_linked_pairs(100, 32), Descent(n_trees=1, leaf_size=2, min_recall=0)
     found = near_duplicate_vectors(embeddings_of(spark, vectors), 0.9, descent).collect()
     n_true = (cosines_of(vectors) >= 0.9).sum(axis=1)
     assert all(row.n_links <= n_true[row.vec_id] for row in found)
-    assert found[0].audited_recall < 0.5 and "recall" in caplog.text
+    assert found[0].audited_recall < 0.5
+
+
+@pytest.mark.parametrize("group_size", [0, 100])
+def test_rare_pairs_are_found_though_the_first_sample_holds_none(spark, group_size):
+    random = np.random.default_rng(3)
+    scattered = random.standard_normal((2_000, 64))
+    group = scattered[0] + 0.001 * random.standard_normal((group_size, 64))
+    vectors = np.vstack([barely_linked_pairs(15, 64), scattered, group])
+    descent = Descent(n_trees=1, leaf_size=256, audit_size=20)
+    found = near_duplicate_vectors(embeddings_of(spark, vectors), 0.9, descent)
+    n_true = (cosines_of(vectors) >= 0.9).sum(axis=1)
+    assert bag(found.select("vec_id", "n_links")) == bag(enumerate(n_true))
+
+
+def test_a_deep_forest_misses_as_few_pairs_as_a_shallow_one(spark):
+    nodes = embeddings_of(spark, barely_linked_pairs(2_100, 128))
+    steps = _Search(nodes.selectExpr("vec_id as node", "embedding"), 0.9, Descent(leaf_size=8))
+    assert steps.merged(steps.leaf_lists(forest=0)).where("n_close = 0").count() < 0.015 * 4_200
 
 
 def test_unusable_vectors_link_with_nothing(spark):
