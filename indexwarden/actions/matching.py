@@ -54,7 +54,7 @@ def securities_by_name(lines: DataFrame, tables: Tables, as_of: date) -> DataFra
     wanted = materialize(names.withColumn("wanted", F.lower("constituent_name")), "names")
     known = NAME.rows(master_on(tables, as_of)).withColumn("known", F.lower(NAME.column))
     return (
-        within_two_edits(wanted, "wanted", known, "known")
+        materialize(within_two_edits(wanted, "wanted", known, "known"), "similar-names")
         .join(wanted, "wanted")
         .transform(join_spread, known, ["known"])
         .groupBy("constituent_name", "security_id")

@@ -1,5 +1,6 @@
 """Small conveniences for whole DataFrames."""
 
+import math
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,14 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# How much stored input a task is given. In a hash table or a sort, compressed rows take up to a
+# hundred times their stored size.
+SOURCE_BYTES_PER_TASK = 4 << 20
+
+# Less input is not worth a core of its own, and more tasks make shuffle blocks too small.
+_SOURCE_BYTES_PER_CORE = 128 << 10
+_MAX_TASKS = 20_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
@@ -41,9 +50,7 @@ def has_small_sources(rows: DataFrame) -> bool:
 
     This looks at file sizes only and runs no job. A source of unknown size counts as large.
     """
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    n_bytes = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    return n_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _source_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -55,6 +62,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
+    """How many tasks keep each one's share of the rows small, if each row becomes `fan_out` rows.
+
+    This looks at file sizes only and runs no job. A source of unknown size gets the session's
+    number of shuffle partitions.
+    """
+    spark, n_bytes = rows.sparkSession, _source_bytes(rows)
+    if n_bytes >= spark._jconf.defaultSizeInBytes():
+        return shuffle_partitions(rows)
+    n_bytes *= fan_out
+    n_cores = min(n_bytes // _SOURCE_BYTES_PER_CORE + 1, spark.sparkContext.defaultParallelism)
+    n_needed = math.ceil(n_bytes / SOURCE_BYTES_PER_TASK)
+    return max(n_cores, min(n_needed, max(_MAX_TASKS, shuffle_partitions(rows))))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by key to a number of tasks that grows with their sources.
+
+    This goes before a window, or a grouping in which most rows have a key of their own. Left to
+    itself, Spark first gathers all rows of a scan task in a hash table, and afterwards merges
+    partitions by their compressed size, so that larger inputs make larger tasks.
+    """
+    return rows.repartition(tasks_for(rows), *keys)
+
+
 def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 
@@ -87,3 +119,8 @@ def run_concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))

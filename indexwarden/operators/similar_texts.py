@@ -13,7 +13,7 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indexwarden.operators.frames import union_all
+from indexwarden.operators.frames import tasks_for, union_all
 from indexwarden.operators.joins import ROWS_PER_SLICE, anti_join, join_spread, semi_join
 from indexwarden.storage.scratch import materialize
 
@@ -37,30 +37,51 @@ def candidate_pairs(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs from two columns of texts, with repeats, among which are all within two edits."""
     columns = [*wanted.columns, *known.columns]
     unchanged = [(first, second, 0, 0) for first, second in combinations(range(N_SEGMENTS), 2)]
+    edits = _possible_edits()
+    uncut = {"remainder": F.lit(0), "growth": F.lit(None).cast("int")}
     probes, entries = (
-        texts.dropna().distinct().withColumns({"part": F.col(name), "remainder": F.lit(0)})
+        materialize(texts.dropna().distinct(), "texts").withColumns({"part": F.col(name), **uncut})
         for texts, name in zip((wanted, known), columns)
     )
     found = []
     while True:
-        probes, entries = _remainders(probes, _possible_edits()), _remainders(entries, unchanged)
-        can_be_cut = F.bool_or(F.length("part") > MAX_EDITS).alias("can_be_cut")
-        crowds = entries.groupBy("remainder").agg(F.count("*").alias("n"), can_be_cut)
-        crowds = crowds.where(F.col("n") > ROWS_PER_SLICE)
+        n_tasks = max(tasks_for(probes, len(edits)), tasks_for(entries, len(unchanged)))
+        probes = _remainders(probes.repartition(n_tasks, *wanted.columns), edits)
+        entries = _remainders(entries.repartition(n_tasks, *known.columns), unchanged)
+        crowds = materialize(_crowds(entries, n_tasks), "crowds")
         n_crowds, n_to_cut = crowds.agg(F.count("*"), F.count_if("can_be_cut")).first()
+        to_cut = crowds.where("can_be_cut")
+        settled = anti_join(entries, to_cut, "remainder") if n_to_cut else entries
         join = join_spread if n_crowds > n_to_cut else DataFrame.join
+        found.append(join(_shuffled(probes, n_tasks), _shuffled(settled, n_tasks), ["remainder"]))
         if not n_to_cut:
-            found.append(join(probes.drop("part"), entries.drop("part"), ["remainder"]))
-            return union_all(found).select(*columns)
-        to_cut = materialize(crowds.where("can_be_cut").select("remainder"), "crowds")
-        settled = anti_join(entries, to_cut, "remainder")
-        found.append(join(probes.drop("part"), settled.drop("part"), ["remainder"]))
+            return union_all(pairs.select(*columns) for pairs in found)
         probes, entries = (
             materialize(semi_join(side, to_cut, "remainder").distinct(), "crowded-texts")
             for side in (probes, entries)
         )
 
 
+def _crowds(entries: DataFrame, n_tasks: int) -> DataFrame:
+    """The remainders that many texts share, and whether what they differ in `can_be_cut`."""
+    return (
+        entries.select("remainder", (F.length("part") > MAX_EDITS).alias("can_be_cut"))
+        .repartition(n_tasks, "remainder")
+        .groupBy("remainder")
+        .agg(F.count("*").alias("n"), F.bool_or("can_be_cut").alias("can_be_cut"))
+        .where(F.col("n") > ROWS_PER_SLICE)
+    )
+
+
+def _shuffled(side: DataFrame, n_tasks: int) -> DataFrame:
+    """A side of the join on remainders, marked so that it is never broadcast.
+
+    The planner takes the remainders to be as few as their texts, and would gather them all in one
+    process although there are up to hundreds for each text.
+    """
+    return side.drop("part", "growth").repartition(n_tasks, "remainder").hint("merge")
+
+
 def _possible_edits() -> list[tuple[int, int, int, int]]:
     """The two segments that may be spoilt, and by how much each has grown.
 
@@ -78,7 +99,10 @@ def _possible_edits() -> list[tuple[int, int, int, int]]:
 
 
 def _remainders(rows: DataFrame, edits: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Per row and supposed edit, hash what it left of `part` into `remainder`; keep the rest."""
+    """Per row and supposed edit, hash what it left of `part` into `remainder`; keep the rest.
+
+    The `growth` supposed at a text's first cut lies wholly in the rest, so later cuts keep to it.
+    """
     text = F.col("part")
     cases = F.inline(F.expr(f"array({', '.join(f'struct{edit}' for edit in edits)})"))
     supposed = rows.select("*", cases.alias("first", "second", "first_growth", "second_growth"))
@@ -101,4 +125,8 @@ def _remainders(rows: DataFrame, edits: list[tuple[int, int, int, int]]) -> Data
     remainder = F.xxhash64("remainder", length, first, second, *pieces[::2])
     both_segments = text.substr(cuts[1] + 1, cuts[4] - cuts[1])
     spoilt = F.when(second == first + 1, both_segments).otherwise(F.concat(*pieces[1::2]))
-    return supposed.withColumns({"remainder": remainder, "part": spoilt}).select(*rows.columns)
+    return (
+        supposed.where(F.coalesce("growth", growth) == growth)
+        .withColumns({"remainder": remainder, "part": spoilt, "growth": growth})
+        .select(*rows.columns)
+    )

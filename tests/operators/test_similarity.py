@@ -1,5 +1,6 @@
 """The similarity joins against comparing all pairs."""
 
+import re
 from functools import cache
 from itertools import combinations
 from random import Random
@@ -101,3 +102,14 @@ def test_keying_a_crowd_again_loses_no_pair(spark):
     ).fetchall()
     sides = frame(spark, wanted, "a string"), "a", frame(spark, known, "b string"), "b"
     assert rows_of(within_two_edits(*sides)) == expected
+
+
+def test_the_many_remainders_of_few_texts_are_never_broadcast(spark):
+    wanted, known = (
+        frame(spark, names_with_one_ending(seed, 100, ascii_lowercase, range(7, 8)), schema)
+        for seed, schema in enumerate(["a string", "b string"])
+    )
+    pairs = candidate_pairs(wanted, known)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+Join) \[remainder.*, Inner", plan)) == {"SortMergeJoin"}
