@@ -2,7 +2,7 @@
 
 Periods include both ends; rows without a proper period are left out. Every operator first reduces
 a key to one row per calendar day, so its windows are bounded by the calendar however many rows
-the key has.
+the key has. A larger history is dealt to more tasks, not to larger ones.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import holds
+from indexwarden.operators.frames import spread
 from indexwarden.operators.joins import join_null_safe, join_spread
 from indexwarden.operators.validity import has_period, valid_on
 from indexwarden.storage.scratch import materialize
@@ -124,8 +125,10 @@ def _start_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return (
         rows.where(has_period())
+        .transform(spread, *keys, "valid_from")
         .groupBy(*keys, "valid_from")
         .agg(F.max("valid_to").alias("valid_to"), F.count("*").alias("n_starting"))
+        .transform(spread, *keys)
         .withColumn("covered_until", F.max("valid_to").over(earlier))
     )
 

@@ -5,8 +5,9 @@ from itertools import combinations, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from indexwarden.operators import periods
+from indexwarden.operators import frames, periods
 from indexwarden.operators.joins import ROWS_PER_SLICE
 from tests.builders import OPEN_END, day, frame, rows_of
 from tests.comparison import assert_same_rows, assert_spread
@@ -102,3 +103,12 @@ def test_rows_that_all_start_together_are_all_paired_across_slices(spark):
 def test_a_long_history_costs_no_more_than_its_overlaps(spark):
     history = frame(spark, [(1, 1, day(2 * n), day(2 * n + 2)) for n in range(50_000)], SCHEMA)
     assert periods.overlapping_pairs(history, ["key"], ["value"]).count() == 49_999
+
+
+def test_a_larger_history_makes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(frames, "SOURCE_BYTES_PER_TASK", 4_000)
+    period = {"valid_from": F.lit(day(0)), "valid_to": F.lit(day(1))}
+    for n_keys in (2_000, 20_000):
+        merged = periods.merge_periods(spark.range(n_keys).withColumns(period), ["id"])
+        per_task = [n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == n_keys and max(per_task) < 700
