@@ -9,6 +9,7 @@ from indexwarden.actions.bookings import absorptions
 from indexwarden.functions.dates import add_weekdays, day_literal, shift_weekdays
 from indexwarden.functions.logic import differs, holds
 from indexwarden.indexes.membership import final_snapshots, holdings_of, snapshots
+from indexwarden.operators.frames import spread
 from indexwarden.operators.joins import lookup
 from indexwarden.settings import CLOSE, DEFAULTS, OPEN, ActionRules
 from indexwarden.sources.tables import Tables
@@ -37,6 +38,7 @@ def overnight_changes(tables: Tables) -> DataFrame:
     key = ["variation_id", "snapshot_day", "listing_id"]
     return (
         holdings_of(tables, compared, "variation_id", "snapshot_day", "at_open")
+        .transform(spread, *key)
         .groupBy(*key)
         .agg(
             F.max(F.when(~F.col("at_open"), F.col("fraction"))).alias("close_fraction"),

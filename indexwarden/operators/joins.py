@@ -34,6 +34,7 @@ def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
 
     The planner cannot tell how few rows a filter leaves, and would shuffle all of the large table
     before finding out. So the selection is measured first, and broadcast if it is small enough.
+    A larger one is shuffled, and hashed by partition so that the large table need not be sorted.
     The ranges that hold its keys become a filter that lets the scan skip files and row groups.
     A selection must not multiply its sources, so that small sources need no measuring.
     """
@@ -49,8 +50,11 @@ def join_selected(rows: DataFrame, selection: DataFrame, key: str) -> DataFrame:
         part = F.floor(share * _KEY_RANGES).alias("part")
         parts = selection.groupBy(part).agg(F.min(key), F.max(key))
         ranges = sorted((first, last) for _, first, last in parts.dropna().collect())
-    if n_selected <= MAX_BROADCAST_ROWS and (n_text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES:
+    n_shares = max(n_selected / MAX_BROADCAST_ROWS, (n_text_bytes or 0) / MAX_BROADCAST_TEXT_BYTES)
+    if n_shares <= 1:
         selection = F.broadcast(selection)
+    elif n_shares <= shuffle_partitions(rows):
+        selection = selection.hint("shuffle_hash")
     in_range = any_of(F.col(key).between(first, last) for first, last in ranges)
     return rows.where(in_range).join(selection, key)
 
