@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from indexwarden.functions.logic import differs, holds
 from indexwarden.functions.text import is_blank
 from indexwarden.master.catalog import SERIES, VALUE_COLUMNS, value_as_text
+from indexwarden.operators.frames import spread
+from indexwarden.operators.joins import join_null_safe
 from indexwarden.operators.periods import merge_periods, overlapping_pairs, period_gaps
 from indexwarden.operators.validity import has_period
 from indexwarden.storage.job_runs import JobRun
@@ -44,9 +46,15 @@ def compact(master: DataFrame, run: JobRun) -> DataFrame:
 
 
 def profile(master: DataFrame) -> DataFrame:
-    """Per attribute, exact counts of rows, repeats, entities, values and defects."""
+    """Per attribute, exact counts of rows, repeats, entities, values and defects.
+
+    Distinct rows, entities and values are counted apart. In one aggregation, each entity and each
+    value would be held with room for all the other counts.
+    """
+    attribute, row = ["entity_type", "name"], [*SERIES, *VALUE_COLUMNS, "valid_from", "valid_to"]
     distinct_rows = (
-        master.groupBy(*SERIES, *VALUE_COLUMNS, "valid_from", "valid_to")
+        spread(master, *row)
+        .groupBy(*row)
         .agg(F.count("*").alias("n_copies"))
         .withColumn("value", value_as_text())
     )
@@ -54,13 +62,21 @@ def profile(master: DataFrame) -> DataFrame:
     def n_rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_copies")).otherwise(0))
 
-    return distinct_rows.groupBy("entity_type", "name").agg(
+    totals = distinct_rows.groupBy(*attribute).agg(
         F.sum("n_copies").alias("n_rows"),
         F.sum(F.col("n_copies") - 1).alias("n_repeats"),
-        F.count_distinct("entity_id").alias("n_entities"),
-        F.count_distinct("value").alias("n_values"),
         n_rows_where(F.col("value").isNull()).alias("n_null"),
         n_rows_where(is_blank(F.col("value"))).alias("n_blank"),
         n_rows_where(~holds(has_period())).alias("n_bad_period"),
         F.max(F.length("value")).alias("max_length"),
     )
+    entities = (
+        spread(master, *attribute, "entity_id")
+        .groupBy(*attribute)
+        .agg(F.count_distinct("entity_id").alias("n_entities"))
+    )
+    # Many rows share a value, so these are reduced before they are shuffled.
+    values = master.groupBy(*attribute).agg(F.count_distinct(value_as_text()).alias("n_values"))
+    counts = join_null_safe(join_null_safe(totals, entities, attribute), values, attribute)
+    sizes = ["n_rows", "n_repeats", "n_entities", "n_values"]
+    return counts.select(*attribute, *sizes, "n_null", "n_blank", "n_bad_period", "max_length")
