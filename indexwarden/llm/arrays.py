@@ -4,6 +4,8 @@ Rows of varying length are kept as flat values plus offsets: row `i` is
 `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -126,10 +128,22 @@ def text_spans(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a `text` column into slices of whole rows and about `SLICE_BYTES`."""
+    """Cut batches with a `text` column into slices of whole rows and about `SLICE_BYTES`.
+
+    Spark reuses a Python worker for many tasks, so freed memory is released before and after.
+    """
+    release_memory()
     for batch in batches:
         for first, stop in text_spans(batch["text"]):
             yield batch[first:stop]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; Arrow and NumPy cannot reuse each other's."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import doc_id, whole_text
+from indexwarden.llm.documents import doc_id, use_small_batches, whole_text
 from indexwarden.llm.hashing import window_hashes
 from indexwarden.llm.ranking import with_rank
 from indexwarden.llm.word_encoder import SharedTokenizer, WordEncoder, word_breaks
@@ -58,10 +58,12 @@ def encode_documents(
     A null or empty text has no ids, and a repeated row is returned each time.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     token_bytes = tokenizer.token_bytes()
     texts = documents.select(doc_id(), whole_text())
     shared = spark.sparkContext.broadcast(shared_chunks(texts, tokenizer, chunking))
+    arrays.release_memory()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _ChunkEncoder(tokenizer.encoder(), token_bytes, shared.value, chunking)

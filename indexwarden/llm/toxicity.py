@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indexwarden.llm import arrays
-from indexwarden.llm.documents import doc_id, seeded_uniform, whole_text
+from indexwarden.llm.documents import doc_id, seeded_uniform, use_small_batches, whole_text
 from indexwarden.llm.hashing import span_hashes
 from indexwarden.llm.label_models import CorrelatedVoters, fit_correlated_voters
 from indexwarden.llm.logistic import SparseRows, fit_logistic, sigmoid
@@ -86,6 +86,7 @@ def fit_toxicity(
     Labels that are null or name no document are ignored, and an id with both labels is toxic. A
     repeated document votes each time. With no documents at all, the written voters decide.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.select(doc_id(), whole_text())
     if labels is None:
         texts = texts.withColumn("label", F.lit(None).cast("double"))
@@ -106,12 +107,15 @@ def fit_toxicity(
     # The patterns speak for the documents outside the sample. A made-up pattern for each voter
     # alone, and as many silent ones, keep the weights sensible where the corpus says nothing.
     lone_votes = np.eye(2 * len(voters), len(voters), dtype=bool)
+    sample = sample.above(_features(np.vstack([votes, lone_votes])))
+    arrays.release_memory()
     weights = fit_logistic(
-        sample.above(_features(np.vstack([votes, lone_votes]))),
+        sample,
         np.r_[posterior(sample_votes, sample_known), posterior(votes, known), lone_votes @ abusive],
         np.r_[np.ones(len(sample_votes)), counts * (1 - share), np.ones(len(lone_votes))],
         _PENALTY,
     )
+    arrays.release_memory()
     return ToxicityModel(tuple(voters), label_model, weights)
 
 
@@ -168,6 +172,7 @@ def _training_sample(texts: DataFrame, voters: Sequence[Voter], share: float) ->
     distinct = drawn.groupBy("draw", "text").agg(F.max("label").alias("label"))
     schema = "draw double, votes array<boolean>, label double, buckets array<int>"
     sample = distinct.mapInArrow(describe, schema).toArrow().sort_by("draw")
+    arrays.release_memory()
     votes, known = _votes_and_labels(sample, len(voters))
     buckets, offsets = arrays.unpack_lists(sample["buckets"])
     return votes, known, _features(votes, arrays.owners_of(offsets), buckets)
