@@ -23,6 +23,9 @@ SOURCE_BYTES_PER_TASK = 4 << 20
 _SOURCE_BYTES_PER_CORE = 128 << 10
 _MAX_TASKS = 20_000
 
+# With one task, Spark would plan a single partition instead of partitioning by key.
+_MIN_TASKS = 2
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
@@ -74,7 +77,7 @@ def tasks_for(rows: DataFrame, fan_out: int = 1) -> int:
     n_bytes *= fan_out
     n_cores = min(n_bytes // _SOURCE_BYTES_PER_CORE + 1, spark.sparkContext.defaultParallelism)
     n_needed = math.ceil(n_bytes / SOURCE_BYTES_PER_TASK)
-    return max(n_cores, min(n_needed, max(_MAX_TASKS, shuffle_partitions(rows))))
+    return max(_MIN_TASKS, n_cores, min(n_needed, max(_MAX_TASKS, shuffle_partitions(rows))))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
