@@ -106,4 +106,5 @@ CORPORATE_ACTION = Suite(
     ),
     check_corporate_actions,
     _stored_findings,
+    takes_day_tables=True,
 )

@@ -12,6 +12,7 @@ from indexwarden.functions.logic import ERROR, colour
 from indexwarden.operators.frames import literal_rows, run_concurrently
 from indexwarden.plans.corporate_action import CORPORATE_ACTION
 from indexwarden.plans.day_shift import DAY_SHIFT
+from indexwarden.plans.day_tables import relevant_tables
 from indexwarden.plans.duplicate_timespan import DUPLICATE_TIMESPAN
 from indexwarden.plans.import_health import IMPORT_HEALTH
 from indexwarden.plans.sector_reconciliation import SECTOR_RECONCILIATION
@@ -40,12 +41,12 @@ def publish_daily_report(
     earlier run is never seen. A suite that fails or leaves no valid status is reported as ERROR
     and does not affect the others.
     """
-    spark = tables.spark
+    spark, shared = tables.spark, _shared_tables(tables, as_of, settings, suites)
 
     def status_of(suite: Suite) -> tuple[int | None, str]:
         try:
             run = JobRun.start(spark, out_dir, suite.name, as_of)
-            suite.run_into(run, tables, as_of, settings)
+            suite.run_into(run, shared if suite.takes_day_tables else tables, as_of, settings)
             if checks := run.read_status():
                 return run.facts()["n_findings"], " | ".join(checks.values())
             _log.error("suite %s left no valid status for %s", suite.name, as_of)
@@ -65,6 +66,22 @@ def publish_daily_report(
     return report
 
 
+def _shared_tables(
+    tables: Tables, as_of: date, settings: Settings, suites: Sequence[Suite]
+) -> Tables:
+    """The histories cut once, if several suites can use that.
+
+    Where it fails, each suite reads for itself, so that only those fail that need the bad input.
+    """
+    if sum(suite.takes_day_tables for suite in suites) < 2:
+        return tables
+    try:
+        return relevant_tables(tables, as_of, settings)
+    except Exception:
+        _log.exception("the suites cannot share their inputs for %s", as_of)
+        return tables
+
+
 def _as_web_page(report: DataFrame, as_of: date) -> str:
     lines = [
         '<!doctype html><meta charset="utf-8">',

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from indexwarden.functions.logic import CHECK, CLEAR
 from indexwarden.indexes.membership import MEMBERSHIP_TABLES
+from indexwarden.plans.day_tables import whole_tables
 from indexwarden.plans.suite import Outcome, Suite
 from indexwarden.sectors.reconciliation import client_comparison
 from indexwarden.settings import Settings
@@ -21,7 +22,8 @@ _log = logging.getLogger(__name__)
 
 def reconcile_sectors(tables: Tables, as_of: date, settings: Settings, run: JobRun) -> Outcome:
     """Compare both sources; `mismatch_counts` tells how many names and codes differ."""
-    comparison = run.write("comparison", client_comparison(tables, as_of, settings))
+    history = whole_tables(tables).master_attributes
+    comparison = run.write("comparison", client_comparison(tables, as_of, settings, history))
     mismatches = comparison.where(~(F.col("name_match") & F.col("num_match")))
     _, counts = run.write_all(
         findings=mismatches,
@@ -40,4 +42,5 @@ SECTOR_RECONCILIATION = Suite(
     "sector_reconciliation",
     (*MEMBERSHIP_TABLES, "master_attributes", "sector_facts"),
     reconcile_sectors,
+    takes_day_tables=True,
 )

@@ -26,12 +26,14 @@ class Suite:
     """A named group of checks.
 
     `work` writes its findings into the run that it is given, and `stored_findings` reads them back.
+    A suite that `takes_day_tables` finds the same in the day's `relevant_tables` as in whole ones.
     """
 
     name: str
     inputs: tuple[str, ...]
     work: Callable[[Tables, date, Settings, JobRun], Outcome]
     stored_findings: Callable[[JobRun], DataFrame] = methodcaller("read", "findings")
+    takes_day_tables: bool = False
 
     def run(
         self, tables: Tables, as_of: date, out_dir: str, settings: Settings = DEFAULTS, **facts

@@ -51,14 +51,17 @@ def latest_facts(facts: DataFrame, as_of: date, rules: SectorRules = DEFAULTS.se
     )
 
 
-def client_comparison(tables: Tables, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
+def client_comparison(
+    tables: Tables, as_of: date, settings: Settings = DEFAULTS, history: DataFrame | None = None
+) -> DataFrame:
     """The sector of each security that the client holds, beside the provider's freshest fact.
 
     Securities of which the master knows nothing at all are left out; conflicting master values
-    each get their row.
+    each get their row. If `tables` hold only a cut of the master, `history` is the whole of it.
     """
+    history = tables.master_attributes if history is None else history
     known = (
-        tables.master_attributes.where(F.col("entity_type") == ISIN.entity_type)
+        history.where(F.col("entity_type") == ISIN.entity_type)
         .select(F.col("entity_id").alias("security_id"))
         .distinct()
     )
