stream_booking_delay: match only days that have a confirmation

Symptom: Ten times the rows made 19 times the shuffle, 6.6 MB on the small input and 124 MB on the large input, as the joins of a batch stopped being broadcast.
Evidence: A booking is logged under three days, most of them without a confirmation. Each batch still cached those rows, shuffled them three more times and stored a deletion for each day; the change log held 780,068 rows for 137,183 results.
Fix: Select the changed days that have a confirmation first, leave their rows partitioned by event and day for the matching, and store no deletions, since a confirmation always keeps a row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 726 -> 731 s, shuffle 1.39 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.97 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 1778 -> 1213 s, shuffle 7.99 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 5.42 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 936 -> 636 s, shuffle 1.39 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 0.98 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -119,17 +119,32 @@ def booking_delay_monitor(
     def store(batch: DataFrame, batch_id: int) -> None:
         if is_new_batch(log, batch_id):
             log.append(batch, progress=batch_id)
-        events = semi_join(log.read(log.partitioning.touched_by(batch)), batch, *_EVENT_DAY)
-        with cached(events):
-            delays.record(batch_id, batch, booking_delays(events, reach))
+        logged = log.read(log.partitioning.touched_by(batch))
+        with cached(events_to_match(logged, batch)) as events:
+            # A confirmation has a row with or without a booking, so nothing is ever deleted.
+            delays.record(batch_id, None, booking_delays(events, reach))
 
     writer = union_all([confirmed, booked]).writeStream.foreachBatch(store)
     return Monitor(folder, writer, lambda: delays.read().drop("confirmed_on"))
 
 
+def events_to_match(logged: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct confirmations of the events and days that a batch adds to, and their bookings.
+
+    Most days under which a booking is logged have no confirmation, and so no result. The last join
+    is on event and day alone, so that the matching can go on in the partitions that it leaves.
+    """
+    # Unlike a filter on a wall-clock time, one on the id lets the scan skip the other kind of row.
+    is_booking = F.col("action_id").isNotNull()
+    booked = logged.where(is_booking)
+    confirmed = logged.where(~is_booking & F.col("confirmed_at").isNotNull())
+    changed = semi_join(confirmed.select(*_EVENT_DAY).distinct(), batch, *_EVENT_DAY)
+    return union_all([confirmed.distinct(), booked]).join(changed, list(_EVENT_DAY))
+
+
 def booking_delays(events: DataFrame, reach: Column) -> DataFrame:
-    """Match the logged confirmations with the bookings within `reach` of them, or with none."""
-    confirmed = events.select(*_EVENT_DAY, "confirmed_at").dropna().distinct()
+    """Match each confirmation of `events_to_match` with the bookings within `reach`, or none."""
+    confirmed = events.select(*_EVENT_DAY, "confirmed_at").dropna()
     booked = events.select(*_EVENT_DAY, "booked_at", "action_id").dropna()
     confirmed_at, booked_at = F.col("confirmed_at"), F.col("booked_at")
     delay = seconds_between(confirmed_at, booked_at).alias("delay_seconds")

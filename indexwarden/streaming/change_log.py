@@ -26,12 +26,17 @@ class ChangeLog:
         self._schema = StructType.fromDDL(f"{schema}, is_row boolean, batch_id bigint")
         self._table = VersionedTable(spark, path).create_if_missing(self._schema)
 
-    def record(self, batch_id: int, judged: DataFrame, rows: DataFrame) -> None:
-        """Give the keys in `judged` the new `rows`, or none. A repeated batch is skipped."""
+    def record(self, batch_id: int, judged: DataFrame | None, rows: DataFrame) -> None:
+        """Give the keys in `judged` the new `rows`, or none. A repeated batch is skipped.
+
+        Without `judged`, just the keys of the rows change, and no deletions need to be stored.
+        """
         if not is_new_batch(self._table, batch_id):
             return
-        deletions = judged.select(*self._keys).distinct().withColumn("is_row", F.lit(False))
-        changes = union_all([rows.withColumn("is_row", F.lit(True)), deletions])
+        changes = rows.withColumn("is_row", F.lit(True))
+        if judged is not None:
+            deletions = judged.select(*self._keys).distinct().withColumn("is_row", F.lit(False))
+            changes = union_all([changes, deletions])
         changes = changes.withColumn("batch_id", F.lit(batch_id)).to(self._schema)
         self._table.append(changes, progress=batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:

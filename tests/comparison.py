@@ -63,3 +63,14 @@ def assert_spread(rows: DataFrame, n_rows: int) -> None:
     """Assert the number of rows, and that no task makes over half of them."""
     per_task = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == n_rows > 2 * max(per_task)
+
+
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of the first plan moves, without those that fill a cache."""
+    pending, found = [rows._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return found

@@ -9,13 +9,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from indexwarden import Tables
 from indexwarden.master.catalog import ECONOMY_ID, ISIN
+from indexwarden.operators.frames import cached
 from indexwarden.registry import queries_of
 from indexwarden.sources.drop_folder import restore_drop_folder
 from indexwarden.sources.schemas import SCHEMAS
+from indexwarden.storage.versioned import VersionedTable
 from indexwarden.streaming import actions, change_log, imports, sectors, timespans
 from indexwarden.streaming.live import MONITORS, run_monitor
 from indexwarden.streaming.monitor import Monitor, arriving_rows
@@ -31,7 +34,7 @@ from tests.builders import (
     tables_of,
     timespan,
 )
-from tests.comparison import assert_as_defined
+from tests.comparison import assert_as_defined, shuffled_columns
 
 
 class Inbox:
@@ -174,6 +177,38 @@ def test_bookings_up_to_a_day_away_settle_an_unmatched_confirmation(inbox, folde
     assert caught_up(monitor, "action_id", "delay_seconds") == [(1, -86_400.0), (2, 86_400.0)]
 
 
+def test_only_days_with_a_confirmation_are_recorded_and_odd_rows_count_as_defined(
+    spark, inbox, folder
+):
+    streams = inbox.stream("provider_actions"), inbox.stream("booked_actions")
+    monitor = actions.booking_delay_monitor(*streams, folder)
+    confirmations = [
+        dict(provider_event_id=event, provider_id=7, status_id=2, last_updated_at=moment)
+        for event, moment in ((1, at()), (1, at()), (2, at()), (3, None), (None, at()))
+    ]
+    bookings = [(1, 1, at(hours=1)), (2, 2, None), (None, 2, at()), (3, 3, at()), (4, None, at())]
+    columns = ("action_id", "provider_action_id", "booked_at")
+    for n_copies in (1, 2):
+        inbox.deliver("provider_actions", *confirmations)
+        inbox.deliver("booked_actions", *[dict(zip(columns, booking)) for booking in bookings])
+        assert caught_up(monitor) == [(1, at(), 1, 3600.0)] * n_copies + [(2, at(), None, None)]
+    assert VersionedTable(spark, f"{folder}/delays").read().count() == 2 + 3
+
+
+def test_matching_does_not_shuffle_the_selected_bookings_again(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    logged = frame(
+        spark,
+        [(1, T, at(), None, None), (1, T, None, at(), 5), (2, T, at(), None, None)],
+        "provider_event_id bigint, confirmed_on date, confirmed_at timestamp_ntz, "
+        "booked_at timestamp_ntz, action_id bigint",
+    )
+    with cached(actions.events_to_match(logged, logged.where("action_id = 5"))) as events:
+        delays = actions.booking_delays(events, F.expr("INTERVAL '1' DAY"))
+        assert rows_of(delays) == [(1, T, at(), 5, 0.0)]
+        assert not any("booked_at" in columns for columns in shuffled_columns(delays))
+
+
 @pytest.mark.parametrize("name", sorted(queries_of("streaming").keys() - {"stream_import_alerts"}))
 def test_a_stop_between_storing_and_recording_a_batch_doubles_nothing(
     spark, awkward_dir, monkeypatch, name
