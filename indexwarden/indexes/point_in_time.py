@@ -10,6 +10,7 @@ from indexwarden.functions.logic import any_of, holds
 from indexwarden.indexes.membership import members_of, snapshots, with_client
 from indexwarden.master import catalog
 from indexwarden.operators.attributes import Attribute, rows_of
+from indexwarden.operators.day_joins import join_by_day
 from indexwarden.operators.frames import union_all
 from indexwarden.operators.joins import join_null_safe, lookup
 from indexwarden.operators.validity import summarize_on_days, valid_on
@@ -31,13 +32,14 @@ def constituent_history(tables: Tables, day: date | None = None) -> DataFrame:
     """Every member row with the ISIN and RIC of its day; of several, the one that started last.
 
     Both are looked up for the distinct listings of each day, so the members are joined only once.
-    Given a day, only its snapshots are read.
+    That join leaves them gathered by day. Given a day, only its snapshots are read.
     """
     members = members_of(tables, snapshots(tables, day=day), "snapshot_day").select(
         "timespan_id", "snapshot_day", "config_id", "security_id", "listing_id", "fraction"
     )
-    key = ["listing_id", "security_id", "snapshot_day"]
-    identified = held = materialize(members.select(*key).distinct(), "held-listings")
+    key = ["listing_id", "security_id"]
+    held = materialize(members.groupBy(*key, "snapshot_day").count(), "held-listings")
+    identified = held.drop("count")
     for attribute in (catalog.ISIN, catalog.RIC):
         periods = attribute.rows(tables.master_attributes, "valid_from", "valid_to").dropna()
         newest = F.max(F.struct("valid_from", attribute.column))[attribute.column]
@@ -45,7 +47,7 @@ def constituent_history(tables: Tables, day: date | None = None) -> DataFrame:
             held, periods, attribute.key, "snapshot_day", newest.alias(attribute.column)
         )
         identified = lookup(identified, per_day, [attribute.key, "snapshot_day"])
-    return join_null_safe(members, identified, key, "left")
+    return join_by_day(members, identified, key, "snapshot_day", counts=held)
 
 
 def missing_on_days(

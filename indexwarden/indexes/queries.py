@@ -64,7 +64,8 @@ def members_point_in_time(
     path = f"{output_folder(spark, out_dir)}/constituent_history"
     table = VersionedTable(spark, path, DatePartitioning("snapshot_day"))
     history = point_in_time.constituent_history(Tables.from_folder(spark, data_dir), snapshot_day)
-    table.replace(history, partitions=[str(snapshot_day)] if snapshot_day else None)
+    days = [str(snapshot_day)] if snapshot_day else None
+    table.replace(history, partitions=days, rebalance=False)
     return table.read()
 
 

@@ -105,12 +105,19 @@ class VersionedTable:
         return self
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, progress=None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        progress=None,
+        rebalance: bool = True,
     ) -> None:
-        """Drop the given partitions, by default all, and add `rows`, in one commit."""
+        """Drop the given partitions, by default all, and add `rows`, in one commit.
+
+        Rows that already lie gathered by partition, in tasks of even size, need no `rebalance`.
+        """
         head = self._head()
         kept = [] if partitions is None else _outside(head["folders"], partitions)
-        self._commit(head, rows.schema, kept + self._write(rows), progress)
+        self._commit(head, rows.schema, kept + self._write(rows, rebalance), progress)
 
     def replace_partitions_of(self, rows: DataFrame) -> None:
         """Replace just the partitions that `rows` fall into."""
@@ -170,7 +177,7 @@ class VersionedTable:
             affected = stored.select(column).union(affected)
         return self.partitioning.touched_by(affected)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         folder = f"data/{uuid4().hex}"
         path = f"{self.path}/{folder}"
         if self.partitioning is None:
@@ -179,8 +186,10 @@ class VersionedTable:
         by, unit = self.partitioning.column, self.partitioning.unit
         if (unit, dict(rows.dtypes)[by]) != ("day", "date"):
             rows, by = rows.withColumn(unit, self.partitioning.of(F.col(by))), unit
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        if rebalance:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", by)
+        rows.write.partitionBy(by).parquet(path)
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
 
     def _commit(self, head: dict, schema: StructType, folders: list[str], progress) -> None:
